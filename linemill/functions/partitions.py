@@ -1,0 +1,12 @@
+"""Where a row lies within the partitions of its DataFrame."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_ROW_MASK = (1 << 33) - 1
+
+
+def row_in_partition() -> Column:
+    """The zero-based place of a row in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
