@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--job", action="append", choices=JOB_NAMES, help="run only this job")
     for name in ("text", "students", "records", "scores", "lookup"):
         default = getattr(BatchInputs, name)
-        batch.add_argument(f"--{name}", default=default, help=f"path under root (default {default})")
+        batch.add_argument(f"--{name}", default=default, help=f"under root (default {default})")
 
     query = command(_query, "name", "tables", name=sorted(all_queries()))
     query.add_argument("--output", help="store the result here as Parquet")

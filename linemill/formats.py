@@ -14,27 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.columns import computed_once
 from linemill.functions.fields import field_or_empty, first_field, split_all, split_collapsed
-from linemill.functions.numbers import ValueRanges
+from linemill.functions.numbers import ValueRanges, is_digits
 from linemill.functions.times import parse_date
 from linemill.operators.aggregates import last_per_key
 from linemill.operators.lines import filter_not_blank, with_long_key
 
 ENTRY_ORDER = ("file_time", "line_id")
+RECORD_COLUMNS = ("key", "subject", "mark", "exam_date")
 
-_MARK = "[0-9]{1,3}"
+_MOST_MARK_DIGITS = 3
 
 
 def roster_entries(lines: DataFrame) -> DataFrame:
     """Add `key`, `name` and `class_code` to the roster lines whose key and name are not empty."""
-    fields = split_all("line")
-    return lines.where(F.col("line").rlike(r"\A[^,]++,[^,]")).withColumns(
-        {
-            "key": first_field("line"),
-            "name": F.get(fields, 1),
-            "class_code": field_or_empty(fields, 2),
-        }
-    )
+    entries = _with_named_fields(lines, ("key", "name", "class_code"))
+    return entries.where((F.col("key") != "") & (F.col("name") != ""))
 
 
 def current_entries(lines: DataFrame, *columns: str) -> DataFrame:
@@ -43,39 +39,51 @@ def current_entries(lines: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(entries, "key", ENTRY_ORDER).select("key", *columns)
 
 
+def number_links(lines: DataFrame) -> DataFrame:
+    """(key, former) of the roster lines whose key is a number; `former` is a number or null."""
+    fields = _with_named_fields(lines, ("key", "name", "class_code", "former"))
+    former = F.when(is_digits("former"), F.col("former"))
+    return fields.where(is_digits("key")).select("key", former.alias("former"))
+
+
 def marked_records(lines: DataFrame) -> DataFrame:
-    """Add the typed `record_columns` to the record lines that have a key, a subject and a mark."""
-    is_marked = F.col("line").rlike(rf"\A[^,]++,[^,]++,{_MARK}(?:,|\z)")
-    return lines.where(is_marked).withColumns(record_columns())
+    """Add the typed `RECORD_COLUMNS` to the record lines that have a key, a subject and a mark.
+
+    A missing or impossible exam date reads as null.
+    """
+    is_marked = (F.col("key") != "") & (F.col("subject") != "") & _is_mark("mark")
+    typed = {"mark": F.col("mark").try_cast("int"), "exam_date": parse_date("exam_date")}
+    return _with_named_fields(lines, RECORD_COLUMNS).where(is_marked).withColumns(typed)
 
 
 def dated_records(lines: DataFrame) -> DataFrame:
     """The `marked_records` that have a real exam date."""
-    return marked_records(lines).where(F.col("exam_date").isNotNull())
-
+    marked = marked_records(lines).withColumn("exam_date", computed_once(F.col("exam_date")))
+    return marked.where(F.col("exam_date").isNotNull())
 
-def record_columns() -> dict[str, Column]:
-    """`key`, `subject`, `mark` and `exam_date` of a record line; a bad date reads as null."""
-    fields = split_all("line")
-    return {
-        "key": first_field("line"),
-        "subject": F.get(fields, 1),
-        "mark": F.get(fields, 2).try_cast("int"),
-        "exam_date": parse_date(F.get(fields, 3)),
-    }
 
+def checked_records(lines: DataFrame) -> DataFrame:
+    """Add `status`, the first thing wrong with a record line or `loaded`, to every line.
 
-def record_status() -> Column:
-    """The first thing wrong with a record line, or `loaded`. The exam date may be left out."""
-    key, subject, mark, exam_date = (field_or_empty(split_all("line"), i) for i in range(4))
-    return (
+    Only `loaded` lines get values in the typed `RECORD_COLUMNS`. The exam date may be left out.
+    """
+    status = (
         F.when(F.col("line").isNull(), "null_line")
-        .when(key == "", "no_key")
-        .when(subject == "", "no_subject")
-        .when(~mark.rlike(rf"\A{_MARK}\z"), "bad_mark")
-        .when((exam_date != "") & parse_date(exam_date).isNull(), "bad_date")
+        .when(F.col("key") == "", "no_key")
+        .when(F.col("subject") == "", "no_subject")
+        .when(~_is_mark("mark"), "bad_mark")
+        .when((F.col("date_text") != "") & F.col("exam_date").isNull(), "bad_date")
         .otherwise("loaded")
     )
+    is_loaded = F.col("status") == "loaded"
+    return (
+        _with_named_fields(lines, ("key", "subject", "mark", "date_text"))
+        .withColumn("exam_date", computed_once(parse_date("date_text")))
+        .withColumn("status", computed_once(status))
+        .withColumns({name: F.when(is_loaded, F.col(name)) for name in RECORD_COLUMNS})
+        .withColumn("mark", F.col("mark").try_cast("int"))
+        .drop("date_text")
+    )
 
 
 def valid_scores(lines: DataFrame) -> DataFrame:
@@ -102,9 +110,8 @@ def routed_scores(lines: DataFrame, ranges: ValueRanges) -> DataFrame:
 
 def lookup_entries(lines: DataFrame) -> DataFrame:
     """Add `key` and `name`, the first two non-empty fields, to the lines that have as many."""
-    fields = split_collapsed("line")
-    named = lines.where(F.size(fields) >= 2)
-    return named.withColumns({"key": F.get(fields, 0), "name": F.get(fields, 1)})
+    entries = _with_named_fields(lines, ("key", "name"), collapse=True)
+    return entries.where(F.col("name") != "")
 
 
 def last_names(lines: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -116,3 +123,19 @@ def last_names(lines: DataFrame, order: Sequence[str]) -> DataFrame:
 def usable_names(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     """The `last_names` that are not blank. A late blank thus withdraws an earlier name."""
     return filter_not_blank(last_names(lines, order), "name")
+
+
+def _with_named_fields(
+    lines: DataFrame, names: Sequence[str], *, collapse: bool = False
+) -> DataFrame:
+    """Add a line's first fields, or first non-empty fields, as text. Missing ones are empty."""
+    fields = split_collapsed("line") if collapse else split_all("line", n_needed=len(names))
+    return (
+        lines.withColumn("_fields", computed_once(fields))
+        .withColumns({name: field_or_empty("_fields", i) for i, name in enumerate(names)})
+        .drop("_fields")
+    )
+
+
+def _is_mark(text: str) -> Column:
+    return (F.octet_length(text) <= _MOST_MARK_DIGITS) & is_digits(text)

@@ -12,25 +12,22 @@ used. The three splitters differ only in which empty fields they keep:
 """
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FULL_WIDTH_DIGITS = "０１２３４５６７８９"
-_ASCII_DIGITS = "0123456789"
-
+from linemill.functions.columns import as_column
 
-def as_column(column: Column | str) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(column) if isinstance(column, str) else column
+_FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
 
-def split_all(line: Column | str, sep: str = ",") -> Column:
-    """Every field of a line, empty ones included."""
+def split_all(line: Column | str, sep: str = ",", n_needed: int | None = None) -> Column:
+    """Every field of a line, empty ones included. What follows `n_needed` fields stays unsplit."""
     if len(sep) != 1:
         raise ValueError(f"the separator must be one character, not {sep!r}")
-    return F.split(line, re.escape(sep))
+    return F.split(line, re.escape(sep), -1 if n_needed is None else n_needed + 1)
 
 
 def split_fields(line: Column | str, sep: str = ",") -> Column:
@@ -73,7 +70,7 @@ def join_fields(columns: Sequence[Column | str], sep: str = ",") -> Column:
 
 def loose_key(key: Column | str) -> Column:
     """A key without the damage that typing and spreadsheets do: padding, wide digits, zeros."""
-    return F.ltrim(F.translate(F.trim(key), _FULL_WIDTH_DIGITS, _ASCII_DIGITS), F.lit("0"))
+    return F.ltrim(F.translate(F.trim(key), _FULL_WIDTH_DIGITS, string.digits), F.lit("0"))
 
 
 def before_last(text: Column | str, sep: str) -> Column:

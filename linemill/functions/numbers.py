@@ -1,11 +1,12 @@
 """Strict integer parsing and fixed-width value ranges."""
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linemill.functions.fields import as_column
+from linemill.functions.columns import as_column
 
 
 def parse_long(text: Column | str) -> Column:
@@ -13,13 +14,13 @@ def parse_long(text: Column | str) -> Column:
 
     Spark's cast alone would also accept padded values.
     """
-    text = as_column(text)
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
+    before_digits = F.rtrim(text, F.lit(string.digits))
+    return F.when(before_digits.isin("", "+", "-"), as_column(text).try_cast("bigint"))
 
 
 def is_digits(text: Column | str) -> Column:
     """Whether text is one or more ASCII digits."""
-    return as_column(text).rlike(r"\A[0-9]+\z")
+    return (as_column(text) != "") & (F.ltrim(text, F.lit(string.digits)) == "")
 
 
 def quotient(dividend: Column | str, divisor: int) -> Column:

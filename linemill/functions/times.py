@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linemill.functions.fields import as_column
+from linemill.functions.columns import as_column
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 

@@ -5,6 +5,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.columns import as_column
 from linemill.functions.fields import split_all
 from linemill.functions.words import letter_runs
 from linemill.operators.joins import lookup_join
@@ -21,23 +22,29 @@ def word_tokens(line: Column | str) -> Column:
     return letter_runs(F.lower(line))
 
 
-def shape_tokens(line: Column | str) -> Column:
-    """What a line looks like: the shape of each field with its place, and of the whole line.
+def line_shape(line: Column | str) -> Column:
+    """What a line looks like: `a` stands for each run of letters and `9` for each run of digits."""
+    return F.regexp_replace(F.regexp_replace(line, r"[\p{L}\p{M}]+", "a"), r"\p{Nd}+", "9")
 
-    In a shape, `a` stands for a run of letters and `9` for a run of digits.
-    """
-    shape = F.regexp_replace(F.regexp_replace(line, r"[\p{L}\p{M}]+", "a"), r"\p{Nd}+", "9")
+
+def shape_tokens(shape: Column | str) -> Column:
+    """A `line_shape` as tokens: each of its fields with its place, and the whole."""
     fields = F.transform(split_all(shape), lambda field, i: F.concat_ws(":", i, field))
-    return F.array_append(fields, shape)
+    return F.array_append(fields, as_column(shape))
 
 
 def train_classifier(
-    examples: DataFrame, folder: str, *, n_features: int = 1 << 16, smoothing: float = 1.0
+    examples: DataFrame,
+    folder: str,
+    *,
+    weight: str | None = None,
+    n_features: int = 1 << 16,
+    smoothing: float = 1.0,
 ) -> None:
     """Fit a model to (tokens, label) rows and store it, with its labels, under `folder`.
 
-    Tokens are hashed into at most `n_features` features, so the model does not grow with the
-    vocabulary.
+    `weight` names a column that says for how many equal examples a row stands. Tokens are hashed
+    into at most `n_features` features, so the model does not grow with the vocabulary.
     """
     numbered = number_rows(examples.select("label").distinct(), ["label"])
     labels = store_table(
@@ -49,7 +56,12 @@ def train_classifier(
     if n_labels * _FEWEST_FEATURES > _MOST_WEIGHTS:
         raise ValueError(f"{n_labels} labels are too many for one model")
     hashed = _hashed(examples, min(n_features, _MOST_WEIGHTS // n_labels))
-    bayes = NaiveBayes(labelCol="label_no", predictionCol="label_no_guess", smoothing=smoothing)
+    bayes = NaiveBayes(
+        labelCol="label_no",
+        predictionCol="label_no_guess",
+        weightCol=weight or "",
+        smoothing=smoothing,
+    )
     bayes.fit(lookup_join(hashed, labels, "label")).write().overwrite().save(f"{folder}/model")
 
 

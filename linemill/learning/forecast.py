@@ -49,7 +49,8 @@ def forecast(wanted: DataFrame, folder: str) -> DataFrame:
     rows = checkpoint(wanted.select("key", "subject").distinct()).withColumn("sum", F.lit(0.0))
     for name, keys in _EFFECTS.items():
         schema = ", ".join(f"{key} string" for key in keys) + ", effect double"
-        rows = lookup_join(rows, spark.read.schema(schema).parquet(f"{folder}/{name}"), keys, "left")
+        effects = spark.read.schema(schema).parquet(f"{folder}/{name}")
+        rows = lookup_join(rows, effects, keys, "left")
         rows = rows.withColumn("sum", F.col("sum") + F.zeroifnull("effect")).drop("effect")
     mark = overall.scalar() + F.col("sum")
     on_scale = F.least(F.greatest(mark, F.lit(LOWEST_MARK)), F.lit(HIGHEST_MARK))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.learning.classifier import word_tokens
+from linemill.session import shuffle_partitions
 from linemill.sources.scratch import checkpoint
 from linemill.sources.tables import store_table
 
+_FEWEST_FILES_PER_STEP = 2000
 _TOPIC_WORDS_SCHEMA = "topic int, pos int, word string, weight double"
 _FILE_TOPICS_SCHEMA = "file_path string, topic int, share double"
 
@@ -39,13 +42,12 @@ def discover_topics(
     n_words: int = 10,
     vocabulary_size: int = 2000,
     steps: int = 20,
-    files_per_step: int = 20_000,
     seed: int = 0,
 ) -> Topics:
     """Fit topics to the word counts of each file, and store both result tables under `folder`.
 
-    The model's words are the `vocabulary_size` that best tell files apart. Each training step
-    draws about `files_per_step` files, and then every file with a word gets its mix.
+    The model's words are the `vocabulary_size` that best tell files apart. The training steps
+    together draw at least as many files as there are, and every file with a word gets its mix.
     """
     spark = lines.sparkSession
     tokens = lines.select("file_path", F.explode(word_tokens("line")).alias("word"))
@@ -53,12 +55,9 @@ def discover_topics(
     vocabulary = _vocabulary(counts, vocabulary_size)
     if vocabulary:
         files = checkpoint(_file_vectors(counts, vocabulary))
+        per_step = min(max(1 / steps, _FEWEST_FILES_PER_STEP / files.count()), 1.0)
         model = LDA(
-            k=n_topics,
-            maxIter=steps,
-            subsamplingRate=min(files_per_step / files.count(), 1.0),
-            learningOffset=1.0,
-            seed=seed,
+            k=n_topics, maxIter=steps, subsamplingRate=per_step, learningOffset=1.0, seed=seed
         ).fit(files)
         words = _topic_words(model.describeTopics(n_words), vocabulary)
         mixes = _file_mixes(model.transform(files), n_topics)
@@ -87,9 +86,16 @@ def _file_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
     A word enters with the logarithm of its count. That bounds a file's row, however long the file
     is, and keeps one huge file from deciding all topics.
     """
+    spark = counts.sparkSession
+    known = spark.createDataFrame(pa.table({"known": vocabulary}))
     repeats = F.array_repeat("word", (F.log2("cnt") + 1).cast("int"))
-    known = F.when(F.col("word").isin(vocabulary), repeats)
-    files = counts.groupBy("file_path").agg(F.flatten(F.collect_list(known)).alias("words"))
+    files = (
+        counts.join(F.broadcast(known), F.col("word") == F.col("known"), "left")
+        .groupBy("file_path")
+        .agg(F.flatten(F.collect_list(F.when(F.isnotnull("known"), repeats))).alias("words"))
+        # Fitting costs far more than the size of the vectors suggests, so all tasks take part.
+        .repartition(shuffle_partitions(spark), F.xxhash64("file_path"))
+    )
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     return vectorizer.transform(files).drop("words")
 

@@ -18,7 +18,7 @@ def as_of_join(
     paired, so the work stays linear when a key has very many of both.
     """
     added = [name for name in versions.columns if name not in (key, time)]
-    changes = versions.dropna(subset=[key, time]).select(key, time, F.struct(*added).alias("_version"))
+    changes = versions.select(key, time, F.struct(*added).alias("_version")).dropna()
     timeline = events.unionByName(changes, allowMissingColumns=True)
     version = F.col("_version")
     order = [time, version.isNull(), *(version[name] for name in tie_break)]

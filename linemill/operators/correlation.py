@@ -39,7 +39,7 @@ def item_correlations(
         .agg(F.collect_list(F.struct("item", "value")).alias("cells"))
     )
     if n_blocks == 1:
-        tiles = vectors.select(F.lit(0).alias("tile"), F.col("cells").alias("a"), F.col("cells").alias("b"))
+        tiles = vectors.select(F.lit(0), "cells", "cells").toDF("tile", "a", "b")
     else:
         vectors = checkpoint(vectors)
         tiles = (
@@ -79,8 +79,8 @@ def _tile_sums(tiles: DataFrame, n_blocks: int) -> DataFrame:
 
     def multiply(batches):
         for batch in batches:
-            tile_ids = batch["tile"].to_numpy()
-            for tile, start, size in zip(*np.unique(tile_ids, return_index=True, return_counts=True)):
+            runs = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
+            for tile, start, size in zip(*runs):
                 items_a, a = powers(batch["a"].slice(start, size))
                 items_b, b = powers(batch["b"].slice(start, size))
                 sums = {name: a[p].T @ b[q] for name, (p, q) in _POWERS.items()}

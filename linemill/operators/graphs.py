@@ -65,7 +65,8 @@ def page_rank(
     nodes = checkpoint(edges.groupBy("node").agg(*shape))
     hubs = nodes.where(F.col("n_slices") > 1).select("node", "n_slices")
     edge_slice = hash_slot(F.coalesce("n_slices", F.lit(1)), "neighbour")
-    sliced = lookup_join(edges, hubs, "node", "left").select(*edges.columns, edge_slice.alias("slice"))
+    sized = lookup_join(edges, hubs, "node", "left")
+    sliced = sized.select(*edges.columns, edge_slice.alias("slice"))
 
     scores = nodes.withColumn("score", F.lit(1.0))
     for step in range(1, steps + 1):
@@ -88,5 +89,8 @@ def page_rank(
 
 def _both_ways(edges: DataFrame, a: str, b: str, *kept: str) -> DataFrame:
     """Each undirected edge as two (node, neighbour) rows."""
-    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ((a, b), (b, a))]
+    ends = [
+        F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
+        for start, end in ((a, b), (b, a))
+    ]
     return edges.select(F.inline(F.array(*ends)), *kept)

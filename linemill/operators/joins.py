@@ -13,7 +13,8 @@ from linemill.sources.scratch import checkpoint
 
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 8
-_CELLS_PER_PARTITION = 4
+_CELLS_PER_PARTITION = 16
+_MOST_CELLS = 500_000
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
 
@@ -37,9 +38,11 @@ def salted_join(
     if grids is None:
         return left.join(right, keys, how)
 
-    joined = _spread(left, keys, grids, picks="_row", copies="_column").join(
-        _spread(right, keys, grids, picks="_column", copies="_row"), [*keys, "_row", "_column"], how
-    )
+    # Spark would merge tasks by the size of their input, however many pairs that input makes.
+    n_tasks, cell = shuffle_partitions(left.sparkSession), [*keys, "_row", "_column"]
+    left = _spread(left, keys, grids, picks="_row", copies="_column").repartition(n_tasks, *cell)
+    right = _spread(right, keys, grids, picks="_column", copies="_row").repartition(n_tasks, *cell)
+    joined = left.join(right, cell, how)
     # A row is copied only if the sample saw its key on the other side. A copy that meets nothing
     # in its cell is therefore not an unmatched row.
     n_rows, n_columns = F.col("_rows"), F.col("_columns")
@@ -50,7 +53,7 @@ def salted_join(
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once, to be joined onto larger ones.
+    """A table that is computed and measured once, to be joined onto larger ones.
 
     It is broadcast if its measured size is within the session's limit. Beyond that it is joined
     by a shuffle in which the hot keys of the larger table are split.
@@ -79,7 +82,7 @@ class Lookup:
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add the columns of a table with one row per key to `facts`. See `Lookup`."""
+    """Join a usually smaller table onto `facts`. See `Lookup`."""
     return Lookup(lookup, on).join(facts, how)
 
 
@@ -95,6 +98,7 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     twice as many as there are cells, however large the inputs.
     """
     spark = left.sparkSession
+    n_cells = min(_CELLS_PER_PARTITION * shuffle_partitions(spark), _MOST_CELLS)
 
     def sampled(side: DataFrame, is_left: bool) -> DataFrame:
         rows = side.sample(_SAMPLE_FRACTION, seed=int(is_left))
@@ -111,7 +115,7 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     load = F.greatest(share(m + n, F.col("total.rows")), share(m * n, F.col("total.pairs")))
     hot = (
         counts.withColumn("total", total)
-        .withColumn("cells", F.ceil(load * (_CELLS_PER_PARTITION * shuffle_partitions(spark))))
+        .withColumn("cells", F.ceil(load * n_cells))
         .where((F.col("cells") > 1) & (m + n >= _FEWEST_SAMPLED_ROWS))
     )
     # Cutting both sides into pieces of equal size makes the fewest copies.

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.columns import computed_once
 from linemill.functions.fields import (
     first_field,
     is_blank,
@@ -71,19 +72,23 @@ def with_long_key(lines: DataFrame, *, strict: bool = True) -> DataFrame:
     The status is `null_line`, `field_count`, `bad_number` or `ok`, and only `ok` lines have a `k`.
     If `strict`, a bad number fails the job with a message that names it.
     """
-    fields = split_fields("line")
-    has_two_fields = F.size(fields) == 2
-    number = parse_long(F.get(fields, 1))
+    has_two_fields, text = F.size("_fields") == 2, F.get("_fields", 1)
+    number = parse_long(text)
     if strict:
-        message = F.format_string("'%s' is not a 64-bit integer", F.get(fields, 1))
+        message = F.format_string("'%s' is not a 64-bit integer", text)
         number = F.coalesce(number, F.raise_error(message))
     status = (
         F.when(F.col("line").isNull(), "null_line")
         .when(~has_two_fields, "field_count")
-        .when(number.isNull(), "bad_number")
+        .when(F.col("k").isNull(), "bad_number")
         .otherwise("ok")
     )
-    return lines.withColumns({"status": status, "k": F.when(has_two_fields, number)})
+    return (
+        lines.withColumn("_fields", computed_once(split_fields("line")))
+        .withColumn("k", computed_once(F.when(has_two_fields, number)))
+        .withColumn("status", status)
+        .drop("_fields")
+    )
 
 
 def with_bucket(

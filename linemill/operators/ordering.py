@@ -7,10 +7,10 @@ it needs from its neighbours is passed along in a table of at most two rows per
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linemill.functions.partitions import row_in_partition
+from linemill.functions.columns import row_in_partition
 from linemill.operators.joins import lookup_join
 from linemill.session import shuffle_partitions
 from linemill.sources.scratch import checkpoint
@@ -94,16 +94,7 @@ def scan_in_order(
     n_blocks = max(blocks.rdd.getNumPartitions(), 1)
     blocks = blocks.withColumns({**values, "_key": F.struct(F.lit(0), *keys)})
 
-    def place_if_set(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), F.col("_row"))
-
-    pieces = blocks.groupBy("_key", "_block").agg(
-        *(F.sum(name).alias(name) for name in sums),
-        *(F.max_by(name, place_if_set(name)).alias(name) for name in previous),
-        *(F.min_by(name, place_if_set(name)).alias(name) for name in following),
-    )
-
-    def over(window, last_summed: int) -> dict[str, Column]:
+    def over(window: WindowSpec, last_summed: int) -> dict[str, Column]:
         summed = window.rowsBetween(Window.unboundedPreceding, last_summed)
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {
@@ -112,14 +103,22 @@ def scan_in_order(
             **{name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in following},
         }
 
-    same_key = Window.partitionBy("_key")
-    from_other_blocks = over(same_key.orderBy("_block"), -1)
-    carried = F.struct(*(value.alias(name) for name, value in from_other_blocks.items()))
-    # Only a block's first and last key can reach into another block, which bounds the broadcast.
+    def place_if_set(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.col("_row"))
+
+    # A key that spans blocks opens one of them, so both broadcasts are bounded by their number.
+    opening_keys = blocks.where((F.col("_row") == 0) & (F.col("_block") > 0)).select("_key")
+    from_other_blocks = over(Window.partitionBy("_key").orderBy("_block"), -1)
     carries = (
-        pieces.withColumns({"_carry": carried, "_n_blocks": F.count("*").over(same_key)})
-        .where(F.col("_n_blocks") > 1)
-        .select("_key", "_block", "_carry")
+        blocks.join(F.broadcast(opening_keys), "_key", "left_semi")
+        .groupBy("_key", "_block")
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            *(F.max_by(name, place_if_set(name)).alias(name) for name in previous),
+            *(F.min_by(name, place_if_set(name)).alias(name) for name in following),
+        )
+        .withColumns(from_other_blocks)
+        .select("_key", "_block", F.struct(*values).alias("_carry"))
     )
 
     in_block = Window.partitionBy("_block", *keys).orderBy("_row")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.formats import record_columns, record_status
+from linemill.formats import RECORD_COLUMNS, checked_records
 from linemill.sources.weekly_table import WeeklyTable, weeks_of
 
 _TYPED_SCHEMA = (
@@ -24,11 +24,10 @@ class RecordTable:
     def load(self, lines: DataFrame) -> None:
         """Add the lines whose `line_id` is new. After a stop, loading them again finishes it."""
         weeks = weeks_of(lines)
-        is_good = record_status() == "loaded"
-        typed = [column.alias(name) for name, column in record_columns().items()]
-        good = lines.where(is_good).select("line_id", "file_time", *typed)
-        bad = lines.where(~is_good).select(
-            "line_id", "file_time", "file_path", "line", record_status().alias("reason")
+        checked, is_good = checked_records(lines), F.col("status") == "loaded"
+        good = checked.where(is_good).select("line_id", "file_time", *RECORD_COLUMNS)
+        bad = checked.where(~is_good).select(
+            "line_id", "file_time", "file_path", "line", F.col("status").alias("reason")
         )
         self.records.append_new(good.distinct(), "line_id", weeks)
         self.quarantine.append_new(bad.distinct(), "line_id", weeks)
@@ -36,7 +35,7 @@ class RecordTable:
     def outcomes(self) -> DataFrame:
         """(line_id, status, key, subject, mark, exam_date) for every line ever loaded."""
         good = self.records.read().select(
-            "line_id", F.lit("loaded").alias("status"), *record_columns()
+            "line_id", F.lit("loaded").alias("status"), *RECORD_COLUMNS
         )
         bad = self.quarantine.read().select("line_id", F.col("reason").alias("status"))
         return good.unionByName(bad, allowMissingColumns=True)

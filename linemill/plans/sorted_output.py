@@ -54,7 +54,8 @@ def read_in_order(spark: SparkSession, folder: str, *, per_subfolder: bool = Fal
     starts again at 1 in each.
     """
     lines = read_lines(spark, ".", root=folder, recursive=True, with_place=True)
-    number = F.regexp_extract("file_path", r"=([0-9]+)/", 1).try_cast("int")
+    subfolder = F.substring_index("file_path", "/", 1)
+    number = F.when(subfolder.contains("="), F.substring_index(subfolder, "=", -1).try_cast("int"))
     numbered = number_lines(
         lines.withColumn("subfolder", number), keys=["subfolder"] if per_subfolder else []
     )

@@ -22,7 +22,7 @@ def scan_text_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_multi_path(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read a list of folders and patterns as one bag; a file that two entries reach counts twice."""
+    """Read folders and patterns as one bag of lines; a file that two reach counts twice."""
     root = _restore(spark, sf_dir, "drop/student", "drop/record")
     paths = "drop/student,drop/record,drop/record/*.gz"
     return read_lines(spark, paths, root=root, strict=False).select("line")

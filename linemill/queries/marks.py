@@ -93,7 +93,8 @@ def records_secondary_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 RECORDS_SECONDARY_SORT_SQL = f"""
     WITH numbered AS (
-        SELECT key, row_number() OVER (PARTITION BY key ORDER BY subject, file_time, line_id) AS pos,
+        SELECT key,
+               row_number() OVER (PARTITION BY key ORDER BY subject, file_time, line_id) AS pos,
                subject, mark, line_id
         FROM {views.MARKS})
     SELECT *, lag(mark) OVER (PARTITION BY key, subject ORDER BY pos) AS previous_mark

@@ -7,17 +7,23 @@ from linemill.formats import marked_records
 from linemill.functions.fields import folder_of
 from linemill.functions.times import is_before
 from linemill.learning.bands import fit_bands
-from linemill.learning.classifier import classify, shape_tokens, train_classifier, word_tokens
+from linemill.learning.classifier import (
+    classify,
+    line_shape,
+    shape_tokens,
+    train_classifier,
+    word_tokens,
+)
 from linemill.learning.forecast import forecast, train_forecast
 from linemill.learning.topics import discover_topics
 from linemill.operators.lines import union_labelled
 from linemill.queries.periods import LAST_QUARTER
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import checkpoint, scratch_path
 from linemill.sources.tables import read_table
 
 
 def mark_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit three bands to the students' mean marks, starting from the middles of the fixed ranges."""
+    """Fit three bands to the students' mean marks, starting from the fixed ranges' middles."""
     marks = marked_records(read_table(spark, sf_dir, "record_lines"))
     means = marks.groupBy("key").agg(F.avg("mark").alias("mean_mark"))
     return fit_bands(means, "mean_mark", centres=(17, 51, 85), steps=20)
@@ -35,14 +41,21 @@ def learn_text_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
 def learn_line_kind(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn to tell the four kinds of line apart by shape, as a check on routing files by path."""
     names = ("text_lines", "student_lines", "record_lines", "score_lines")
-    tables = {name: read_table(spark, sf_dir, name).drop("file_path") for name in names}
-    tables["record_lines"] = tables["record_lines"].distinct()
-    lines = union_labelled(tables, "source").where(F.col("line") != "")
-    earlier, later = _split(lines.withColumn("tokens", shape_tokens("line")))
+    shapes = {
+        name: read_table(spark, sf_dir, name)
+        .where(F.col("line") != "")
+        .select("line_id", "file_time", line_shape("line").alias("shape"))
+        for name in names
+    }
+    # Only records are ever delivered twice.
+    shapes["record_lines"] = shapes["record_lines"].distinct()
+    earlier, later = _split(union_labelled(shapes, "source"))
+    tokens = shape_tokens("shape").alias("tokens")
+    counts = checkpoint(earlier.groupBy(F.col("source").alias("label"), "shape").count())
     model = scratch_path(spark, "kind-model")
-    examples = earlier.select("tokens", F.col("source").alias("label"))
-    train_classifier(examples, model, n_features=1 << 14, smoothing=0.01)
-    return classify(later.select("source", "line_id", "tokens"), model, "predicted_source")
+    examples = counts.select(tokens, "label", "count")
+    train_classifier(examples, model, weight="count", n_features=1 << 14, smoothing=0.01)
+    return classify(later.select("source", "line_id", tokens), model, "predicted_source")
 
 
 def learn_mark_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ JOIN_AS_OF_ROSTER_SQL = f"""
         SELECT key, file_time, arg_max(name, line_id) AS name, max(line_id) AS entry_id
         FROM {views.ENTRIES} GROUP BY key, file_time)
     SELECT m.line_id, m.key, subject, mark, name, entry_id
-    FROM {views.MARKS} m ASOF LEFT JOIN versions v ON m.key = v.key AND m.file_time >= v.file_time"""
+    FROM {views.MARKS} m
+    ASOF LEFT JOIN versions v ON m.key = v.key AND m.file_time >= v.file_time"""
 
 
 def student_number_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

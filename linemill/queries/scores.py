@@ -117,7 +117,8 @@ SCORE_QUANTILES_SQL = f"""
                count(*) OVER (ORDER BY k) AS n_at_or_below
         FROM {views.SCORES}),
     wanted AS (
-        SELECT pct::INT AS pct, greatest((pct * (SELECT count(*) FROM placed) + 99) // 100, 1) AS place
+        SELECT pct::INT AS pct,
+               greatest((pct * (SELECT count(*) FROM placed) + 99) // 100, 1) AS place
         FROM range(101) AS t(pct))
     SELECT pct, k, n_at_or_below FROM wanted JOIN placed USING (place)"""
 

@@ -27,7 +27,8 @@ WORD_PAIRS = f"""(
     SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word
     FROM (SELECT {LINE_WORDS} AS w FROM text_lines) WHERE len(w) > 1)"""
 
-_KEYED = "(SELECT *, split_part(line, ',', 1) AS key FROM {} WHERE NOT regexp_full_match(line, ',+'))"
+_KEYED = """(
+    SELECT *, split_part(line, ',', 1) AS key FROM {} WHERE NOT regexp_full_match(line, ',+'))"""
 KEYED_STUDENTS = _KEYED.format("student_lines")
 KEYED_RECORDS = _KEYED.format("record_lines")
 

@@ -42,9 +42,8 @@ WORD_COUNT_NORMALIZED_SQL = r"""
     WITH runs AS (
         SELECT file_path, unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}]+')) AS run
         FROM text_lines)
-    SELECT lower(replace(
-               regexp_replace(run, '([\p{Lu}\p{Ll}]\p{Mn}*)Σ(\p{Mn}*($|[\p{Nd}\p{Lo}]))', '\1ς\2', 'g'),
-               'İ', 'i' || chr(775))) AS word,
+    SELECT run.regexp_replace('([\p{Lu}\p{Ll}]\p{Mn}*)Σ(\p{Mn}*($|[\p{Nd}\p{Lo}]))', '\1ς\2', 'g')
+              .replace('İ', 'i' || chr(775)).lower() AS word,
            count(*) AS cnt, count(DISTINCT file_path) AS n_files
     FROM runs GROUP BY 1"""
 

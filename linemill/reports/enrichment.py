@@ -1,13 +1,16 @@
 """Add names from a lookup to record lines. Here a run of commas counts as one separator."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.formats import current_entries, usable_names
+from linemill.functions.columns import computed_once
 from linemill.functions.fields import first_field, is_blank, split_collapsed
 from linemill.operators.joins import Lookup, semi_join
 from linemill.sources.text import read_lines
 
+_N_FIELDS = 3
+
 
 def read_lookup(spark: SparkSession, path: str, **reading) -> Lookup:
     """The usable (key, name) entries of a lookup file, in which later lines correct earlier ones.
@@ -23,16 +26,20 @@ def enrich(records: DataFrame, names: Lookup) -> DataFrame:
 
     `names` holds usable names only. Lines are split after the join, so unmatched ones never are.
     """
-    fields = split_collapsed("line")
-    named = names.join(_with_key(records))
-    filled = named.withColumns({"f1": F.get(fields, 1), "f2": F.get(fields, 2)})
-    return filled.where(F.col("f2").isNotNull())
+    return (
+        names.join(_with_key(records))
+        .withColumn("_fields", computed_once(split_collapsed("line")))
+        .where(F.size("_fields") >= _N_FIELDS)
+        .withColumns({"f1": F.get("_fields", 1), "f2": F.get("_fields", 2)})
+        .drop("_fields")
+    )
 
 
 def enrichment_rejects(records: DataFrame, names: Lookup) -> DataFrame:
     """The records that are broken rather than merely unknown, with the `reason`."""
-    outcomes = with_outcome(records, names).where(F.col("outcome").isin("no_fields", "too_short"))
-    return outcomes.select(*records.columns, F.col("outcome").alias("reason"))
+    outcomes = with_outcome(records.where(_is_short()), names)
+    broken = outcomes.where(F.col("outcome").isin("no_fields", "too_short"))
+    return broken.select(*records.columns, F.col("outcome").alias("reason"))
 
 
 def known_records(records: DataFrame, names: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def with_outcome(records: DataFrame, names: Lookup) -> DataFrame:
         .when(F.col("key") == "", "no_fields")
         .when(F.col("name").isNull(), "unknown_key")
         .when(is_blank("name"), "blank_name")
-        .when(F.size(split_collapsed("line")) < 3, "too_short")
+        .when(_is_short(), "too_short")
         .otherwise("joined")
     )
     return names.join(_with_key(records), "left").withColumn("outcome", outcome)
@@ -74,6 +81,10 @@ def refresh_names(names: DataFrame, students: DataFrame) -> DataFrame:
     )
 
 
+def _is_short() -> Column:
+    return F.array_size(split_collapsed("line")) < _N_FIELDS
+
+
 def _with_key(records: DataFrame) -> DataFrame:
     """Add `key`: the first non-empty field, or the empty string if there is none."""
     return records.withColumn("key", first_field(F.ltrim("line", F.lit(","))))

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.formats import ENTRY_ORDER, marked_records, roster_entries
-from linemill.functions.fields import first_field, split_all
-from linemill.functions.numbers import is_digits
+from linemill.formats import ENTRY_ORDER, marked_records, number_links, roster_entries
 from linemill.operators.aggregates import with_group_total
 from linemill.operators.as_of import as_of_join
 from linemill.operators.graphs import component_roots
@@ -53,12 +51,9 @@ def number_groups(students: DataFrame) -> DataFrame:
     A roster line links its key to the former number in its fourth field. Only the numbers that
     have a link take part in the iteration.
     """
-    former = F.get(split_all("line"), 3)
-    numbers = students.select(
-        first_field("line").alias("a"), F.when(is_digits(former), former).alias("b")
-    ).where(is_digits("a"))
-    roots = component_roots(numbers.dropna()).toDF("key", "root")
-    keys = numbers.select(F.explode(F.array("a", "b")).alias("key")).dropna().distinct()
+    links = number_links(students)
+    roots = component_roots(links.dropna().toDF("a", "b")).toDF("key", "root")
+    keys = links.select(F.explode(F.array("key", "former")).alias("key")).dropna().distinct()
     grouped = keys.join(roots, "key", "left").select(
         "key", F.coalesce("root", "key").alias("group_key")
     )

@@ -25,7 +25,8 @@ def top_scores(scores: DataFrame, students: DataFrame, *, limit: int = 100) -> D
     """
     lines = valid_scores(scores).select(F.col("label").alias("key"), "line", "k")
     top = checkpoint(top_rows(lines, [F.desc("k"), "line"], limit))
-    listed = students.join(F.broadcast(top.select("key")), first_field("line") == F.col("key"), "semi")
+    top_keys = F.broadcast(top.select("key"))
+    listed = students.join(top_keys, first_field("line") == F.col("key"), "left_semi")
     names = current_entries(listed, "name")
     return top.join(F.broadcast(names), "key", "left").select("pos", "line", "k", "name")
 

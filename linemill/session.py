@@ -12,7 +12,10 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Long-running streams and iterations would otherwise keep every checkpoint until they end.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression slows the building of plans severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -21,8 +24,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
     No result depends on the defaults, so the library works in any other session too.
     """
-    running = SparkSession.getActiveSession()
-    return running or SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -49,6 +49,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def system_of(spark: SparkSession, path: str) -> str:
+    """The scheme and host that precede a path's `absolute_path`, such as `hdfs://host:8020`."""
+    system, _ = _locate(spark, path)
+    return system.getUri().toString().rstrip("/")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. It appears whole or not at all."""
     system, location = _locate(spark, path)

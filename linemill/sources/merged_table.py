@@ -87,6 +87,16 @@ class MergedTable:
                 self._commit(applied[-1], reader.parquet(f"{landing}/{name}"))
         return applied
 
+    def unused_layers(self) -> list[str]:
+        """The layers that no reader needs any more; they may be removed while no job is writing.
+
+        A run removes those that it wrote itself, and leaves those of earlier runs to its operator.
+        """
+        needed = _live_layers(self.version) | _live_layers(max(self.version - 1, 0))
+        kept = {self._layers[version - 1] for version in needed}
+        names = filesystem.names_in(self._spark, f"{self._folder}/layers")
+        return [f"{self._folder}/layers/{name}" for name in names if name not in kept]
+
     def _commit(self, batch: str, rows: DataFrame) -> None:
         before, after = _live_layers(self.version), _live_layers(self.version + 1)
         if before - after:

@@ -3,7 +3,6 @@
 import re
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,8 @@ from linemill.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDERS: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -27,16 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     raise NoSharedFolderError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
-@cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    folder = OwnFolder(spark, parent, "linemill")
-    folder.delete_on_exit()
-    return folder.path
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. It is cleared when the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    run = spark.sparkContext.applicationId, shared_folder(spark)
+    if run not in _RUN_FOLDERS:
+        folder = OwnFolder(spark, shared_folder(spark), "linemill")
+        folder.delete_on_exit()
+        _RUN_FOLDERS[run] = folder.path
+    return f"{_RUN_FOLDERS[run]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.errors import CorruptInputError, MissingInputError, OutputOverlapError
-from linemill.functions.fields import as_column, before_last, join_fields
-from linemill.functions.partitions import row_in_partition
+from linemill.functions.columns import as_column, row_in_partition
+from linemill.functions.fields import before_last, join_fields
 from linemill.sources import filesystem
 
 Paths = str | Sequence[str]
@@ -56,8 +56,7 @@ def read_lines(
     matches nothing is an error if `strict`, and otherwise adds no rows. `with_place` adds
     `split_start` and `row_id`, which together order the lines of a file.
     """
-    prefix = "" if root is None else filesystem.absolute_path(spark, root).rstrip("/") + "/"
-    columns = [_file_path(prefix).alias("file_path"), F.make_valid_utf8("value").alias("line")]
+    columns = [F.make_valid_utf8("value").alias("line")]
     schema = "file_path string, line string"
     if with_place:
         columns.append(F.col("_metadata.file_block_start").alias("split_start"))
@@ -67,7 +66,8 @@ def read_lines(
     scans = []
     for path in path_entries(paths, root):
         if filesystem.has_match(spark, path):
-            scans.append(_scan_text(spark, path, recursive).select(columns))
+            file_path = _file_path(spark, path, root).alias("file_path")
+            scans.append(_scan_text(spark, path, recursive).select(file_path, *columns))
         elif strict:
             raise MissingInputError(f"nothing matches {path}")
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], schema)
@@ -134,11 +134,16 @@ def _refuse_own_input(df: DataFrame, folder: str) -> None:
             raise OutputOverlapError(f"the output {folder} holds the input {source}")
 
 
-def _file_path(prefix: str = "") -> Column:
-    """The path of a row's file, without its scheme, its URL escapes and `prefix`."""
-    path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(prefix) + 1))
+def _file_path(spark: SparkSession, path: str, root: str | None = None) -> Column:
+    """The file of each row read from `path`, without scheme, host, URL escapes and `root`."""
+    prefix = "" if root is None else filesystem.absolute_path(spark, root).rstrip("/") + "/"
+    url = F.col("_metadata.file_path")
+    escaped = F.replace(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+    decoded = F.substr(F.url_decode(escaped), F.lit(len(prefix) + 1))
+    # Decoding costs several times as much as reading the line, and few paths need it.
+    start = filesystem.system_of(spark, path) + prefix
+    is_plain = url.startswith(start) & ~url.startswith(f"{start}//") & ~url.contains("%")
+    return F.when(is_plain, F.substr(url, F.lit(len(start) + 1))).otherwise(decoded)
 
 
 def _scan_text(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
@@ -156,7 +161,7 @@ def _scan(spark: SparkSession, reader: DataFrameReader, path: str, recursive: bo
     # Spark takes `name=value` for a table partition and would read it instead of the files beside
     # it. A recursive listing turns that off; the filter then leaves the subfolders unread.
     depth = filesystem.absolute_path(spark, path).count("/") + 1
-    is_direct = F.regexp_count(_file_path(), F.lit("/")) <= depth
+    is_direct = F.regexp_count(_file_path(spark, path), F.lit("/")) <= depth
     is_visible = ~F.col("_metadata.file_name").startswith("_")
     return reader.option("recursiveFileLookup", True).load(path).where(is_direct & is_visible)
 

@@ -5,11 +5,13 @@ Arrow's file systems. Nothing is shuffled, and a retried task writes the same fi
 """
 
 import posixpath
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -52,12 +54,21 @@ def _write_pieces(pieces: DataFrame, root: str) -> int:
         raise OutputOverlapError(f"{root} is not empty")
     root_uri = quote(filesystem.canonical(spark, root), safe="/:@").replace("s3a://", "s3://", 1)
 
+    def chunks(batches):
+        """Each run within a batch as (path, bytes), straight from Arrow's buffer."""
+        for batch in batches:
+            runs = pc.run_end_encode(batch["file_path"])
+            content = batch["content"].cast(pa.large_binary())
+            _, offsets, data = content.buffers()
+            ends = np.frombuffer(offsets, np.int64)[content.offset :][[0, *runs.run_ends.tolist()]]
+            for path, (start, end) in zip(runs.values.tolist(), pairwise(ends)):
+                yield path, data[start:end]
+
     def write_partition(batches):
         system, base = pyarrow.fs.FileSystem.from_uri(root_uri)
         draft_name = f".draft-{TaskContext.get().taskAttemptId()}"
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         n_files = 0
-        for path, run in groupby(rows, itemgetter(0)):
+        for path, run in groupby(chunks(batches), itemgetter(0)):
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"{path} points outside the target folder")
             target = posixpath.join(base, path)

@@ -1,5 +1,6 @@
 """An append-only Parquet table with one subfolder per week of `file_time`."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -43,20 +44,21 @@ class WeeklyTable:
         the same file_time.
         """
         new = rows.join(self.read(weeks).select(id_column), id_column, "left_anti")
-        _by_week(new).write.mode("append").partitionBy("week").parquet(self._folder)
+        self.put_batch(new, uuid.uuid4().hex)
 
-    def put_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a numbered batch, replacing what an earlier attempt at it left."""
+    def put_batch(self, rows: DataFrame, batch: str) -> None:
+        """Add the rows of a named batch, replacing what an earlier attempt at it left.
+
+        A plain append would also publish the files that a stopped run left in `_temporary`, and so
+        repeat their rows. This kind of write stages its files in a folder of its own.
+        """
         (
-            _by_week(rows)
-            .withColumn("batch", F.lit(batch_id))
+            rows.withColumn("week", utc_week("file_time"))
+            # Few files per week; Spark splits a week that is too large for one task.
+            .hint("rebalance", F.col("week"))
+            .withColumn("batch", F.lit(batch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week", "batch")
             .parquet(self._folder)
         )
-
-
-def _by_week(rows: DataFrame) -> DataFrame:
-    """Gather each week's rows into few files; Spark splits a week that is too large for one."""
-    return rows.withColumn("week", utc_week("file_time")).hint("rebalance", F.col("week"))

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.sources.scratch import scratch_path
 from linemill.sources.tables import LINE_SCHEMA
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files of (line_id, file_path, file_time, line) that arrive in a folder."""
+    """Stream the Parquet files of (line_id, file_path, file_time, line) that reach a folder."""
     reader = spark.readStream.schema(LINE_SCHEMA)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
 def replay_table(spark: SparkSession, path: str, n_batches: int = 3) -> DataFrame:

@@ -43,7 +43,8 @@ class RoutedScores(StreamJob):
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         route = F.when(F.col("reason").isNull(), F.col("bucket").cast("string")).otherwise(_REJECTS)
         routed = routed_scores(lines, self._ranges).withColumn("bucket", route)
-        return routed.writeStream.format("parquet").partitionBy("bucket").option("path", self._routed)
+        writer = routed.writeStream.format("parquet").partitionBy("bucket")
+        return writer.option("path", self._routed)
 
 
 class FirstDeliveries(StreamJob):

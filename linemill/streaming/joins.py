@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linemill.errors import MissingInputError
-from linemill.functions.numbers import quotient
-from linemill.operators.joins import Lookup, salted_join
+from linemill.operators.joins import Lookup, lookup_join
 from linemill.reports.enrichment import enrich, enrichment_rejects, read_lookup
 from linemill.reports.matching import keyed_sides
 from linemill.sources import filesystem
 from linemill.sources.tables import LINE_SCHEMA
-from linemill.sources.text import LEFT_TAG
+from linemill.sources.text import LEFT_TAG, RIGHT_TAG
 from linemill.sources.weekly_table import WeeklyTable, weeks_of
 from linemill.streaming.job import StreamJob
 
 _ENRICHED_SCHEMA = "line_id bigint, key string, name string, f1 string, f2 string"
 _SEEN_SCHEMA = (
-    "is_left boolean, key string, line_id bigint, file_time timestamp, line string, batch_id bigint"
+    "tag tinyint, key string, line_id bigint, file_time timestamp, line string, batch_id bigint"
 )
 _PAIR_SCHEMA = "key string, left_id bigint, right_id bigint, left_line string, right_line string"
 _WEEK = timedelta(weeks=1)
@@ -99,68 +98,55 @@ class PairedStreams(StreamJob):
     """Append every pair of a left and a right line with equal keys, written `within` each other.
 
     Spark's own join of two streams holds a key's rows in one task and needs a watermark to forget
-    any. Here the lines seen so far are filed by week in `<folder>/seen`. Each batch reads only the
-    weeks near its own lines, and its join splits the hot keys.
+    any. Here the lines seen so far are filed by week in `<folder>/seen`, and each batch reads only
+    the weeks near its own lines. Give the smaller feed as the left one: while its share of those
+    weeks is small enough to broadcast, the right lines are joined without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = _WEEK) -> None:
         if within <= timedelta(0):
             raise ValueError("the time span must be positive")
         super().__init__(spark, folder)
-        self._within = within
+        self._reach = math.ceil(within / _WEEK)
+        self._within = within // timedelta(microseconds=1)
         self._seen = WeeklyTable(spark, f"{folder}/seen", _SEEN_SCHEMA)
 
     def read(self) -> DataFrame:
         return self._read_batches("pairs", _PAIR_SCHEMA)
 
     def _writer(self, left: DataFrame, right: DataFrame) -> DataStreamWriter:
-        lines = keyed_sides(left, right).select(
-            (F.col("tag") == LEFT_TAG).alias("is_left"), "key", "line_id", "file_time", "line"
-        )
-        return lines.writeStream.foreachBatch(self._take)
+        return keyed_sides(left, right).drop("file_path").writeStream.foreachBatch(self._take)
 
     def _take(self, lines: DataFrame, batch_id: int) -> None:
-        reach = math.ceil(self._within / _WEEK)
-        weeks = {week + i * _WEEK for week in weeks_of(lines) for i in range(-reach, reach + 1)}
-        earlier = self._seen.read(weeks).where(F.col("batch_id") < batch_id).drop("batch_id")
-        # Of this batch only the right lines count as seen, so its own pairs are found once.
-        seen = earlier.unionByName(lines.where(~F.col("is_left")))
-        self._write_batch(self._pairs(lines, seen), "pairs", batch_id)
-        numbered = lines.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._seen.put_batch(numbered, batch_id)
-
-    def _pairs(self, new: DataFrame, seen: DataFrame) -> DataFrame:
-        """Pair new lines with seen lines of the other side.
+        new = lines.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        steps = range(-self._reach, self._reach + 1)
+        weeks = {week + step * _WEEK for week in weeks_of(new) for step in steps}
+        earlier = self._seen.read(weeks).where(F.col("batch_id") < batch_id)
+        pairs = self._pairs(earlier.unionByName(new), new).union(self._pairs(new, earlier))
+        self._write_batch(pairs, "pairs", batch_id)
+        self._seen.put_batch(new, str(batch_id))
+
+    def _pairs(self, for_left: DataFrame, for_right: DataFrame) -> DataFrame:
+        """Pair the left lines of one table with the right lines of another.
 
         Time is cut into slots of twice the allowed distance, so a line's partners lie in two slots
         and the join never compares lines that are far apart.
         """
-        within = self._within // timedelta(microseconds=1)
-        time = F.unix_micros("file_time")
-        entry = F.struct("line_id", "line", time.alias("time"))
-
-        def slot(moment: Column) -> Column:
-            return quotient(moment - F.pmod(moment, F.lit(2 * within)), 2 * within)
-
-        probes = new.select(
-            "key",
-            "is_left",
-            F.explode(F.array(slot(time - within), slot(time + within))).alias("slot"),
-            entry.alias("new"),
-        )
-        partners = seen.select(
-            "key", (~F.col("is_left")).alias("is_left"), slot(time).alias("slot"), entry.alias("old")
-        )
-        left = F.when(F.col("is_left"), F.col("new")).otherwise(F.col("old"))
-        right = F.when(F.col("is_left"), F.col("old")).otherwise(F.col("new"))
+
+        def side(lines: DataFrame, tag: int, name: str) -> DataFrame:
+            own = lines.where(F.col("tag") == tag)
+            columns = own.select("key", "line_id", "line", F.unix_micros("file_time"))
+            return columns.toDF("key", f"{name}_id", f"{name}_line", f"{name}_time")
+
+        def slot(time: Column) -> Column:
+            return time - F.pmod(time, F.lit(2 * self._within))
+
+        left_time, right_time = F.col("left_time"), F.col("right_time")
+        slots = F.array(slot(left_time - self._within), slot(left_time + self._within))
+        left = side(for_left, LEFT_TAG, "left").withColumn("slot", F.explode(slots))
+        right = side(for_right, RIGHT_TAG, "right").withColumn("slot", slot(right_time))
         return (
-            salted_join(probes, partners, ["key", "is_left", "slot"])
-            .where(F.abs(F.col("new.time") - F.col("old.time")) <= within)
-            .select(
-                "key",
-                left["line_id"].alias("left_id"),
-                right["line_id"].alias("right_id"),
-                left["line"].alias("left_line"),
-                right["line"].alias("right_line"),
-            )
+            lookup_join(right, left, ["key", "slot"])
+            .where(F.abs(left_time - right_time) <= self._within)
+            .select("key", "left_id", "right_id", "left_line", "right_line")
         )

@@ -1,6 +1,7 @@
 """Streams that keep a keyed table current."""
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,7 @@ class TableStream(StreamJob):
         return MergedTable(self.spark, f"{self.folder}/table", self._rule())
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        table = self._open_table()
-        return lines.writeStream.foreachBatch(lambda batch, number: self._take(table, batch, number))
+        return lines.writeStream.foreachBatch(partial(self._take, self._open_table()))
 
     def _take(self, table: MergedTable, lines: DataFrame, batch_id: int) -> None:
         table.merge(str(batch_id), self._changes(lines))

@@ -17,17 +17,19 @@ from tests.support import NEW_YEAR, day, line_table
 
 _TICK = timedelta(microseconds=1)
 _TIMES = [day(n) + i * _TICK for n in (0, 7, 14, 91, 182, 274) for i in (-1, 0, 0, 1)] + [day(300)]
-_JUNK = [None, "", ",", ",,,", " ", "   ", "\t", "a;b;c", '"1,2",3', "\\", " ", "key,name,mark"]
-_KEYS = [f"{n:03d}" for n in range(1, 25)] + ["", "7", " 007", "007 ", "００８", "0", "\U0001f600", "￮"]
-_NAMES = ["Ann", "Bo", "Bo ", "Cy\tDee", "", " ", "　\x1f", " ", " ", '"Eve"', "\x85"]
+_JUNK = [None, "", ",", ",,,", " ", "   ", "\t", "a;b;c", '"1,2",3', "\\", "\u2028", "key,name,mark"]
+_KEYS = [f"{n:03d}" for n in range(1, 25)]
+_KEYS += ["", "7", " 007", "007 ", "００８", "0", "\U0001f600", "\uffee"]
+_NAMES = ["Ann", "Bo", "Bo ", "Cy\tDee", "", " ", "\u3000\x1f", "\u00a0", "\u2007", '"Eve"', "\x85"]
 _WORDS = ["the"] * 20 + [f"w{n}" for n in range(150)] + ["", "", "The", "a\tb", "end.", "a,b", "\t"]
-_WORDS += ["é", "é", "ΟΔΟΣ", "İ", "x y", " ", "\U0001f600", "￮", "﻿z", "n\0l"]
-_MARKS = [str(n) for n in range(0, 101, 7)] + ["007", "999", "1000", "-1", "46.5", "", "５", "5 "]
+_WORDS += ["é", "e\u0301", "ΟΔΟΣ", "İ", "x\u00a0y", "\u2028", "\U0001f600", "\uffee", "\ufeffz", "n\0l"]
+_MARKS = [str(n) for n in range(0, 101, 7)]
+_MARKS += ["007", "999", "1000", "-1", "46.5", "", "５", "5\u2028"]
 _DATES = ["2024-01-01", "2024-01-07", "2024-02-29", "2024-06-24", "2024-12-31", "1500-03-01"]
 _DATES += ["2023-02-29", "0000-01-01", "2024-1-1", "2024-01-01 ", ""]
 _NUMBERS = [str(n) for n in (-34, -33, -11, -10, -1, 0, 33, 34, 67, 68, 99, 100, 101, 2**53 + 1)]
 _NUMBERS += [str(2**63 - 1), str(-(2**63)), str(2**63), "+7", "-0", "0" * 30 + "8", "+", "1e3"]
-_NUMBERS += [" 7", "7 ", "7.0", "７", "", "7 "]
+_NUMBERS += [" 7", "7 ", "7.0", "７", "", "7\u2028"]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
@@ -55,7 +57,7 @@ def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
         return ",".join(fields[: pick([1, 2, 3, 4, 4, 4, 5])]) + pick(["", "", ",,"])
 
     def score() -> str:
-        label = hot("999", [*_KEYS, "﻿", *(f"l{n}" for n in range(300))])
+        label = hot("999", [*_KEYS, "\ufeff", *(f"l{n}" for n in range(300))])
         return f"{label},{hot('50', _NUMBERS)}" + pick(["", "", "", ",", ",,", ",x"])
 
     def essay() -> str:
@@ -65,20 +67,22 @@ def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
         return [pattern.format(n) for n in range(8)]
 
     essays = [*numbered("in/a/{}.txt"), *numbered("in/b c/{}"), "top.txt"]
+    contests = [*numbered("in/score/{}"), "in/\uffee", "in/\U0001f600"]
     students = table(150, [*numbered("in/student/{}"), "in/_old/STU 1+%41.gz"], student)
     records = table(500, [*numbered("in/record/{}"), *numbered("in/record/studio-{}")], record)
-    records += rng.sample(records, 30) + [(-99, "in/record/late", day(30), "999,art,50,2024-01-01")] * 200
+    records += rng.sample(records, 30)
+    records += [(-99, "in/record/late", day(30), "999,art,50,2024-01-01")] * 200
     rng.shuffle(records)
-    lookup = ["﻿001,Marked"] + [pick([student(), student(), pick(_JUNK)]) for _ in range(120)]
+    lookup = ["\ufeff001,Marked"] + [pick([student(), student(), pick(_JUNK)]) for _ in range(120)]
     return {
         "text_lines": line_table(table(300, essays, essay)),
         "student_lines": line_table(students),
         "record_lines": line_table(records),
-        "score_lines": line_table(table(500, [*numbered("in/score/{}"), "in/￮", "in/\U0001f600"], score)),
+        "score_lines": line_table(table(500, contests, score)),
         "lookup_lines": pa.table({"line_no": rng.sample(range(500), len(lookup)), "line": lookup}),
         "raw_files": _raw_files(),
         "documents": pa.table(
-            {"doc_id": range(6), "text": [None, "", "a b\r\n\rc  d \n", "\n\n", "a b\x85c", " "]}
+            {"doc_id": range(6), "text": [None, "", "a b\r\n\rc  d \n", "\n\n", "a\u2028b\x85c", " "]}
         ),
         "orders": pa.table(
             {
@@ -119,4 +123,5 @@ def _raw_files() -> pa.Table:
         "drop/case study/STU": b"3,law,7\r",
     }
     times = pa.array([NEW_YEAR] * len(files), pa.timestamp("us", "UTC"))
-    return pa.table({"file_path": list(files), "file_time": times, "file_bytes": list(files.values())})
+    paths, contents = zip(*files.items())
+    return pa.table({"file_path": paths, "file_time": times, "file_bytes": contents})

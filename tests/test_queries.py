@@ -6,7 +6,8 @@ from linemill.queries import all_queries, sql_of
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 each_query = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
+    "query",
+    [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)],
 )
 
 
