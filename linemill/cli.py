@@ -17,6 +17,7 @@ from linemill.queries import all_queries
 from linemill.session import build_session
 from linemill.sources.filesystem import refuse_overlap
 from linemill.sources.tables import LINE_SCHEMA, store_table
+from linemill.sources.text import ROSTER_MARKER
 from linemill.streaming import intake, joins, totals
 from linemill.streaming.feeds import read_feed
 
@@ -116,6 +117,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive integer")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linemill", description=__doc__)
     parser.add_argument(
@@ -141,20 +148,24 @@ def _parser() -> argparse.ArgumentParser:
         added = command(run, *inputs, "output")
         added.add_argument("--root", help="the folder that the input paths are relative to")
         added.add_argument("--recursive", action="store_true", help="read subfolders too")
-        if "rejects" in inspect.signature(run).parameters:
+        options = inspect.signature(run).parameters
+        if "rejects" in options:
             added.add_argument("--rejects", help="write bad lines here instead of failing on them")
+        if "in_order" in options:
+            added.add_argument("--in-order", action="store_true", help="sort the output by key")
         return added
 
     text_job(text_jobs.word_count, "text")
     text_job(text_jobs.join_two_inputs, "left", "right")
     by_path = text_job(text_jobs.join_by_path_tag, "inputs")
-    by_path.add_argument("--marker", default="stu", help="text that marks a left file's path")
+    by_path.add_argument("--marker", default=ROSTER_MARKER, help="text in every left file's path")
     text_job(text_jobs.join_broadcast_lookup, "lookup", "records")
     text_job(text_jobs.sort_global_desc, "scores")
     ranges = text_job(text_jobs.sort_within_ranges, "scores")
-    ranges.add_argument("--n-ranges", type=int, default=3)
-    ranges.add_argument("--maximum", type=int, default=100)
-    text_job(text_jobs.sort_total_ranges, "scores").add_argument("--n-parts", type=int, default=3)
+    ranges.add_argument("--n-ranges", type=_positive, default=3)
+    ranges.add_argument("--maximum", type=_positive, default=100)
+    parts = text_job(text_jobs.sort_total_ranges, "scores")
+    parts.add_argument("--n-parts", type=_positive, default=3)
     text_job(text_jobs.sort_by_text_key, "inputs")
 
     batch = command(_run_all, "root", "output")

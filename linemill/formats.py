@@ -58,7 +58,7 @@ def marked_records(lines: DataFrame) -> DataFrame:
 
 def dated_records(lines: DataFrame) -> DataFrame:
     """The `marked_records` that have a real exam date."""
-    marked = marked_records(lines).withColumn("exam_date", computed_once(F.col("exam_date")))
+    marked = marked_records(lines).withColumn("exam_date", computed_once("exam_date"))
     return marked.where(F.col("exam_date").isNotNull())
 
 

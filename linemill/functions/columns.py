@@ -12,7 +12,7 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def computed_once(value: Column) -> Column:
+def computed_once(value: Column | str) -> Column:
     """`value` as a whole new column whose result later filters reuse.
 
     Spark copies an ordinary column's expression into every filter that mentions it, which would

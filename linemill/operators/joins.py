@@ -1,6 +1,8 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 8
 _CELLS_PER_PARTITION = 16
 _MOST_CELLS = 500_000
+_FINGERPRINT = ("_hash", "_check")
+
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
 
@@ -40,9 +44,9 @@ def salted_join(
 
     # Spark would merge tasks by the size of their input, however many pairs that input makes.
     n_tasks, cell = shuffle_partitions(left.sparkSession), [*keys, "_row", "_column"]
-    left = _spread(left, keys, grids, picks="_row", copies="_column").repartition(n_tasks, *cell)
-    right = _spread(right, keys, grids, picks="_column", copies="_row").repartition(n_tasks, *cell)
-    joined = left.join(right, cell, how)
+    left = _spread(left, keys, grids, is_left=True).repartition(n_tasks, *cell)
+    right = _spread(right, keys, grids, is_left=False).repartition(n_tasks, *cell)
+    joined = left.join(right.hint("merge"), cell, how)
     # A row is copied only if the sample saw its key on the other side. A copy that meets nothing
     # in its cell is therefore not an unmatched row.
     n_rows, n_columns = F.col("_rows"), F.col("_columns")
@@ -92,7 +96,7 @@ def semi_join(facts: DataFrame, others: DataFrame, on: str) -> DataFrame:
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The grid size (_rows, _columns) of each hot key by its hash, or None if no key is hot.
+    """The grid size (_rows, _columns) by each hot key's fingerprint; None if no key is hot.
 
     A hot key has more than one cell's share of the rows or of the pairs, so there are at most
     twice as many as there are cells, however large the inputs.
@@ -102,12 +106,12 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
 
     def sampled(side: DataFrame, is_left: bool) -> DataFrame:
         rows = side.sample(_SAMPLE_FRACTION, seed=int(is_left))
-        return rows.select(F.xxhash64(*keys).alias("_key_hash"), F.lit(is_left).alias("is_left"))
+        return rows.select(*_fingerprint(keys, is_left), F.lit(is_left).alias("is_left"))
 
     counts = (
         sampled(left, True)
         .union(sampled(right, False))
-        .groupBy("_key_hash")
+        .groupBy(*_FINGERPRINT)
         .agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
     )
     m, n = F.col("m").cast("double"), F.col("n").cast("double")
@@ -122,23 +126,29 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     even_cut = F.least(F.greatest(F.round(F.sqrt(F.col("cells") * m / n)), F.lit(1)), "cells")
     n_rows = F.when(n == 0, F.col("cells")).otherwise(even_cut).cast("int")
     n_columns = F.ceil(F.col("cells") / n_rows).cast("int")
-    grids = hot.select("_key_hash", n_rows.alias("_rows"), n_columns.alias("_columns")).toArrow()
+    grids = hot.select(*_FINGERPRINT, n_rows.alias("_rows"), n_columns.alias("_columns")).toArrow()
     return spark.createDataFrame(grids) if grids.num_rows else None
 
 
-def _spread(
-    side: DataFrame, keys: list[str], grids: DataFrame, *, picks: str, copies: str
-) -> DataFrame:
-    """Give each row one place along the axis `picks` and every place along the axis `copies`."""
+def _fingerprint(keys: list[str], is_left: bool) -> list[Column]:
+    """96 bits that stand for a key of any length. Nulls match nothing, so theirs differ by side."""
+    is_null = reduce(or_, map(F.isnull, keys))
+    parts = [*keys, F.when(is_null, is_left)]
+    return [digest(*parts).alias(name) for digest, name in zip((F.xxhash64, F.hash), _FINGERPRINT)]
+
+
+def _spread(side: DataFrame, keys: list[str], grids: DataFrame, *, is_left: bool) -> DataFrame:
+    """Give each row one place along its side's axis of the grid and each place along the other."""
+    own, other = ("_row", "_column") if is_left else ("_column", "_row")
     # The input partition takes part so that even identical rows spread.
     seed = F.xxhash64(*side.columns, F.spark_partition_id())
     return (
-        side.withColumns({"_key_hash": F.xxhash64(*keys), "_seed": seed})
-        .join(F.broadcast(grids), "_key_hash", "left")
+        side.select("*", *_fingerprint(keys, is_left), seed.alias("_seed"))
+        .join(F.broadcast(grids), list(_FINGERPRINT), "left")
         .fillna(1, ["_rows", "_columns"])
-        .withColumn(picks, hash_slot(F.col(f"{picks}s"), "_seed"))
-        .withColumn(copies, F.explode(F.sequence(F.lit(0), F.col(f"{copies}s") - 1)))
-        .drop("_key_hash", "_seed", f"{picks}s")
+        .withColumn(own, hash_slot(F.col(f"{own}s"), "_seed"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        .drop(*_FINGERPRINT, "_seed", f"{own}s")
     )
 
 

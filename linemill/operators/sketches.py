@@ -128,5 +128,6 @@ def _summarize_in_groups(df: DataFrame, value: str, sketch: Column) -> DataFrame
 
 
 def _merge_groups(parts: DataFrame, merged: Column) -> DataFrame:
-    whole = parts.agg(merged.alias("sketch"), F.sum("n_values").alias("n_values"))
-    return whole.where(F.col("n_values") > 0)
+    """One summary of all values, or no row if there is no value."""
+    filled = parts.where(F.col("n_values") > 0).groupBy(F.lit(True))
+    return filled.agg(merged.alias("sketch"), F.sum("n_values").alias("n_values"))

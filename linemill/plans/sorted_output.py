@@ -4,6 +4,8 @@ A range or part is a folder of many files, never one file, so their number does
 tasks do the sorting.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,17 @@ def write_equal_parts(scores: DataFrame, folder: str, n_parts: int = 3) -> None:
     write_lines(parts.sortWithinPartitions("part_no", "pos"), folder, split_by="part_no")
 
 
+def write_between_cuts(scores: DataFrame, folder: str, cuts: Sequence[int]) -> None:
+    """Write (line, k) rows in one descending order, to one subfolder `part_no=N` per value range.
+
+    A line's part is the number of cuts that its value does not exceed. Equal values thus share a
+    part, and sorts that use the same cuts can be compared or merged part by part.
+    """
+    part = F.size(F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: F.col("k") <= cut))
+    parts = scores.select("line", "k", _padded(part, len(cuts) + 1).alias("part_no"))
+    write_lines(sort_rows(parts, ["part_no", *_descending()]), folder, split_by="part_no")
+
+
 def write_by_key(keyed: DataFrame, folder: str) -> None:
     """Write (key, line) rows as files that form one order by the UTF-8 bytes of key and line."""
     write_lines(sort_rows(keyed.select("key", "line"), ["key", "line"]), folder)

@@ -8,6 +8,8 @@ All of them work alike:
 * A line that the job cannot process is a reject. Rejects go to the Parquet folder `rejects`, with
   their file and the reason. Without that folder the job is strict: it fails on a reject before it
   touches the output.
+* The count and the joins write in no particular order. `in_order` sorts their lines by the bytes
+  of the word, the key or the enriched line, at the price of one more shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from linemill.formats import routed_scores
 from linemill.functions.fields import join_fields
 from linemill.functions.numbers import ValueRanges
 from linemill.operators.lines import keyless, with_key
+from linemill.operators.ordering import sort_rows
 from linemill.plans import sorted_output
 from linemill.reports.enrichment import enrich, enrichment_rejects, read_lookup
 from linemill.reports.matching import pair_lines
@@ -26,6 +29,7 @@ from linemill.sources.filesystem import refuse_overlap
 from linemill.sources.text import (
     LEFT_TAG,
     RIGHT_TAG,
+    ROSTER_MARKER,
     Paths,
     path_entries,
     read_lines,
@@ -39,11 +43,13 @@ ENRICHED_COLUMNS = ("key", "name", "f1", "f2")
 _ANY_VALUE = ValueRanges(count=1)
 
 
-def word_count(spark: SparkSession, text: Paths, output: str, **reading) -> None:
+def word_count(
+    spark: SparkSession, text: Paths, output: str, *, in_order: bool = False, **reading
+) -> None:
     """Write `word<TAB>count` for every piece between spaces, the empty piece included."""
     _check_paths(spark, [text], output, None, reading)
     counts = word_counts(read_lines(spark, text, **reading), keep_empty=True)
-    write_key_values(counts, output, "word", "cnt")
+    write_key_values(sort_rows(counts, ["word"]) if in_order else counts, output, "word", "cnt")
 
 
 def join_two_inputs(
@@ -52,6 +58,7 @@ def join_two_inputs(
     right: Paths,
     output: str,
     *,
+    in_order: bool = False,
     rejects: str | None = None,
     **reading,
 ) -> DataFrame:
@@ -61,7 +68,7 @@ def join_two_inputs(
     """
     _check_paths(spark, [left, right], output, rejects, reading)
     sides = [read_lines(spark, side, **reading) for side in (left, right)]
-    return _write_pairs(*sides, output, rejects)
+    return _write_pairs(*sides, output, rejects, in_order)
 
 
 def join_by_path_tag(
@@ -69,7 +76,8 @@ def join_by_path_tag(
     inputs: Paths,
     output: str,
     *,
-    marker: str = "stu",
+    marker: str = ROSTER_MARKER,
+    in_order: bool = False,
     rejects: str | None = None,
     **reading,
 ) -> DataFrame:
@@ -77,7 +85,7 @@ def join_by_path_tag(
     _check_paths(spark, [inputs], output, rejects, reading)
     lines = read_tagged_lines(spark, inputs, marker, **reading)
     sides = [lines.where(F.col("tag") == tag) for tag in (LEFT_TAG, RIGHT_TAG)]
-    return _write_pairs(*sides, output, rejects)
+    return _write_pairs(*sides, output, rejects, in_order)
 
 
 def join_broadcast_lookup(
@@ -86,6 +94,7 @@ def join_broadcast_lookup(
     records: Paths,
     output: str,
     *,
+    in_order: bool = False,
     rejects: str | None = None,
     **reading,
 ) -> None:
@@ -94,7 +103,8 @@ def join_broadcast_lookup(
     names = read_lookup(spark, lookup, **reading)
     lines = read_lines(spark, records, **reading)
     _set_aside(enrichment_rejects(lines, names), rejects)
-    write_lines(enrich(lines, names), output, join_fields(ENRICHED_COLUMNS))
+    enriched = enrich(lines, names).select(join_fields(ENRICHED_COLUMNS).alias("line"))
+    write_lines(sort_rows(enriched, ["line"]) if in_order else enriched, output)
 
 
 def sort_global_desc(
@@ -164,10 +174,13 @@ def _keyless_rejects(lines: DataFrame) -> DataFrame:
     return keyless(lines).withColumn("reason", F.lit("no_fields"))
 
 
-def _write_pairs(left: DataFrame, right: DataFrame, output: str, rejects: str | None) -> DataFrame:
+def _write_pairs(
+    left: DataFrame, right: DataFrame, output: str, rejects: str | None, in_order: bool
+) -> DataFrame:
     _set_aside(_keyless_rejects(left.union(right)), rejects)
     pairs = pair_lines(left, right)
-    write_key_values(pairs, output, "left_line", "right_line")
+    arranged = sort_rows(pairs, pairs.columns) if in_order else pairs
+    write_key_values(arranged, output, "left_line", "right_line")
     return pairs
 
 

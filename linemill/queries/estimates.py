@@ -7,6 +7,7 @@ from linemill.formats import valid_scores
 from linemill.functions.fields import folder_of
 from linemill.operators import sampling, sketches
 from linemill.operators.lines import with_key
+from linemill.plans.sorted_output import read_in_order, write_between_cuts
 from linemill.reports.matching import keyed_sides
 from linemill.reports.words import occurrences
 from linemill.sources.scratch import scratch_path
@@ -36,6 +37,15 @@ def approx_range_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_table(cuts.toDF("cut_no", "cut_k", "n_lines"), scratch_path(spark, "cuts"))
 
 
+def sort_by_stored_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sort the scores into the sixteen value ranges that the stored cut points mark out."""
+    cuts = [row.cut_k for row in approx_range_bounds(spark, sf_dir).collect()]
+    folder = scratch_path(spark, "balanced")
+    write_between_cuts(valid_scores(read_table(spark, sf_dir, "score_lines")), folder, cuts)
+    written = valid_scores(read_in_order(spark, folder))
+    return written.select("pos", "line", "k", F.col("subfolder").alias("part_no"))
+
+
 def approx_semi_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Thin out the records with a stored Bloom filter of the roster's keys, losing no match."""
     students, records = read_tables(spark, sf_dir, "student_lines", "record_lines")

@@ -32,7 +32,7 @@ def scan_tag_by_path(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read four drop folders and tag each line by whether its file's path contains `stu`."""
     folders = ["drop/student", "drop/roster", "drop/record", "drop/case study"]
     root = _restore(spark, sf_dir, *folders)
-    return read_tagged_lines(spark, folders, "stu", root=root, strict=False)
+    return read_tagged_lines(spark, folders, root=root, strict=False)
 
 
 def sink_text_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

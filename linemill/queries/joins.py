@@ -52,3 +52,34 @@ JOIN_NEAR_MISS_KEYS_SQL = f"""
     SELECT lost.key AS record_key, known.key AS student_key, n_records,
            count(*) OVER (PARTITION BY lost.key) AS n_candidates
     FROM lost JOIN known USING (loose) WHERE loose <> ''"""
+
+
+def repair_record_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the record lines with each damaged key replaced by the one roster key it can mean."""
+    students, records = read_tables(spark, sf_dir, "student_lines", "record_lines")
+    return store_table(matching.repair_keys(students, records), scratch_path(spark, "repaired"))
+
+
+REPAIR_RECORD_KEYS_SQL = f"""
+    WITH repairs AS (FROM ({JOIN_NEAR_MISS_KEYS_SQL}) WHERE n_candidates = 1)
+    SELECT line_id, coalesce(student_key || regexp_replace(line, '^[^,]*', ''), line) AS line,
+           record_key AS old_key
+    FROM {views.KEYED_RECORDS} LEFT JOIN repairs ON key = record_key"""
+
+
+def misfiled_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the files that a join by path would put on the wrong side, with the pairs it loses."""
+    students, records = read_tables(spark, sf_dir, "student_lines", "record_lines")
+    return matching.misfiled_files(students, records)
+
+
+MISFILED_FILES_SQL = f"""
+    WITH lines AS (
+        SELECT 1::TINYINT AS tag, key, file_path, NOT contains(file_path, 'stu') AS is_misfiled
+        FROM {views.KEYED_STUDENTS}
+        UNION ALL SELECT 2::TINYINT, key, file_path, contains(file_path, 'stu')
+        FROM {views.KEYED_RECORDS}),
+    partners AS (SELECT tag, key, count(*) AS n FROM lines WHERE NOT is_misfiled GROUP BY ALL)
+    SELECT l.tag, file_path, count(*) AS n_lines, coalesce(sum(n), 0)::BIGINT AS n_lost_pairs
+    FROM lines l LEFT JOIN partners p ON l.key = p.key AND l.tag = 3 - p.tag
+    WHERE is_misfiled GROUP BY ALL"""

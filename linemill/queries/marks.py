@@ -99,3 +99,18 @@ RECORDS_SECONDARY_SORT_SQL = f"""
         FROM {views.MARKS})
     SELECT *, lag(mark) OVER (PARTITION BY key, subject ORDER BY pos) AS previous_mark
     FROM numbered"""
+
+
+def resit_gains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show for each subject how often, and by how much, a resit improves on the attempt before."""
+    return marks.resit_gains(read_table(spark, sf_dir, "record_lines"))
+
+
+RESIT_GAINS_SQL = f"""
+    WITH attempts AS (
+        SELECT subject,
+               mark - lag(mark) OVER (PARTITION BY key, subject ORDER BY file_time, line_id) AS gain
+        FROM (SELECT DISTINCT * FROM {views.MARKS}))
+    SELECT subject, count(*) AS n_resits, count(*) FILTER (gain > 0) AS n_improved,
+           avg(gain) AS mean_gain
+    FROM attempts WHERE gain IS NOT NULL GROUP BY subject"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.queries import sql_views as views
-from linemill.reports import roster
+from linemill.reports import marks, roster
 from linemill.sources.scratch import scratch_path
 from linemill.sources.tables import read_table, read_tables, store_table
 
@@ -56,3 +56,14 @@ STUDENT_NUMBER_GROUPS_SQL = """
         UNION SELECT b, origin FROM reached JOIN links ON key = a WHERE origin < b)
     SELECT *, count(*) OVER (PARTITION BY group_key) AS group_size
     FROM (SELECT key, min(origin) AS group_key FROM reached GROUP BY key)"""
+
+
+def renumbered_student_marks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each student's count and mean of marks over all the numbers that they have had."""
+    students, records = read_tables(spark, sf_dir, "student_lines", "record_lines")
+    return marks.group_statistics(roster.group_keys(students), records)
+
+
+RENUMBERED_STUDENT_MARKS_SQL = f"""
+    SELECT group_key, count(DISTINCT key) AS n_numbers, count(*) AS n_marks, avg(mark) AS mean_mark
+    FROM ({STUDENT_NUMBER_GROUPS_SQL}) JOIN {views.MARKS} USING (key) GROUP BY group_key"""

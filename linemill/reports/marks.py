@@ -119,3 +119,38 @@ def transcripts(records: DataFrame) -> DataFrame:
     is_resit = F.col("before.subject") == F.col("subject")
     previous_mark = F.when(is_resit, F.col("before.mark")).alias("previous_mark")
     return scanned.select("key", "pos", "subject", "mark", "line_id", previous_mark)
+
+
+def resit_gains(records: DataFrame) -> DataFrame:
+    """(subject, n_resits, n_improved, mean_gain): how each resit compares with the attempt before.
+
+    A record that was delivered again is no resit.
+    """
+    resits = transcripts(records.distinct()).where(F.isnotnull("previous_mark"))
+    gain = F.col("mark") - F.col("previous_mark")
+    return resits.groupBy("subject").agg(
+        F.count("*").alias("n_resits"),
+        F.count_if(gain > 0).alias("n_improved"),
+        F.avg(gain).alias("mean_gain"),
+    )
+
+
+def group_statistics(groups: DataFrame, records: DataFrame) -> DataFrame:
+    """(group_key, n_numbers, n_marks, mean_mark) over all numbers under which a student has marks.
+
+    `groups` gives each key its `group_key`; the records of other keys are left out.
+    """
+    per_number = (
+        marked_records(records)
+        .groupBy("key")
+        .agg(F.count("*").alias("n"), F.sum("mark").alias("total"))
+    )
+    return (
+        per_number.join(groups, "key")
+        .groupBy("group_key")
+        .agg(
+            F.count("*").alias("n_numbers"),
+            F.sum("n").alias("n_marks"),
+            (F.sum("total") / F.sum("n")).alias("mean_mark"),
+        )
+    )

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from linemill.functions.fields import loose_key
 from linemill.functions.numbers import share
 from linemill.operators.aggregates import with_group_total
-from linemill.operators.joins import salted_join
+from linemill.operators.joins import lookup_join, salted_join
 from linemill.operators.lines import union_tagged, with_key
 from linemill.sources.scratch import checkpoint
-from linemill.sources.text import LEFT_TAG, RIGHT_TAG
+from linemill.sources.text import LEFT_TAG, RIGHT_TAG, ROSTER_MARKER
 
 
 def keyed_sides(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -58,6 +58,50 @@ def near_miss_keys(students: DataFrame, records: DataFrame) -> DataFrame:
     return with_group_total(candidates, "record_key", F.count("*").alias("n_candidates"))
 
 
+def repair_keys(students: DataFrame, records: DataFrame) -> DataFrame:
+    """(line_id, line, old_key): all keyed records, with near-miss keys replaced in the line.
+
+    Only a key with exactly one candidate in the roster is replaced; `old_key` is null otherwise.
+    """
+    repairs = (
+        near_miss_keys(students, records)
+        .where(F.col("n_candidates") == 1)
+        .select(F.col("record_key").alias("key"), "student_key")
+    )
+    repaired = F.concat("student_key", F.substr("line", F.length("key") + 1))
+    return lookup_join(with_key(records.select("line_id", "line")), repairs, "key", "left").select(
+        "line_id",
+        F.coalesce(repaired, "line").alias("line"),
+        F.when(F.isnotnull("student_key"), F.col("key")).alias("old_key"),
+    )
+
+
+def misfiled_files(
+    students: DataFrame, records: DataFrame, marker: str = ROSTER_MARKER
+) -> DataFrame:
+    """(tag, file_path, n_lines, n_lost_pairs) for the files that `marker` puts on the wrong side.
+
+    These are the roster files (tag 1) without the marker in their path, and the record files
+    (tag 2) with it. A lost pair is one of a file's lines with a rightly named file's line of the
+    other input, since a join by path takes the two for the same side.
+    """
+    tag, n = F.col("tag"), F.col("n")
+    is_misfiled = F.col("file_path").contains(marker) != (tag == LEFT_TAG)
+    counts = checkpoint(
+        keyed_sides(students, records)
+        .groupBy("tag", "key", F.when(is_misfiled, F.col("file_path")).alias("file_path"))
+        .agg(F.count("*").alias("n"))
+    )
+    partners = counts.where(F.isnull("file_path")).select(
+        (LEFT_TAG + RIGHT_TAG - tag).cast("tinyint").alias("tag"), "key", n.alias("n_partners")
+    )
+    return (
+        salted_join(counts.where(F.isnotnull("file_path")), partners, ["tag", "key"], "left")
+        .groupBy("tag", "file_path")
+        .agg(F.sum(n).alias("n_lines"), F.sum(n * F.zeroifnull("n_partners")).alias("n_lost_pairs"))
+    )
+
+
 def _key_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     return (
         keyed_sides(left, right)

@@ -45,8 +45,8 @@ def names_as_of(students: DataFrame, records: DataFrame) -> DataFrame:
     return named.drop("file_time")
 
 
-def number_groups(students: DataFrame) -> DataFrame:
-    """(key, group_key, group_size): each student number with the least number linked to it.
+def group_keys(students: DataFrame) -> DataFrame:
+    """(key, group_key): each student number with the least number linked to it.
 
     A roster line links its key to the former number in its fourth field. Only the numbers that
     have a link take part in the iteration.
@@ -54,8 +54,11 @@ def number_groups(students: DataFrame) -> DataFrame:
     links = number_links(students)
     roots = component_roots(links.dropna().toDF("a", "b")).toDF("key", "root")
     keys = links.select(F.explode(F.array("key", "former")).alias("key")).dropna().distinct()
-    grouped = keys.join(roots, "key", "left").select(
-        "key", F.coalesce("root", "key").alias("group_key")
-    )
-    sized = with_group_total(grouped, "group_key", F.count("*").alias("group_size"))
+    rooted = keys.join(roots, "key", "left")
+    return rooted.select("key", F.coalesce("root", "key").alias("group_key"))
+
+
+def number_groups(students: DataFrame) -> DataFrame:
+    """The `group_keys`, each with its `group_size`."""
+    sized = with_group_total(group_keys(students), "group_key", F.count("*").alias("group_size"))
     return sized.select("key", "group_key", "group_size")

@@ -1,8 +1,10 @@
 """Path operations on any file system that the session can reach: local, HDFS or object store."""
 
 import os
+import re
 from collections.abc import Sequence
 from contextlib import closing
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,28 @@ from linemill.errors import OutputOverlapError
 _FINISHED_MARKER = "_FINISHED"
 
 
+@dataclass(frozen=True)
+class Location:
+    """A file `system`, such as `file:` or `hdfs://host:8020`, and an absolute `path` in it."""
+
+    system: str
+    path: str
+
+    @classmethod
+    def parse(cls, full_path: str) -> "Location":
+        """Take apart a path that starts with its scheme."""
+        system, path = re.fullmatch(r"(?s)([^/]*:(?://[^/]*)?)(.*)", full_path).groups()
+        return cls(system.rstrip("/"), path.rstrip("/") or "/")
+
+    def canonical(self) -> str:
+        """One spelling per place, with a final slash, so that containment is a prefix test."""
+        path = os.path.realpath(self.path) if self.system == "file:" else self.path
+        return f"{self.system}{path.rstrip('/')}/"
+
+    def __str__(self) -> str:
+        return self.system + self.path
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -43,16 +67,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """A path from the root of its file system, without scheme or host."""
+def qualify(spark: SparkSession, path: str) -> Location:
+    """A path in full, without `.`, `..` or a final slash."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
-
-
-def system_of(spark: SparkSession, path: str) -> str:
-    """The scheme and host that precede a path's `absolute_path`, such as `hdfs://host:8020`."""
-    system, _ = _locate(spark, path)
-    return system.getUri().toString().rstrip("/")
+    return Location.parse(system.makeQualified(location).toString())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -97,18 +115,11 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_FINISHED_MARKER}")
 
 
-def canonical(spark: SparkSession, path: str) -> str:
-    """One spelling per location, with a final slash, so that containment is a prefix test."""
-    system, location = _locate(spark, path)
-    uri = system.makeQualified(location).toUri()
-    place = os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.getPath()
-    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{place.rstrip('/')}/"
-
-
 def refuse_overlap(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
     """Fail if an output is, holds or lies in another output or anything the inputs match."""
-    targets = [canonical(spark, output) for output in outputs]
-    sources = [canonical(spark, path) for entry in inputs for path in matches(spark, entry)]
+    targets = [qualify(spark, output).canonical() for output in outputs]
+    matched = (path for entry in inputs for path in matches(spark, entry))
+    sources = [Location.parse(path).canonical() for path in matched]
     pairs = [*combinations(targets, 2), *((t, s) for t in targets for s in sources)]
     for target, other in pairs:
         if target.startswith(other) or other.startswith(target):

@@ -1,6 +1,5 @@
 """Text files as DataFrames of lines, and back."""
 
-import posixpath
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -10,14 +9,16 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.errors import CorruptInputError, MissingInputError, OutputOverlapError
-from linemill.functions.columns import as_column, row_in_partition
+from linemill.functions.columns import computed_once, row_in_partition
 from linemill.functions.fields import before_last, join_fields
 from linemill.sources import filesystem
+from linemill.sources.filesystem import Location
 
 Paths = str | Sequence[str]
 
 LEFT_TAG = 1
 RIGHT_TAG = 2
+ROSTER_MARKER = "stu"
 
 _BYTE_ORDER_MARK = "\ufeff"
 _SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
@@ -56,6 +57,7 @@ def read_lines(
     matches nothing is an error if `strict`, and otherwise adds no rows. `with_place` adds
     `split_start` and `row_id`, which together order the lines of a file.
     """
+    prefix = "" if root is None else filesystem.qualify(spark, root).path.rstrip("/") + "/"
     columns = [F.make_valid_utf8("value").alias("line")]
     schema = "file_path string, line string"
     if with_place:
@@ -66,15 +68,16 @@ def read_lines(
     scans = []
     for path in path_entries(paths, root):
         if filesystem.has_match(spark, path):
-            file_path = _file_path(spark, path, root).alias("file_path")
-            scans.append(_scan_text(spark, path, recursive).select(file_path, *columns))
+            entry = filesystem.qualify(spark, path)
+            file_path = _file_path(entry, prefix).alias("file_path")
+            scans.append(_scan_text(spark, entry, recursive).select(file_path, *columns))
         elif strict:
             raise MissingInputError(f"nothing matches {path}")
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], schema)
 
 
 def read_tagged_lines(
-    spark: SparkSession, paths: Paths, marker: str = "stu", **options
+    spark: SparkSession, paths: Paths, marker: str = ROSTER_MARKER, **options
 ) -> DataFrame:
     """Read (file_path, tag, line): tag 1 if the path contains `marker` anywhere, else 2.
 
@@ -104,7 +107,7 @@ def write_lines(
     """
     _refuse_own_input(df, folder)
     folders = [split_by] if split_by else []
-    lines = df.select(*folders, as_column(line).alias("value")).where(F.col("value").isNotNull())
+    lines = df.select(*folders, computed_once(line).alias("value")).where(F.isnotnull("value"))
     # Readers drop a byte-order mark that opens a file, so a line that starts with one needs two.
     at_risk = (row_in_partition() == 0) & F.col("value").startswith(_BYTE_ORDER_MARK)
     value = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), "value")).otherwise(F.col("value"))
@@ -126,44 +129,42 @@ def _refuse_own_input(df: DataFrame, folder: str) -> None:
     spark = df.sparkSession
     if not filesystem.exists(spark, folder):
         return
-    target = filesystem.canonical(spark, folder)
-    files = [unquote(file) for file in df.inputFiles()]
-    same_name = {file for file in files if target.endswith(f"/{posixpath.basename(file)}/")}
-    for source in same_name | {posixpath.dirname(file) for file in files}:
-        if filesystem.canonical(spark, source).startswith(target):
-            raise OutputOverlapError(f"the output {folder} holds the input {source}")
+    target = filesystem.qualify(spark, folder).canonical()
+    for file in map(unquote, df.inputFiles()):
+        if Location.parse(file).canonical().startswith(target):
+            raise OutputOverlapError(f"the output {folder} holds the input {file}")
 
 
-def _file_path(spark: SparkSession, path: str, root: str | None = None) -> Column:
-    """The file of each row read from `path`, without scheme, host, URL escapes and `root`."""
-    prefix = "" if root is None else filesystem.absolute_path(spark, root).rstrip("/") + "/"
+def _file_path(entry: Location, prefix: str = "") -> Column:
+    """The file of each row read from `entry`, without scheme, host, URL escapes and `prefix`."""
     url = F.col("_metadata.file_path")
     escaped = F.replace(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
     decoded = F.substr(F.url_decode(escaped), F.lit(len(prefix) + 1))
     # Decoding costs several times as much as reading the line, and few paths need it.
-    start = filesystem.system_of(spark, path) + prefix
+    start = entry.system + prefix
     is_plain = url.startswith(start) & ~url.startswith(f"{start}//") & ~url.contains("%")
     return F.when(is_plain, F.substr(url, F.lit(len(start) + 1))).otherwise(decoded)
 
 
-def _scan_text(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
-    scan = _scan(spark, spark.read.format("text"), path, recursive)
+def _scan_text(spark: SparkSession, entry: Location, recursive: bool) -> DataFrame:
+    scan = _scan(spark, spark.read.format("text"), entry, recursive)
     if any(file.endswith(".bz2") for file in scan.inputFiles()):
         whole_files = spark.read.format("binaryFile").option("pathGlobFilter", "*.bz2")
-        _check_bzip2(_scan(spark, whole_files, path, recursive))
+        _check_bzip2(_scan(spark, whole_files, entry, recursive))
     return scan
 
 
-def _scan(spark: SparkSession, reader: DataFrameReader, path: str, recursive: bool) -> DataFrame:
+def _scan(
+    spark: SparkSession, reader: DataFrameReader, entry: Location, recursive: bool
+) -> DataFrame:
     reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    if recursive or not filesystem.has_match(spark, f"{path}/*=*"):
-        return reader.option("recursiveFileLookup", recursive).load(path)
+    if recursive or not filesystem.has_match(spark, f"{entry}/*=*"):
+        return reader.option("recursiveFileLookup", recursive).load(str(entry))
     # Spark takes `name=value` for a table partition and would read it instead of the files beside
     # it. A recursive listing turns that off; the filter then leaves the subfolders unread.
-    depth = filesystem.absolute_path(spark, path).count("/") + 1
-    is_direct = F.regexp_count(_file_path(spark, path), F.lit("/")) <= depth
+    is_direct = F.regexp_count(_file_path(entry), F.lit("/")) <= entry.path.count("/") + 1
     is_visible = ~F.col("_metadata.file_name").startswith("_")
-    return reader.option("recursiveFileLookup", True).load(path).where(is_direct & is_visible)
+    return reader.option("recursiveFileLookup", True).load(str(entry)).where(is_direct & is_visible)
 
 
 def _check_bzip2(files: DataFrame) -> None:

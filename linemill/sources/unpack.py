@@ -5,6 +5,7 @@ Arrow's file systems. Nothing is shuffled, and a retried task writes the same fi
 """
 
 import posixpath
+import re
 from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
@@ -52,7 +53,7 @@ def _write_pieces(pieces: DataFrame, root: str) -> int:
     spark = pieces.sparkSession
     if filesystem.names_in(spark, root):
         raise OutputOverlapError(f"{root} is not empty")
-    root_uri = quote(filesystem.canonical(spark, root), safe="/:@").replace("s3a://", "s3://", 1)
+    root_uri = re.sub(r"\As3a:", "s3:", quote(str(filesystem.qualify(spark, root)), safe="/:@"))
 
     def chunks(batches):
         """Each run within a batch as (path, bytes), straight from Arrow's buffer."""
