@@ -1,7 +1,9 @@
 """One Spark session and the sets of tables for all tests."""
 
+import pyarrow.compute as pc
 import pytest
 
+from linemill.queries.periods import LAST_QUARTER
 from linemill.session import build_session
 from tests import made_up
 from tests.support import data_folder
@@ -13,7 +15,7 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.shuffle.partitions": "4",
@@ -42,3 +44,18 @@ def awkward(tmp_path_factory):
 def empty(tmp_path_factory):
     tables = {name: table.slice(0, 0) for name, table in made_up.awkward_tables().items()}
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(scope="session")
+def untrained(tmp_path_factory):
+    """The awkward tables without the lines that models are trained on."""
+    tables = made_up.awkward_tables()
+    for name in ("text_lines", "student_lines", "record_lines", "score_lines"):
+        tables[name] = tables[name].filter(pc.field("file_time") >= LAST_QUARTER)
+    return made_up.write_tables(tmp_path_factory.mktemp("untrained"), tables)
+
+
+@pytest.fixture(params=["supplied", "awkward", "empty"])
+def tables(request):
+    """The folder of each set of tables in turn."""
+    return request.getfixturevalue(request.param)

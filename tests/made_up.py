@@ -17,12 +17,14 @@ from tests.support import NEW_YEAR, day, line_table
 
 _TICK = timedelta(microseconds=1)
 _TIMES = [day(n) + i * _TICK for n in (0, 7, 14, 91, 182, 274) for i in (-1, 0, 0, 1)] + [day(300)]
-_JUNK = [None, "", ",", ",,,", " ", "   ", "\t", "a;b;c", '"1,2",3', "\\", "\u2028", "key,name,mark"]
+_JUNK = [None, "", ",", ",,,", " ", "   ", "\t", "a;b;c", '"1,2",3', "\\"]
+_JUNK += ["\u2028", "key,name,mark"]
 _KEYS = [f"{n:03d}" for n in range(1, 25)]
 _KEYS += ["", "7", " 007", "007 ", "００８", "0", "\U0001f600", "\uffee"]
 _NAMES = ["Ann", "Bo", "Bo ", "Cy\tDee", "", " ", "\u3000\x1f", "\u00a0", "\u2007", '"Eve"', "\x85"]
 _WORDS = ["the"] * 20 + [f"w{n}" for n in range(150)] + ["", "", "The", "a\tb", "end.", "a,b", "\t"]
-_WORDS += ["é", "e\u0301", "ΟΔΟΣ", "İ", "x\u00a0y", "\u2028", "\U0001f600", "\uffee", "\ufeffz", "n\0l"]
+_WORDS += ["é", "e\u0301", "ΟΔΟΣ", "İ", "x\u00a0y", "\u2028"]
+_WORDS += ["\U0001f600", "\uffee", "\ufeffz", "n\0l"]
 _MARKS = [str(n) for n in range(0, 101, 7)]
 _MARKS += ["007", "999", "1000", "-1", "46.5", "", "５", "5\u2028"]
 _DATES = ["2024-01-01", "2024-01-07", "2024-02-29", "2024-06-24", "2024-12-31", "1500-03-01"]
@@ -30,6 +32,7 @@ _DATES += ["2023-02-29", "0000-01-01", "2024-1-1", "2024-01-01 ", ""]
 _NUMBERS = [str(n) for n in (-34, -33, -11, -10, -1, 0, 33, 34, 67, 68, 99, 100, 101, 2**53 + 1)]
 _NUMBERS += [str(2**63 - 1), str(-(2**63)), str(2**63), "+7", "-0", "0" * 30 + "8", "+", "1e3"]
 _NUMBERS += [" 7", "7 ", "7.0", "７", "", "7\u2028"]
+_DOCUMENTS = [None, "", "a b\r\n\rc  d \n", "\n\n", "a\u2028b\x85c", " "]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
@@ -81,9 +84,7 @@ def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
         "score_lines": line_table(table(500, contests, score)),
         "lookup_lines": pa.table({"line_no": rng.sample(range(500), len(lookup)), "line": lookup}),
         "raw_files": _raw_files(),
-        "documents": pa.table(
-            {"doc_id": range(6), "text": [None, "", "a b\r\n\rc  d \n", "\n\n", "a\u2028b\x85c", " "]}
-        ),
+        "documents": pa.table({"doc_id": range(len(_DOCUMENTS)), "text": _DOCUMENTS}),
         "orders": pa.table(
             {
                 "o_orderkey": [1, 2, 3],

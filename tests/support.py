@@ -5,11 +5,14 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.session import BROADCAST_LIMIT_SETTING
 from linemill.sources.tables import SCHEMAS
@@ -72,6 +75,12 @@ def write_text(path: Path, lines: Iterable[str]) -> str:
     return str(path)
 
 
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
@@ -93,6 +102,24 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of a run."""
+
+
+@contextmanager
+def stop_at(owner: object, function: str, *, call: int = 1) -> Iterator[None]:
+    """Within a block, raise `Stopped` in place of the given call of a function or method."""
+    original, calls = getattr(owner, function), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with patch.object(owner, function, stopping):
+        yield
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB over the tables of a folder."""
     with duckdb.connect() as database:

@@ -1,30 +1,36 @@
 """Every query that has an SQL statement returns what that statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linemill.queries import all_queries, sql_of
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
-each_query = pytest.mark.parametrize(
-    "query",
-    [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)],
-)
+STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
+
+# The sets of tables, each with the settings under which it is queried.
+TABLES = {"supplied": {}, "awkward": AS_IF_LARGE, "empty": {}}
 
 
-@each_query
-def test_supplied_tables(spark, supplied, query):
-    assert_matches_sql(query(spark, supplied), supplied, sql_of(query))
+@pytest.fixture(scope="module", params=TABLES)
+def comparisons(request, spark):
+    """The selected comparisons on one set of tables. Small queries mostly wait, so they overlap."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(STATED[name](spark, folder), folder, sql_of(STATED[name]))
 
-@each_query
-def test_awkward_tables_on_the_paths_for_large_data(spark, awkward, query):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(query(spark, awkward), awkward, sql_of(query))
+    with settings(spark, TABLES[request.param]), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_empty_tables(spark, empty, query):
-    assert_matches_sql(query(spark, empty), empty, sql_of(query))
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_every_query_says_what_it_does():
