@@ -44,7 +44,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     run, settings = arguments.pop("run"), dict(arguments.pop("conf"))
     try:
-        run(build_session(settings), **arguments)
+        if "spark" in inspect.signature(run).parameters:
+            arguments["spark"] = build_session(settings)
+        run(**arguments)
     except LinemillError as error:
         print(f"linemill: {error}", file=sys.stderr)
         return 1
@@ -63,6 +65,12 @@ def _run_all(spark: SparkSession, output: str, job: list[str] | None, **paths: s
         raise LinemillError(f"failed jobs: {', '.join(failed)}")
 
 
+def _queries() -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:26}{_summary(query)}")
+
+
 def _query(spark: SparkSession, name: str, tables: str, output: str | None) -> None:
     """Run a ready-made query over a folder of Parquet tables; show its result or store it."""
     if output:
@@ -76,8 +84,10 @@ def _merge(spark: SparkSession, table: str, batch: str, lines: str, folder: str)
     """Merge a named batch of lines (Parquet) into a stored table."""
     refuse_overlap(spark, [folder], [lines])
     rows = spark.read.schema(LINE_SCHEMA).parquet(lines)
-    is_new = _MERGED_TABLES[table](spark, folder).merge(batch, rows)
-    print(f"{batch}: {'applied' if is_new else 'applied before'}")
+    stored = _MERGED_TABLES[table](spark, folder)
+    print(f"{batch}: {'applied' if stored.merge(batch, rows) else 'applied before'}")
+    for path in stored.unused_paths():
+        print(f"no longer needed: {path}")
 
 
 def _load_records(spark: SparkSession, lines: str, folder: str) -> None:
@@ -110,6 +120,10 @@ def _stream_pairs(
     joins.PairedStreams(spark, folder).start(*feeds, every=every).awaitTermination()
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -136,9 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *positional: str, **choices: Sequence[str]):
-        summary = inspect.getdoc(run).splitlines()[0]
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=summary, description=summary)
+        added = commands.add_parser(name, help=_summary(run), description=_summary(run))
         added.set_defaults(run=run)
         for argument in positional:
             added.add_argument(argument, choices=choices.get(argument))
@@ -174,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
         default = getattr(BatchInputs, name)
         batch.add_argument(f"--{name}", default=default, help=f"under root (default {default})")
 
+    command(_queries)
     query = command(_query, "name", "tables", name=sorted(all_queries()))
     query.add_argument("--output", help="store the result here as Parquet")
     command(_merge, "table", "batch", "lines", "folder", table=list(_MERGED_TABLES))

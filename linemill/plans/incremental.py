@@ -38,6 +38,10 @@ class IncrementalTable(ABC):
         """The current rows."""
         return self._table.read()
 
+    def unused_paths(self) -> list[str]:
+        """What earlier runs stored and no reader needs any more."""
+        return self._table.unused_paths()
+
     @abstractmethod
     def _rule(self) -> MergeRule:
         """The stored columns and how they combine."""
@@ -157,6 +161,12 @@ class ScoreRanking:
         ordered = sort_rows(self._best.read(), [F.desc("best_k"), "label"])
         write_lines(ordered, folder, join_fields(["label", "best_k"]))
 
+    def unused_paths(self) -> list[str]:
+        """What earlier runs stored and no reader needs any more."""
+        versions = map(int, filesystem.names_in(self._spark, f"{self._folder}/rankings"))
+        old = [self._path(version) for version in versions if version < self._best.version - 2]
+        return old + self._best.unused_paths()
+
     def _store_ranking(self) -> None:
         """Rank the current scores, unless that was done; a stop may have come just before it."""
         path = self._path(self._best.version)

@@ -87,7 +87,7 @@ class MergedTable:
                 self._commit(applied[-1], reader.parquet(f"{landing}/{name}"))
         return applied
 
-    def unused_layers(self) -> list[str]:
+    def unused_paths(self) -> list[str]:
         """The layers that no reader needs any more; they may be removed while no job is writing.
 
         A run removes those that it wrote itself, and leaves those of earlier runs to its operator.

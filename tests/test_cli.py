@@ -1,6 +1,7 @@
 """The command line: its commands and its exit codes."""
 
 import json
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -95,6 +96,11 @@ def test_a_batch_reports_each_job(linemill, capsys):
     ]
 
 
+def test_the_queries_are_listed_with_their_purpose(capsys):
+    assert main(["queries"]) == 0
+    assert re.search(r"\ntop_scores +List the hundred highest", capsys.readouterr().out)
+
+
 def test_a_query_is_shown_or_stored(spark, linemill, root, supplied, capsys):
     assert linemill(f"query top_scores {supplied}") == 0
     assert "|pos|" in capsys.readouterr().out

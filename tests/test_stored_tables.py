@@ -53,7 +53,7 @@ def test_a_run_lists_but_does_not_remove_the_layers_of_other_runs(spark, open_co
         open_counts().merge(str(n), ones(spark, 1))
     layers = sorted((tmp_path / "layers").iterdir())
     assert len(layers) == 5
-    assert [Path(layer) for layer in open_counts().unused_layers()] == layers[:3]
+    assert [Path(layer) for layer in open_counts().unused_paths()] == layers[:3]
 
 
 def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, open_counts):
@@ -123,6 +123,7 @@ def test_a_ranking_survives_a_stop_between_merging_and_ranking(spark, tmp_path):
         assert not ranking.merge("second", second)
         expected = [("a", 5, 2, 1), ("b", 3, 4, 2), ("c", 9, 1, 2), ("d", 4, 3, None)]
         assert rows_of(ranking.read()) == expected
+    assert ranking.unused_paths() == []
     ranking.publish(f"{tmp_path}/out")
     assert text_in(tmp_path / "out") == ["c,9", "a,5", "d,4", "b,3"]
 
