@@ -1,5 +1,6 @@
 """Topics of text files, by online latent Dirichlet allocation (Hoffman et al., 2010)."""
 
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from linemill.sources.scratch import checkpoint
 from linemill.sources.tables import store_table
 
 _FEWEST_FILES_PER_STEP = 2000
+_FEWEST_FILES_PER_TASK = 100
 _TOPIC_WORDS_SCHEMA = "topic int, pos int, word string, weight double"
 _FILE_TOPICS_SCHEMA = "file_path string, topic int, share double"
 
@@ -52,10 +54,13 @@ def discover_topics(
     spark = lines.sparkSession
     tokens = lines.select("file_path", F.explode(word_tokens("line")).alias("word"))
     counts = checkpoint(tokens.groupBy("file_path", "word").agg(F.count("*").alias("cnt")))
-    vocabulary = _vocabulary(counts, vocabulary_size)
-    if vocabulary:
-        files = checkpoint(_file_vectors(counts, vocabulary))
-        per_step = min(max(1 / steps, _FEWEST_FILES_PER_STEP / files.count()), 1.0)
+    n_files = counts.agg(F.count_distinct("file_path")).first()[0]
+    if n_files:
+        vocabulary = _vocabulary(counts, n_files, vocabulary_size)
+        # Fitting costs far more than the size of the vectors suggests, so they are spread thinly.
+        n_tasks = min(math.ceil(n_files / _FEWEST_FILES_PER_TASK), shuffle_partitions(spark))
+        files = checkpoint(_file_vectors(counts, vocabulary).repartition(n_tasks))
+        per_step = min(max(1 / steps, _FEWEST_FILES_PER_STEP / n_files), 1.0)
         model = LDA(
             k=n_topics, maxIter=steps, subsamplingRate=per_step, learningOffset=1.0, seed=seed
         ).fit(files)
@@ -67,13 +72,12 @@ def discover_topics(
     return Topics(store_table(words, f"{folder}/words"), store_table(mixes, f"{folder}/files"))
 
 
-def _vocabulary(counts: DataFrame, size: int) -> list[str]:
+def _vocabulary(counts: DataFrame, all_files: int, size: int) -> list[str]:
     """The words that are frequent but gathered in few files.
 
     A word that is spread at random says nothing about topics. So each is scored by how many fewer
     files hold it than chance would have it (residual IDF; Church and Gale, 1995).
     """
-    all_files = counts.agg(F.count_distinct("file_path")).scalar()
     totals = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_files"))
     by_chance = all_files * -F.expm1(-F.col("cnt") / all_files)
     scored = totals.withColumn("score", F.col("cnt") * F.log(by_chance / F.col("n_files")))
@@ -86,26 +90,25 @@ def _file_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
     A word enters with the logarithm of its count. That bounds a file's row, however long the file
     is, and keeps one huge file from deciding all topics.
     """
-    spark = counts.sparkSession
-    known = spark.createDataFrame(pa.table({"known": vocabulary}))
+    known = counts.sparkSession.createDataFrame(pa.table({"known": vocabulary}))
     repeats = F.array_repeat("word", (F.log2("cnt") + 1).cast("int"))
     files = (
         counts.join(F.broadcast(known), F.col("word") == F.col("known"), "left")
         .groupBy("file_path")
         .agg(F.flatten(F.collect_list(F.when(F.isnotnull("known"), repeats))).alias("words"))
-        # Fitting costs far more than the size of the vectors suggests, so all tasks take part.
-        .repartition(shuffle_partitions(spark), F.xxhash64("file_path"))
     )
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     return vectorizer.transform(files).drop("words")
 
 
 def _topic_words(described: DataFrame, vocabulary: list[str]) -> DataFrame:
+    # One literal is built much faster than thousands, and no word holds a space.
+    all_words = F.split(F.lit(" ".join(vocabulary)), " ")
     terms = described.select("topic", "termWeights", F.posexplode("termIndices").alias("i", "term"))
     return terms.select(
         "topic",
         (F.col("i") + 1).alias("pos"),
-        F.get(F.split(F.lit(" ".join(vocabulary)), " "), "term").alias("word"),
+        F.get(all_words, "term").alias("word"),
         F.get("termWeights", "i").alias("weight"),
     )
 

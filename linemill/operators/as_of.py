@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.ordering import scan_in_order
+from linemill.operators.scans import Scan, scan_in_order
 
 
 def as_of_join(
@@ -22,5 +22,5 @@ def as_of_join(
     timeline = events.unionByName(changes, allowMissingColumns=True)
     version = F.col("_version")
     order = [time, version.isNull(), *(version[name] for name in tie_break)]
-    scanned = scan_in_order(timeline, order, keys=[key], previous={"_held": version})
+    scanned = scan_in_order(timeline, order, Scan(previous={"_held": version}), keys=[key])
     return scanned.where(version.isNull()).select(*events.columns, "_held.*")

@@ -7,7 +7,7 @@ from linemill.functions.hashing import hash_slot
 from linemill.operators.joins import Lookup, lookup_join
 from linemill.sources.scratch import checkpoint
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 10
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def page_rank(
     nodes = checkpoint(edges.groupBy("node").agg(*shape))
     hubs = nodes.where(F.col("n_slices") > 1).select("node", "n_slices")
     edge_slice = hash_slot(F.coalesce("n_slices", F.lit(1)), "neighbour")
-    sized = lookup_join(edges, hubs, "node", "left")
+    # Spark would add this filter to some steps only, and then shuffle the edges once for each kind.
+    sized = lookup_join(edges.where(F.isnotnull("neighbour")), hubs, "node", "left")
     sliced = sized.select(*edges.columns, edge_slice.alias("slice"))
 
     scores = nodes.withColumn("score", F.lit(1.0))

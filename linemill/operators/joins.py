@@ -1,24 +1,15 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linemill.functions.hashing import hash_slot
-from linemill.functions.numbers import share
+from linemill.operators.skew import hot_key_grids, spread_over_grids
 from linemill.session import broadcast_limit, shuffle_partitions
 from linemill.sources.scratch import checkpoint
 
-_SAMPLE_FRACTION = 0.01
-_FEWEST_SAMPLED_ROWS = 8
-_CELLS_PER_PARTITION = 16
-_MOST_CELLS = 500_000
-_FINGERPRINT = ("_hash", "_check")
-
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
 
@@ -28,32 +19,29 @@ def salted_join(
 ) -> DataFrame:
     """A many-to-many shuffle join (`inner`, `left` or `full`) that splits its hot keys.
 
-    A sample finds the keys that hold more than a task's share of the rows or of the pairs. Each
-    gets a grid of cells: a left row picks one grid row and is copied along it, a right row does
-    the same with a column, so every pair meets in exactly one cell. Other keys are not copied.
-
-    The sample decides only the balance, never the result. It reads both inputs once more, so
-    checkpoint an input that is expensive to compute.
+    Each key with a large share of the rows or of the pairs is joined in a grid of cells; other keys
+    are not copied. Both inputs are read twice, so checkpoint one that is expensive to compute.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"unsupported join type {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    grids = _hot_key_grids(left, right, keys)
+    grids = hot_key_grids(left, right, keys)
     if grids is None:
         return left.join(right, keys, how)
 
-    # Spark would merge tasks by the size of their input, however many pairs that input makes.
+    left = spread_over_grids(left, keys, grids, is_left=True, copies="_left_copies")
+    right = spread_over_grids(right, keys, grids, is_left=False, copies="_right_copies")
+    # Left to itself, Spark merges tasks by the size of their input, however many pairs it makes.
     n_tasks, cell = shuffle_partitions(left.sparkSession), [*keys, "_row", "_column"]
-    left = _spread(left, keys, grids, is_left=True).repartition(n_tasks, *cell)
-    right = _spread(right, keys, grids, is_left=False).repartition(n_tasks, *cell)
+    left, right = (side.repartition(n_tasks, *cell) for side in (left, right))
     joined = left.join(right.hint("merge"), cell, how)
+
     # A row is copied only if the sample saw its key on the other side. A copy that meets nothing
     # in its cell is therefore not an unmatched row.
-    n_rows, n_columns = F.col("_rows"), F.col("_columns")
-    is_pair = n_rows.isNotNull() & n_columns.isNotNull()
-    return joined.where(is_pair | (F.coalesce(n_rows, n_columns) == 1)).drop(
-        "_row", "_rows", "_column", "_columns"
-    )
+    is_pair = F.isnotnull("_left_copies") & F.isnotnull("_right_copies")
+    is_only_copy = F.coalesce("_left_copies", "_right_copies") == 1
+    kept = joined.where(is_pair | is_only_copy)
+    return kept.drop("_row", "_column", "_left_copies", "_right_copies")
 
 
 class Lookup:
@@ -95,63 +83,6 @@ def semi_join(facts: DataFrame, others: DataFrame, on: str) -> DataFrame:
     return lookup_join(facts, others.select(on).distinct(), on).select(facts.columns)
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The grid size (_rows, _columns) by each hot key's fingerprint; None if no key is hot.
-
-    A hot key has more than one cell's share of the rows or of the pairs, so there are at most
-    twice as many as there are cells, however large the inputs.
-    """
-    spark = left.sparkSession
-    n_cells = min(_CELLS_PER_PARTITION * shuffle_partitions(spark), _MOST_CELLS)
-
-    def sampled(side: DataFrame, is_left: bool) -> DataFrame:
-        rows = side.sample(_SAMPLE_FRACTION, seed=int(is_left))
-        return rows.select(*_fingerprint(keys, is_left), F.lit(is_left).alias("is_left"))
-
-    counts = (
-        sampled(left, True)
-        .union(sampled(right, False))
-        .groupBy(*_FINGERPRINT)
-        .agg(F.count_if("is_left").alias("m"), F.count_if(~F.col("is_left")).alias("n"))
-    )
-    m, n = F.col("m").cast("double"), F.col("n").cast("double")
-    total = counts.agg(F.struct(F.sum(m + n).alias("rows"), F.sum(m * n).alias("pairs"))).scalar()
-    load = F.greatest(share(m + n, F.col("total.rows")), share(m * n, F.col("total.pairs")))
-    hot = (
-        counts.withColumn("total", total)
-        .withColumn("cells", F.ceil(load * n_cells))
-        .where((F.col("cells") > 1) & (m + n >= _FEWEST_SAMPLED_ROWS))
-    )
-    # Cutting both sides into pieces of equal size makes the fewest copies.
-    even_cut = F.least(F.greatest(F.round(F.sqrt(F.col("cells") * m / n)), F.lit(1)), "cells")
-    n_rows = F.when(n == 0, F.col("cells")).otherwise(even_cut).cast("int")
-    n_columns = F.ceil(F.col("cells") / n_rows).cast("int")
-    grids = hot.select(*_FINGERPRINT, n_rows.alias("_rows"), n_columns.alias("_columns")).toArrow()
-    return spark.createDataFrame(grids) if grids.num_rows else None
-
-
-def _fingerprint(keys: list[str], is_left: bool) -> list[Column]:
-    """96 bits that stand for a key of any length. Nulls match nothing, so theirs differ by side."""
-    is_null = reduce(or_, map(F.isnull, keys))
-    parts = [*keys, F.when(is_null, is_left)]
-    return [digest(*parts).alias(name) for digest, name in zip((F.xxhash64, F.hash), _FINGERPRINT)]
-
-
-def _spread(side: DataFrame, keys: list[str], grids: DataFrame, *, is_left: bool) -> DataFrame:
-    """Give each row one place along its side's axis of the grid and each place along the other."""
-    own, other = ("_row", "_column") if is_left else ("_column", "_row")
-    # The input partition takes part so that even identical rows spread.
-    seed = F.xxhash64(*side.columns, F.spark_partition_id())
-    return (
-        side.select("*", *_fingerprint(keys, is_left), seed.alias("_seed"))
-        .join(F.broadcast(grids), list(_FINGERPRINT), "left")
-        .fillna(1, ["_rows", "_columns"])
-        .withColumn(own, hash_slot(F.col(f"{own}s"), "_seed"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        .drop(*_FINGERPRINT, "_seed", f"{own}s")
-    )
-
-
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
     """Roughly the memory that a value takes in a broadcast table."""
     if isinstance(kind, T.StringType | T.BinaryType):

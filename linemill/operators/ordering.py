@@ -1,13 +1,8 @@
-"""Sorting, numbering and running values over orders of any length.
+"""Sorting and numbering that never gather all rows, or all equal rows, in one task."""
 
-A window function puts a whole group into one task. Here the sorted rows are cut into blocks of
-similar size instead, wherever the groups begin and end. Each block is worked on alone, and what
-it needs from its neighbours is passed along in a table of at most two rows per block.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.columns import row_in_partition
@@ -36,9 +31,18 @@ def sort_rows(df: DataFrame, order: Order) -> DataFrame:
     )
 
 
+def sorted_blocks(df: DataFrame, order: Order) -> DataFrame:
+    """Sort and store rows with their `_block` and `_row`, so that every reader sees one cut."""
+    place = {"_block": F.spark_partition_id(), "_row": row_in_partition()}
+    return checkpoint(sort_rows(df, order).withColumns(place))
+
+
 def number_rows(df: DataFrame, order: Order, name: str = "pos") -> DataFrame:
-    """Sort, and add each row's place from 1. The result stays in that order."""
-    blocks = _sorted_blocks(df, order)
+    """Sort, and add each row's place from 1. The result stays in that order.
+
+    The window and the broadcast hold one row per block.
+    """
+    blocks = sorted_blocks(df, order)
     sizes = blocks.groupBy("_block").agg(F.count("*").alias("size"))
     rows_before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
     starts = sizes.select("_block", (rows_before + 1).alias("_start"))
@@ -69,75 +73,6 @@ def number_lines(lines: DataFrame, *, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def scan_in_order(
-    df: DataFrame,
-    order: Order,
-    *,
-    keys: Sequence[str] = (),
-    running_sums: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add window values over each key's rows in `order`, however many rows a key has.
-
-    Each mapping names new columns and gives the value that they are made from:
-
-    * `running_sums`: its sum up to and including the row;
-    * `previous`: its last non-null value before the row;
-    * `following`: its first non-null value after the row.
-
-    The result is sorted by the keys and then `order`, through all partitions.
-    """
-    sums, previous, following = running_sums or {}, previous or {}, following or {}
-    values = {**sums, **previous, **following}
-    blocks = _sorted_blocks(df, [*keys, *order])
-    n_blocks = max(blocks.rdd.getNumPartitions(), 1)
-    blocks = blocks.withColumns({**values, "_key": F.struct(F.lit(0), *keys)})
-
-    def over(window: WindowSpec, last_summed: int) -> dict[str, Column]:
-        summed = window.rowsBetween(Window.unboundedPreceding, last_summed)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {
-            **{name: F.sum(name).over(summed) for name in sums},
-            **{name: F.last(name, ignorenulls=True).over(earlier) for name in previous},
-            **{name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in following},
-        }
-
-    def place_if_set(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), F.col("_row"))
-
-    # A key that spans blocks opens one of them, so both broadcasts are bounded by their number.
-    opening_keys = blocks.where((F.col("_row") == 0) & (F.col("_block") > 0)).select("_key")
-    from_other_blocks = over(Window.partitionBy("_key").orderBy("_block"), -1)
-    carries = (
-        blocks.join(F.broadcast(opening_keys), "_key", "left_semi")
-        .groupBy("_key", "_block")
-        .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            *(F.max_by(name, place_if_set(name)).alias(name) for name in previous),
-            *(F.min_by(name, place_if_set(name)).alias(name) for name in following),
-        )
-        .withColumns(from_other_blocks)
-        .select("_key", "_block", F.struct(*values).alias("_carry"))
-    )
-
-    in_block = Window.partitionBy("_block", *keys).orderBy("_row")
-    carry = F.col("_carry")
-    return (
-        blocks.repartitionById(n_blocks, "_block")
-        .withColumns(over(in_block, Window.currentRow))
-        .join(F.broadcast(carries), ["_key", "_block"], "left")
-        .sortWithinPartitions("_block", *keys, "_row")
-        .withColumns(
-            {
-                **{name: F.zeroifnull(name) + F.zeroifnull(carry[name]) for name in sums},
-                **{name: F.coalesce(name, carry[name]) for name in (*previous, *following)},
-            }
-        )
-        .drop("_key", "_block", "_row", "_carry")
-    )
-
-
 def top_rows(
     df: DataFrame, order: Order, limit: int, *, keys: Sequence[str] = (), name: str = "pos"
 ) -> DataFrame:
@@ -148,22 +83,3 @@ def top_rows(
     candidates = df if keys else df.orderBy(*order).limit(limit)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return candidates.withColumn(name, place).where(F.col(name) <= limit)
-
-
-def value_ranks(df: DataFrame, value: str) -> DataFrame:
-    """One row per distinct value, highest first: (value, n_rows, place, dense_place).
-
-    Equal values share a place, so the rows are counted per value before anything is sorted.
-    """
-    counts = df.groupBy(value).agg(F.count("*").alias("n_rows"))
-    ranked = scan_in_order(
-        counts, [F.desc(value)], running_sums={"through": F.col("n_rows"), "dense_place": F.lit(1)}
-    )
-    place = F.col("through") - F.col("n_rows") + 1
-    return ranked.select(value, "n_rows", place.alias("place"), "dense_place")
-
-
-def _sorted_blocks(df: DataFrame, order: Order) -> DataFrame:
-    """Sort and store rows with their `_block` and `_row`, so that every reader sees one cut."""
-    place = {"_block": F.spark_partition_id(), "_row": row_in_partition()}
-    return checkpoint(sort_rows(df, order).withColumns(place))

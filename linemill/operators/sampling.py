@@ -1,5 +1,7 @@
 """Samples that keep or drop whole keys, so that samples of two tables still join."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from linemill.functions.hashing import hash_fraction
 from linemill.operators.joins import lookup_join
 from linemill.sources.scratch import checkpoint
 
+_SAMPLED_ROWS_PER_ROOT = 40
 _HEAVY_SAMPLE_ROWS = 4
 _FEWEST_MATCHED_KEYS = 200
 _SAMPLE_GROWTH = 8
@@ -39,7 +42,10 @@ def estimate_join_size(
         right.select(F.xxhash64(key), F.lit(False))
     )
     n_left, n_right = keys.agg(F.count_if("is_left"), F.count_if(~F.col("is_left"))).first()
-    fraction = min(sample_rows / max(n_left + n_right, 1), 1 / _SAMPLE_GROWTH)
+    # Among n rows, a key with the root of n on each side already makes n pairs and must be found.
+    n_rows = max(n_left + n_right, 1)
+    n_sampled = max(sample_rows, _SAMPLED_ROWS_PER_ROOT * math.sqrt(n_rows))
+    fraction = min(n_sampled / n_rows, 1 / _SAMPLE_GROWTH)
     while True:
         summary = checkpoint(_sampled_pairs(keys, fraction))
         pairs, variance, n_matched = summary.first()

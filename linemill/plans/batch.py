@@ -2,9 +2,10 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,14 +16,16 @@ from linemill.sources.text import Paths, path_entries, read_lines
 
 _LOG = logging.getLogger(__name__)
 
-JOB_NAMES = (
-    "word_count",
-    "join_two_inputs",
-    "join_by_path_tag",
-    "join_broadcast_lookup",
-    "sort_global_desc",
-    "sort_within_ranges",
-)
+# Each job with the inputs whose lines count as read by it.
+_COUNTED_INPUTS = {
+    "word_count": ("text",),
+    "join_two_inputs": ("students", "records"),
+    "join_by_path_tag": ("students", "records"),
+    "join_broadcast_lookup": ("records",),
+    "sort_global_desc": ("scores",),
+    "sort_within_ranges": ("scores",),
+}
+JOB_NAMES = tuple(_COUNTED_INPUTS)
 
 
 @dataclass(frozen=True)
@@ -58,49 +61,57 @@ def run_batch(
     """
     if unknown := set(jobs) - set(JOB_NAMES):
         raise ValueError(f"unknown jobs: {', '.join(sorted(unknown))}")
+    batch = _Batch(spark, inputs, output)
     with ThreadPoolExecutor(len(JOB_NAMES)) as pool:
         runs = [
-            pool.submit(inheritable_thread_target(spark)(_run_job), spark, inputs, output, job)
+            pool.submit(inheritable_thread_target(spark)(batch.run), job)
             for job in dict.fromkeys(jobs)
         ]
         return [run.result() for run in runs]
 
 
-def _run_job(spark: SparkSession, inputs: BatchInputs, output: str, job: str) -> JobReport:
-    folder = f"{output}/{job}"
-    note = f"{folder}/_counts.json"
-    if filesystem.is_finished(spark, folder):
-        return JobReport(job, "skipped", **json.loads(filesystem.read_note(spark, note)))
-
-    run, arguments, counted = _definition(job, inputs)
-    reading = {"root": inputs.root, "recursive": True}
-    rejects = {} if run is text_jobs.word_count else {"rejects": f"{output}/rejects/{job}"}
-    try:
-        run(spark, *arguments, folder, **rejects, **reading)
-        counts = {
-            "lines_in": read_lines(spark, counted, **reading).count(),
-            "lines_out": read_lines(spark, [folder], recursive=True).count(),
-        }
-    except Exception as error:
-        _LOG.exception("%s failed", job)
-        return JobReport(job, "failed", error=f"{type(error).__name__}: {error}")
-    filesystem.write_note(spark, note, json.dumps(counts))
-    filesystem.mark_finished(spark, folder)
-    return JobReport(job, "succeeded", **counts)
-
-
-def _definition(job: str, inputs: BatchInputs) -> tuple[Callable, list[Paths], Paths]:
-    """A job's function, its input arguments, and the paths whose lines count as read."""
-    both = path_entries(inputs.students) + path_entries(inputs.records)
-    return {
-        "word_count": (text_jobs.word_count, [inputs.text], inputs.text),
-        "join_two_inputs": (text_jobs.join_two_inputs, [inputs.students, inputs.records], both),
-        "join_by_path_tag": (text_jobs.join_by_path_tag, [both], both),
-        "join_broadcast_lookup": (
-            text_jobs.join_broadcast_lookup,
-            [inputs.lookup, inputs.records],
-            inputs.records,
-        ),
-        "sort_global_desc": (text_jobs.sort_global_desc, [inputs.scores], inputs.scores),
-        "sort_within_ranges": (text_jobs.sort_within_ranges, [inputs.scores], inputs.scores),
-    }[job]
+class _Batch:
+    """One run of a batch. Jobs that share an input share the count of its lines."""
+
+    def __init__(self, spark: SparkSession, inputs: BatchInputs, output: str) -> None:
+        self._spark = spark
+        self._inputs = inputs
+        self._output = output
+        self._reading = {"root": inputs.root, "recursive": True}
+        self._n_lines: dict[str, int] = {}
+        self._counting = Lock()
+
+    def run(self, job: str) -> JobReport:
+        spark, folder = self._spark, f"{self._output}/{job}"
+        note = f"{folder}/_counts.json"
+        if filesystem.is_finished(spark, folder):
+            return JobReport(job, "skipped", **json.loads(filesystem.read_note(spark, note)))
+        try:
+            self._write(job, folder)
+            counts = {
+                "lines_in": sum(map(self._count_input, _COUNTED_INPUTS[job])),
+                "lines_out": read_lines(spark, [folder], recursive=True).count(),
+            }
+            filesystem.write_note(spark, note, json.dumps(counts))
+            filesystem.mark_finished(spark, folder)
+        except Exception as error:
+            _LOG.exception("%s failed", job)
+            return JobReport(job, "failed", error=f"{type(error).__name__}: {error}")
+        return JobReport(job, "succeeded", **counts)
+
+    def _write(self, job: str, folder: str) -> None:
+        paths = [getattr(self._inputs, name) for name in _COUNTED_INPUTS[job]]
+        if job == "join_by_path_tag":
+            paths = [[entry for side in paths for entry in path_entries(side)]]
+        elif job == "join_broadcast_lookup":
+            paths.insert(0, self._inputs.lookup)
+        # The word count can process any line.
+        rejects = {} if job == "word_count" else {"rejects": f"{self._output}/rejects/{job}"}
+        getattr(text_jobs, job)(self._spark, *paths, folder, **rejects, **self._reading)
+
+    def _count_input(self, name: str) -> int:
+        with self._counting:
+            if name not in self._n_lines:
+                lines = read_lines(self._spark, getattr(self._inputs, name), **self._reading)
+                self._n_lines[name] = lines.count()
+            return self._n_lines[name]

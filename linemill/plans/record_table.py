@@ -29,8 +29,8 @@ class RecordTable:
         bad = checked.where(~is_good).select(
             "line_id", "file_time", "file_path", "line", F.col("status").alias("reason")
         )
-        self.records.append_new(good.distinct(), "line_id", weeks)
-        self.quarantine.append_new(bad.distinct(), "line_id", weeks)
+        self.records.append_new(good, "line_id", weeks)
+        self.quarantine.append_new(bad, "line_id", weeks)
 
     def outcomes(self) -> DataFrame:
         """(line_id, status, key, subject, mark, exam_date) for every line ever loaded."""

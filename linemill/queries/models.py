@@ -17,6 +17,7 @@ from linemill.learning.classifier import (
 from linemill.learning.forecast import forecast, train_forecast
 from linemill.learning.topics import discover_topics
 from linemill.operators.lines import union_labelled
+from linemill.queries import sql_views as views
 from linemill.queries.periods import LAST_QUARTER
 from linemill.sources.scratch import checkpoint, scratch_path
 from linemill.sources.tables import read_table
@@ -29,6 +30,23 @@ def mark_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fit_bands(means, "mean_mark", centres=(17, 51, 85), steps=20)
 
 
+_NEAREST_BAND = """
+    CASE least(abs(mean_mark - c0), abs(mean_mark - c1), abs(mean_mark - c2))
+         WHEN abs(mean_mark - c0) THEN 0 WHEN abs(mean_mark - c1) THEN 1 ELSE 2 END"""
+
+MARK_BANDS_SQL = f"""
+    WITH RECURSIVE steps(step, key, mean_mark, band, c0, c1, c2) AS (
+        SELECT 0, key, avg(mark), 0, 17::DOUBLE, 51::DOUBLE, 85::DOUBLE
+        FROM {views.MARKS} GROUP BY key
+        UNION ALL
+        SELECT step + 1, key, mean_mark, nearest,
+               coalesce(avg(mean_mark) FILTER (nearest = 0) OVER (), c0),
+               coalesce(avg(mean_mark) FILTER (nearest = 1) OVER (), c1),
+               coalesce(avg(mean_mark) FILTER (nearest = 2) OVER (), c2)
+        FROM (SELECT *, {_NEAREST_BAND} AS nearest FROM steps WHERE step < 20))
+    SELECT key, mean_mark, band, [c0, c1, c2][band + 1] AS centre FROM steps WHERE step = 20"""
+
+
 def learn_text_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from its words which subject folder a line of text belongs in."""
     lines = read_table(spark, sf_dir, "text_lines").where(F.trim("line") != "")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from linemill.formats import current_entries, marked_records, valid_scores
 from linemill.operators.correlation import item_correlations
 from linemill.operators.joins import lookup_join
-from linemill.operators.ordering import number_rows, scan_in_order
+from linemill.operators.ordering import number_rows
+from linemill.operators.scans import Scan, scan_in_order
 from linemill.sources.scratch import checkpoint
 
 
@@ -105,16 +106,15 @@ def subject_correlations(records: DataFrame, *, fewest_students: int = 3) -> Dat
 
 
 def transcripts(records: DataFrame) -> DataFrame:
-    """Marked records sorted by student, subject and time, numbered within each student.
+    """Each student's marked records together, ordered and numbered by subject and time.
 
     `previous_mark` is the student's mark at the attempt before in the same subject.
     """
     scanned = scan_in_order(
         marked_records(records).select("key", "subject", "file_time", "line_id", "mark"),
         ["subject", "file_time", "line_id"],
+        Scan(running_sums={"pos": F.lit(1)}, previous={"before": F.struct("subject", "mark")}),
         keys=["key"],
-        running_sums={"pos": F.lit(1)},
-        previous={"before": F.struct("subject", "mark")},
     )
     is_resit = F.col("before.subject") == F.col("subject")
     previous_mark = F.when(is_resit, F.col("before.mark")).alias("previous_mark")

@@ -7,7 +7,7 @@ from linemill.formats import ENTRY_ORDER, marked_records, number_links, roster_e
 from linemill.operators.aggregates import with_group_total
 from linemill.operators.as_of import as_of_join
 from linemill.operators.graphs import component_roots
-from linemill.operators.ordering import scan_in_order
+from linemill.operators.scans import Scan, scan_in_order
 
 
 def history(students: DataFrame) -> DataFrame:
@@ -17,13 +17,12 @@ def history(students: DataFrame) -> DataFrame:
     """
     entries = roster_entries(students).select("key", *ENTRY_ORDER, "name", "class_code")
     details = F.struct("name", "class_code")
-    compared = scan_in_order(entries, ENTRY_ORDER, keys=["key"], previous={"before": details})
     versions = scan_in_order(
-        compared.where(~details.eqNullSafe(F.col("before"))).drop("before"),
+        entries,
         ENTRY_ORDER,
+        Scan(previous={"before": details}, keep=~details.eqNullSafe(F.col("before"))),
+        Scan(running_sums={"version_no": F.lit(1)}, following={"valid_to": F.col("file_time")}),
         keys=["key"],
-        running_sums={"version_no": F.lit(1)},
-        following={"valid_to": F.col("file_time")},
     )
     return versions.select(
         "key",

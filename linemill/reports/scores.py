@@ -12,7 +12,8 @@ from linemill.formats import current_entries, valid_scores
 from linemill.functions.fields import first_field
 from linemill.functions.numbers import ValueRanges, share
 from linemill.operators.joins import lookup_join
-from linemill.operators.ordering import scan_in_order, top_rows, value_ranks
+from linemill.operators.ordering import top_rows
+from linemill.operators.scans import Scan, scan_in_order, value_ranks
 from linemill.sources.scratch import checkpoint
 
 ILLEGAL_BUCKET = -1
@@ -51,7 +52,8 @@ def label_places(best: DataFrame) -> DataFrame:
 def percentiles(scores: DataFrame) -> DataFrame:
     """(pct, k, n_at_or_below): the exact value at each whole percentile, by nearest rank."""
     counts = valid_scores(scores).groupBy("k").agg(F.count("*").alias("n"))
-    running = checkpoint(scan_in_order(counts, ["k"], running_sums={"n_at_or_below": F.col("n")}))
+    cumulate = Scan(running_sums={"n_at_or_below": F.col("n")})
+    running = checkpoint(scan_in_order(counts, ["k"], cumulate))
     n_lines = running.agg(F.sum("n")).scalar()
 
     def last_percentile_within(n_places: Column) -> Column:
@@ -102,7 +104,7 @@ def check_sorted_files(scores: DataFrame) -> DataFrame:
     """
     lines = valid_scores(scores).select("file_path", "line_id", "k")
     files = (
-        scan_in_order(lines, ["line_id"], keys=["file_path"], previous={"before": F.col("k")})
+        scan_in_order(lines, ["line_id"], Scan(previous={"before": F.col("k")}), keys=["file_path"])
         .groupBy("file_path")
         .agg(
             F.count("*").alias("n_lines"),
@@ -112,5 +114,5 @@ def check_sorted_files(scores: DataFrame) -> DataFrame:
         )
     )
     follows = F.coalesce(F.col("max_k") <= F.col("floor"), F.lit(True))
-    compared = scan_in_order(files, ["file_path"], previous={"floor": F.col("min_k")})
+    compared = scan_in_order(files, ["file_path"], Scan(previous={"floor": F.col("min_k")}))
     return compared.withColumn("follows_previous", follows).drop("floor")

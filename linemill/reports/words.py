@@ -12,7 +12,8 @@ from linemill.functions.words import letter_runs, neighbours, pieces, split_line
 from linemill.operators.aggregates import with_group_total
 from linemill.operators.graphs import page_rank
 from linemill.operators.joins import lookup_join
-from linemill.operators.ordering import scan_in_order, sort_rows, top_rows
+from linemill.operators.ordering import sort_rows, top_rows
+from linemill.operators.scans import Scan, scan_in_order
 from linemill.sources.scratch import checkpoint
 
 
@@ -51,7 +52,7 @@ def normalized_counts(lines: DataFrame) -> DataFrame:
 def frequency_ranking(counts: DataFrame) -> DataFrame:
     """Sort (word, cnt) from the most frequent word down, adding `pos` and `running_cnt`."""
     sums = {"pos": F.lit(1), "running_cnt": F.col("cnt")}
-    return scan_in_order(counts, _by_frequency(), running_sums=sums)
+    return scan_in_order(counts, _by_frequency(), Scan(running_sums=sums))
 
 
 def top_words_per_folder(

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 BROADCAST_LIMIT_SETTING = "spark.linemill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+SAMPLE_FRACTION_SETTING = "spark.linemill.hotKeySampleFraction"
+DEFAULT_SAMPLE_FRACTION = 0.01
+
 _DEFAULTS = {
     "spark.app.name": "linemill",
     "spark.ui.enabled": "false",
@@ -33,6 +36,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of the rows that are counted to find hot keys."""
+    return float(spark.conf.get(SAMPLE_FRACTION_SETTING, str(DEFAULT_SAMPLE_FRACTION)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before small ones are coalesced."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -6,6 +6,7 @@ Arrow's file systems. Nothing is shuffled, and a retried task writes the same fi
 
 import posixpath
 import re
+from collections.abc import Callable
 from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
@@ -27,29 +28,32 @@ def unpack_files(files: DataFrame, root: str) -> int:
 
     Returns the number of files.
     """
-    return _write_pieces(files.select("file_path", F.col("file_bytes").alias("content")), root)
+    return _write_pieces(files.select("file_path", "file_bytes"), root, lambda path: path)
 
 
 def unpack_lines(lines: DataFrame, root: str) -> int:
     """Write non-null (file_path, line) rows as text files under the new folder `root`.
 
     Each task writes its own share of a file, named `<file_path>.<task number>`, so no file has
-    to pass through one task. A name that readers would skip as hidden gets a leading `+`.
-    Returns the number of files.
+    to pass through one task. So that Spark can read them all, a hidden name gets a leading `+` and
+    a colon becomes one. Returns the number of files.
     """
-    visible = F.regexp_replace("file_path", r"(\A|/)(?=_|\.(?!\.?/))", "$1+")
-    pieces = lines.where(F.col("line").isNotNull()).sortWithinPartitions("file_path")
-    return _write_pieces(
-        pieces.select(
-            F.concat_ws(".", visible, F.spark_partition_id()).alias("file_path"),
-            F.concat("line", F.lit("\n")).cast("binary").alias("content"),
-        ),
-        root,
+
+    def name_share(path: str) -> str:
+        readable = re.sub(r"(\A|/)(?=_|\.(?!\.?/))", r"\1+", path).replace(":", "+")
+        return f"{readable}.{TaskContext.get().partitionId()}"
+
+    # Paths start alike, so sorting by their hash first is much faster.
+    pieces = (
+        lines.where(F.isnotnull("line"))
+        .select("file_path", F.concat("line", F.lit("\n")).cast("binary"))
+        .sortWithinPartitions(F.xxhash64("file_path"), "file_path")
     )
+    return _write_pieces(pieces, root, name_share)
 
 
-def _write_pieces(pieces: DataFrame, root: str) -> int:
-    """Write each run of rows with the same file_path as one file."""
+def _write_pieces(pieces: DataFrame, root: str, name_file: Callable[[str], str]) -> int:
+    """Write each run of (path, bytes) rows with the same path as one file."""
     spark = pieces.sparkSession
     if filesystem.names_in(spark, root):
         raise OutputOverlapError(f"{root} is not empty")
@@ -58,11 +62,11 @@ def _write_pieces(pieces: DataFrame, root: str) -> int:
     def chunks(batches):
         """Each run within a batch as (path, bytes), straight from Arrow's buffer."""
         for batch in batches:
-            runs = pc.run_end_encode(batch["file_path"])
-            content = batch["content"].cast(pa.large_binary())
+            runs, content = pc.run_end_encode(batch[0]), batch[1].cast(pa.large_binary())
             _, offsets, data = content.buffers()
-            ends = np.frombuffer(offsets, np.int64)[content.offset :][[0, *runs.run_ends.tolist()]]
-            for path, (start, end) in zip(runs.values.tolist(), pairwise(ends)):
+            row_starts = np.frombuffer(offsets, np.int64)[content.offset :]
+            spans = pairwise(row_starts[[0, *runs.run_ends.tolist()]])
+            for path, (start, end) in zip(runs.values.tolist(), spans):
                 yield path, data[start:end]
 
     def write_partition(batches):
@@ -72,10 +76,10 @@ def _write_pieces(pieces: DataFrame, root: str) -> int:
         for path, run in groupby(chunks(batches), itemgetter(0)):
             if path.startswith("/") or ".." in path.split("/"):
                 raise ValueError(f"{path} points outside the target folder")
-            target = posixpath.join(base, path)
+            target = posixpath.join(base, name_file(path))
             draft = posixpath.join(posixpath.dirname(target), draft_name)
             system.create_dir(posixpath.dirname(target))
-            with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
+            with system.open_output_stream(draft, compression=None) as file:
                 file.writelines(content for _, content in run)
             system.move(draft, target)
             n_files += 1

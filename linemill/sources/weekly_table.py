@@ -38,12 +38,12 @@ class WeeklyTable:
         return reader.parquet(*(f"{self._folder}/{name}" for name in sorted(names)))
 
     def append_new(self, rows: DataFrame, id_column: str, weeks: Iterable[date]) -> None:
-        """Append the rows whose id is not stored yet, so that repeating the call adds nothing.
+        """Append one row for each id that is not stored yet; repeating the call adds nothing.
 
-        `rows` must hold each id once and lie within `weeks`. Two deliveries of a row must have
-        the same file_time.
+        `rows` must lie within `weeks`, and rows with the same id must be copies.
         """
-        new = rows.join(self.read(weeks).select(id_column), id_column, "left_anti")
+        stored_ids = self.read(weeks).select(id_column)
+        new = rows.dropDuplicates([id_column]).join(stored_ids, id_column, "left_anti")
         self.put_batch(new, uuid.uuid4().hex)
 
     def put_batch(self, rows: DataFrame, batch: str) -> None:

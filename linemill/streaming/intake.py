@@ -61,4 +61,4 @@ class FirstDeliveries(StreamJob):
         return lines.writeStream.foreachBatch(self._take)
 
     def _take(self, lines: DataFrame, _batch_id: int) -> None:
-        self._table.append_new(lines.distinct(), "line_id", weeks_of(lines))
+        self._table.append_new(lines, "line_id", weeks_of(lines))

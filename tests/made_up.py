@@ -71,7 +71,7 @@ def awkward_tables(seed: int = 1) -> dict[str, pa.Table]:
 
     essays = [*numbered("in/a/{}.txt"), *numbered("in/b c/{}"), "top.txt"]
     contests = [*numbered("in/score/{}"), "in/\uffee", "in/\U0001f600"]
-    students = table(150, [*numbered("in/student/{}"), "in/_old/STU 1+%41.gz"], student)
+    students = table(150, [*numbered("in/student/{}"), "in/_old/STU 1:+%41.gz"], student)
     records = table(500, [*numbered("in/record/{}"), *numbered("in/record/studio-{}")], record)
     records += rng.sample(records, 30)
     records += [(-99, "in/record/late", day(30), "999,art,50,2024-01-01")] * 200

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.session import BROADCAST_LIMIT_SETTING
+from linemill.session import BROADCAST_LIMIT_SETTING, SAMPLE_FRACTION_SETTING
 from linemill.sources.tables import SCHEMAS
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -28,9 +28,11 @@ LINE_COLUMNS = pa.schema(
     }
 )
 
-# Small data then takes the paths of large data: nothing is broadcast, and sorts make many blocks.
+# Small data then takes the paths of large data: lookups are not broadcast, hot keys are split, and
+# sorts make many blocks.
 AS_IF_LARGE = {
     BROADCAST_LIMIT_SETTING: "0",
+    SAMPLE_FRACTION_SETTING: "0.8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

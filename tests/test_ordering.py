@@ -1,10 +1,13 @@
 """The ordering operators against Spark's window functions, which hold a group in one task."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linemill.operators.ordering import number_rows, scan_in_order, sort_rows, top_rows, value_ranks
+from linemill.operators.ordering import number_rows, sort_rows, top_rows
+from linemill.operators.scans import Scan, scan_in_order, value_ranks
 from tests.support import AS_IF_LARGE, largest_share, plan_of, rows_of, settings
 
 N_BLOCKS = 12
@@ -29,10 +32,7 @@ def rows(spark):
 
 @pytest.mark.parametrize("keys", [[], ["key"], ["key", "amount"]])
 def test_a_scan_gives_what_a_window_gives(rows, keys):
-    scanned = scan_in_order(
-        rows,
-        [F.desc("id")],
-        keys=keys,
+    scan = Scan(
         running_sums={"pos": F.lit(1), "total": F.col("amount")},
         previous={"before": F.col("sparse")},
         following={"after": F.col("sparse")},
@@ -45,14 +45,32 @@ def test_a_scan_gives_what_a_window_gives(rows, keys):
         F.expr("lag(sparse) IGNORE NULLS").over(window).alias("before"),
         F.expr("lead(sparse) IGNORE NULLS").over(window).alias("after"),
     )
-    assert scanned.collect() == windowed.orderBy(*keys, F.desc("id")).collect()
+
+    def runs(df) -> set[tuple]:
+        """The stretches of neighbouring rows that share a key."""
+        return {tuple(run) for _, run in groupby(df.collect(), lambda row: [row[k] for k in keys])}
+
+    scanned = scan_in_order(rows, [F.desc("id")], scan, keys=keys)
+    assert runs(scanned) == runs(windowed.orderBy(*keys, F.desc("id")))
+    assert scanned.count() == rows.count()
 
 
 def test_a_scan_spreads_a_hot_key(rows):
-    scanned = scan_in_order(rows, ["id"], keys=["key"], running_sums={"pos": F.lit(1)})
+    scanned = scan_in_order(rows, ["id"], Scan(running_sums={"pos": F.lit(1)}), keys=["key"])
     assert largest_share(scanned.where(F.col("pos") > 0)) < 2 / N_BLOCKS
 
 
+def test_a_later_pass_sees_only_the_rows_that_were_kept(rows):
+    every_third = Scan(running_sums={"pos": F.lit(1)}, keep=F.col("pos") % 3 == 0)
+    passes = every_third, Scan(running_sums={"third": F.lit(1)})
+    scanned = scan_in_order(rows, ["id"], *passes, keys=["key"])
+    expected = [(3 * n, n) for n in range(1, 501)]
+    assert rows_of(scanned.where("key IS NULL").select("pos", "third")) == expected
+
+    without_hot_keys = scan_in_order(rows.where("key != 50"), ["id"], *passes, keys=["key"])
+    assert plan_of(without_hot_keys).count("Exchange") == 1
+
+
 def test_a_sort_spreads_identical_rows(spark):
     copies = spark.range(0, 6000, 1, 3 * N_BLOCKS).select(F.lit("same").alias("line"))
     assert largest_share(sort_rows(copies, ["line"])) < 2 / N_BLOCKS
