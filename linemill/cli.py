@@ -1,4 +1,7 @@
-"""The command line. It exits with 0 on success, 1 on a failed run and 2 on a usage error."""
+"""Count, join, sort and stream delimited text lines.
+
+The exit code is 0 on success, 1 on a failed run and 2 on a usage error.
+"""
 
 import argparse
 import inspect
@@ -67,8 +70,7 @@ def _run_all(spark: SparkSession, output: str, job: list[str] | None, **paths: s
 
 def _queries() -> None:
     """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:26}{_summary(query)}")
+    print("\n".join(f"{name:26}{_summary(query)}" for name, query in all_queries().items()))
 
 
 def _query(spark: SparkSession, name: str, tables: str, output: str | None) -> None:

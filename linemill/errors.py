@@ -21,5 +21,9 @@ class OutputOverlapError(LinemillError):
     """Writing an output would destroy or pollute an input or another output."""
 
 
+class TableStateError(LinemillError):
+    """A stored table is not as the job that writes to it left it."""
+
+
 class NoSharedFolderError(LinemillError):
     """The job runs on a cluster that names no shared folder for intermediate data."""

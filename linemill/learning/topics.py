@@ -50,6 +50,7 @@ def discover_topics(
 
     The model's words are the `vocabulary_size` that best tell files apart. The training steps
     together draw at least as many files as there are, and every file with a word gets its mix.
+    Fitting starts at random and can merge two themes; another `seed` may part them.
     """
     spark = lines.sparkSession
     tokens = lines.select("file_path", F.explode(word_tokens("line")).alias("word"))
@@ -57,12 +58,16 @@ def discover_topics(
     n_files = counts.agg(F.count_distinct("file_path")).first()[0]
     if n_files:
         vocabulary = _vocabulary(counts, n_files, vocabulary_size)
-        # Fitting costs far more than the size of the vectors suggests, so they are spread thinly.
-        n_tasks = min(math.ceil(n_files / _FEWEST_FILES_PER_TASK), shuffle_partitions(spark))
-        files = checkpoint(_file_vectors(counts, vocabulary).repartition(n_tasks))
-        per_step = min(max(1 / steps, _FEWEST_FILES_PER_STEP / n_files), 1.0)
+        files = _spread(_file_vectors(counts, vocabulary), n_files)
         model = LDA(
-            k=n_topics, maxIter=steps, subsamplingRate=per_step, learningOffset=1.0, seed=seed
+            k=n_topics,
+            maxIter=steps,
+            subsamplingRate=min(max(1 / steps, _FEWEST_FILES_PER_STEP / n_files), 1.0),
+            learningOffset=1.0,
+            # With a flat prior no file settles on a topic early, so fewer themes end up merged.
+            docConcentration=[1.0],
+            optimizeDocConcentration=False,
+            seed=seed,
         ).fit(files)
         words = _topic_words(model.describeTopics(n_words), vocabulary)
         mixes = _file_mixes(model.transform(files), n_topics)
@@ -101,6 +106,13 @@ def _file_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
     return vectorizer.transform(files).drop("words")
 
 
+def _spread(files: DataFrame, n_files: int) -> DataFrame:
+    """Store the vectors in many tasks, as fitting is slow, and in an order that a rerun repeats."""
+    wanted = math.ceil(n_files / _FEWEST_FILES_PER_TASK)
+    n_tasks = min(wanted, shuffle_partitions(files.sparkSession))
+    return checkpoint(files.repartition(n_tasks, "file_path").sortWithinPartitions("file_path"))
+
+
 def _topic_words(described: DataFrame, vocabulary: list[str]) -> DataFrame:
     # One literal is built much faster than thousands, and no word holds a space.
     all_words = F.split(F.lit(" ".join(vocabulary)), " ")

@@ -1,7 +1,8 @@
 """Stored tables that are kept current batch by batch, without reading earlier input again.
 
 For all of them the order of the batches does not matter, applying a batch again changes nothing,
-and a stopped run leaves a readable table that the next run completes.
+and a stopped run leaves a readable table that the next run completes. A batch is known by its
+name alone, so lines that turn up after their batch was applied need a batch of their own.
 """
 
 from abc import ABC, abstractmethod
@@ -95,7 +96,8 @@ class LatestMarks(IncrementalTable):
     """(key, subject, mark, exam_date, n_attempts) of each student's latest exam in each subject.
 
     Repeated deliveries of a record count as one attempt if they fall into one batch. They do
-    whenever batches are cut by file, time or id, since deliveries agree in all three.
+    whenever batches are cut by file, time or id, since deliveries agree in all three. Pass a feed
+    that is cut by arrival through the `FirstDeliveries` stream first.
     """
 
     def read(self) -> DataFrame:

@@ -81,7 +81,7 @@ def join_by_path_tag(
     rejects: str | None = None,
     **reading,
 ) -> DataFrame:
-    """Like `join_two_inputs`, with the files whose path contains `marker` as the left input."""
+    """Join one mixed input, taking the files whose path contains the marker as the left side."""
     _check_paths(spark, [inputs], output, rejects, reading)
     lines = read_tagged_lines(spark, inputs, marker, **reading)
     sides = [lines.where(F.col("tag") == tag) for tag in (LEFT_TAG, RIGHT_TAG)]

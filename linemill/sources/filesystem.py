@@ -73,12 +73,6 @@ def qualify(spark: SparkSession, path: str) -> Location:
     return Location.parse(system.makeQualified(location).toString())
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists. It appears whole or not at all."""
-    system, location = _locate(spark, path)
-    system.create(location, False).close()
-
-
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
     system, location = _locate(spark, path)
@@ -106,8 +100,11 @@ def last_written(spark: SparkSession, path: str) -> int | None:
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Record that a folder is complete. Replacing the folder clears the record."""
-    create_marker(spark, f"{folder}/{_FINISHED_MARKER}")
+    """Record that a folder is complete. Replacing the folder clears the record.
+
+    The record is an empty file, so it appears whole or not at all.
+    """
+    write_note(spark, f"{folder}/{_FINISHED_MARKER}", "")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

@@ -1,16 +1,19 @@
 """A keyed Parquet table that takes in each batch exactly once."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.errors import TableStateError
 from linemill.sources import filesystem
 from linemill.sources.scratch import scratch_path
 
 _LAYERS_PER_FOLD = 4
+_STATE_NOTE = "_state.json"
 
 
 @dataclass(frozen=True)
@@ -31,51 +34,67 @@ class MergeRule:
         return rows.groupBy(*more_keys, *self.keys).agg(*columns)
 
 
+@dataclass(frozen=True)
+class _State:
+    """A table after some batch.
+
+    `layers` gives the number of batches in each live layer, and `absorbed` the layers that were
+    live until that batch. `batches` holds the names of all named batches so far.
+    """
+
+    layers: dict[str, int] = field(default_factory=dict)
+    absorbed: list[str] = field(default_factory=list)
+    batches: list[str] = field(default_factory=list)
+
+
 class MergedTable:
     """One row per key, updated batch by batch. One job at a time may write to it.
 
-    A batch is written as a layer of changed keys and takes effect when an empty file naming it
-    appears in `commits/`. A stop at any moment therefore leaves the table as it was before or
-    after the batch, and a batch that is already named there is not applied again.
+    Rewriting a large table for every small batch would cost far more than the batch. So a batch is
+    written as a layer, a subfolder with its changed keys, and reading merges the layers. Whenever
+    four layers would hold equally many batches, they are folded into one.
 
-    Reading merges the live layers. Every 4th batch absorbs the three layers before it, every 16th
-    the three folded layers before those, and so on. Both the number of live layers and the number
-    of times a row is rewritten grow only with the logarithm of the number of batches.
+    A layer takes effect when it is marked finished. A stop at any moment therefore leaves the table
+    as it was before or after the batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: MergeRule) -> None:
         self._spark = spark
         self._folder = folder
         self._rule = rule
-        commits = [name.split(".", 1) for name in filesystem.names_in(spark, f"{folder}/commits")]
-        self._layers = [layer for layer, _ in commits]
-        self._batches = {unquote(batch) for _, batch in commits}
-        self._written: dict[int, filesystem.OwnFolder] = {}
+        self._state = self._stored_state()
+        self._written: dict[str, filesystem.OwnFolder] = {}
 
     @property
     def version(self) -> int:
         """The number of batches applied so far."""
-        return len(self._layers)
+        return sum(self._state.layers.values())
 
     def read(self) -> DataFrame:
         """The current rows. They stay readable until two more batches have been applied."""
-        live = _live_layers(self.version)
-        rows = self._read_layers(live)
-        return rows if len(live) <= 1 else self._rule.apply(rows).select(rows.columns)
+        rows = self._read_layers(self._state.layers)
+        return rows if len(self._state.layers) <= 1 else self._rule.apply(rows).select(rows.columns)
 
     def merge(self, batch: str, changes: DataFrame) -> bool:
         """Apply the rows of a named batch; return False if that batch was applied before."""
-        if batch in self._batches:
+        if batch in self._state.batches:
             return False
-        self._commit(batch, self._rule.apply(changes))
+        self._commit(self._rule.apply(changes), [batch])
         return True
 
+    def merge_numbered(self, number: int, changes: DataFrame) -> None:
+        """Apply a stream's batch unless that was done. They count from 0, so no names pile up."""
+        if number > self.version:
+            raise TableStateError(f"{self._folder} lacks the batches before number {number}")
+        if number == self.version:
+            self._commit(self._rule.apply(changes), [])
+
     def merge_all(self, changes: DataFrame) -> list[str]:
         """Apply one batch per value of the column `batch`, in name order; return the new batches.
 
         The rows are read and reduced once, however many batches they make.
         """
-        pending = changes.where(~F.col("batch").cast("string").isin(list(self._batches)))
+        pending = changes.where(~F.col("batch").cast("string").isin(self._state.batches))
         landing = scratch_path(self._spark, "batches")
         self._rule.apply(pending, "batch").write.partitionBy("batch").parquet(landing)
 
@@ -83,8 +102,9 @@ class MergedTable:
         reader = self._spark.read.schema(self._rule.schema)
         for name in filesystem.names_in(self._spark, landing):
             if name.startswith("batch="):
-                applied.append(unquote(name.removeprefix("batch=")))
-                self._commit(applied[-1], reader.parquet(f"{landing}/{name}"))
+                batch = unquote(name.removeprefix("batch="))
+                self._commit(reader.parquet(f"{landing}/{name}"), [batch])
+                applied.append(batch)
         return applied
 
     def unused_paths(self) -> list[str]:
@@ -92,38 +112,44 @@ class MergedTable:
 
         A run removes those that it wrote itself, and leaves those of earlier runs to its operator.
         """
-        needed = _live_layers(self.version) | _live_layers(max(self.version - 1, 0))
-        kept = {self._layers[version - 1] for version in needed}
-        names = filesystem.names_in(self._spark, f"{self._folder}/layers")
-        return [f"{self._folder}/layers/{name}" for name in names if name not in kept]
-
-    def _commit(self, batch: str, rows: DataFrame) -> None:
-        before, after = _live_layers(self.version), _live_layers(self.version + 1)
-        if before - after:
-            rows = self._rule.apply(rows.unionByName(self._read_layers(before - after)))
-        layer = filesystem.OwnFolder(
-            self._spark, f"{self._folder}/layers", f"{self.version + 1:010d}"
-        )
+        state = self._stored_state()
+        needed = {*state.layers, *state.absorbed}
+        return [self._path(name) for name in self._layer_names() if name not in needed]
+
+    def _commit(self, rows: DataFrame, names: list[str]) -> None:
+        before, size = self._state, 1
+        while list(before.layers.values()).count(size) == _LAYERS_PER_FOLD - 1:
+            size *= _LAYERS_PER_FOLD
+        kept = {name: n_batches for name, n_batches in before.layers.items() if n_batches >= size}
+        absorbed = [name for name in before.layers if name not in kept]
+        if absorbed:
+            rows = self._rule.apply(rows.unionByName(self._read_layers(absorbed)))
+
+        layer = filesystem.OwnFolder(self._spark, self._path(), f"{self.version + 1:010d}")
+        after = _State({**kept, layer.name: size}, absorbed, before.batches + names)
         rows.write.mode("append").parquet(layer.path)
-        commit = f"{self._folder}/commits/{layer.name}.{quote(batch, safe='')}"
-        filesystem.create_marker(self._spark, commit)
-        self._layers.append(layer.name)
-        self._batches.add(batch)
-        self._written[self.version] = layer
-        for version in self._written.keys() - before - after:
-            self._written.pop(version).delete()
-
-    def _read_layers(self, versions: set[int]) -> DataFrame:
-        paths = [f"{self._folder}/layers/{self._layers[version - 1]}" for version in versions]
-        return self._spark.read.schema(self._rule.schema).parquet(*paths)
-
-
-def _live_layers(version: int) -> set[int]:
-    """The versions whose layers together hold the table as of `version`."""
-    live, span = set(), 1
-    while version:
-        while version % (span * _LAYERS_PER_FOLD) == 0:
-            span *= _LAYERS_PER_FOLD
-        live.add(version)
-        version -= span
-    return live
+        filesystem.write_note(self._spark, f"{layer.path}/{_STATE_NOTE}", json.dumps(asdict(after)))
+        if self._stored_state() != before:
+            raise TableStateError(f"another job has written to {self._folder}")
+        filesystem.mark_finished(self._spark, layer.path)
+
+        self._state, self._written[layer.name] = after, layer
+        for name in self._written.keys() - after.layers - set(absorbed):
+            self._written.pop(name).delete()
+
+    def _stored_state(self) -> _State:
+        """The state that the newest finished layer records."""
+        for name in reversed(self._layer_names()):
+            if filesystem.is_finished(self._spark, self._path(name)):
+                note = filesystem.read_note(self._spark, self._path(name, _STATE_NOTE))
+                return _State(**json.loads(note))
+        return _State()
+
+    def _layer_names(self) -> list[str]:
+        return filesystem.names_in(self._spark, self._path())
+
+    def _read_layers(self, names: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._rule.schema).parquet(*map(self._path, names))
+
+    def _path(self, *names: str) -> str:
+        return "/".join([self._folder, "layers", *names])

@@ -1,11 +1,12 @@
 """Text files as DataFrames of lines, and back."""
 
+import posixpath
 import re
 from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.errors import CorruptInputError, MissingInputError, OutputOverlapError
@@ -34,7 +35,11 @@ def path_entries(paths: Paths, root: str | None = None) -> list[str]:
     entries = re.split(r",(?![^{]*\})", paths) if isinstance(paths, str) else list(paths)
     if not entries or not all(entries):
         raise ValueError(f"the path list {paths!r} has an empty entry")
-    return entries if root is None else [f"{root}/{entry}" for entry in entries]
+    if root is None:
+        return entries
+    if any(".." in entry.split("/") for entry in entries):
+        raise ValueError(f"the path list {paths!r} points outside {root}")
+    return [f"{root}/{entry}" for entry in entries]
 
 
 def read_lines(
@@ -147,24 +152,23 @@ def _file_path(entry: Location, prefix: str = "") -> Column:
 
 
 def _scan_text(spark: SparkSession, entry: Location, recursive: bool) -> DataFrame:
-    scan = _scan(spark, spark.read.format("text"), entry, recursive)
-    if any(file.endswith(".bz2") for file in scan.inputFiles()):
-        whole_files = spark.read.format("binaryFile").option("pathGlobFilter", "*.bz2")
-        _check_bzip2(_scan(spark, whole_files, entry, recursive))
-    return scan
-
-
-def _scan(
-    spark: SparkSession, reader: DataFrameReader, entry: Location, recursive: bool
-) -> DataFrame:
-    reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    if recursive or not filesystem.has_match(spark, f"{entry}/*=*"):
-        return reader.option("recursiveFileLookup", recursive).load(str(entry))
-    # Spark takes `name=value` for a table partition and would read it instead of the files beside
-    # it. A recursive listing turns that off; the filter then leaves the subfolders unread.
-    is_direct = F.regexp_count(_file_path(entry), F.lit("/")) <= entry.path.count("/") + 1
-    is_visible = ~F.col("_metadata.file_name").startswith("_")
-    return reader.option("recursiveFileLookup", True).load(str(entry)).where(is_direct & is_visible)
+    # Subfolders are always listed. Otherwise Spark would take one called `name=value` for a table
+    # partition and read it instead of the files beside it.
+    options = dict(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    scan = spark.read.load(str(entry), "text", **options)
+    paths = [Location.parse(file).path for file in scan.inputFiles()]
+
+    # These tests skip whole files but also cost time per row, so each is made only where needed.
+    is_wanted, depth = F.lit(True), entry.path.count("/") + 1
+    if not recursive and any(path.count("/") > depth for path in paths):
+        is_wanted &= F.regexp_count(_file_path(entry), F.lit("/")) <= depth
+    if any(posixpath.basename(path).startswith("_") for path in paths):
+        is_wanted &= ~F.col("_metadata.file_name").startswith("_")
+
+    if any(path.endswith(".bz2") for path in paths):
+        whole_files = spark.read.load(str(entry), "binaryFile", pathGlobFilter="*.bz2", **options)
+        _check_bzip2(whole_files.where(is_wanted))
+    return scan.where(is_wanted)
 
 
 def _check_bzip2(files: DataFrame) -> None:

@@ -29,7 +29,7 @@ class TableStream(StreamJob):
         return lines.writeStream.foreachBatch(partial(self._take, self._open_table()))
 
     def _take(self, table: MergedTable, lines: DataFrame, batch_id: int) -> None:
-        table.merge(str(batch_id), self._changes(lines))
+        table.merge_numbered(batch_id, self._changes(lines))
 
     @abstractmethod
     def _rule(self) -> MergeRule:

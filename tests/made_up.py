@@ -118,6 +118,7 @@ def _raw_files() -> pa.Table:
         "drop/text/old/deep.txt": b"no\n",
         "drop/text/year=2024/deep.txt": b"no\n",
         "drop/student/list": b"1,Ann\n",
+        "drop/student/old/year=2023/list.bz2": b"neither read nor checked\n",
         "drop/record/studio-1": b"1,art,5\n",
         "drop/record/[1].gz": gzip.compress(b"2,art,6\n2,art,6\n"),
         "drop/record/_draft.gz": gzip.compress(b"no\n"),

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.errors import NoSharedFolderError
+from linemill.errors import NoSharedFolderError, TableStateError
 from linemill.functions.times import utc_month
 from linemill.plans.incremental import CurrentRoster, LatestMarks, ScoreRanking, WordTotals
 from linemill.plans.record_table import RecordTable
@@ -60,13 +60,29 @@ def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, open_counts)
     table = open_counts()
     for n in range(3):
         table.merge(str(n), ones(spark, 1))
-    with stop_at(filesystem, "create_marker"), pytest.raises(Stopped):
+    with stop_at(filesystem, "mark_finished"), pytest.raises(Stopped):
         table.merge("3", ones(spark, 1))
     assert rows_of(open_counts().read()) == [(0, 3)]
     assert open_counts().merge("3", ones(spark, 1))
     assert rows_of(open_counts().read()) == [(0, 4)]
 
 
+def test_a_writer_that_fell_behind_cannot_undo_another(spark, open_counts):
+    behind = open_counts()
+    open_counts().merge("first", ones(spark, 1))
+    with pytest.raises(TableStateError, match="another job"):
+        behind.merge("second", ones(spark, 2))
+    assert rows_of(open_counts().read()) == [(0, 1)]
+
+
+def test_numbered_batches_may_repeat_but_not_skip(spark, open_counts):
+    for number in (0, 1, 1, 0):
+        open_counts().merge_numbered(number, ones(spark, 1))
+    with pytest.raises(TableStateError, match="lacks the batches before number 3"):
+        open_counts().merge_numbered(3, ones(spark, 1))
+    assert rows_of(open_counts().read()) == [(0, 2)]
+
+
 @pytest.mark.parametrize(
     "kind, source, sql",
     [
@@ -88,7 +104,7 @@ def test_a_restart_applies_only_the_remaining_months(spark, awkward, tmp_path):
         lines = read_table(spark, awkward, "text_lines")
         return WordTotals(spark, str(tmp_path)).merge_all(utc_month("file_time"), lines)
 
-    with stop_at(filesystem, "create_marker", call=3), pytest.raises(Stopped):
+    with stop_at(filesystem, "mark_finished", call=3), pytest.raises(Stopped):
         merge_months()
     assert WordTotals(spark, str(tmp_path)).read().count() > 0
     assert min(merge_months()) > "2024-01-01"
@@ -114,7 +130,7 @@ def test_only_a_newer_entry_revives_a_removed_student(spark, tmp_path):
 def test_a_ranking_survives_a_stop_between_merging_and_ranking(spark, tmp_path):
     first, second = lines_frame(spark, ["a,5", "b,3", "c,3"]), lines_frame(spark, ["c,9", "d,4"])
     ScoreRanking(spark, str(tmp_path)).merge("first", first)
-    with stop_at(filesystem, "mark_finished"), pytest.raises(Stopped):
+    with stop_at(filesystem, "mark_finished", call=2), pytest.raises(Stopped):
         ScoreRanking(spark, str(tmp_path)).merge("second", second)
 
     ranking = ScoreRanking(spark, str(tmp_path))

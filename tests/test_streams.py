@@ -66,7 +66,7 @@ def test_late_records_are_set_aside_once_despite_a_stop(spark, tmp_path):
     deliver_lines(tmp_path / "in", "1,art,10,2024-01-01", on_day=7.99)
     deliver_lines(tmp_path / "in", "2,art,20,2024-01-01", on_day=8)
     job, feed = totals.DailyMarks(spark, f"{tmp_path}/job"), read_feed(spark, f"{tmp_path}/in")
-    with stop_at(filesystem, "create_marker"), pytest.raises(StreamingQueryException):
+    with stop_at(filesystem, "mark_finished"), pytest.raises(StreamingQueryException):
         job.catch_up(feed)
     assert rows_of(job.read()) == []
     assert rows_of(job.catch_up(feed)) == [(day(0).date(), "art", 1, 10.0, 1)]

@@ -81,9 +81,10 @@ def test_an_entry_that_matches_nothing_is_an_error(spark, tmp_path, entry):
         read_lines(spark, entry, root=str(tmp_path))
 
 
-def test_an_empty_entry_is_an_error():
-    with pytest.raises(ValueError, match="empty entry"):
-        path_entries("a,,b")
+@pytest.mark.parametrize("paths, fault", [("a,,b", "empty entry"), ("a,../b", "outside root")])
+def test_a_malformed_path_list_is_an_error(paths, fault):
+    with pytest.raises(ValueError, match=fault):
+        path_entries(paths, "root")
 
 
 @pytest.mark.parametrize("folder", ["plain", "a+b 100% é"])
