@@ -19,6 +19,7 @@ from linemill.plans.record_table import RecordTable
 from linemill.queries import all_queries
 from linemill.session import build_session
 from linemill.sources.filesystem import refuse_overlap
+from linemill.sources.scratch import KEPT_FOLDER_SETTING
 from linemill.sources.tables import LINE_SCHEMA, store_table
 from linemill.sources.text import ROSTER_MARKER
 from linemill.streaming import intake, joins, totals
@@ -73,13 +74,19 @@ def _queries() -> None:
     print("\n".join(f"{name:26}{_summary(query)}" for name, query in all_queries().items()))
 
 
-def _query(spark: SparkSession, name: str, tables: str, output: str | None) -> None:
+def _query(
+    spark: SparkSession, name: str, tables: str, output: str | None, keep: str | None
+) -> None:
     """Run a ready-made query over a folder of Parquet tables; show its result or store it."""
+    refuse_overlap(spark, [folder for folder in (output, keep) if folder], [tables])
+    if keep:
+        spark = spark.newSession()
+        spark.conf.set(KEPT_FOLDER_SETTING, keep)
+    result = all_queries()[name](spark, tables)
     if output:
-        refuse_overlap(spark, [output], [tables])
-        store_table(all_queries()[name](spark, tables), output)
+        store_table(result, output)
     else:
-        all_queries()[name](spark, tables).show(truncate=60)
+        result.show(truncate=60)
 
 
 def _merge(spark: SparkSession, table: str, batch: str, lines: str, folder: str) -> None:
@@ -192,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_queries)
     query = command(_query, "name", "tables", name=sorted(all_queries()))
     query.add_argument("--output", help="store the result here as Parquet")
+    query.add_argument("--keep", help="keep the files, tables and models that it writes here")
     command(_merge, "table", "batch", "lines", "folder", table=list(_MERGED_TABLES))
     command(_load_records, "lines", "folder")
     for stream in (

@@ -32,9 +32,11 @@ def split_all(line: Column | str, sep: str = ",", n_needed: int | None = None) -
 
 def split_fields(line: Column | str, sep: str = ",") -> Column:
     """The fields of a line without the empty ones at its end."""
-    no_fields = F.array().cast("array<string>")
-    fields = split_all(F.rtrim(line, F.lit(sep)), sep)
-    return F.when(is_only_separators(line, sep), no_fields).otherwise(fields)
+    return (
+        F.when(~as_column(line).endswith(sep), split_all(line, sep))
+        .when(is_only_separators(line, sep), F.array().cast("array<string>"))
+        .otherwise(split_all(F.rtrim(line, F.lit(sep)), sep))
+    )
 
 
 def split_collapsed(line: Column | str, sep: str = ",") -> Column:

@@ -14,6 +14,7 @@ Order = Sequence[Column | str]
 
 # Spark pads the numbers of its part files to five digits; more would not sort by name.
 _MOST_SORTED_FILES = 100_000
+_SMALL_PARTITION = 128 * 1024
 
 
 def sort_rows(df: DataFrame, order: Order) -> DataFrame:
@@ -21,8 +22,11 @@ def sort_rows(df: DataFrame, order: Order) -> DataFrame:
 
     Unlike `orderBy`, a long run of equal rows is spread over several partitions.
     """
-    too_many = shuffle_partitions(df.sparkSession) > _MOST_SORTED_FILES
-    n_partitions = [_MOST_SORTED_FILES] if too_many else []
+    wanted = shuffle_partitions(df.sparkSession)
+    # Spark merges partitions by their compressed size, which would gather equal rows again. Naming
+    # their number prevents that, so it is left open only for small inputs.
+    is_small = wanted <= _MOST_SORTED_FILES and _estimated_bytes(df) < wanted * _SMALL_PARTITION
+    n_partitions = [] if is_small else [min(wanted, _MOST_SORTED_FILES)]
     return (
         df.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*n_partitions, *order, "_origin")
@@ -83,3 +87,8 @@ def top_rows(
     candidates = df if keys else df.orderBy(*order).limit(limit)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return candidates.withColumn(name, place).where(F.col(name) <= limit)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's guess at the size of the rows."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

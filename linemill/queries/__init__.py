@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Each is a function of (spark, sf_dir), where `sf_dir` is the folder, and returns a DataFrame. What
-a query stores goes to the shared scratch folder; to keep it, call the job behind the query with a
-path of your own. A constant `<NAME>_SQL` beside a query states its result in DuckDB's SQL.
+a query writes goes to the shared scratch folder, unless `spark.linemill.keepIn` names a folder to
+keep it in. A constant `<NAME>_SQL` beside a query states its result in DuckDB's SQL.
 """
 
 import importlib

@@ -10,7 +10,7 @@ from linemill.operators.lines import with_key
 from linemill.plans.sorted_output import read_in_order, write_between_cuts
 from linemill.reports.matching import keyed_sides
 from linemill.reports.words import occurrences
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path
 from linemill.sources.tables import read_table, read_tables, store_table
 from linemill.sources.text import LEFT_TAG, RIGHT_TAG, write_lines
 
@@ -20,7 +20,7 @@ def approx_distinct_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = read_table(spark, sf_dir, "text_lines")
     found = occurrences(lines, folder_of("file_path").alias("folder"))
     summaries = sketches.distinct_sketches(found, "folder", "word")
-    stored = store_table(summaries, scratch_path(spark, "vocabulary"))
+    stored = store_table(summaries, output_path(spark, "approx_distinct_words"))
     return sketches.distinct_estimates(stored, "folder").withColumnRenamed("n_values", "n_words")
 
 
@@ -34,13 +34,14 @@ def approx_frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_range_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate and store the cut points that split the scores into sixteen balanced ranges."""
     cuts = sketches.cut_points(valid_scores(read_table(spark, sf_dir, "score_lines")), "k", 16)
-    return store_table(cuts.toDF("cut_no", "cut_k", "n_lines"), scratch_path(spark, "cuts"))
+    named = cuts.toDF("cut_no", "cut_k", "n_lines")
+    return store_table(named, output_path(spark, "approx_range_bounds"))
 
 
 def sort_by_stored_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sort the scores into the sixteen value ranges that the stored cut points mark out."""
     cuts = [row.cut_k for row in approx_range_bounds(spark, sf_dir).collect()]
-    folder = scratch_path(spark, "balanced")
+    folder = output_path(spark, "sort_by_stored_bounds")
     write_between_cuts(valid_scores(read_table(spark, sf_dir, "score_lines")), folder, cuts)
     written = valid_scores(read_in_order(spark, folder))
     return written.select("pos", "line", "k", F.col("subfolder").alias("part_no"))
@@ -49,7 +50,7 @@ def sort_by_stored_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_semi_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Thin out the records with a stored Bloom filter of the roster's keys, losing no match."""
     students, records = read_tables(spark, sf_dir, "student_lines", "record_lines")
-    folder = scratch_path(spark, "roster-keys")
+    folder = output_path(spark, "approx_semi_filter")
     sketches.store_key_filter(with_key(students), "key", folder)
     keyed = with_key(records).select("line_id", "key", "line")
     return sketches.keep_likely_keys(keyed, "key", sketches.read_key_filter(spark, folder))
@@ -65,7 +66,7 @@ def sample_join_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the lines of a tenth of the keys of both join inputs, for trial runs of the join."""
     both = keyed_sides(*read_tables(spark, sf_dir, "student_lines", "record_lines"))
     sample = sampling.sample_by_key(both, "key", 0.1).select("tag", "line_id", "key", "line")
-    folder = scratch_path(spark, "sample")
+    folder = output_path(spark, "sample_join_inputs")
     write_lines(sample.where(F.col("tag") == LEFT_TAG), f"{folder}/student")
     write_lines(sample.where(F.col("tag") == RIGHT_TAG), f"{folder}/record")
     return sample

@@ -9,7 +9,7 @@ from linemill.errors import OutputOverlapError
 from linemill.functions.fields import join_fields
 from linemill.queries import sql_views as views
 from linemill.reports.words import word_counts
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path, scratch_path
 from linemill.sources.tables import read_table
 from linemill.sources.text import read_lines, read_tagged_lines, write_key_values, write_lines
 from linemill.sources.unpack import unpack_files
@@ -40,7 +40,7 @@ def sink_text_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Writing the folder onto itself in between is refused and leaves it as it was.
     """
-    folder = scratch_path(spark, "lines")
+    folder = output_path(spark, "sink_text_lines")
     write_lines(read_table(spark, sf_dir, "student_lines"), folder)
     write_lines(read_table(spark, sf_dir, "text_lines"), folder)
     with suppress(OutputOverlapError):
@@ -53,7 +53,7 @@ SINK_TEXT_LINES_SQL = "SELECT line FROM text_lines WHERE line IS NOT NULL"
 
 def sink_key_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the word counts as unquoted `word<TAB>count` lines and return those lines."""
-    folder = scratch_path(spark, "counts")
+    folder = output_path(spark, "sink_key_value")
     counts = word_counts(read_table(spark, sf_dir, "text_lines"), keep_empty=True)
     write_key_values(counts, folder, "word", "cnt")
     return read_lines(spark, [folder]).select("line")
@@ -69,7 +69,7 @@ def format_record(spark: SparkSession, sf_dir: str) -> DataFrame:
         join_fields(["o_custkey", "o_orderpriority", "o_orderkey", "o_orderstatus"]).alias("line"),
         join_fields(["o_custkey", "o_orderpriority"], "\t").alias("pair"),
     )
-    folder = scratch_path(spark, "orders")
+    folder = output_path(spark, "format_record")
     write_lines(formatted, f"{folder}/lines", "line")
     write_lines(formatted, f"{folder}/pairs", "pair")
     return formatted

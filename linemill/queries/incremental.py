@@ -13,13 +13,13 @@ from linemill.plans.incremental import (
 from linemill.plans.record_table import RecordTable
 from linemill.queries import sql_views as views
 from linemill.queries.periods import LAST_QUARTER
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path
 from linemill.sources.tables import read_table
 
 
 def word_count_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the essays into stored word totals, one month at a time."""
-    totals = WordTotals(spark, scratch_path(spark, "word-totals"))
+    totals = WordTotals(spark, output_path(spark, "word_count_merge"))
     totals.merge_all(utc_month("file_time"), read_table(spark, sf_dir, "text_lines"))
     return totals.read()
 
@@ -32,7 +32,7 @@ WORD_COUNT_MERGE_SQL = f"""
 def roster_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the roster lines, in four batches as they were loaded, into the current students."""
     students = read_table(spark, sf_dir, "student_lines")
-    roster = CurrentRoster(spark, scratch_path(spark, "roster"))
+    roster = CurrentRoster(spark, output_path(spark, "roster_upsert"))
     roster.merge_all(id_batches(students, 4), students)
     return roster.read()
 
@@ -43,7 +43,7 @@ ROSTER_UPSERT_SQL = f"""
 
 def latest_marks_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the records, one quarter at a time, into each student's latest mark per subject."""
-    latest = LatestMarks(spark, scratch_path(spark, "latest-marks"))
+    latest = LatestMarks(spark, output_path(spark, "latest_marks_upsert"))
     latest.merge_all(utc_quarter("file_time"), read_table(spark, sf_dir, "record_lines"))
     return latest.read()
 
@@ -58,7 +58,7 @@ def score_ranking_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the last quarter's scores into the stored ranking, and show each label's old place."""
     scores = read_table(spark, sf_dir, "score_lines")
     is_earlier = is_before("file_time", LAST_QUARTER)
-    folder = scratch_path(spark, "ranking")
+    folder = output_path(spark, "score_ranking_merge")
     ranking = ScoreRanking(spark, folder)
     ranking.merge("earlier", scores.where(is_earlier))
     ranking.merge("last-quarter", scores.where(~is_earlier))
@@ -75,7 +75,7 @@ SCORE_RANKING_MERGE_SQL = f"""
 
 def load_record_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the record lines into a typed table and a quarantine, and say where each one went."""
-    table = RecordTable(spark, scratch_path(spark, "records"))
+    table = RecordTable(spark, output_path(spark, "load_record_table"))
     table.load(read_table(spark, sf_dir, "record_lines"))
     return table.outcomes()
 

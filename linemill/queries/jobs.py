@@ -12,7 +12,7 @@ from linemill.plans import text_jobs
 from linemill.plans.batch import BatchInputs, run_batch
 from linemill.plans.sorted_output import read_in_order
 from linemill.queries import sql_views as views
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path, scratch_path
 from linemill.sources.tables import read_table
 from linemill.sources.text import read_key_values, read_lines, write_lines
 from linemill.sources.unpack import unpack_lines
@@ -29,9 +29,9 @@ _FOLDERS = {
 
 def word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count every word of the essays, writing one `word<TAB>count` line for each."""
-    root = _export(spark, sf_dir, "text_lines")
-    text_jobs.word_count(spark, "text", f"{root}/out", root=root)
-    counts = read_key_values(spark, [f"{root}/out"])
+    root, output = _export(spark, sf_dir, "text_lines"), output_path(spark, "word_count")
+    text_jobs.word_count(spark, "text", output, root=root)
+    counts = read_key_values(spark, [output])
     return counts.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("cnt"))
 
 
@@ -41,9 +41,8 @@ WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM {views.PIECES} GROUP BY wor
 def join_two_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair every roster line with every record line that has the same first field."""
     root = _export(spark, sf_dir, "student_lines", "record_lines")
-    return text_jobs.join_two_inputs(
-        spark, "roster", "record", f"{root}/out", rejects=f"{root}/rejects", root=root
-    )
+    targets = _targets(spark, "join_two_inputs")
+    return text_jobs.join_two_inputs(spark, "roster", "record", root=root, **targets)
 
 
 JOIN_TWO_INPUTS_SQL = f"""
@@ -54,9 +53,8 @@ JOIN_TWO_INPUTS_SQL = f"""
 def join_by_path_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Join one mixed set of files, taking those with `stu` in their path as the roster."""
     root = _export(spark, sf_dir, by_file=("student_lines", "record_lines"))
-    return text_jobs.join_by_path_tag(
-        spark, "roster,record", f"{root}/out", rejects=f"{root}/rejects", root=root, recursive=True
-    )
+    targets = _targets(spark, "join_by_path_tag")
+    return text_jobs.join_by_path_tag(spark, "roster,record", root=root, recursive=True, **targets)
 
 
 JOIN_BY_PATH_TAG_SQL = f"""
@@ -69,12 +67,11 @@ JOIN_BY_PATH_TAG_SQL = f"""
 def join_broadcast_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the name from the lookup file to each record, dropping records without a usable one."""
     root = _export(spark, sf_dir, "lookup_lines", "record_lines")
-    text_jobs.join_broadcast_lookup(
-        spark, "lookup", "record", f"{root}/out", rejects=f"{root}/rejects", root=root
-    )
+    targets = _targets(spark, "join_broadcast_lookup")
+    text_jobs.join_broadcast_lookup(spark, "lookup", "record", root=root, **targets)
     fields = split_all("line")
     columns = [fields[i].alias(name) for i, name in enumerate(text_jobs.ENRICHED_COLUMNS)]
-    return read_lines(spark, "out", root=root).select(columns)
+    return read_lines(spark, [targets["output"]]).select(columns)
 
 
 JOIN_BROADCAST_LOOKUP_SQL = f"SELECT key, name, f1, f2 FROM {views.ENRICHED_RECORDS}"
@@ -83,8 +80,9 @@ JOIN_BROADCAST_LOOKUP_SQL = f"SELECT key, name, f1, f2 FROM {views.ENRICHED_RECO
 def sort_global_desc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sort the score lines, highest first, and give each its place in the written files."""
     root = _export(spark, sf_dir, "score_lines")
-    text_jobs.sort_global_desc(spark, "score", f"{root}/out", rejects=f"{root}/rejects", root=root)
-    return valid_scores(read_in_order(spark, f"{root}/out")).select("pos", "line", "k")
+    targets = _targets(spark, "sort_global_desc")
+    text_jobs.sort_global_desc(spark, "score", root=root, **targets)
+    return valid_scores(read_in_order(spark, targets["output"])).select("pos", "line", "k")
 
 
 SORT_GLOBAL_DESC_SQL = f"""
@@ -94,10 +92,9 @@ SORT_GLOBAL_DESC_SQL = f"""
 def sort_within_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the score lines into three fixed value ranges and sort each, highest first."""
     root = _export(spark, sf_dir, "score_lines")
-    text_jobs.sort_within_ranges(
-        spark, "score", f"{root}/out", rejects=f"{root}/rejects", root=root
-    )
-    written = valid_scores(read_in_order(spark, f"{root}/out", per_subfolder=True))
+    targets = _targets(spark, "sort_within_ranges")
+    text_jobs.sort_within_ranges(spark, "score", root=root, **targets)
+    written = valid_scores(read_in_order(spark, targets["output"], per_subfolder=True))
     return written.select(F.col("subfolder").alias("bucket"), "pos", "line", "k")
 
 
@@ -110,7 +107,8 @@ def run_all_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the six text jobs as one batch and report the lines that each read and wrote."""
     plain = ("text_lines", "score_lines", "lookup_lines")
     root = _export(spark, sf_dir, *plain, by_file=("student_lines", "record_lines"))
-    reports = run_batch(spark, BatchInputs(root, students="roster"), f"{root}/out")
+    inputs = BatchInputs(root, students="roster")
+    reports = run_batch(spark, inputs, output_path(spark, "run_all_jobs"))
     if failures := [f"{report.job}: {report.error}" for report in reports if report.error]:
         raise LinemillError("\n".join(failures))
     table = pa.Table.from_pylist([vars(report) for report in reports])
@@ -134,9 +132,15 @@ RUN_ALL_JOBS_SQL = f"""
            (SELECT count(*) FROM {views.RANGED_SCORES})"""
 
 
+def _targets(spark: SparkSession, job: str) -> dict[str, str]:
+    """A job's `output` and `rejects` folders."""
+    folder = output_path(spark, job)
+    return {"output": f"{folder}/lines", "rejects": f"{folder}/rejects"}
+
+
 def _export(spark: SparkSession, sf_dir: str, *tables: str, by_file: tuple[str, ...] = ()) -> str:
     """Write tables as text under a new folder; those in `by_file` keep their files' paths."""
-    root = scratch_path(spark, "job")
+    root = scratch_path(spark, "inputs")
     for name in tables:
         lines = read_table(spark, sf_dir, name)
         in_order = sort_rows(lines, ["line_no"]) if name == "lookup_lines" else lines

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.queries import sql_views as views
 from linemill.reports import matching
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path
 from linemill.sources.tables import read_tables, store_table
 
 
@@ -12,7 +12,7 @@ def join_full_outer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the pairs, the students without records and the records without a student apart."""
     students, records = read_tables(spark, sf_dir, "student_lines", "record_lines")
     reconciled = matching.reconcile(students, records)
-    return store_table(reconciled, scratch_path(spark, "reconciled"), split_by=["side"])
+    return store_table(reconciled, output_path(spark, "join_full_outer"), split_by=["side"])
 
 
 JOIN_FULL_OUTER_SQL = f"""
@@ -57,7 +57,8 @@ JOIN_NEAR_MISS_KEYS_SQL = f"""
 def repair_record_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the record lines with each damaged key replaced by the one roster key it can mean."""
     students, records = read_tables(spark, sf_dir, "student_lines", "record_lines")
-    return store_table(matching.repair_keys(students, records), scratch_path(spark, "repaired"))
+    repaired = matching.repair_keys(students, records)
+    return store_table(repaired, output_path(spark, "repair_record_keys"))
 
 
 REPAIR_RECORD_KEYS_SQL = f"""

@@ -7,7 +7,7 @@ from linemill.functions.fields import is_blank, join_fields
 from linemill.operators.joins import Lookup
 from linemill.queries import sql_views as views
 from linemill.reports import enrichment
-from linemill.sources.scratch import checkpoint, scratch_path
+from linemill.sources.scratch import checkpoint, output_path
 from linemill.sources.tables import read_table, read_tables
 from linemill.sources.text import write_lines
 
@@ -57,7 +57,7 @@ def lookup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check the lookup's names against the roster and write a corrected lookup."""
     lookup, students = read_tables(spark, sf_dir, "lookup_lines", "student_lines")
     checked = checkpoint(enrichment.refresh_names(last_names(lookup, ["line_no"]), students))
-    write_lines(checked, scratch_path(spark, "lookup"), join_fields(["key", "new_name"]))
+    write_lines(checked, output_path(spark, "lookup_refresh"), join_fields(["key", "new_name"]))
     return checked
 
 

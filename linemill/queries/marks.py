@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.functions.fields import join_fields
 from linemill.queries import sql_views as views
 from linemill.reports import marks
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path
 from linemill.sources.tables import read_table, read_tables, store_table
 from linemill.sources.text import write_lines
 
@@ -51,7 +51,7 @@ JOIN_THREE_INPUTS_SQL = f"""
 def student_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank all students by the total of their best marks, and write `key,total` lines in order."""
     ranked = marks.leaderboard(*read_tables(spark, sf_dir, "student_lines", "record_lines"))
-    write_lines(ranked, scratch_path(spark, "leaderboard"), join_fields(["key", "total"]))
+    write_lines(ranked, output_path(spark, "student_leaderboard"), join_fields(["key", "total"]))
     return ranked
 
 
@@ -88,7 +88,7 @@ SUBJECT_CORRELATIONS_SQL = f"""
 def records_secondary_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store transcripts: each student's records together, ordered by subject and time."""
     ordered = marks.transcripts(read_table(spark, sf_dir, "record_lines"))
-    return store_table(ordered, scratch_path(spark, "transcripts"))
+    return store_table(ordered, output_path(spark, "records_secondary_sort"))
 
 
 RECORDS_SECONDARY_SORT_SQL = f"""

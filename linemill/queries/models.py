@@ -19,7 +19,7 @@ from linemill.learning.topics import discover_topics
 from linemill.operators.lines import union_labelled
 from linemill.queries import sql_views as views
 from linemill.queries.periods import LAST_QUARTER
-from linemill.sources.scratch import checkpoint, scratch_path
+from linemill.sources.scratch import checkpoint, output_path
 from linemill.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def learn_text_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from its words which subject folder a line of text belongs in."""
     lines = read_table(spark, sf_dir, "text_lines").where(F.trim("line") != "")
     earlier, later = _split(lines.withColumn("tokens", word_tokens("line")))
-    model = scratch_path(spark, "folder-model")
+    model = output_path(spark, "learn_text_folder")
     train_classifier(earlier.select("tokens", folder_of("file_path").alias("label")), model)
     return classify(later.select("line_id", "tokens"), model, "predicted_folder")
 
@@ -70,7 +70,7 @@ def learn_line_kind(spark: SparkSession, sf_dir: str) -> DataFrame:
     earlier, later = _split(union_labelled(shapes, "source"))
     tokens = shape_tokens("shape").alias("tokens")
     counts = checkpoint(earlier.groupBy(F.col("source").alias("label"), "shape").count())
-    model = scratch_path(spark, "kind-model")
+    model = output_path(spark, "learn_line_kind")
     examples = counts.select(tokens, "label", "count")
     train_classifier(examples, model, weight="count", n_features=1 << 14, smoothing=0.01)
     return classify(later.select("source", "line_id", tokens), model, "predicted_source")
@@ -79,7 +79,7 @@ def learn_line_kind(spark: SparkSession, sf_dir: str) -> DataFrame:
 def learn_mark_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each student's marks of the last quarter from the earlier records."""
     earlier, later = _split(marked_records(read_table(spark, sf_dir, "record_lines")))
-    model = scratch_path(spark, "mark-model")
+    model = output_path(spark, "learn_mark_forecast")
     train_forecast(earlier, model)
     return forecast(later, model)
 
@@ -87,7 +87,7 @@ def learn_mark_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def learn_word_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Discover eight topics without labels; give each file's mix and each topic's main words."""
     lines = read_table(spark, sf_dir, "text_lines")
-    return discover_topics(lines, scratch_path(spark, "topics")).overview()
+    return discover_topics(lines, output_path(spark, "learn_word_topics")).overview()
 
 
 def _split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from linemill.operators import lines
 from linemill.queries import sql_views as views
 from linemill.reports import quality
 from linemill.reports.matching import keyed_sides
-from linemill.sources.scratch import checkpoint, scratch_path
+from linemill.sources.scratch import checkpoint, output_path
 from linemill.sources.tables import read_table
 from linemill.sources.text import write_lines
 
@@ -107,7 +107,7 @@ INPUT_SHAPE_PROFILE_SQL = f"""
 def dedupe_record_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each distinct record line once, and count its double entries and deliveries."""
     distinct = checkpoint(quality.distinct_lines(read_table(spark, sf_dir, "record_lines")))
-    write_lines(distinct, scratch_path(spark, "distinct"))
+    write_lines(distinct, output_path(spark, "dedupe_record_lines"))
     return distinct
 
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.queries import sql_views as views
 from linemill.reports import marks, roster
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path
 from linemill.sources.tables import read_table, read_tables, store_table
 
 
 def roster_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each student's versions of name and class, with the period in which each held."""
     versions = roster.history(read_table(spark, sf_dir, "student_lines"))
-    return store_table(versions, scratch_path(spark, "history"))
+    return store_table(versions, output_path(spark, "roster_history"))
 
 
 ROSTER_HISTORY_SQL = f"""

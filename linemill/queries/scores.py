@@ -10,7 +10,7 @@ from linemill.operators.lines import with_bucket, with_key
 from linemill.plans.sorted_output import read_in_order, write_by_key, write_equal_parts
 from linemill.queries import sql_views as views
 from linemill.reports import scores
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path
 from linemill.sources.tables import read_table, read_tables
 
 
@@ -61,7 +61,7 @@ RANGE_BALANCE_REPORT_SQL = f"""
 
 def sort_total_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the scores as three parts of equal size that together form one descending order."""
-    folder = scratch_path(spark, "parts")
+    folder = output_path(spark, "sort_total_ranges")
     write_equal_parts(valid_scores(read_table(spark, sf_dir, "score_lines")), folder, n_parts=3)
     written = valid_scores(read_in_order(spark, folder))
     return written.select("pos", "line", "k", F.col("subfolder").alias("part_no"))
@@ -75,7 +75,7 @@ SORT_TOTAL_RANGES_SQL = f"""
 
 def sort_by_text_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the record lines in the byte order of their keys, and give each its place."""
-    folder = scratch_path(spark, "by-key")
+    folder = output_path(spark, "sort_by_text_key")
     write_by_key(with_key(read_table(spark, sf_dir, "record_lines")), folder)
     return with_key(read_in_order(spark, folder)).select("pos", "key", "line")
 

@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.formats import usable_names
 from linemill.operators.joins import Lookup
 from linemill.queries import sql_views as views
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path
 from linemill.sources.tables import read_table, table_path
 from linemill.streaming import intake, joins, totals
 from linemill.streaming.feeds import replay_table
+from linemill.streaming.job import StreamJob
 
 
 def stream_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep running word counts as text arrives."""
-    job = totals.RunningWordCounts(spark, scratch_path(spark, "word-counts"))
-    return job.catch_up(_replay(spark, sf_dir, "text_lines"))
+    job = totals.RunningWordCounts(spark, output_path(spark, "stream_word_count"))
+    return _replay(job, sf_dir, "text_lines")
 
 
 STREAM_WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM {views.PIECES} GROUP BY word"
@@ -22,8 +23,8 @@ STREAM_WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM {views.PIECES} GROUP
 
 def stream_word_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count words per week of writing as text arrives, however late."""
-    job = totals.WeeklyWordCounts(spark, scratch_path(spark, "weekly-counts"))
-    return job.catch_up(_replay(spark, sf_dir, "text_lines"))
+    job = totals.WeeklyWordCounts(spark, output_path(spark, "stream_word_windows"))
+    return _replay(job, sf_dir, "text_lines")
 
 
 STREAM_WORD_WINDOWS_SQL = f"""
@@ -33,8 +34,8 @@ STREAM_WORD_WINDOWS_SQL = f"""
 
 def stream_lookup_last_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each key's newest name current from roster lines that arrive out of order."""
-    job = totals.LatestNames(spark, scratch_path(spark, "names"))
-    return job.catch_up(_replay(spark, sf_dir, "student_lines"))
+    job = totals.LatestNames(spark, output_path(spark, "stream_lookup_last_wins"))
+    return _replay(job, sf_dir, "student_lines")
 
 
 STREAM_LOOKUP_LAST_WINS_SQL = f"""
@@ -45,8 +46,8 @@ STREAM_LOOKUP_LAST_WINS_SQL = f"""
 
 def stream_daily_marks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep mark statistics per exam day and subject, setting late records aside."""
-    job = totals.DailyMarks(spark, scratch_path(spark, "daily-marks"))
-    return job.catch_up(_replay(spark, sf_dir, "record_lines"))
+    job = totals.DailyMarks(spark, output_path(spark, "stream_daily_marks"))
+    return _replay(job, sf_dir, "record_lines")
 
 
 STREAM_DAILY_MARKS_SQL = f"""
@@ -58,8 +59,8 @@ STREAM_DAILY_MARKS_SQL = f"""
 
 def stream_top_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a live leaderboard of the hundred labels with the best scores."""
-    job = totals.LiveLeaderboard(spark, scratch_path(spark, "leaderboard"))
-    return job.catch_up(_replay(spark, sf_dir, "score_lines"))
+    job = totals.LiveLeaderboard(spark, output_path(spark, "stream_top_scores"))
+    return _replay(job, sf_dir, "score_lines")
 
 
 STREAM_TOP_SCORES_SQL = f"""
@@ -70,8 +71,8 @@ STREAM_TOP_SCORES_SQL = f"""
 def stream_lookup_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add names from the lookup to records as they arrive."""
     names = Lookup(usable_names(read_table(spark, sf_dir, "lookup_lines"), ["line_no"]), "key")
-    job = joins.EnrichedRecords(spark, scratch_path(spark, "enriched"), names)
-    return job.catch_up(_replay(spark, sf_dir, "record_lines"))
+    job = joins.EnrichedRecords(spark, output_path(spark, "stream_lookup_join"), names)
+    return _replay(job, sf_dir, "record_lines")
 
 
 STREAM_LOOKUP_JOIN_SQL = f"SELECT * FROM {views.ENRICHED_RECORDS}"
@@ -79,9 +80,8 @@ STREAM_LOOKUP_JOIN_SQL = f"SELECT * FROM {views.ENRICHED_RECORDS}"
 
 def stream_two_input_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair arriving roster and record lines that share a key and were written within a week."""
-    job = joins.PairedStreams(spark, scratch_path(spark, "pairs"))
-    students = _replay(spark, sf_dir, "student_lines")
-    return job.catch_up(students, _replay(spark, sf_dir, "record_lines"))
+    job = joins.PairedStreams(spark, output_path(spark, "stream_two_input_join"))
+    return _replay(job, sf_dir, "student_lines", "record_lines")
 
 
 STREAM_TWO_INPUT_JOIN_SQL = f"""
@@ -93,8 +93,8 @@ STREAM_TWO_INPUT_JOIN_SQL = f"""
 
 def stream_range_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check arriving score lines and append each to the folder of its value range."""
-    job = intake.RoutedScores(spark, scratch_path(spark, "ranges"))
-    return job.catch_up(_replay(spark, sf_dir, "score_lines"))
+    job = intake.RoutedScores(spark, output_path(spark, "stream_range_routing"))
+    return _replay(job, sf_dir, "score_lines")
 
 
 STREAM_RANGE_ROUTING_SQL = f"SELECT line_id, line, k, bucket FROM {views.RANGED_SCORES}"
@@ -102,12 +102,17 @@ STREAM_RANGE_ROUTING_SQL = f"SELECT line_id, line, k, bucket FROM {views.RANGED_
 
 def stream_dedupe_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn a record feed that may deliver rows more than once into a table with each row once."""
-    job = intake.FirstDeliveries(spark, scratch_path(spark, "deliveries"))
-    return job.catch_up(_replay(spark, sf_dir, "record_lines"))
+    job = intake.FirstDeliveries(spark, output_path(spark, "stream_dedupe_records"))
+    return _replay(job, sf_dir, "record_lines")
 
 
 STREAM_DEDUPE_RECORDS_SQL = "SELECT DISTINCT line_id, file_path, file_time, line FROM record_lines"
 
 
-def _replay(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    return replay_table(spark, table_path(sf_dir, table))
+def _replay(job: StreamJob, sf_dir: str, *tables: str) -> DataFrame:
+    """Feed the named tables to a job and return its result."""
+    feeds = [
+        replay_table(job.spark, table_path(sf_dir, name), f"{job.folder}/feeds/{name}")
+        for name in tables
+    ]
+    return job.catch_up(*feeds)

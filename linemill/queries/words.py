@@ -6,7 +6,7 @@ from linemill.plans.frequency_list import publish_frequency_list
 from linemill.queries import sql_views as views
 from linemill.queries.periods import MIDYEAR
 from linemill.reports import words
-from linemill.sources.scratch import scratch_path
+from linemill.sources.scratch import output_path
 from linemill.sources.tables import read_table, store_table
 
 
@@ -51,7 +51,7 @@ WORD_COUNT_NORMALIZED_SQL = r"""
 def word_frequency_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the whole vocabulary by frequency, with the running total of occurrences."""
     lines = read_table(spark, sf_dir, "text_lines")
-    ranking = publish_frequency_list(lines, scratch_path(spark, "frequencies"))
+    ranking = publish_frequency_list(lines, output_path(spark, "word_frequency_ranking"))
     return ranking.select("word", "cnt", "pos", "running_cnt")
 
 
@@ -89,7 +89,7 @@ WORD_PAIR_COUNTS_SQL = f"""
 def inverted_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store an index from each word to the files and lines that hold it, ordered by word."""
     index = words.inverted_index(read_table(spark, sf_dir, "text_lines"))
-    return store_table(index, scratch_path(spark, "index"))
+    return store_table(index, output_path(spark, "inverted_index"))
 
 
 INVERTED_INDEX_SQL = f"""

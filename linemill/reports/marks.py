@@ -126,8 +126,16 @@ def resit_gains(records: DataFrame) -> DataFrame:
 
     A record that was delivered again is no resit.
     """
-    resits = transcripts(records.distinct()).where(F.isnotnull("previous_mark"))
-    gain = F.col("mark") - F.col("previous_mark")
+    resits = scan_in_order(
+        marked_records(records).select("key", "subject", "file_time", "line_id", "mark"),
+        ["file_time", "line_id"],
+        Scan(
+            previous={"before": F.struct("line_id", "mark")},
+            keep=F.col("before.line_id") != F.col("line_id"),
+        ),
+        keys=["key", "subject"],
+    )
+    gain = F.col("mark") - F.col("before.mark")
     return resits.groupBy("subject").agg(
         F.count("*").alias("n_resits"),
         F.count_if(gain > 0).alias("n_improved"),

@@ -10,6 +10,7 @@ from linemill.errors import NoSharedFolderError
 from linemill.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+KEPT_FOLDER_SETTING = "spark.linemill.keepIn"
 
 _RUN_FOLDERS: dict[tuple[str, str], str] = {}
 
@@ -38,6 +39,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_RUN_FOLDERS[run]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where the query of that name writes.
+
+    If the session names a folder to keep outputs in, the path is the same in every run, so a rerun
+    replaces or resumes what is there. Otherwise it is a new `scratch_path`.
+    """
+    kept = spark.conf.get(KEPT_FOLDER_SETTING, None)
+    return f"{kept}/{name}" if kept else scratch_path(spark, name)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into the shared folder, keeping its partitions and row order."""
     spark = df.sparkSession

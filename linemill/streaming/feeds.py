@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linemill.sources.scratch import scratch_path
+from linemill.sources import filesystem
 from linemill.sources.tables import LINE_SCHEMA
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -17,15 +17,19 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) ->
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str, n_batches: int = 3) -> DataFrame:
+def replay_table(spark: SparkSession, path: str, staging: str, n_batches: int = 3) -> DataFrame:
     """Stream a stored line table in about `n_batches` batches, to backfill a streaming job.
 
-    The table is read in place, unless it has too few files to make that many batches.
+    The table is read in place, unless it has too few files to make that many batches. It is then
+    cut into files under `staging`, once, so that a resumed job meets the same files.
     """
     reader = spark.read.schema(LINE_SCHEMA)
     table = reader.parquet(path)
-    if len(table.inputFiles()) < max(n_batches, 2):
-        path = scratch_path(spark, "feed")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
-        table = reader.parquet(path)
-    return read_feed(spark, path, max(len(table.inputFiles()) // n_batches, 1))
+    is_staged = filesystem.is_finished(spark, staging)
+    if not is_staged and len(table.inputFiles()) >= max(n_batches, 2):
+        return read_feed(spark, path, len(table.inputFiles()) // n_batches)
+    if not is_staged:
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches))
+        writer.mode("overwrite").parquet(staging)
+        filesystem.mark_finished(spark, staging)
+    return read_feed(spark, staging, max(len(reader.parquet(staging).inputFiles()) // n_batches, 1))

@@ -108,6 +108,12 @@ def test_a_query_is_shown_or_stored(spark, linemill, root, supplied, capsys):
     assert spark.read.parquet(f"{root}/out").count() == 100
 
 
+def test_a_query_keeps_its_files_on_request(linemill, root, supplied):
+    assert linemill(f"query sink_key_value {supplied} --keep @/kept") == 0
+    assert len(text_in(root / "kept" / "sink_key_value")) > 0
+    assert linemill("query sink_key_value @/tables --keep @") == 1
+
+
 def test_stored_tables_take_a_batch_once(spark, linemill, root, capsys):
     for _ in range(2):
         assert linemill("merge word-totals january @/tables/text @/totals") == 0

@@ -76,6 +76,12 @@ def test_a_sort_spreads_identical_rows(spark):
     assert largest_share(sort_rows(copies, ["line"])) < 2 / N_BLOCKS
 
 
+def test_identical_rows_stay_spread_although_they_compress_well(spark):
+    copies = spark.range(0, 600_000, 1, 3 * N_BLOCKS).select(F.lit("same").alias("line"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert largest_share(sort_rows(copies, ["line"])) < 2 / N_BLOCKS
+
+
 def test_numbers_run_through_all_blocks_without_gaps(rows):
     numbered = number_rows(rows.select("key").dropna(), [F.desc("key")]).collect()
     assert [row.pos for row in numbered] == list(range(1, 4501))

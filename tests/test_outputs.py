@@ -1,6 +1,5 @@
 """The files that a query writes agree with the rows that it returns."""
 
-import inspect
 from itertools import groupby
 from operator import itemgetter
 
@@ -8,20 +7,31 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.queries import estimates, files, joins, lookups, marks, parsing, words
+from linemill.queries import (
+    all_queries,
+    estimates,
+    files,
+    joins,
+    lookups,
+    marks,
+    parsing,
+    sql_of,
+    words,
+)
 from linemill.reports.words import inverted_index
+from linemill.sources.scratch import KEPT_FOLDER_SETTING
 from linemill.sources.tables import read_table
-from tests.support import AS_IF_LARGE, rows_of, settings, text_in
+from tests.support import AS_IF_LARGE, assert_matches_sql, rows_of, settings, text_in
 
 
 @pytest.fixture
-def run(spark, supplied, tmp_path, monkeypatch):
-    """Run a query in many partitions, with its output in `tmp_path`, and return its rows."""
+def run(spark, supplied, tmp_path):
+    """Run a query in many partitions, and return its rows and the folder that it wrote."""
 
     def run_query(query):
-        monkeypatch.setattr(inspect.getmodule(query), "scratch_path", lambda *_: str(tmp_path))
-        with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "12"}):
-            return query(spark, supplied).collect()
+        session = {KEPT_FOLDER_SETTING: str(tmp_path), "spark.sql.shuffle.partitions": "12"}
+        with settings(spark, {**AS_IF_LARGE, **session}):
+            return query(spark, supplied).collect(), tmp_path / query.__name__
 
     return run_query
 
@@ -32,49 +42,53 @@ def stored_rows(folder) -> list[dict]:
     return [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
 
 
-def test_exported_orders(run, tmp_path):
-    rows = run(files.format_record)
-    assert sorted(text_in(tmp_path / "lines")) == sorted(row.line for row in rows)
-    assert sorted(text_in(tmp_path / "pairs")) == sorted(row.pair for row in rows)
+def test_exported_orders(run):
+    rows, folder = run(files.format_record)
+    assert sorted(text_in(folder / "lines")) == sorted(row.line for row in rows)
+    assert sorted(text_in(folder / "pairs")) == sorted(row.pair for row in rows)
 
 
-def test_distinct_record_lines(run, tmp_path):
-    rows = run(parsing.dedupe_record_lines)
-    assert sorted(text_in(tmp_path)) == sorted(row.line for row in rows)
+def test_distinct_record_lines(run):
+    rows, folder = run(parsing.dedupe_record_lines)
+    assert sorted(text_in(folder)) == sorted(row.line for row in rows)
 
 
-def test_corrected_lookup(run, tmp_path):
-    rows = run(lookups.lookup_refresh)
-    assert sorted(text_in(tmp_path)) == sorted(f"{row.key},{row.new_name}" for row in rows)
+def test_corrected_lookup(run):
+    rows, folder = run(lookups.lookup_refresh)
+    assert sorted(text_in(folder)) == sorted(f"{row.key},{row.new_name}" for row in rows)
 
 
-def test_samples(run, tmp_path):
-    rows = run(estimates.sample_join_inputs)
-    for tag, folder in enumerate(("student", "record"), start=1):
-        assert sorted(text_in(tmp_path / folder)) == sorted(r.line for r in rows if r.tag == tag)
+def test_samples(run):
+    rows, folder = run(estimates.sample_join_inputs)
+    for tag, side in enumerate(("student", "record"), start=1):
+        assert sorted(text_in(folder / side)) == sorted(r.line for r in rows if r.tag == tag)
 
 
-def test_reconciled_sides_lie_apart(run, tmp_path):
-    sides = [row.side for row in run(joins.join_full_outer)]
+def test_reconciled_sides_lie_apart(run):
+    found, folder = run(joins.join_full_outer)
+    sides = [row.side for row in found]
     for side in ("both", "left", "right"):
-        assert len(stored_rows(tmp_path / f"side={side}")) == sides.count(side) > 0
+        assert len(stored_rows(folder / f"side={side}")) == sides.count(side) > 0
 
 
-def test_the_leaderboard_is_written_in_order(run, tmp_path):
-    rows = sorted(run(marks.student_leaderboard), key=itemgetter("pos"))
-    assert text_in(tmp_path) == [f"{row.key},{row.total}" for row in rows]
+def test_the_leaderboard_is_written_in_order(run):
+    found, folder = run(marks.student_leaderboard)
+    rows = sorted(found, key=itemgetter("pos"))
+    assert text_in(folder) == [f"{row.key},{row.total}" for row in rows]
 
 
-def test_each_transcript_is_written_in_one_piece(run, tmp_path):
-    keys = {row.key for row in run(marks.records_secondary_sort)}
-    pieces = [list(rows) for _, rows in groupby(stored_rows(tmp_path), itemgetter("key"))]
+def test_each_transcript_is_written_in_one_piece(run):
+    found, folder = run(marks.records_secondary_sort)
+    keys = {row.key for row in found}
+    pieces = [list(rows) for _, rows in groupby(stored_rows(folder), itemgetter("key"))]
     assert len(pieces) == len(keys)
     assert all(row["pos"] == pos for rows in pieces for pos, row in enumerate(rows, start=1))
 
 
-def test_the_index_is_stored_by_word(run, tmp_path):
-    indexed = sorted(row.word for row in run(words.inverted_index))
-    assert [row["word"] for row in stored_rows(tmp_path)] == indexed
+def test_the_index_is_stored_by_word(run):
+    found, folder = run(words.inverted_index)
+    indexed = sorted(row.word for row in found)
+    assert [row["word"] for row in stored_rows(folder)] == indexed
 
 
 def test_an_index_with_short_rows_lists_the_same_lines(spark, awkward):
@@ -83,3 +97,22 @@ def test_an_index_with_short_rows_lists_the_same_lines(spark, awkward):
     postings = "word", "file_path", "n_files", F.explode("line_ids")
     assert rows_of(cut.select(*postings)) == rows_of(whole.select(*postings))
     assert cut.count() > whole.count()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "run_all_jobs",
+        "sort_within_ranges",
+        "roster_upsert",
+        "latest_marks_upsert",
+        "score_ranking_merge",
+        "stream_word_count",
+    ],
+)
+def test_a_rerun_in_the_kept_folder_gives_the_same_result(spark, awkward, tmp_path, name):
+    query = all_queries()[name]
+    with settings(spark, {KEPT_FOLDER_SETTING: str(tmp_path)}):
+        query(spark, awkward)
+        assert_matches_sql(query(spark, awkward), awkward, sql_of(query))
+    assert [folder.name for folder in tmp_path.iterdir()] == [name]

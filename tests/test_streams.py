@@ -133,7 +133,7 @@ def test_a_stream_does_not_start_without_its_lookup(spark, tmp_path):
 
 
 def test_a_replayed_table_arrives_in_several_batches(spark, awkward, tmp_path):
-    feed = replay_table(spark, table_path(awkward, "score_lines"))
+    feed = replay_table(spark, table_path(awkward, "score_lines"), f"{tmp_path}/feed")
     running = intake.RoutedScores(spark, str(tmp_path)).start(feed)
     running.awaitTermination()
     assert sorted(batch.numInputRows for batch in running.recentProgress) == [166, 167, 167]
