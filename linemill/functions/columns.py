@@ -17,6 +17,7 @@ def computed_once(value: Column | str) -> Column:
 
     Spark copies an ordinary column's expression into every filter that mentions it, which would
     parse a line many times over. It never copies a generator, and this one yields exactly one row.
+    Sorted rows stay in order, but Spark no longer knows that they are.
     """
     return F.explode(F.array(value))
 

@@ -61,7 +61,7 @@ STUDENT_NUMBER_GROUPS_SQL = """
 def renumbered_student_marks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each student's count and mean of marks over all the numbers that they have had."""
     students, records = read_tables(spark, sf_dir, "student_lines", "record_lines")
-    return marks.group_statistics(roster.group_keys(students), records)
+    return marks.group_statistics(roster.number_groups(students), records)
 
 
 RENUMBERED_STUDENT_MARKS_SQL = f"""

@@ -44,20 +44,19 @@ def names_as_of(students: DataFrame, records: DataFrame) -> DataFrame:
     return named.drop("file_time")
 
 
-def group_keys(students: DataFrame) -> DataFrame:
-    """(key, group_key): each student number with the least number linked to it.
+def number_groups(students: DataFrame) -> DataFrame:
+    """(key, group_key, group_size): each student number with the least number linked to it.
 
     A roster line links its key to the former number in its fourth field. Only the numbers that
-    have a link take part in the iteration.
+    have a link are grouped and counted; every other one is a group by itself.
     """
     links = number_links(students)
-    roots = component_roots(links.dropna().toDF("a", "b")).toDF("key", "root")
+    followers = component_roots(links.dropna().toDF("a", "b")).toDF("key", "root")
+    members = followers.union(followers.select(F.col("root").alias("key"), "root").distinct())
+    sized = with_group_total(members, "root", F.count("*").alias("size"))
     keys = links.select(F.explode(F.array("key", "former")).alias("key")).dropna().distinct()
-    rooted = keys.join(roots, "key", "left")
-    return rooted.select("key", F.coalesce("root", "key").alias("group_key"))
-
-
-def number_groups(students: DataFrame) -> DataFrame:
-    """The `group_keys`, each with its `group_size`."""
-    sized = with_group_total(group_keys(students), "group_key", F.count("*").alias("group_size"))
-    return sized.select("key", "group_key", "group_size")
+    return keys.join(sized, "key", "left").select(
+        "key",
+        F.coalesce("root", "key").alias("group_key"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+    )

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import combinations
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linemill.errors import OutputOverlapError
 
@@ -123,6 +124,16 @@ def refuse_overlap(spark: SparkSession, outputs: Sequence[str], inputs: Sequence
             raise OutputOverlapError(f"the output {target} overlaps {other}")
 
 
+def refuse_own_input(df: DataFrame, folder: str) -> None:
+    """Fail if replacing a folder would destroy a file that `df` reads."""
+    if not exists(df.sparkSession, folder):
+        return
+    target = qualify(df.sparkSession, folder).canonical()
+    for file in map(unquote, df.inputFiles()):
+        if Location.parse(file).canonical().startswith(target):
+            raise OutputOverlapError(f"the output {folder} holds the input {file}")
+
+
 class OwnFolder:
     """A new, uniquely named folder. These are the only paths that the library ever deletes."""
 

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linemill.sources.filesystem import refuse_own_input
+
 LINE_SCHEMA = "line_id bigint, file_path string, file_time timestamp, line string"
 
 # The columns that the library uses. Naming them saves Spark a job to infer each schema.
@@ -37,8 +39,10 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def store_table(df: DataFrame, path: str, *, split_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` and return the stored rows.
 
-    Each value of the `split_by` columns gets a subfolder of its own.
+    Each value of the `split_by` columns gets a subfolder of its own. A path that holds files which
+    `df` reads is refused.
     """
+    refuse_own_input(df, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(list(split_by)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

@@ -4,13 +4,12 @@ import posixpath
 import re
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.errors import CorruptInputError, MissingInputError, OutputOverlapError
-from linemill.functions.columns import computed_once, row_in_partition
+from linemill.errors import CorruptInputError, MissingInputError
+from linemill.functions.columns import as_column, computed_once, row_in_partition
 from linemill.functions.fields import before_last, join_fields
 from linemill.sources import filesystem
 from linemill.sources.filesystem import Location
@@ -110,9 +109,11 @@ def write_lines(
     order. `split_by` names a column that sends each row to a subfolder `column=value`; to keep an
     order then, sort by that column first. A folder that holds files which `df` reads is refused.
     """
-    _refuse_own_input(df, folder)
+    filesystem.refuse_own_input(df, folder)
     folders = [split_by] if split_by else []
-    lines = df.select(*folders, computed_once(line).alias("value")).where(F.isnotnull("value"))
+    # `computed_once` hides the rows' order, and the writer would then sort them by folder alone.
+    text = as_column(line) if split_by else computed_once(line)
+    lines = df.select(*folders, text.alias("value")).where(F.isnotnull("value"))
     # Readers drop a byte-order mark that opens a file, so a line that starts with one needs two.
     at_risk = (row_in_partition() == 0) & F.col("value").startswith(_BYTE_ORDER_MARK)
     value = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), "value")).otherwise(F.col("value"))
@@ -130,16 +131,6 @@ def write_key_values(df: DataFrame, folder: str, key: Column | str, value: Colum
     write_lines(df, folder, join_fields([key, value], "\t"))
 
 
-def _refuse_own_input(df: DataFrame, folder: str) -> None:
-    spark = df.sparkSession
-    if not filesystem.exists(spark, folder):
-        return
-    target = filesystem.qualify(spark, folder).canonical()
-    for file in map(unquote, df.inputFiles()):
-        if Location.parse(file).canonical().startswith(target):
-            raise OutputOverlapError(f"the output {folder} holds the input {file}")
-
-
 def _file_path(entry: Location, prefix: str = "") -> Column:
     """The file of each row read from `entry`, without scheme, host, URL escapes and `prefix`."""
     url = F.col("_metadata.file_path")

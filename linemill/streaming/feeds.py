@@ -23,13 +23,18 @@ def replay_table(spark: SparkSession, path: str, staging: str, n_batches: int =
     The table is read in place, unless it has too few files to make that many batches. It is then
     cut into files under `staging`, once, so that a resumed job meets the same files.
     """
+    filesystem.refuse_overlap(spark, [staging], [path])
     reader = spark.read.schema(LINE_SCHEMA)
-    table = reader.parquet(path)
-    is_staged = filesystem.is_finished(spark, staging)
-    if not is_staged and len(table.inputFiles()) >= max(n_batches, 2):
-        return read_feed(spark, path, len(table.inputFiles()) // n_batches)
-    if not is_staged:
+
+    def stream(folder: str) -> DataFrame:
+        n_files = len(reader.parquet(folder).inputFiles())
+        return read_feed(spark, folder, max(n_files // n_batches, 1))
+
+    if not filesystem.is_finished(spark, staging):
+        table = reader.parquet(path)
+        if len(table.inputFiles()) >= max(n_batches, 2):
+            return stream(path)
         writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches))
         writer.mode("overwrite").parquet(staging)
         filesystem.mark_finished(spark, staging)
-    return read_feed(spark, staging, max(len(reader.parquet(staging).inputFiles()) // n_batches, 1))
+    return stream(staging)

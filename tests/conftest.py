@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.shuffle.partitions": "4",
+            # Sorts then spill as they do on large data, which loses the order of rows that tie.
+            "spark.shuffle.spill.numElementsForceSpillThreshold": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.errors import NoSharedFolderError, TableStateError
+from linemill.errors import NoSharedFolderError, OutputOverlapError, TableStateError
 from linemill.functions.times import utc_month
 from linemill.plans.incremental import CurrentRoster, LatestMarks, ScoreRanking, WordTotals
 from linemill.plans.record_table import RecordTable
 from linemill.queries import incremental as statements
 from linemill.sources import filesystem, scratch
 from linemill.sources.merged_table import MergedTable, MergeRule
-from linemill.sources.tables import read_table
+from linemill.sources.tables import read_table, store_table
 from linemill.sources.weekly_table import WeeklyTable
 from tests.support import (
     Stopped,
@@ -165,6 +165,13 @@ def test_files_that_a_killed_writer_left_are_never_published(spark, tmp_path):
     assert table.outcomes().count() == 1
 
 
+def test_a_table_is_not_stored_onto_itself(spark, tmp_path):
+    stored = store_table(ones(spark, 2), str(tmp_path))
+    with pytest.raises(OutputOverlapError):
+        store_table(stored.where("id > 0"), str(tmp_path))
+    assert rows_of(stored) == [(0, 1), (1, 1)]
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     assert scratch.scratch_path(spark, "work").startswith(f"file:{shared}/")

@@ -1,12 +1,20 @@
 """The file-to-file jobs on small worked examples. All names and marks are made up."""
 
+from itertools import pairwise
+
 import pytest
 
 from linemill.errors import MissingInputError, OutputOverlapError, RejectedLineError
+from linemill.functions.numbers import ValueRanges
 from linemill.plans import text_jobs
 from linemill.plans.batch import JOB_NAMES, BatchInputs, run_batch
 from linemill.plans.frequency_list import publish_frequency_list
-from linemill.plans.sorted_output import read_in_order
+from linemill.plans.sorted_output import (
+    read_in_order,
+    write_between_cuts,
+    write_equal_parts,
+    write_ranges,
+)
 from tests.examples import COUNTS, DESCENDING, ENRICHED, INPUTS, PAIRS, write_inputs
 from tests.support import AS_IF_LARGE, lines_frame, rows_of, settings, text_in, write_text
 
@@ -87,6 +95,25 @@ def test_equal_parts_form_one_order(root, run, n_parts):
     assert len(sizes) == n_parts and max(sizes) - min(sizes) <= 1
 
 
+@pytest.mark.parametrize(
+    "write, layout",
+    [
+        (write_ranges, ValueRanges(1)),
+        (write_ranges, ValueRanges(2, maximum=10**6)),
+        (write_equal_parts, 1),
+        (write_equal_parts, 3),
+        (write_between_cuts, []),
+        (write_between_cuts, [40_000]),
+    ],
+)
+def test_subfolders_stay_sorted_when_the_sort_spills(spark, tmp_path, write, layout):
+    scores = spark.range(100_000).selectExpr("string(id) AS line", "id AS k")
+    write(scores, str(tmp_path), layout)
+    written = [int(line) for line in text_in(tmp_path)]
+    assert len(written) == 100_000
+    assert sum(a <= b for a, b in pairwise(written)) == 0
+
+
 def test_text_keys_sort_by_their_bytes(root, run):
     expected = ["", ",x", "1,b", "1 ,a", "10", "9", "Z", "a", "\uffee", "\U0001f600"]
     write_text(root / "record" / "lines", reversed(expected))
