@@ -32,11 +32,10 @@ def split_all(line: Column | str, sep: str = ",", n_needed: int | None = None) -
 
 def split_fields(line: Column | str, sep: str = ",") -> Column:
     """The fields of a line without the empty ones at its end."""
-    return (
-        F.when(~as_column(line).endswith(sep), split_all(line, sep))
-        .when(is_only_separators(line, sep), F.array().cast("array<string>"))
-        .otherwise(split_all(F.rtrim(line, F.lit(sep)), sep))
-    )
+    line, no_fields = as_column(line), F.array().cast("array<string>")
+    # Trimming walks the whole line, so it is done only where there is something to trim.
+    trimmed = F.when(line.endswith(sep), F.rtrim(line, F.lit(sep))).otherwise(line)
+    return F.when(is_only_separators(line, sep), no_fields).otherwise(split_all(trimmed, sep))
 
 
 def split_collapsed(line: Column | str, sep: str = ",") -> Column:
