@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linemill.operators.skew import hot_key_grids, spread_over_grids
 from linemill.session import broadcast_limit, shuffle_partitions
-from linemill.sources.scratch import checkpoint
+from linemill.sources.scratch import measured_checkpoint
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
@@ -54,11 +54,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, on: str | Sequence[str]) -> None:
         self._keys = [on] if isinstance(on, str) else list(on)
         row_bytes = sum((_bytes_of(rows[f.name], f.dataType) for f in rows.schema), _BYTES_PER_ROW)
-        size = Observation()
-        self.rows = checkpoint(
-            rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-        )
-        measured = size.get
+        self.rows, measured = measured_checkpoint(rows, rows=F.count("*"), bytes=F.sum(row_bytes))
         self.n_rows = measured["rows"]
         self.is_small = (measured["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
 

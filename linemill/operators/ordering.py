@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linemill.functions.columns import row_in_partition
 from linemill.operators.joins import lookup_join
 from linemill.session import shuffle_partitions
-from linemill.sources.scratch import checkpoint
+from linemill.sources.scratch import checkpoint, measured_checkpoint
 
 Order = Sequence[Column | str]
 
@@ -35,10 +35,15 @@ def sort_rows(df: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def sorted_blocks(df: DataFrame, order: Order) -> DataFrame:
-    """Sort and store rows with their `_block` and `_row`, so that every reader sees one cut."""
+def sorted_blocks(df: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """Sort and store rows with their `_block` and `_row`, so that every reader sees one cut.
+
+    Also returns the number of blocks.
+    """
     place = {"_block": F.spark_partition_id(), "_row": row_in_partition()}
-    return checkpoint(sort_rows(df, order).withColumns(place))
+    rows = sort_rows(df, order).withColumns(place)
+    blocks, seen = measured_checkpoint(rows, last=F.zeroifnull(F.max("_block")))
+    return blocks, seen["last"] + 1
 
 
 def number_rows(df: DataFrame, order: Order, name: str = "pos") -> DataFrame:
@@ -46,7 +51,7 @@ def number_rows(df: DataFrame, order: Order, name: str = "pos") -> DataFrame:
 
     The window and the broadcast hold one row per block.
     """
-    blocks = sorted_blocks(df, order)
+    blocks, _ = sorted_blocks(df, order)
     sizes = blocks.groupBy("_block").agg(F.count("*").alias("size"))
     rows_before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
     starts = sizes.select("_block", (rows_before + 1).alias("_start"))

@@ -77,8 +77,8 @@ def _scan_groups(df: DataFrame, scan: Scan, keys: Sequence[str], order: Order) -
 
 
 def _scan_blocks(df: DataFrame, scan: Scan, keys: Sequence[str], order: Order) -> DataFrame:
-    blocks = sorted_blocks(df, [*keys, *order]).withColumn("_key", F.struct(F.lit(0), *keys))
-    n_blocks = max(blocks.rdd.getNumPartitions(), 1)
+    blocks, n_blocks = sorted_blocks(df, [*keys, *order])
+    blocks = blocks.withColumn("_key", F.struct(F.lit(0), *keys))
     placed = blocks.repartitionById(n_blocks, "_block")
     scanned = _scan_groups(placed, scan, ["_block", *keys], ["_row"])
     if n_blocks > 1:

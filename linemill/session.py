@@ -1,6 +1,7 @@
 """Session defaults and the settings that the library reads."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,15 +23,31 @@ _DEFAULTS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one with the library's defaults and `settings`.
+def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
+    """Return the running session, or start one with the library's defaults and `options`.
 
     No result depends on the defaults, so the library works in any other session too.
     """
-    builder = SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**_DEFAULTS, **(options or {})})
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = spark.conf.getAll
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The greatest measured size, in bytes, of a table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import combinations
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,11 +74,21 @@ def qualify(spark: SparkSession, path: str) -> Location:
     return Location.parse(system.makeQualified(location).toString())
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as Arrow's file systems spell it, for tasks that open files themselves."""
+    return re.sub(r"\As3a:", "s3:", quote(str(qualify(spark, path)), safe="/:@"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     with closing(system.create(location)) as file:
-        file.write(text.encode())
+        file.write(content)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str:

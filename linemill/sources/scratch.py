@@ -4,14 +4,16 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from linemill.errors import NoSharedFolderError
+from linemill.session import settings
 from linemill.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 KEPT_FOLDER_SETTING = "spark.linemill.keepIn"
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _RUN_FOLDERS: dict[tuple[str, str], str] = {}
 
 
@@ -31,12 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. It is cleared when the application ends."""
-    run = spark.sparkContext.applicationId, shared_folder(spark)
-    if run not in _RUN_FOLDERS:
-        folder = OwnFolder(spark, shared_folder(spark), "linemill")
-        folder.delete_on_exit()
-        _RUN_FOLDERS[run] = folder.path
-    return f"{_RUN_FOLDERS[run]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def output_path(spark: SparkSession, name: str) -> str:
@@ -55,3 +52,38 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
     return df.checkpoint()
+
+
+def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """A `checkpoint`, and the values of aggregates that were taken while it was written."""
+    seen = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return checkpoint(df.observe(seen, *named)), seen.get
+
+
+class ScratchTable:
+    """A DataFrame computed once into the shared folder as Parquet, and read back as `rows`.
+
+    Unlike a `checkpoint` it is compressed, can be read column by column and can be deleted as soon
+    as it has served. The shuffle files that led to it are dropped once it is written.
+    """
+
+    def __init__(self, df: DataFrame, purpose: str) -> None:
+        spark = df.sparkSession
+        self._folder = OwnFolder(spark, _run_folder(spark), purpose)
+        with settings(spark, _DROP_SHUFFLE_FILES):
+            df.write.mode("append").parquet(self._folder.path)
+        self.rows = spark.read.schema(df.schema).parquet(self._folder.path)
+
+    def delete(self) -> None:
+        """Free the table's space. Its rows can no longer be read."""
+        self._folder.delete()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    run = spark.sparkContext.applicationId, shared_folder(spark)
+    if run not in _RUN_FOLDERS:
+        folder = OwnFolder(spark, shared_folder(spark), "linemill")
+        folder.delete_on_exit()
+        _RUN_FOLDERS[run] = folder.path
+    return _RUN_FOLDERS[run]

@@ -9,7 +9,6 @@ import re
 from collections.abc import Callable
 from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +56,7 @@ def _write_pieces(pieces: DataFrame, root: str, name_file: Callable[[str], str])
     spark = pieces.sparkSession
     if filesystem.names_in(spark, root):
         raise OutputOverlapError(f"{root} is not empty")
-    root_uri = re.sub(r"\As3a:", "s3:", quote(str(filesystem.qualify(spark, root)), safe="/:@"))
+    root_uri = filesystem.arrow_uri(spark, root)
 
     def chunks(batches):
         """Each run within a batch as (path, bytes), straight from Arrow's buffer."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from linemill.operators import sampling, sketches
 from linemill.queries import estimates, jobs
 from linemill.queries import sql_views as views
-from tests.support import AS_IF_LARGE, rows_of, settings, sql_rows
+from linemill.session import settings
+from tests.support import AS_IF_LARGE, rows_of, sql_rows
 
 
 def keyed_rows(tables: str) -> tuple[list[tuple], list[tuple]]:

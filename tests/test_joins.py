@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from linemill.operators.as_of import as_of_join
 from linemill.operators.joins import Lookup, salted_join, semi_join
-from linemill.session import BROADCAST_LIMIT_SETTING
-from tests.support import AS_IF_LARGE, largest_share, plan_of, rows_of, settings
+from linemill.session import BROADCAST_LIMIT_SETTING, settings
+from tests.support import AS_IF_LARGE, largest_share, plan_of, rows_of
 
 
 def keyed(spark, name: str, sizes: dict[str | None, int], n_cold: int):

@@ -12,7 +12,8 @@ from linemill.operators import lines
 from linemill.operators.aggregates import last_per_key, sum_by_key
 from linemill.operators.correlation import item_correlations
 from linemill.operators.graphs import component_roots, page_rank
-from tests.support import lines_frame, rows_of, settings
+from linemill.session import settings
+from tests.support import lines_frame, rows_of
 
 GREATEST = 2**63 - 1
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from linemill.operators.ordering import number_rows, sort_rows, top_rows
 from linemill.operators.scans import Scan, scan_in_order, value_ranks
-from tests.support import AS_IF_LARGE, largest_share, plan_of, rows_of, settings
+from linemill.session import settings
+from tests.support import AS_IF_LARGE, largest_share, plan_of, rows_of
 
 N_BLOCKS = 12
 

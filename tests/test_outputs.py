@@ -19,9 +19,10 @@ from linemill.queries import (
     words,
 )
 from linemill.reports.words import inverted_index
+from linemill.session import settings
 from linemill.sources.scratch import KEPT_FOLDER_SETTING
 from linemill.sources.tables import read_table
-from tests.support import AS_IF_LARGE, assert_matches_sql, rows_of, settings, text_in
+from tests.support import AS_IF_LARGE, assert_matches_sql, rows_of, text_in
 
 
 @pytest.fixture

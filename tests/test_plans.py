@@ -5,8 +5,9 @@ import re
 import pytest
 
 from linemill.queries import lookups, marks, parsing, scores, words
+from linemill.session import settings
 from linemill.sources.text import LEFT_TAG, read_tagged_lines
-from tests.support import plan_of, settings, write_text
+from tests.support import plan_of, write_text
 
 
 @pytest.fixture

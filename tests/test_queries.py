@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from linemill.queries import all_queries, sql_of
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from linemill.session import settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 

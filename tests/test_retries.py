@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from linemill.operators.joins import salted_join
 from linemill.operators.scans import Scan, scan_in_order
 from linemill.plans.sorted_output import write_equal_parts
+from linemill.session import settings
 from linemill.sources.text import read_lines
 from linemill.sources.unpack import unpack_files
-from tests.support import AS_IF_LARGE, rows_of, settings, text_in
+from tests.support import AS_IF_LARGE, rows_of, text_in
 
 
 @pytest.fixture

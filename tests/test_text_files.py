@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linemill.errors import CorruptInputError, MissingInputError, OutputOverlapError
 from linemill.queries import files
+from linemill.session import settings
 from linemill.sources.text import (
     path_entries,
     read_key_values,
@@ -22,7 +23,7 @@ from linemill.sources.text import (
     write_lines,
 )
 from linemill.sources.unpack import unpack_files, unpack_lines
-from tests.support import lines_frame, rows_of, settings, sql_rows, text_in, write_text
+from tests.support import lines_frame, rows_of, sql_rows, text_in, write_text
 
 MANY_LINES = "".join(f"{n * 7919 % 10007},{n}\n" for n in range(5000)).encode()
 

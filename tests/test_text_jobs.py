@@ -15,8 +15,9 @@ from linemill.plans.sorted_output import (
     write_equal_parts,
     write_ranges,
 )
+from linemill.session import settings
 from tests.examples import COUNTS, DESCENDING, ENRICHED, INPUTS, PAIRS, write_inputs
-from tests.support import AS_IF_LARGE, lines_frame, rows_of, settings, text_in, write_text
+from tests.support import AS_IF_LARGE, lines_frame, rows_of, text_in, write_text
 
 JOB_INPUTS = {
     "word_count": ["text"],
