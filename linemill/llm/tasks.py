@@ -1,6 +1,7 @@
 """Run NumPy code in Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby, pairwise
@@ -59,9 +60,10 @@ def with_results(
         structs = [part.to_struct_array() for part in parts]
         return pa.chunked_array(structs, pa.struct(layout)).combine_chunks()
 
-    result = F.arrow_udf(run, fields)(whole_text(), *inputs)
-    kept = (F.col(_quoted(name)) for name in df.drop(*fields.names).columns)
-    return df.select(*kept, F.inline(F.array(result)))
+    kept, name = list(map(_quoted, df.drop(*fields.names).columns)), f"result_{uuid.uuid4().hex}"
+    computed = df.select(*kept, F.arrow_udf(run, fields)(whole_text(), *inputs).alias(name))
+    # Spark copies an expression into each filter on its result, but not from behind a generator.
+    return computed.select(*kept, F.inline(F.array(name)))
 
 
 def map_batches(
