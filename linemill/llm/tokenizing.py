@@ -43,7 +43,7 @@ _CLASSES = bytes(
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _MAY_END_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
-_PROBE = "It's 1234 o'clock,  isn't it?\n\nÉlan  é.\r\n\t(x) ... ΟΔΟΣ ok!\n  end "
+_PROBE = "It's 1234 o'clock,  isn't it?\n\nÉlan\u00a0 e\u0301.\r\n\t(x) ... ΟΔΟΣ ok!\n  end "
 
 
 def tokenizer_path(name: str) -> str:
@@ -53,7 +53,7 @@ def tokenizer_path(name: str) -> str:
 
 def shared_encoder(spark: SparkSession, path: str) -> Broadcast:
     """An `Encoder` for a local tokenizer file. Each worker keeps its copy from task to task."""
-    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8")))
+    return spark.sparkContext.broadcast(Encoder.from_file(path))
 
 
 @dataclass(frozen=True)
@@ -107,6 +107,11 @@ class Encoder:
         if self.encode(pa.array([_PROBE])).ids.tolist() != whole:
             raise ValueError("this tokenizer's tokens depend on text beyond the next white space")
 
+    @classmethod
+    def from_file(cls, path: str) -> "Encoder":
+        """The encoder for a local tokenizer file."""
+        return cls(Path(path).read_text(encoding="utf-8"))
+
     def __reduce__(self):
         return Encoder, (self._definition,)
 
