@@ -41,24 +41,28 @@ class Tagger:
         return forward_backward(logits.astype(float), self.cohesion * _follows(words))[0]
 
     @classmethod
-    def fit(cls, words: Words, tags: np.ndarray, *, ridge: float = 1.0, steps: int = 40) -> "Tagger":
+    def fit(cls, words: Words, tags: np.ndarray, *, ridge: float = 1, steps: int = 40) -> "Tagger":
         """Maximise the conditional likelihood of the tags, less `ridge` / 2 times the squares."""
-        slots = np.concatenate(_feature_slots(words))
+        slots = np.array(_feature_slots(words))
         # A feature that was seen once, on an untagged word, would stay near zero anyway.
-        uses = np.bincount(slots, np.resize(1 + tags, len(slots)), 1 << _SLOT_BITS)
+        uses = sum(np.bincount(own, 1 + tags, 1 << _SLOT_BITS) for own in slots)
         learned = np.flatnonzero(uses > 1)
-        number_of = np.full(1 << _SLOT_BITS, len(learned), np.int32)
+        number_of = np.full(1 << _SLOT_BITS, len(learned))
         number_of[learned] = np.arange(len(learned))
-        features = number_of[slots].reshape(-1, len(words)) if len(words) else []
+        # Only the last two features, the neighbours, differ between the uses of one word.
+        _, examples, types = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        of_types, of_uses = number_of[slots[:-2, examples]], number_of[slots[-2:]]
         follows, both = _follows(words), tags & np.roll(tags, 1)
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             bias, cohesion, weights = point[0], point[1], np.append(point[2:], 0)
-            logits = sum((weights[numbers] for numbers in features), np.full(len(words), bias))
+            logits = bias + weights[of_types].sum(axis=0)[types] + weights[of_uses].sum(axis=0)
             single, double, log_total = forward_backward(logits, cohesion * follows)
-            errors = single - tags
-            slope = ridge * weights + sum(np.bincount(n, errors, len(weights)) for n in features)
             loss = log_total - logits @ tags - cohesion * np.sum(both & follows)
+
+            errors, slope = single - tags, ridge * weights
+            for features, own in ((of_uses, errors), (of_types, np.bincount(types, errors))):
+                slope += np.bincount(features.ravel(), np.tile(own, len(features)), len(weights))
             shared = np.array([errors.sum(), (double - both) @ follows]) + ridge * point[:2]
             return loss + ridge * (point @ point) / 2, np.append(shared, slope[:-1])
 
