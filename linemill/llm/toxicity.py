@@ -19,9 +19,9 @@ from linemill.sources.scratch import measured_checkpoint
 _MARKED_SPANS = "array<struct<start: bigint, end: bigint>>"
 _RESULT = "score double, toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
 
-# A cue must be more than so many times as common in toxic documents as in clean ones, with at
-# least this log likelihood ratio.
-_CUE_LIFT = 3
+# Something tells only where it is more than so many times as common as in clean text.
+_LIFT = 3
+# The log likelihood ratio with which a cue must show that.
 _CUE_EVIDENCE = 7
 
 # The density of toxic words is taken per so many words, and as if a text had as many more.
@@ -31,9 +31,13 @@ _CALIBRATION_RIDGE = np.array([0.001, 0.05, 0.05])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger of toxic words, and logistic weights that turn its marginals into a text's score."""
+    """A tagger of toxic words, and logistic weights that turn its marginals into a text's score.
+
+    `clean_rate` is the mean marginal in clean text.
+    """
 
     tagger: crf.Tagger
+    clean_rate: float
     calibration: np.ndarray
 
 
@@ -55,16 +59,19 @@ def fit_toxicity(
     """
     sample, class_sizes = _draw_sample(docs, labels, sample_docs, sample_bytes)
     is_toxic = np.asarray(sample["is_toxic"], bool)
-    evidence = np.zeros((len(sample), len(_CALIBRATION_RIDGE)))
+    expected, n_words = np.zeros((2, len(sample)))
     for half in (0, 1):
         is_unseen = np.arange(len(sample)) % 2 == half
         words = _words_of(sample["text"].filter(is_unseen).combine_chunks())
         marginals = _fit_tagger(sample.filter(~is_unseen)).marginals(words)
-        evidence[is_unseen] = _evidence(words, marginals)
+        expected[is_unseen] = arrays.row_sums(marginals, words.offsets)
+        n_words[is_unseen] = words.counts
+    clean_rate = expected[~is_toxic].sum() / max(n_words[~is_toxic].sum(), 1)
 
     weights = (class_sizes / np.maximum(np.bincount(is_toxic, minlength=2), 1))[1 * is_toxic]
     weights *= len(sample) / max(weights.sum(), 1)
-    return ToxicityModel(_fit_tagger(sample), _calibrate(evidence, is_toxic, weights))
+    calibration = _calibrate(_evidence(expected, n_words, clean_rate), is_toxic, weights)
+    return ToxicityModel(_fit_tagger(sample), clean_rate, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -92,8 +99,9 @@ def _score(shared: Broadcast, texts: pa.Array) -> Columns:
     lengths = last - first + 1
     means = arrays.row_sums(marginals[likely], arrays.offsets_of(lengths)) / lengths
     spans = words.char_spans(first, last)
+    evidence = _evidence(arrays.row_sums(marginals, words.offsets), words.counts, model.clean_rate)
     return {
-        "score": _logistic(_evidence(words, marginals) @ model.calibration),
+        "score": _logistic(evidence @ model.calibration),
         "toxic_spans": arrays.struct_rows(
             words.texts_of(first), len(texts), **spans, probability=means
         ),
@@ -104,11 +112,14 @@ def _words_of(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts))
 
 
-def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """A constant, and each text's expected number and density of toxic words on a log scale."""
-    expected = arrays.row_sums(marginals, words.offsets)
-    density = expected / (1 + words.counts / _DENSITY_WORDS)
-    return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(density)])
+def _evidence(expected: np.ndarray, n_words: np.ndarray, clean_rate: float) -> np.ndarray:
+    """A constant, and each text's excess and density of toxic words on a log scale.
+
+    Only what passes the rate of clean text by far counts, or any long text would seem toxic.
+    """
+    excess = np.maximum(expected - _LIFT * clean_rate * n_words, 0)
+    density = excess / (1 + n_words / _DENSITY_WORDS)
+    return np.column_stack([np.ones(len(excess)), np.log1p(excess), np.log1p(density)])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -194,7 +205,7 @@ def _inferred_tags(words: Words, in_toxic: np.ndarray) -> np.ndarray:
     toxic, clean = (
         np.bincount(types[counted], side[counted], len(examples)) for side in (in_toxic, ~in_toxic)
     )
-    odds = _CUE_LIFT * (toxic.sum() + 1) / (clean.sum() + 1)
+    odds = _LIFT * (toxic.sum() + 1) / (clean.sum() + 1)
     chance = odds / (1 + odds)
 
     carriers = np.tile(np.arange(len(examples)), len(features))
