@@ -237,8 +237,8 @@ def _pool(
     pool_part = partial(_pool_part, sampler, sweep, opening_weight)
     pooled = ScratchTable(map_runs(reports, "part", pool_part, _POOLED), "pooled")
 
-    sums = (F.zeroifnull(F.sum(F.get("totals", n))) for n in range(2 + 2 * sampler.n_chains))
-    n_tokens, n_words, *by_chain = pooled.rows.agg(*sums).first()
+    sums = dict(pooled.rows.select(F.posexplode("totals")).groupBy("pos").sum("col").collect())
+    n_tokens, n_words, *by_chain = (sums.get(n, 0) for n in range(2 + 2 * sampler.n_chains))
     n_tables, served = np.reshape(by_chain, (2, -1, 1))
     random, mass = sampler.random(1, sweep), sampler.strength + sampler.discount * n_tables
     opening = sampler.discount * random.gamma(mass / sampler.discount)
