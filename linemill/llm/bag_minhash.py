@@ -17,7 +17,7 @@ import numpy as np
 
 from linemill.llm import arrays
 
-# Times are fixed-point numbers, so that their sums do not depend on the bags they are computed with.
+# Times are fixed-point numbers, so that their sums do not depend on the other bags in a batch.
 _TIME_BITS = 36
 _NEVER = np.iinfo(np.int64).max
 

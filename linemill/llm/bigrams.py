@@ -1,8 +1,8 @@
 """Count the word pairs of a corpus into a grid of tiles.
 
-Words are known by 64-bit hashes. A pair's tile has the hash range of its first word, the context, as
-its row and that of its second, the dish, as its column. So the pairs of a frequent word are spread
-over a whole row and column, and no word has to be known to any tile beyond those.
+Words are known by 64-bit hashes. A pair's tile has the hash range of its first word, the context,
+as its row and that of its second, the dish, as its column. So the pairs of a frequent word are
+spread over a whole row and column, and no word has to be known to any tile beyond those.
 """
 
 from collections.abc import Iterator, Sequence

@@ -65,8 +65,8 @@ def fit_language_filters(
     """
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text())
     schema = "lang string, gram bigint, n bigint"
-    partial_counts = map_batches(labelled, partial(_count_grams, orders), schema)
-    counts = ScratchTable(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
+    by_task = map_batches(labelled, partial(_count_grams, orders), schema)
+    counts = ScratchTable(by_task.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
 
     totals = counts.rows.groupBy("lang").agg(F.sum("n").alias("total"))
     most_languages = most_bytes * 8 >> 12
@@ -89,13 +89,14 @@ def fit_language_filters(
 
     masks = np.zeros((1 << row_bits, n_lanes), np.uint8)
     for number, words in enumerate(filters):
-        masks[:, number // 8] |= np.unpackbits(words.view(np.uint8), bitorder="little") << number % 8
+        bits = np.unpackbits(words.view(np.uint8), bitorder="little")
+        masks[:, number // 8] |= bits << (number % 8)
     fill = np.bitwise_count(filters).sum(axis=1) / len(masks)
     return LanguageFilters(found["lang"].to_pylist(), orders, masks, fill ** len(_HASH_MULTIPLIERS))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add `lang_pred`, the language with the most of a whole text's n-grams, and their share `score`.
+    """Add `lang_pred`, the language that has most n-grams of a text, and their share `score`.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if no language
     was learned. A tie goes to the commoner language. Every row is kept, and columns of the same
@@ -200,6 +201,6 @@ def _bloom_filters(members: DataFrame, n_languages: int, row_bits: int) -> np.nd
 
     bits = map_batches(members, set_bits, "number int, word int, bits bigint")
     number, word, value = bits.groupBy("number", "word").agg(F.bit_or("bits")).toArrow().columns
-    filters = np.zeros((n_languages, 1 << row_bits - 6), "<u8")
+    filters = np.zeros((n_languages, 1 << (row_bits - 6)), "<u8")
     filters[number.to_numpy(), word.to_numpy()] = value.to_numpy().view(np.uint64)
     return filters

@@ -1,8 +1,8 @@
 """Group the documents that are copies or near copies of each other.
 
 Equal texts are handled as one, under their digest. Bands of BagMinHash signatures put similar texts
-into a common bucket, and within a bucket the overlap of the shingle bags is verified exactly. A task
-sends on one link per text, never the pairs; classes are the connected components of the links.
+into a common bucket, and within a bucket the overlap of the shingle bags is verified exactly. A
+task sends on one link per text, never the pairs; classes are the connected components of the links.
 
 A large bucket is cut into blocks, which are first searched each on its own. Blocks differ from band
 to band, so that alone joins up a group of near copies. What is then still outside a bucket's main
@@ -49,9 +49,10 @@ class Matching:
 def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """(doc_id, class_id, class_size) for every row; a class is named after its least `doc_id`.
 
-    Words are compared without case and ASCII punctuation. A text shorter than a shingle matches
-    the same words only, and one without words its exact copies only; a null text is empty. Repeated
-    rows are copies like any others. A class without any id has a null one. Other columns are ignored.
+    Words are compared without case and ASCII punctuation. A text shorter than a shingle matches the
+    same words only, and one without words its exact copies only; a null text is empty. Repeated
+    rows are copies like any others. A class without any id has a null one. Other columns are
+    ignored.
     """
     rows, members = _classify(docs, matching)
     return members.join(rows, "left").select(
@@ -117,7 +118,8 @@ def _places(signed: DataFrame, matching: Matching) -> DataFrame:
 
     `load` is the share of a block that a text takes. Buckets with the same texts are kept once.
     """
-    load = F.greatest(F.col("n_shingles") / matching.block_shingles, F.lit(1 / matching.block_texts))
+    by_size = F.col("n_shingles") / matching.block_shingles
+    load = F.greatest(by_size, F.lit(1 / matching.block_texts))
     entries = signed.select(F.explode("buckets").alias("bucket"), "digest", load.alias("load"))
     buckets = (
         entries.groupBy("bucket")
@@ -135,7 +137,7 @@ def _places(signed: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _tiles_across_blocks(places: DataFrame) -> DataFrame:
-    """(digest, tile, seeks): the texts outside their bucket's main class, against all its blocks."""
+    """(digest, tile, seeks): the texts outside a bucket's main class, against all its blocks."""
     classes = places.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
     mixed = (
         classes.groupBy("bucket")
@@ -212,7 +214,8 @@ def _link_tile(matching: Matching, _: int, batches: Batches) -> Iterator[Columns
 
 
 def _sign(matching: Matching, texts: pa.Array) -> Columns:
-    shingles, size = Shingles.of(texts, matching.shingle_words), matching.n_bands * matching.band_size
+    shingles = Shingles.of(texts, matching.shingle_words)
+    size = matching.n_bands * matching.band_size
     signatures = bag_minhash.signatures(*shingles.bags(), size).view(np.uint64)
     salted = arrays.scramble(signatures + np.arange(size, dtype=np.uint64) * arrays.GOLDEN)
     buckets = salted.reshape(-1, matching.band_size).sum(axis=1).view(np.int64)

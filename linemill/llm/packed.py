@@ -14,7 +14,7 @@ _CODEC = pa.Codec("zstd", 1)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress the values, flattened. Their first bytes come first, then their second, and so on."""
+    """Compress the values, flattened: all their first bytes, then their second, and so on."""
     if values.dtype.kind == "i" and values.min(initial=0) >= 0:
         values = values.astype(np.min_scalar_type(values.max(initial=0)))
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T

@@ -3,14 +3,16 @@
 Each word is a restaurant whose customers are the words that follow it. Every table there is in turn
 a customer of one shared parent restaurant, whose own tables draw from a uniform distribution:
 
-    P(w | v) = (customers(v, w) - d * tables(v, w) + (s + d * tables(v)) * P(w)) / (s + customers(v))
+    P(w | v) = (customers(v, w) - d * tables(v, w) + (s + d * tables(v)) * P(w)) / (s +
+    customers(v))
 
 with discount d and strength s, and P(w) likewise from the parent.
 
-The seating is sampled by blocked Gibbs. Given a Gamma variable for each restaurant and a draw of the
-parent's dish weights, all (context, dish) cells are independent, so every tile of `bigrams` reseats
-its own. The tables are then pooled by word, the parent is reseated and the weights are drawn again.
-Several chains run side by side, and the model is the average of their predictive probabilities.
+The seating is sampled by blocked Gibbs. Given a Gamma variable for each restaurant and a draw of
+the parent's dish weights, all (context, dish) cells are independent, so every tile of `bigrams`
+reseats its own. The tables are then pooled by word, the parent is reseated and the weights are
+drawn again. Several chains run side by side, and the model is the average of their predictive
+probabilities.
 """
 
 import math
@@ -98,7 +100,7 @@ class _Parent(NamedTuple):
 def fit_language_model(
     docs: DataFrame, sampler: Sampler = Sampler(), *, tile_bytes: int = 24 * MIB
 ) -> LanguageModel:
-    """Learn from every whole text. The model is stored in the shared folder and grows with the data.
+    """Learn from every whole text. The model lies in the shared folder and grows with the data.
 
     Tokens are the runs between ASCII white space, with A to Z lower-cased, and one end token per
     text. A null text is empty, and a repeated row counts each time. A tile, which one task holds,

@@ -76,7 +76,9 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     pieces = pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), end_id=BYTE_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """The Gibbs step of a Chinese restaurant: at how many tables the customers of one dish sit.
 
-Given everything else, c customers sit at t tables with probability proportional to S(c, t) * x ** t.
-S is the generalised Stirling number, which sums over all the ways to seat them, and x is the weight
-of opening a table with that dish. Drawing t directly reseats all c customers in one step.
+Given everything else, c customers sit at t tables with probability proportional to S(c, t) * x **
+t. S is the generalised Stirling number, which sums over all the ways to seat them, and x is the
+weight of opening a table with that dish. Drawing t directly reseats all c customers in one step.
 """
 
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 
@@ -26,10 +26,10 @@ def draw_tables(
     size_classes = np.frexp(np.minimum(customers[shared] - 1, _MOST_TABULATED))[1].astype(np.uint8)
     for size_class, members in arrays.groups(size_classes):
         width = 1 << size_class
+        draw = partial(_exactly, width) if width <= _MOST_TABULATED else _in_the_limit
         for part in np.array_split(members, 1 + len(members) * width // _CHOICES_AT_ONCE):
-            state = customers[shared[part]], log_weights[part], discount, random
-            is_tabulated = width <= _MOST_TABULATED
-            tables[shared[part]] = _exactly(width, *state) if is_tabulated else _in_the_limit(*state)
+            dishes = shared[part]
+            tables[dishes] = draw(customers[dishes], log_weights[part], discount, random)
     return tables
 
 

@@ -162,7 +162,8 @@ def _minimax_cuts(outline: _Outline, n_shards: int) -> list[int]:
 def _place_among(starts: Sequence[int], low: int, high: int) -> Column:
     """A row's (shard, slot) among the shards `low` to `high - 1`, as a search tree of cases."""
     if high - low == 1:
-        return F.struct(F.lit(low).alias("shard"), (F.col("n_rows") - starts[low] - 1).alias("slot"))
+        slot = F.col("n_rows") - starts[low] - 1
+        return F.struct(F.lit(low).alias("shard"), slot.alias("slot"))
     middle = (low + high) // 2
     earlier, later = _place_among(starts, low, middle), _place_among(starts, middle, high)
     return F.when(F.col("n_rows") <= starts[middle], earlier).otherwise(later)

@@ -24,7 +24,8 @@ from linemill.llm.tokenizing import Encoder, shared_encoder
 EDITS = "array<struct<start: bigint, length: bigint, replacement: string>>"
 
 _RESULT = (
-    "text string, n_tokens bigint, n_tokens_before bigint, n_chars_encoded bigint, token_tree binary"
+    "text string, n_tokens bigint, n_tokens_before bigint, n_chars_encoded bigint, "
+    "token_tree binary"
 )
 _PIECES_PER_LEAF = 8
 

@@ -110,7 +110,8 @@ def write_token_files(
     """Write each document's ids and `end_id` to a new folder, and return the folder's index.
 
     A task writes one range of the corpus (see `in_id_order`) and starts another file after about
-    `file_tokens`. A repeated task writes the same files again, and each appears whole or not at all.
+    `file_tokens`. A repeated task writes the same files again, and each appears whole or not at
+    all.
 
     A null or empty text is the end id alone. Null ids come last, rows that share an id follow each
     other, and a repeated row is written each time. Other columns are ignored. An empty table gives
