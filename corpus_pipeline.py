@@ -5,6 +5,8 @@ copies, then those that repeat a benchmark. What remains is packed. Every stage
 (spark, docs, sf_dir), where `sf_dir` is the folder with the `labels` and `benchmark` tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from linemill.llm.queries import BYTE_END_ID, BYTE_TOKENIZER, TOXIC_FROM
 from linemill.llm.tables import read_corpus_table
 from linemill.llm.tokenizing import tokenizer_path
 from linemill.llm.toxicity import drop_toxic, fit_toxicity
+from linemill.session import build_session
 from linemill.sources.scratch import ScratchTable
 
-# Low enough to keep a text that mixes three languages evenly.
-LEAST_LANGUAGE_SCORE = 0.25
+# Running text in one language scores above 0.9. Below this, a third of it is something else.
+LEAST_LANGUAGE_SCORE = 0.65
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table. Each reads what the one before stored as Parquet."""
+    """Apply the stages to the `documents` table, storing the rows as Parquet between them."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
     stored = None
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if earlier:
             earlier.delete()
     return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
