@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linemill.functions.columns import row_in_partition
 from linemill.operators.joins import lookup_join
 from linemill.session import shuffle_partitions
-from linemill.sources.scratch import checkpoint, measured_checkpoint
+from linemill.sources.scratch import measured_checkpoint
 
 Order = Sequence[Column | str]
 
@@ -22,17 +22,7 @@ def sort_rows(df: DataFrame, order: Order) -> DataFrame:
 
     Unlike `orderBy`, a long run of equal rows is spread over several partitions.
     """
-    wanted = shuffle_partitions(df.sparkSession)
-    # Spark merges partitions by their compressed size, which would gather equal rows again. Naming
-    # their number prevents that, so it is left open only for small inputs.
-    is_small = wanted <= _MOST_SORTED_FILES and _estimated_bytes(df) < wanted * _SMALL_PARTITION
-    n_partitions = [] if is_small else [min(wanted, _MOST_SORTED_FILES)]
-    return (
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*n_partitions, *order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
+    return _in_ranges(df, order).sortWithinPartitions(*order)
 
 
 def sorted_blocks(df: DataFrame, order: Order) -> tuple[DataFrame, int]:
@@ -46,19 +36,25 @@ def sorted_blocks(df: DataFrame, order: Order) -> tuple[DataFrame, int]:
     return blocks, seen["last"] + 1
 
 
-def number_rows(df: DataFrame, order: Order, name: str = "pos") -> DataFrame:
-    """Sort, and add each row's place from 1. The result stays in that order.
+def number_rows(
+    df: DataFrame, order: Order, name: str = "pos", *, total: str | None = None
+) -> DataFrame:
+    """Sort, and add each row's place from 1, and under the name `total` the number of all rows.
 
-    The window and the broadcast hold one row per block.
+    The result stays in that order. The rows are shuffled once and not stored: one pass over the
+    shuffle counts each block, and a second sorts it. The window and the broadcast hold one row per
+    block.
     """
-    blocks, _ = sorted_blocks(df, order)
-    sizes = blocks.groupBy("_block").agg(F.count("*").alias("size"))
+    ranges, block = _planned_once(_in_ranges(df, order)), F.spark_partition_id()
+    sizes = ranges.withColumn("_block", block).groupBy("_block").agg(F.count("*").alias("size"))
     rows_before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
-    starts = sizes.select("_block", (rows_before + 1).alias("_start"))
+    totals = [F.sum("size").over(Window.partitionBy()).alias(total)] if total else []
     return (
-        blocks.join(F.broadcast(starts), "_block")
-        .withColumn(name, F.col("_start") + F.col("_row"))
-        .drop("_block", "_row", "_start")
+        ranges.sortWithinPartitions(*order)
+        .withColumns({"_block": block, "_row": row_in_partition()})
+        .join(F.broadcast(sizes.select("_block", rows_before.alias("_before"), *totals)), "_block")
+        .withColumn(name, F.col("_before") + F.col("_row") + 1)
+        .drop("_block", "_row", "_before")
     )
 
 
@@ -66,10 +62,10 @@ def number_lines(lines: DataFrame, *, keys: Sequence[str] = ()) -> DataFrame:
     """Add `pos`, each line's place from 1 when its files are read in name order.
 
     `lines` must come from `read_lines(..., with_place=True)`. `keys` name columns derived from the
-    file's path, for each value of which the count starts again. The lines are not sorted again:
-    the window sees one row per input split.
+    file's path, for each value of which the count starts again. The lines are neither sorted nor
+    stored: one scan counts each input split, and a second numbers the lines within it.
     """
-    lines = checkpoint(lines)
+    lines = _planned_once(lines)
     split = ["file_path", "split_start"]
     sizes = lines.groupBy(*keys, *split).agg(
         F.count("*").alias("size"), F.max("row_id").alias("last_id")
@@ -94,6 +90,25 @@ def top_rows(
     return candidates.withColumn(name, place).where(F.col(name) <= limit)
 
 
+def _in_ranges(df: DataFrame, order: Order) -> DataFrame:
+    wanted = shuffle_partitions(df.sparkSession)
+    # Spark merges partitions by their compressed size, which would gather equal rows again. Naming
+    # their number prevents that, so it is left open only for small inputs.
+    is_small = wanted <= _MOST_SORTED_FILES and _estimated_bytes(df) < wanted * _SMALL_PARTITION
+    n_partitions = [] if is_small else [min(wanted, _MOST_SORTED_FILES)]
+    spread = df.withColumn("_origin", F.spark_partition_id())
+    return spread.repartitionByRange(*n_partitions, *order, "_origin").drop("_origin")
+
+
+def _planned_once(df: DataFrame) -> DataFrame:
+    """The same rows, in the same partitions for every reader; a lost partition is computed again.
+
+    Otherwise Spark samples the bounds of a sort, and cuts files into splits, anew for each job.
+    """
+    spark, rows = df.sparkSession, df._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     """The optimizer's guess at the size of the rows."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -5,13 +5,16 @@ tasks do the sorting.
 """
 
 from collections.abc import Sequence
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.numbers import ValueRanges, quotient
+from linemill.errors import MissingInputError
+from linemill.functions.numbers import ValueRanges
 from linemill.operators.lines import with_bucket
 from linemill.operators.ordering import number_lines, number_rows, sort_rows
+from linemill.sources import filesystem
 from linemill.sources.text import read_lines, write_lines
 
 
@@ -28,7 +31,7 @@ def write_ranges(scores: DataFrame, folder: str, ranges: ValueRanges = ValueRang
     """
     bucketed = with_bucket(scores.select("line", "k"), "k", ranges)
     named = bucketed.withColumn("bucket", _padded(F.col("bucket"), ranges.count))
-    write_lines(sort_rows(named, ["bucket", *_descending()]), folder, split_by="bucket")
+    _write_split(named, folder, "bucket")
 
 
 def write_equal_parts(scores: DataFrame, folder: str, n_parts: int = 3) -> None:
@@ -38,10 +41,18 @@ def write_equal_parts(scores: DataFrame, folder: str, n_parts: int = 3) -> None:
     """
     if n_parts < 1:
         raise ValueError("there must be at least one part")
-    numbered = number_rows(scores.select("line", "k"), _descending())
-    part = quotient((F.col("pos") - 1) * n_parts, max(numbered.count(), 1))
-    parts = numbered.withColumn("part_no", _padded(part, n_parts))
-    write_lines(parts.sortWithinPartitions("part_no", "pos"), folder, split_by="part_no")
+    numbered = number_rows(scores.select("line", "k"), _descending(), total="n_lines")
+    part = F.call_function("div", (F.col("pos") - 1) * n_parts, F.col("n_lines"))
+    parts = numbered.select("line", "pos", _padded(part, n_parts).alias("part_no"))
+    in_place = methodcaller("sortWithinPartitions", "part_no", "pos")
+    write_lines(parts, folder, split_by="part_no", sort=in_place)
+
+
+def read_cuts(spark: SparkSession, path: str) -> list[int]:
+    """The `cut_k` values of a stored Parquet table of cut points."""
+    if not filesystem.exists(spark, path):
+        raise MissingInputError(f"there are no cut points at {path}")
+    return [row.cut_k for row in spark.read.parquet(path).select("cut_k").collect()]
 
 
 def write_between_cuts(scores: DataFrame, folder: str, cuts: Sequence[int]) -> None:
@@ -52,7 +63,7 @@ def write_between_cuts(scores: DataFrame, folder: str, cuts: Sequence[int]) -> N
     """
     part = F.size(F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: F.col("k") <= cut))
     parts = scores.select("line", "k", _padded(part, len(cuts) + 1).alias("part_no"))
-    write_lines(sort_rows(parts, ["part_no", *_descending()]), folder, split_by="part_no")
+    _write_split(parts, folder, "part_no")
 
 
 def write_by_key(keyed: DataFrame, folder: str) -> None:
@@ -75,6 +86,11 @@ def read_in_order(spark: SparkSession, folder: str, *, per_subfolder: bool = Fal
     return numbered.select("pos", "line", "subfolder")
 
 
+def _write_split(scores: DataFrame, folder: str, split_by: str) -> None:
+    order = [split_by, *_descending()]
+    write_lines(scores, folder, split_by=split_by, sort=lambda rows: sort_rows(rows, order))
+
+
 def _descending() -> list[Column]:
     return [F.desc("k"), F.asc("line")]
 

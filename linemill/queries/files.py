@@ -1,24 +1,23 @@
 """Queries that read and write text files."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.errors import OutputOverlapError
+from linemill.errors import LinemillError, OutputOverlapError
 from linemill.functions.fields import join_fields
 from linemill.queries import sql_views as views
 from linemill.reports.words import word_counts
 from linemill.sources.scratch import output_path, scratch_path
 from linemill.sources.tables import read_table
 from linemill.sources.text import read_lines, read_tagged_lines, write_key_values, write_lines
-from linemill.sources.unpack import unpack_files
+from linemill.sources.unpack import escaped_path, original_path, unpack_files
 
 
 def scan_text_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the plain and compressed files of the text drop folder as lines."""
     root = _restore(spark, sf_dir, "drop/text")
-    return read_lines(spark, "drop/text", root=root, strict=False)
+    lines = read_lines(spark, "drop/text", root=root, strict=False)
+    return lines.withColumn("file_path", original_path("file_path"))
 
 
 def scan_multi_path(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,7 +31,8 @@ def scan_tag_by_path(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read four drop folders and tag each line by whether its file's path contains `stu`."""
     folders = ["drop/student", "drop/roster", "drop/record", "drop/case study"]
     root = _restore(spark, sf_dir, *folders)
-    return read_tagged_lines(spark, folders, root=root, strict=False)
+    lines = read_tagged_lines(spark, folders, root=root, strict=False)
+    return lines.withColumn("file_path", original_path("file_path"))
 
 
 def sink_text_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,9 +43,11 @@ def sink_text_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = output_path(spark, "sink_text_lines")
     write_lines(read_table(spark, sf_dir, "student_lines"), folder)
     write_lines(read_table(spark, sf_dir, "text_lines"), folder)
-    with suppress(OutputOverlapError):
+    try:
         write_lines(read_lines(spark, [folder]), folder)
-    return read_lines(spark, [folder]).select("line")
+    except OutputOverlapError:
+        return read_lines(spark, [folder]).select("line")
+    raise LinemillError(f"writing {folder} onto itself was not refused")
 
 
 SINK_TEXT_LINES_SQL = "SELECT line FROM text_lines WHERE line IS NOT NULL"
@@ -88,5 +90,6 @@ def _restore(spark: SparkSession, sf_dir: str, *folders: str) -> str:
     is_wanted = F.lit(False)
     for folder in folders:
         is_wanted |= F.col("file_path").startswith(f"{folder}/")
-    unpack_files(read_table(spark, sf_dir, "raw_files").where(is_wanted), root)
+    files = read_table(spark, sf_dir, "raw_files").where(is_wanted)
+    unpack_files(files.withColumn("file_path", escaped_path("file_path")), root)
     return root

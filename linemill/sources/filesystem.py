@@ -1,6 +1,7 @@
 """Path operations on any file system that the session can reach: local, HDFS or object store."""
 
 import os
+import posixpath
 import re
 from collections.abc import Sequence
 from contextlib import closing
@@ -42,6 +43,22 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    if not statuses:
+        return []
+    return _strings(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+
+
+def _strings(spark: SparkSession, values) -> list[str]:
+    """A Java array as strings, fetched in one call rather than in one for each."""
+    joined = _sequence(spark, values).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def _sequence(spark: SparkSession, values):
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(values)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _locate(spark, path)
@@ -57,7 +74,7 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that a path or name pattern matches."""
     system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    return _paths_of(spark, system.globStatus(location))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -65,7 +82,23 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(map(posixpath.basename, _paths_of(spark, system.listStatus(location))))
+
+
+def n_input_files(df: DataFrame) -> int:
+    """The number of files that a DataFrame reads."""
+    return len(df._jdf.inputFiles())
+
+
+def reads_file_like(df: DataFrame, pattern: str) -> bool:
+    """Whether the URL of any file that a DataFrame reads holds a Java regular expression.
+
+    The list of files may be very long, so it is searched where it is, in the JVM.
+    """
+    jvm = df.sparkSession._jvm
+    is_like = jvm.java.util.regex.Pattern.compile(pattern).asPredicate()
+    urls = _sequence(df.sparkSession, df._jdf.inputFiles())
+    return urls.exists(jvm.scala.jdk.javaapi.FunctionConverters.asScalaFromPredicate(is_like))
 
 
 def qualify(spark: SparkSession, path: str) -> Location:
@@ -139,7 +172,7 @@ def refuse_own_input(df: DataFrame, folder: str) -> None:
     if not exists(df.sparkSession, folder):
         return
     target = qualify(df.sparkSession, folder).canonical()
-    for file in map(unquote, df.inputFiles()):
+    for file in map(unquote, _strings(df.sparkSession, df._jdf.inputFiles())):
         if Location.parse(file).canonical().startswith(target):
             raise OutputOverlapError(f"the output {folder} holds the input {file}")
 
@@ -153,9 +186,9 @@ class OwnFolder:
         self._system.mkdirs(self._location)
         self.path = self._system.makeQualified(self._location).toString()
 
-    def delete(self) -> None:
-        """Delete the folder now."""
-        self._system.delete(self._location, True)
+    def delete(self, name: str = ".") -> None:
+        """Delete the folder now, or only what has been written to it under a name."""
+        self._system.delete(self._location.suffix(f"/{name}"), True)
 
     def delete_on_exit(self) -> None:
         """Delete the folder when the application ends."""

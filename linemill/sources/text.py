@@ -1,17 +1,17 @@
 """Text files as DataFrames of lines, and back."""
 
-import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.errors import CorruptInputError, MissingInputError
+from linemill.errors import MissingInputError
 from linemill.functions.columns import as_column, computed_once, row_in_partition
 from linemill.functions.fields import before_last, join_fields
 from linemill.sources import filesystem
+from linemill.sources.file_ends import BYTE_ORDER_MARK, check_bzip2, double_leading_marks
 from linemill.sources.filesystem import Location
 
 Paths = str | Sequence[str]
@@ -20,13 +20,11 @@ LEFT_TAG = 1
 RIGHT_TAG = 2
 ROSTER_MARKER = "stu"
 
-_BYTE_ORDER_MARK = "\ufeff"
-_SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
+_SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?+"
 
-# A bzip2 file starts with "BZh". Its last 11 bytes hold a 48-bit end mark, at any bit offset.
-_BZIP2_START = b"BZh"
-_BZIP2_END_MARK = 0x177245385090
-_BZIP2_CHECK_LIMIT = 128 * 1024 * 1024
+# Subfolders are always listed. Otherwise Spark would take one called `name=value` for a table
+# partition and read it instead of the files beside it.
+_WHOLE_TREE = dict(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
 
 def path_entries(paths: Paths, root: str | None = None) -> list[str]:
@@ -101,29 +99,40 @@ def read_key_values(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def write_lines(
-    df: DataFrame, folder: str, line: Column | str = "line", *, split_by: str | None = None
+    df: DataFrame,
+    folder: str,
+    line: Column | str = "line",
+    *,
+    split_by: str | None = None,
+    sort: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Replace a folder with UTF-8 text files that hold one line per row; null lines are skipped.
 
     Each partition becomes one file, so sorted rows stay sorted when the files are read in name
-    order. `split_by` names a column that sends each row to a subfolder `column=value`; to keep an
-    order then, sort by that column first. A folder that holds files which `df` reads is refused.
+    order. `split_by` names a column that sends each row to a subfolder `column=value`; to get an
+    order then, pass a function that will `sort` the rows, by that column first. A folder that holds
+    files which `df` reads is refused.
     """
     filesystem.refuse_own_input(df, folder)
-    folders = [split_by] if split_by else []
-    # `computed_once` hides the rows' order, and the writer would then sort them by folder alone.
-    text = as_column(line) if split_by else computed_once(line)
-    lines = df.select(*folders, text.alias("value")).where(F.isnotnull("value"))
+
+    def write(rows: DataFrame, *folders: str) -> None:
+        writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        writer.mode("overwrite").partitionBy(list(folders)).text(folder)
+
     # Readers drop a byte-order mark that opens a file, so a line that starts with one needs two.
-    at_risk = (row_in_partition() == 0) & F.col("value").startswith(_BYTE_ORDER_MARK)
-    value = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), "value")).otherwise(F.col("value"))
-    (
-        lines.withColumn("value", value)
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        .partitionBy(folders)
-        .text(folder)
-    )
+    if split_by is None:
+        lines = sort(df).select(computed_once(line).alias("value")).where(F.isnotnull("value"))
+        at_risk = (row_in_partition() == 0) & F.col("value").startswith(BYTE_ORDER_MARK)
+        guarded = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), "value"))
+        write(lines.select(guarded.otherwise(F.col("value")).alias("value")))
+        return
+    # A task opens a file in each subfolder, and no row can tell that it is the first there. Nothing
+    # may come after the sort that hides its order, or the writer sorts again by folder alone.
+    seen, text = Observation(), as_column(line)
+    rows = sort(df.observe(seen, F.bool_or(text.startswith(BYTE_ORDER_MARK)).alias("any_marked")))
+    write(rows.select(split_by, text.alias("value")).where(F.isnotnull("value")), split_by)
+    if filesystem.has_match(df.sparkSession, f"{folder}/*=*") and seen.get["any_marked"]:
+        double_leading_marks(df.sparkSession.read.load(folder, "binaryFile", **_WHOLE_TREE))
 
 
 def write_key_values(df: DataFrame, folder: str, key: Column | str, value: Column | str) -> None:
@@ -143,36 +152,17 @@ def _file_path(entry: Location, prefix: str = "") -> Column:
 
 
 def _scan_text(spark: SparkSession, entry: Location, recursive: bool) -> DataFrame:
-    # Subfolders are always listed. Otherwise Spark would take one called `name=value` for a table
-    # partition and read it instead of the files beside it.
-    options = dict(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    scan = spark.read.load(str(entry), "text", **options)
-    paths = [Location.parse(file).path for file in scan.inputFiles()]
+    scan = spark.read.load(str(entry), "text", **_WHOLE_TREE)
 
     # These tests skip whole files but also cost time per row, so each is made only where needed.
     is_wanted, depth = F.lit(True), entry.path.count("/") + 1
-    if not recursive and any(path.count("/") > depth for path in paths):
+    too_deep = f"{_SCHEME_AND_HOST}(/[^/]*+){{{depth + 1}}}"
+    if not recursive and filesystem.reads_file_like(scan, too_deep):
         is_wanted &= F.regexp_count(_file_path(entry), F.lit("/")) <= depth
-    if any(posixpath.basename(path).startswith("_") for path in paths):
+    if filesystem.reads_file_like(scan, r"/_[^/]*\z"):
         is_wanted &= ~F.col("_metadata.file_name").startswith("_")
 
-    if any(path.endswith(".bz2") for path in paths):
-        whole_files = spark.read.load(str(entry), "binaryFile", pathGlobFilter="*.bz2", **options)
-        _check_bzip2(whole_files.where(is_wanted))
+    if filesystem.reads_file_like(scan, r"\.bz2\z"):
+        files = spark.read.load(str(entry), "binaryFile", pathGlobFilter="*.bz2", **_WHOLE_TREE)
+        check_bzip2(files.where(is_wanted))
     return scan.where(is_wanted)
-
-
-def _check_bzip2(files: DataFrame) -> None:
-    """Fail on a file that does not start and end like bzip2.
-
-    The decoder skips bytes until it finds a block, so it reads such a file as empty. Files too
-    large to load whole are left to the decoder, which verifies every block that it finds.
-    """
-    tail = F.lpad(F.conv(F.hex(F.substring("content", -11, 7)), 16, 2), 56, "0")
-    is_whole = (F.substring("content", 1, len(_BZIP2_START)) == F.lit(_BZIP2_START)) & (
-        tail.contains(f"{_BZIP2_END_MARK:048b}")
-    )
-    loadable = files.where(F.col("length").between(1, _BZIP2_CHECK_LIMIT))
-    corrupt = loadable.where(~is_whole).agg(F.min("path")).first()[0]
-    if corrupt:
-        raise CorruptInputError(f"{corrupt} is not a complete bzip2 file")

@@ -1,7 +1,7 @@
 """Restore files that were archived in a table, under their original relative paths.
 
 Spark's writers choose their own file names, so these two jobs write from the executors through
-Arrow's file systems. Nothing is shuffled, and a retried task writes the same files again.
+Arrow's file systems. A retried task writes the same files again.
 """
 
 import posixpath
@@ -15,11 +15,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.errors import OutputOverlapError
+from linemill.operators.ordering import sort_rows
 from linemill.sources import filesystem
+from linemill.sources.file_ends import BYTE_ORDER_MARK
+
+
+def escaped_path(path: Column | str) -> Column:
+    """A path without colons, which Spark's readers cannot open in a name."""
+    return F.replace(F.replace(path, F.lit("%"), F.lit("%25")), F.lit(":"), F.lit("%3A"))
+
+
+def original_path(path: Column | str) -> Column:
+    """The path that an `escaped_path` stands for."""
+    return F.replace(F.replace(path, F.lit("%3A"), F.lit(":")), F.lit("%25"), F.lit("%"))
 
 
 def unpack_files(files: DataFrame, root: str) -> int:
@@ -33,26 +45,30 @@ def unpack_files(files: DataFrame, root: str) -> int:
 def unpack_lines(lines: DataFrame, root: str) -> int:
     """Write non-null (file_path, line) rows as text files under the new folder `root`.
 
-    Each task writes its own share of a file, named `<file_path>.<task number>`, so no file has
-    to pass through one task. So that Spark can read them all, a hidden name gets a leading `+` and
-    a colon becomes one. Returns the number of files.
+    The lines are sorted by file, and each task writes its share of a file as
+    `<file_path>.<task number>`. So no file has to pass through one task, and there are fewer shares
+    than paths and tasks together. So that Spark can read them all, a hidden name gets a leading `+`
+    and a colon becomes one. Returns the number of files.
     """
 
     def name_share(path: str) -> str:
         readable = re.sub(r"(\A|/)(?=_|\.(?!\.?/))", r"\1+", path).replace(":", "+")
         return f"{readable}.{TaskContext.get().partitionId()}"
 
+    content = F.concat("line", F.lit("\n")).cast("binary").alias("content")
+    pieces = lines.where(F.isnotnull("line")).select("file_path", content)
     # Paths start alike, so sorting by their hash first is much faster.
-    pieces = (
-        lines.where(F.isnotnull("line"))
-        .select("file_path", F.concat("line", F.lit("\n")).cast("binary"))
-        .sortWithinPartitions(F.xxhash64("file_path"), "file_path")
-    )
-    return _write_pieces(pieces, root, name_share)
+    by_file = sort_rows(pieces, [F.xxhash64("file_path"), "file_path"])
+    return _write_pieces(by_file, root, name_share, doubled=BYTE_ORDER_MARK.encode())
+
 
+def _write_pieces(
+    pieces: DataFrame, root: str, name_file: Callable[[str], str], doubled: bytes = b""
+) -> int:
+    """Write each run of (path, bytes) rows with the same path as one file.
 
-def _write_pieces(pieces: DataFrame, root: str, name_file: Callable[[str], str]) -> int:
-    """Write each run of (path, bytes) rows with the same path as one file."""
+    Where a file would start with the bytes `doubled`, which readers drop, it has them twice.
+    """
     spark = pieces.sparkSession
     if filesystem.names_in(spark, root):
         raise OutputOverlapError(f"{root} is not empty")
@@ -79,7 +95,10 @@ def _write_pieces(pieces: DataFrame, root: str, name_file: Callable[[str], str])
             draft = posixpath.join(posixpath.dirname(target), draft_name)
             system.create_dir(posixpath.dirname(target))
             with system.open_output_stream(draft, compression=None) as file:
-                file.writelines(content for _, content in run)
+                for _, content in run:
+                    if not file.tell() and memoryview(content)[: len(doubled)].tobytes() == doubled:
+                        file.write(doubled)
+                    file.write(content)
             system.move(draft, target)
             n_files += 1
         yield pa.record_batch({"n_files": pa.array([n_files], pa.int64())})

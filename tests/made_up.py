@@ -112,6 +112,7 @@ def _raw_files() -> pa.Table:
         "drop/text/none.bz2": bz2.compress(b""),
         "drop/text/empty.txt": b"",
         "drop/text/a+b %41 é#?.txt": b"x\n",
+        "drop/text/a 10:30 %3A.txt": b"y\n",
         "drop/text/_hidden": b"no\n",
         "drop/text/.hidden": b"no\n",
         "drop/text/_a=b": b"no\n",

@@ -4,6 +4,7 @@ import bz2
 import gzip
 import posixpath
 import re
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -11,9 +12,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
-from linemill.errors import CorruptInputError, MissingInputError, OutputOverlapError
+from linemill.errors import CorruptInputError, LinemillError, MissingInputError, OutputOverlapError
 from linemill.queries import files
-from linemill.session import settings
+from linemill.session import settings, shuffle_partitions
 from linemill.sources.text import (
     path_entries,
     read_key_values,
@@ -23,7 +24,7 @@ from linemill.sources.text import (
     write_lines,
 )
 from linemill.sources.unpack import unpack_files, unpack_lines
-from tests.support import lines_frame, rows_of, sql_rows, text_in, write_text
+from tests.support import AS_IF_LARGE, lines_frame, rows_of, sql_rows, text_in, write_text
 
 MANY_LINES = "".join(f"{n * 7919 % 10007},{n}\n" for n in range(5000)).encode()
 
@@ -129,6 +130,45 @@ def test_a_corrupt_compressed_file_fails_the_read(spark, tmp_path, suffix, compr
         read_lines(spark, [str(tmp_path)]).collect()
 
 
+@pytest.mark.parametrize("start", [b"text\n", bz2.compress(MANY_LINES)[:-20]], ids=["plain", "cut"])
+def test_a_corrupt_bzip2_file_fails_the_read_however_large(spark, tmp_path, start):
+    with open(tmp_path / "large.bz2", "wb") as file:
+        file.write(start)
+        file.truncate(3 << 30)
+    with pytest.raises(CorruptInputError, match="large.bz2"):
+        read_lines(spark, [str(tmp_path)])
+
+
+def test_opening_a_folder_takes_no_call_per_file(spark, tmp_path):
+    def n_calls(n_files: int) -> int:
+        for n in range(n_files):
+            write_text(tmp_path / f"{n}.txt", ["line"])
+        client = spark.sparkContext._gateway._gateway_client
+        with patch.object(client, "send_command", wraps=client.send_command) as sent:
+            read_lines(spark, [str(tmp_path)])
+        # Commands that start with "m" only free the objects of earlier calls.
+        return sum(not call.args[0].startswith("m") for call in sent.call_args_list)
+
+    assert n_calls(1) + 20 > n_calls(300)
+
+
+def test_a_marked_line_may_open_every_subfolder(spark, tmp_path):
+    lines = spark.range(0, 12, 1, 2).selectExpr("id DIV 4 AS part", "'\ufeff' || id AS line")
+    write_lines(lines, str(tmp_path), split_by="part")
+    read_back = read_lines(spark, [str(tmp_path)], recursive=True)
+    assert rows_of(read_back.select("line")) == rows_of(lines.select("line"))
+
+
+def test_the_sink_query_insists_on_the_refusal(spark, awkward, monkeypatch):
+    def lenient(df, folder):
+        if "line_id" in df.columns:
+            write_lines(df, folder)
+
+    monkeypatch.setattr(files, "write_lines", lenient)
+    with pytest.raises(LinemillError, match="not refused"):
+        files.sink_text_lines(spark, awkward)
+
+
 def test_lines_survive_a_round_trip(spark, tmp_path):
     lines = ["\ufeffmarked", "", " padded ", '"a,b"\\', "tab\t", "n\0l\u2028", "", "\ufeff"]
     write_lines(lines_frame(spark, [None, *lines]), str(tmp_path / "out"))
@@ -163,10 +203,11 @@ def test_a_write_onto_its_own_input_is_refused(spark, tmp_path, target):
 def test_unpacked_lines_keep_their_files_across_batches_and_tasks(spark, tmp_path):
     path = F.format_string("in/%d/lines", F.least(F.col("id") % 6, F.lit(3)))
     lines = spark.range(0, 500, 1, 3).select(
-        path.alias("file_path"), F.concat(F.lit("é"), "id").alias("line")
+        path.alias("file_path"), F.concat(F.lit("\ufeffé"), "id").alias("line")
     )
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert unpack_lines(lines, str(tmp_path / "out")) == 4 * 3
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        n_paths, n_tasks = 4, shuffle_partitions(spark)
+        assert n_paths < unpack_lines(lines, str(tmp_path / "out")) < n_paths + n_tasks
     restored = read_lines(spark, "in", root=str(tmp_path / "out"), recursive=True)
     without_task = F.substring_index("file_path", ".", 1)
     assert rows_of(restored.select(without_task, "line")) == rows_of(lines)
