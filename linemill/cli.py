@@ -188,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     ranges.add_argument("--maximum", type=_positive, default=100)
     parts = text_job(text_jobs.sort_total_ranges, "scores")
     parts.add_argument("--n-parts", type=_positive, default=3)
+    text_job(text_jobs.sort_between_cuts, "cuts", "scores")
     text_job(text_jobs.sort_by_text_key, "inputs")
 
     batch = command(_run_all, "root", "output")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linemill.operators.skew import hot_key_grids, spread_over_grids
-from linemill.session import broadcast_limit, shuffle_partitions
+from linemill.session import broadcast_limit, sample_fraction, shuffle_partitions
 from linemill.sources.scratch import measured_checkpoint
 
 _BYTES_PER_ROW = 32
@@ -15,17 +15,25 @@ _BYTES_PER_VALUE = 8
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    samples: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """A many-to-many shuffle join (`inner`, `left` or `full`) that splits its hot keys.
 
     Each key with a large share of the rows or of the pairs is joined in a grid of cells; other keys
-    are not copied. Both inputs are read twice, so checkpoint one that is expensive to compute.
+    are not copied. Both inputs are read once more to find those keys, unless the caller already has
+    `samples` of both.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"unsupported join type {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    grids = hot_key_grids(left, right, keys)
+    fraction = sample_fraction(left.sparkSession)
+    samples = samples or (left.sample(fraction, seed=1), right.sample(fraction, seed=0))
+    grids = hot_key_grids(*samples, keys)
     if grids is None:
         return left.join(right, keys, how)
 

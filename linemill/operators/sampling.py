@@ -1,18 +1,8 @@
 """Samples that keep or drop whole keys, so that samples of two tables still join."""
 
-import math
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linemill.functions.hashing import hash_fraction
-from linemill.operators.joins import lookup_join
-from linemill.sources.scratch import checkpoint
-
-_SAMPLED_ROWS_PER_ROOT = 40
-_HEAVY_SAMPLE_ROWS = 4
-_FEWEST_MATCHED_KEYS = 200
-_SAMPLE_GROWTH = 8
 
 
 def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int = 0) -> DataFrame:
@@ -20,64 +10,3 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int = 0) -> Da
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must lie from 0 to 1, not {fraction}")
     return df.where(hash_fraction(key, seed) < fraction)
-
-
-def estimate_join_size(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    *,
-    sample_rows: int = 1_000_000,
-    standard_error: float = 0.02,
-) -> DataFrame:
-    """One row (n_left, n_right, pairs_estimate) for an inner join that has not been run.
-
-    A sample of keys alone would usually miss the one key that makes most of a skewed join. So a
-    sample of rows first finds the heavy keys, whose pairs are counted exactly, and the sample of
-    keys stands for the rest (after Ganguly et al., "Bifocal Sampling", 1996). Only those keys are
-    shuffled. If they hold too few matches to reach the relative `standard_error`, both samples
-    grow, in the worst case to the whole input.
-    """
-    keys = left.select(F.xxhash64(key).alias("code"), F.lit(True).alias("is_left")).union(
-        right.select(F.xxhash64(key), F.lit(False))
-    )
-    n_left, n_right = keys.agg(F.count_if("is_left"), F.count_if(~F.col("is_left"))).first()
-    # Among n rows, a key with the root of n on each side already makes n pairs and must be found.
-    n_rows = max(n_left + n_right, 1)
-    n_sampled = max(sample_rows, _SAMPLED_ROWS_PER_ROOT * math.sqrt(n_rows))
-    fraction = min(n_sampled / n_rows, 1 / _SAMPLE_GROWTH)
-    while True:
-        summary = checkpoint(_sampled_pairs(keys, fraction))
-        pairs, variance, n_matched = summary.first()
-        is_precise = n_matched >= _FEWEST_MATCHED_KEYS and variance <= (standard_error * pairs) ** 2
-        if is_precise or fraction == 1:
-            return summary.select(
-                F.lit(n_left).cast("bigint").alias("n_left"),
-                F.lit(n_right).cast("bigint").alias("n_right"),
-                F.rint("pairs").cast("bigint").alias("pairs_estimate"),
-            )
-        fraction = min(fraction * _SAMPLE_GROWTH, 1.0)
-
-
-def _sampled_pairs(keys: DataFrame, fraction: float) -> DataFrame:
-    """The estimated number of pairs, its variance, and the number of matched keys behind it."""
-    heavy = (
-        keys.sample(fraction, seed=0)
-        .groupBy("code")
-        .count()
-        .where(F.col("count") >= _HEAVY_SAMPLE_ROWS)
-        .select("code", F.lit(1.0).alias("chance"))
-    )
-    chance, pairs = F.col("chance"), F.col("pairs")
-    counted = (
-        lookup_join(keys, heavy, "code", "left")
-        .fillna(fraction, "chance")
-        .where(hash_fraction("code") < chance)
-        .groupBy("code", "chance")
-        .agg((F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))).alias("pairs"))
-    )
-    return counted.agg(
-        F.zeroifnull(F.sum(pairs / chance)).alias("pairs"),
-        F.zeroifnull(F.sum((1 - chance) * (pairs / chance) ** 2)).alias("variance"),
-        F.count_if((pairs > 0) & (hash_fraction("code") < fraction)).alias("n_matched"),
-    )

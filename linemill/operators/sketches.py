@@ -2,12 +2,15 @@
 
 import math
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.hashing import hash_slot
-from linemill.operators.joins import lookup_join
+from linemill.session import filter_limit
+from linemill.sources.scratch import checkpoint
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -17,9 +20,14 @@ _KLL_SIZE = 4096
 _FREQUENT_ITEMS_ERROR = 3.5
 _MERGE_GROUPS = 128
 
-_FILTER_BITS_PER_KEY = 16
-_FILTER_PROBES = 6
+_JOIN_SKETCH_ROWS = 5
+_JOIN_SKETCH_WIDTH = 1 << 20
+_DOMINANT_KEY_ONE_IN = 1000
+
+_FILTER_BITS_PER_KEY = 11
+_FILTER_WORDS_PER_KEY = 3
 _FILTER_WORDS_PER_BLOCK = 64
+_FILTER_BLOCK_BYTES = 8 * _FILTER_WORDS_PER_BLOCK + 64
 _FILTER_SCHEMA = "n_blocks int, block int, bits array<bigint>"
 
 
@@ -70,21 +78,76 @@ def cut_points(df: DataFrame, value: str, n_ranges: int) -> DataFrame:
     return cuts.select((F.col("pos") + 1).alias("cut_no"), F.col("col").alias("cut"), "n_values")
 
 
+def estimate_join_size(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """One row (n_left, n_right, pairs_estimate) for an inner join that has not been run.
+
+    Each input is read once into a sketch of fixed size: five rows of a million counters, to one of
+    which a key adds 1 or -1 per row. Different keys cancel out in the product of two such rows, so
+    the median product estimates the pairs (Cormode and Garofalakis, 2005). Its standard error is
+    about a thousandth of the geometric mean of the two inputs' self-join sizes.
+
+    A key that dominates `right` would multiply the noise in its counters. Such keys are noted while
+    `right` is read, and `left` keeps all other keys out of their counters. So pass the more skewed
+    input second.
+    """
+    code, n_rows = F.xxhash64(key).alias("code"), F.count("*").alias("n_rows")
+    sizes = F.lit(_DOMINANT_KEY_ONE_IN), F.lit(8 * _DOMINANT_KEY_ONE_IN)
+    commonest = F.call_function("approx_top_k", F.col("code"), *sizes).alias("commonest")
+    seen_left, seen_right = Observation(), Observation()
+    right_sketch = _counters(_updates(right.select(code).observe(seen_right, n_rows, commonest)))
+
+    n_right, frequent = seen_right.get["n_rows"], seen_right.get["commonest"]
+    dominant = [item for item, n in frequent if n * _DOMINANT_KEY_ONE_IN >= n_right]
+    codes = left.sparkSession.createDataFrame(pa.table({"code": pa.array(dominant, pa.int64())}))
+    reserved = _updates(codes).groupBy("row", "cell").agg(F.collect_set("code").alias("owners"))
+    left_sketch = _counters(
+        _updates(left.select(code).observe(seen_left, n_rows))
+        .join(F.broadcast(reserved), ["row", "cell"], "left")
+        .where(F.isnull("owners") | F.array_contains("owners", F.col("code")))
+    )
+
+    products = (
+        left_sketch.join(right_sketch.withColumnRenamed("total", "other"), ["row", "cell"])
+        .groupBy("row")
+        .agg(F.sum(F.col("total").cast("double") * F.col("other")).alias("pairs"))
+    )
+    return products.agg(
+        F.lit(seen_left.get["n_rows"]).cast("bigint").alias("n_left"),
+        F.lit(n_right).cast("bigint").alias("n_right"),
+        F.greatest(F.median("pairs"), F.lit(0)).cast("bigint").alias("pairs_estimate"),
+    )
+
+
+def _updates(codes: DataFrame) -> DataFrame:
+    """(code, row, cell, sign): what a key adds to each row of a join sketch."""
+    rows = codes.withColumn("row", F.explode(F.lit(list(range(_JOIN_SKETCH_ROWS)))))
+    sign = F.when(F.xxhash64("row", "code") < 0, -1).otherwise(1)
+    return rows.withColumns({"cell": hash_slot(_JOIN_SKETCH_WIDTH, "row", "code"), "sign": sign})
+
+
+def _counters(updates: DataFrame) -> DataFrame:
+    """(row, cell, total) for the counters that were used, and always for the first of each row."""
+    rows = updates.sparkSession.range(_JOIN_SKETCH_ROWS, numPartitions=1)
+    updates = updates.select("row", "cell", "sign").union(rows.selectExpr("int(id)", "0", "0"))
+    return checkpoint(updates.groupBy("row", "cell").agg(F.sum("sign").alias("total")))
+
+
 def store_key_filter(df: DataFrame, key: str, folder: str) -> None:
-    """Store a Bloom filter of the keys, at two bytes per distinct key.
+    """Store a Bloom filter of the keys, at 11 bits per distinct key.
 
     The filter is a table of small blocks rather than one bit string, so it is built in parallel
-    and has no size limit. All bits of a key lie in one 64-bit word of one block.
+    and has no size limit. A key sets two bits in each of three 64-bit words of one block.
     """
-    n_keys = df.agg(F.approx_count_distinct(key)).first()[0]
+    n_keys = df.agg(F.approx_count_distinct(key, 0.02)).first()[0]
     n_blocks = n_keys * _FILTER_BITS_PER_KEY // (64 * _FILTER_WORDS_PER_BLOCK) + 1
-    word, mask = _word_and_mask(key)
+    probes = (F.struct(word.alias("word"), mask.alias("mask")) for word, mask in _probes(key))
     set_words = F.map_from_entries(F.collect_list(F.struct("word", "mask")))
     all_words = F.sequence(F.lit(0), F.lit(_FILTER_WORDS_PER_BLOCK - 1))
     bits = F.transform(all_words, lambda i: F.zeroifnull(F.try_element_at("set_words", i)))
     (
-        df.groupBy(hash_slot(n_blocks, key).alias("block"), word.alias("word"))
-        .agg(F.bit_or(mask).alias("mask"))
+        df.select(hash_slot(n_blocks, key).alias("block"), F.inline(F.array(*probes)))
+        .groupBy("block", "word")
+        .agg(F.bit_or("mask").alias("mask"))
         .groupBy("block")
         .agg(set_words.alias("set_words"))
         .select(F.lit(n_blocks).alias("n_blocks"), "block", bits.alias("bits"))
@@ -99,26 +162,38 @@ def read_key_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_likely_keys(df: DataFrame, key: str, key_filter: DataFrame) -> DataFrame:
-    """All rows whose key is in the filter, and those of about 0.4% of the other keys."""
+    """All rows whose key is in the filter, and those of about 0.6% of the other keys.
+
+    The rows are never shuffled. A filter beyond the session's limit is broadcast one shard at a
+    time, with one pass over the rows for each.
+    """
     n_blocks = key_filter.agg(F.max("n_blocks")).first()[0] or 1
+    n_shards = math.ceil(n_blocks / max(filter_limit(df.sparkSession) // _FILTER_BLOCK_BYTES, 1))
     blocks = key_filter.select(F.col("block").alias("_block"), F.col("bits").alias("_bits"))
-    word, mask = _word_and_mask(key)
-    return (
-        lookup_join(df.withColumn("_block", hash_slot(n_blocks, key)), blocks, "_block")
-        .where(F.get("_bits", word).bitwiseAND(mask) == mask)
-        .select(df.columns)
-    )
+    rows = df.withColumn("_block", hash_slot(n_blocks, key))
+    hits = (F.get("_bits", word).bitwiseAND(mask) == mask for word, mask in _probes(key))
+    is_likely = reduce(and_, hits)
+
+    def passing(shard: int) -> DataFrame:
+        own = blocks.where(F.col("_block") % n_shards == shard)
+        return rows.join(F.broadcast(own), "_block").where(is_likely).select(df.columns)
 
+    earlier = (checkpoint(passing(shard)) for shard in range(1, n_shards))
+    return reduce(DataFrame.union, earlier, passing(0))
 
-def _word_and_mask(key: str) -> tuple[Column, Column]:
-    """Which word of its block a key uses, and which bits of that word. Both come from one hash."""
+
+def _probes(key: str) -> list[tuple[Column, Column]]:
+    """Which words of its block a key uses, and which bits of each. All come from one hash."""
     code = F.xxhash64(F.xxhash64(key))
-    word, *places = (
-        F.shiftrightunsigned(code, 6 * i).bitwiseAND(63).cast("int")
-        for i in range(1 + _FILTER_PROBES)
-    )
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    return word, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    def place(number: int) -> Column:
+        return F.shiftrightunsigned(code, 6 * number).bitwiseAND(63).cast("int")
+
+    def bit(number: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place(number))
+
+    firsts = range(0, 3 * _FILTER_WORDS_PER_KEY, 3)
+    return [(place(n), bit(n + 1).bitwiseOR(bit(n + 2))) for n in firsts]
 
 
 def _summarize_in_groups(df: DataFrame, value: str, sketch: Column) -> DataFrame:

@@ -36,14 +36,14 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
 def hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """A grid size (_rows, _columns) for each hot key of a join; None if no key is hot.
 
-    A hot key has more than one cell's share of the rows or of the pairs. So there are at most twice
-    as many as there are cells, however large the inputs, and the table can be broadcast.
+    `left` and `right` are samples of its inputs. A hot key has more than one cell's share of the
+    rows or of the pairs. So there are at most twice as many as there are cells, however large the
+    inputs, and the table can be broadcast.
     """
     spark = left.sparkSession
     n_cells = min(_CELLS_PER_PARTITION * shuffle_partitions(spark), _MOST_CELLS)
 
-    def sampled(side: DataFrame, is_left: bool) -> DataFrame:
-        rows = side.sample(sample_fraction(spark), seed=int(is_left))
+    def sampled(rows: DataFrame, is_left: bool) -> DataFrame:
         return rows.select(*_fingerprint(keys, is_left), F.lit(is_left).alias("is_left"))
 
     counts = (

@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from linemill.errors import RejectedLineError
 from linemill.formats import routed_scores
-from linemill.functions.fields import join_fields
+from linemill.functions.fields import is_only_separators, join_fields
 from linemill.functions.numbers import ValueRanges
-from linemill.operators.lines import keyless, with_key
+from linemill.operators.lines import keyless, union_labelled, with_key
 from linemill.operators.ordering import sort_rows
 from linemill.plans import sorted_output
 from linemill.reports.enrichment import enrich, enrichment_rejects, read_lookup
 from linemill.reports.matching import pair_lines
 from linemill.reports.words import word_counts
+from linemill.session import sample_fraction
 from linemill.sources.filesystem import refuse_overlap
+from linemill.sources.scratch import checkpoint
 from linemill.sources.text import (
     LEFT_TAG,
     RIGHT_TAG,
@@ -60,15 +62,17 @@ def join_two_inputs(
     *,
     in_order: bool = False,
     rejects: str | None = None,
+    keep_pairs: bool = False,
     **reading,
-) -> DataFrame:
+) -> DataFrame | None:
     """Write `left line<TAB>right line` for every two lines with the same first field.
 
-    Returns the pairs too, because lines that hold tabs cannot be told apart in the text.
+    Lines that hold tabs cannot be told apart in that text. With `keep_pairs` the pairs are stored
+    first and returned as (key, left_line, right_line); the join still runs only once.
     """
     _check_paths(spark, [left, right], output, rejects, reading)
     sides = [read_lines(spark, side, **reading) for side in (left, right)]
-    return _write_pairs(*sides, output, rejects, in_order)
+    return _write_pairs(*sides, output, rejects, in_order, keep_pairs)
 
 
 def join_by_path_tag(
@@ -79,13 +83,14 @@ def join_by_path_tag(
     marker: str = ROSTER_MARKER,
     in_order: bool = False,
     rejects: str | None = None,
+    keep_pairs: bool = False,
     **reading,
-) -> DataFrame:
+) -> DataFrame | None:
     """Join one mixed input, taking the files whose path contains the marker as the left side."""
     _check_paths(spark, [inputs], output, rejects, reading)
     lines = read_tagged_lines(spark, inputs, marker, **reading)
     sides = [lines.where(F.col("tag") == tag) for tag in (LEFT_TAG, RIGHT_TAG)]
-    return _write_pairs(*sides, output, rejects, in_order)
+    return _write_pairs(*sides, output, rejects, in_order, keep_pairs)
 
 
 def join_broadcast_lookup(
@@ -145,6 +150,22 @@ def sort_total_ranges(
     sorted_output.write_equal_parts(lines, output, n_parts)
 
 
+def sort_between_cuts(
+    spark: SparkSession,
+    cuts: str,
+    scores: Paths,
+    output: str,
+    *,
+    rejects: str | None = None,
+    **reading,
+) -> None:
+    """Write `label,integer` lines in one descending order, parted at stored cut points."""
+    _check_paths(spark, [[cuts]], output, rejects, {})
+    stored = sorted_output.read_cuts(spark, cuts)
+    lines = _read_scores(spark, scores, output, rejects, reading, _ANY_VALUE)
+    sorted_output.write_between_cuts(lines, output, stored)
+
+
 def sort_by_text_key(
     spark: SparkSession, inputs: Paths, output: str, *, rejects: str | None = None, **reading
 ) -> None:
@@ -175,13 +196,20 @@ def _keyless_rejects(lines: DataFrame) -> DataFrame:
 
 
 def _write_pairs(
-    left: DataFrame, right: DataFrame, output: str, rejects: str | None, in_order: bool
-) -> DataFrame:
-    _set_aside(_keyless_rejects(left.union(right)), rejects)
-    pairs = pair_lines(left, right)
+    left: DataFrame, right: DataFrame, output: str, rejects: str | None, in_order: bool, keep: bool
+) -> DataFrame | None:
+    """Each input is read twice: for its rejects and a sample together, and for the join."""
+    is_sampled = F.rand(0) < sample_fraction(left.sparkSession)
+    both = union_labelled({LEFT_TAG: left, RIGHT_TAG: right}, "side")
+    screened = checkpoint(both.where(is_sampled | is_only_separators("line")))
+    _set_aside(_keyless_rejects(screened), rejects)
+
+    samples = [screened.where(F.col("side") == side) for side in (LEFT_TAG, RIGHT_TAG)]
+    pairs = pair_lines(left, right, samples=samples)
+    pairs = checkpoint(pairs) if keep else pairs
     arranged = sort_rows(pairs, pairs.columns) if in_order else pairs
     write_key_values(arranged, output, "left_line", "right_line")
-    return pairs
+    return pairs if keep else None
 
 
 def _read_scores(

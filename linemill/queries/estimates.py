@@ -7,9 +7,10 @@ from linemill.formats import valid_scores
 from linemill.functions.fields import folder_of
 from linemill.operators import sampling, sketches
 from linemill.operators.lines import with_key
-from linemill.plans.sorted_output import read_in_order, write_between_cuts
+from linemill.plans.sorted_output import read_cuts, read_in_order, write_between_cuts
 from linemill.reports.matching import keyed_sides
 from linemill.reports.words import occurrences
+from linemill.sources import filesystem
 from linemill.sources.scratch import output_path
 from linemill.sources.tables import read_table, read_tables, store_table
 from linemill.sources.text import LEFT_TAG, RIGHT_TAG, write_lines
@@ -39,8 +40,16 @@ def approx_range_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sort_by_stored_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sort the scores into the sixteen value ranges that the stored cut points mark out."""
-    cuts = [row.cut_k for row in approx_range_bounds(spark, sf_dir).collect()]
+    """Sort the scores into the value ranges that the stored cut points mark out.
+
+    The cut points that an earlier run has kept are used as they are, so that the parts of
+    successive sorts line up. They are estimated only if there are none.
+    """
+    kept = output_path(spark, "approx_range_bounds")
+    if filesystem.exists(spark, f"{kept}/_SUCCESS"):
+        cuts = read_cuts(spark, kept)
+    else:
+        cuts = [row.cut_k for row in approx_range_bounds(spark, sf_dir).collect()]
     folder = output_path(spark, "sort_by_stored_bounds")
     write_between_cuts(valid_scores(read_table(spark, sf_dir, "score_lines")), folder, cuts)
     written = valid_scores(read_in_order(spark, folder))
@@ -59,7 +68,7 @@ def approx_semi_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_join_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate how many pairs the join of roster and records would produce."""
     students, records = read_tables(spark, sf_dir, "student_lines", "record_lines")
-    return sampling.estimate_join_size(with_key(students), with_key(records), "key")
+    return sketches.estimate_join_size(with_key(students), with_key(records), "key")
 
 
 def sample_join_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:

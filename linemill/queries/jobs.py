@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from linemill.errors import LinemillError
 from linemill.formats import valid_scores
 from linemill.functions.fields import split_all
+from linemill.operators.lines import union_labelled
 from linemill.operators.ordering import sort_rows
 from linemill.plans import text_jobs
 from linemill.plans.batch import BatchInputs, run_batch
@@ -41,8 +42,8 @@ WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM {views.PIECES} GROUP BY wor
 def join_two_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair every roster line with every record line that has the same first field."""
     root = _export(spark, sf_dir, "student_lines", "record_lines")
-    targets = _targets(spark, "join_two_inputs")
-    return text_jobs.join_two_inputs(spark, "roster", "record", root=root, **targets)
+    options = dict(root=root, keep_pairs=True, **_targets(spark, "join_two_inputs"))
+    return text_jobs.join_two_inputs(spark, "roster", "record", **options)
 
 
 JOIN_TWO_INPUTS_SQL = f"""
@@ -53,8 +54,8 @@ JOIN_TWO_INPUTS_SQL = f"""
 def join_by_path_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Join one mixed set of files, taking those with `stu` in their path as the roster."""
     root = _export(spark, sf_dir, by_file=("student_lines", "record_lines"))
-    targets = _targets(spark, "join_by_path_tag")
-    return text_jobs.join_by_path_tag(spark, "roster,record", root=root, recursive=True, **targets)
+    options = dict(root=root, keep_pairs=True, **_targets(spark, "join_by_path_tag"))
+    return text_jobs.join_by_path_tag(spark, "roster,record", recursive=True, **options)
 
 
 JOIN_BY_PATH_TAG_SQL = f"""
@@ -141,10 +142,11 @@ def _targets(spark: SparkSession, job: str) -> dict[str, str]:
 def _export(spark: SparkSession, sf_dir: str, *tables: str, by_file: tuple[str, ...] = ()) -> str:
     """Write tables as text under a new folder; those in `by_file` keep their files' paths."""
     root = scratch_path(spark, "inputs")
+    if by_file:
+        mixed = union_labelled({_FOLDERS[n]: read_table(spark, sf_dir, n) for n in by_file}, "top")
+        unpack_lines(mixed.withColumn("file_path", F.concat_ws("/", "top", "file_path")), root)
     for name in tables:
         lines = read_table(spark, sf_dir, name)
         in_order = sort_rows(lines, ["line_no"]) if name == "lookup_lines" else lines
         write_lines(in_order, f"{root}/{_FOLDERS[name]}")
-    for name in by_file:
-        unpack_lines(read_table(spark, sf_dir, name), f"{root}/{_FOLDERS[name]}")
     return root

@@ -1,5 +1,7 @@
 """Join two line tables on their first field, and explain what such a join does and loses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,19 @@ def keyed_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     return union_tagged({LEFT_TAG: with_key(left), RIGHT_TAG: with_key(right)})
 
 
-def pair_lines(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """(key, left_line, right_line) for every two lines with the same key, repeats included."""
+def pair_lines(
+    left: DataFrame, right: DataFrame, how: str = "inner", *, samples: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """(key, left_line, right_line) for every two lines with the same key, repeats included.
+
+    `samples` of both inputs' lines spare the pass that looks for hot keys.
+    """
 
     def side(lines: DataFrame, name: str) -> DataFrame:
         return with_key(lines).select("key", F.col("line").alias(name))
 
-    return salted_join(side(left, "left_line"), side(right, "right_line"), "key", how)
+    sides = side(left, "left_line"), side(right, "right_line")
+    return salted_join(*sides, "key", how, samples=[with_key(lines) for lines in samples])
 
 
 def reconcile(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 BROADCAST_LIMIT_SETTING = "spark.linemill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+FILTER_LIMIT_SETTING = "spark.linemill.filterLimitBytes"
+DEFAULT_FILTER_LIMIT = 512 * 1024 * 1024
+
 SAMPLE_FRACTION_SETTING = "spark.linemill.hotKeySampleFraction"
 DEFAULT_SAMPLE_FRACTION = 0.01
 
@@ -53,6 +56,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def filter_limit(spark: SparkSession) -> int:
+    """The most bytes of a key filter that are sent to every executor at one time."""
+    return int(spark.conf.get(FILTER_LIMIT_SETTING, str(DEFAULT_FILTER_LIMIT)))
+
+
 def sample_fraction(spark: SparkSession) -> float:
     """The share of the rows that are counted to find hot keys."""
     return float(spark.conf.get(SAMPLE_FRACTION_SETTING, str(DEFAULT_SAMPLE_FRACTION)))

@@ -11,10 +11,11 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.session import BROADCAST_LIMIT_SETTING, SAMPLE_FRACTION_SETTING
+from linemill.session import BROADCAST_LIMIT_SETTING, FILTER_LIMIT_SETTING, SAMPLE_FRACTION_SETTING
 from linemill.sources.tables import SCHEMAS
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -32,6 +33,7 @@ LINE_COLUMNS = pa.schema(
 # sorts make many blocks.
 AS_IF_LARGE = {
     BROADCAST_LIMIT_SETTING: "0",
+    FILTER_LIMIT_SETTING: "32768",
     SAMPLE_FRACTION_SETTING: "0.8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -88,6 +90,18 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many have been produced over all jobs."""
+    n_rows = df.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            n_rows.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(pass_on, df.schema), n_rows
+
+
 class Stopped(Exception):
     """Stands for the sudden end of a run."""
 

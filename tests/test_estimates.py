@@ -1,6 +1,7 @@
 """Sketches and samples stay within their stated errors of the exact answers."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
@@ -11,7 +12,7 @@ from linemill.operators import sampling, sketches
 from linemill.queries import estimates, jobs
 from linemill.queries import sql_views as views
 from linemill.session import settings
-from tests.support import AS_IF_LARGE, rows_of, sql_rows
+from tests.support import AS_IF_LARGE, counting_reads, plan_of, rows_of, sql_rows
 
 
 def keyed_rows(tables: str) -> tuple[list[tuple], list[tuple]]:
@@ -91,7 +92,7 @@ def test_the_key_filter_loses_no_match(spark, tables):
     assert len(kept - known) <= 0.02 * len(seen - known) + 5
 
 
-@pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["whole", "in_shards"])
 def test_the_key_filter_lets_few_strangers_pass(spark, tmp_path, session):
     sketches.store_key_filter(spark.range(50_000), "id", str(tmp_path))
     stored = sketches.read_key_filter(spark, str(tmp_path))
@@ -101,6 +102,16 @@ def test_the_key_filter_lets_few_strangers_pass(spark, tmp_path, session):
     assert n_known == 50_000 and n_all - n_known < 0.01 * 100_000
 
 
+def test_a_large_key_filter_shuffles_no_row(spark, tmp_path, monkeypatch):
+    sketches.store_key_filter(spark.range(50_000), "id", str(tmp_path))
+    stored = sketches.read_key_filter(spark, str(tmp_path))
+    # Without the checkpoints, the passes over all shards show in one plan.
+    monkeypatch.setattr(sketches, "checkpoint", lambda df: df)
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(sketches.keep_likely_keys(spark.range(150_000), "id", stored))
+    assert plan.count("BroadcastHashJoin") == 3 and not re.search(r"\bExchange ", plan)
+
+
 def test_join_size(spark, tables):
     left, right = (Counter(row[1] for row in side) for side in keyed_rows(tables))
     n_pairs = sum(n * right[key] for key, n in left.items())
@@ -108,11 +119,26 @@ def test_join_size(spark, tables):
     assert rows_of(estimates.approx_join_size(spark, tables)) == [expected]
 
 
-def test_a_small_sample_still_finds_the_key_that_makes_half_of_a_join(spark):
+def test_a_small_sketch_still_finds_the_key_that_makes_half_of_a_join(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_JOIN_SKETCH_WIDTH", 2048)
     left = spark.range(-1, 100_000).select(F.greatest("id", F.lit(0)).alias("key"))
     right = spark.range(-150_000, 300_000).select(F.greatest(F.col("id") % 100_000, F.lit(0)))
-    estimate = sampling.estimate_join_size(left, right.toDF("key"), "key", sample_rows=5000)
-    assert estimate.first().pairs_estimate == pytest.approx(2 * 150_003 + 3 * 99_999, rel=0.1)
+    (left, left_read), (right, right_read) = map(counting_reads, (left, right.toDF("key")))
+    n_left, n_right, n_pairs = sketches.estimate_join_size(left, right, "key").first()
+    assert n_pairs == pytest.approx(2 * 150_003 + 3 * 99_999, rel=0.1)
+    assert (left_read.value, right_read.value) == (n_left, n_right) == (100_001, 450_000)
+
+
+@pytest.mark.parametrize("n_dominant", [0, 200_000])
+def test_the_join_size_query_on_many_keys(spark, tmp_path, n_dominant):
+    keys = {
+        "student_lines": spark.range(120_000),
+        "record_lines": spark.range(-n_dominant, 300_000).selectExpr("greatest(id, 0) % 150000 id"),
+    }
+    for name, rows in keys.items():
+        rows.selectExpr("id || ',x' AS line").write.parquet(f"{tmp_path}/{name}.parquet")
+    estimate = estimates.approx_join_size(spark, str(tmp_path)).first().pairs_estimate
+    assert estimate == pytest.approx(240_000 + n_dominant, rel=0.1)
 
 
 def test_a_sampled_key_keeps_all_its_rows_on_both_sides(spark, tables):

@@ -15,9 +15,20 @@ from linemill.plans.sorted_output import (
     write_equal_parts,
     write_ranges,
 )
+from linemill.queries import estimates
 from linemill.session import settings
+from linemill.sources.scratch import KEPT_FOLDER_SETTING
+from linemill.sources.text import read_lines
 from tests.examples import COUNTS, DESCENDING, ENRICHED, INPUTS, PAIRS, write_inputs
-from tests.support import AS_IF_LARGE, lines_frame, rows_of, text_in, write_text
+from tests.support import (
+    AS_IF_LARGE,
+    counting_reads,
+    lines_frame,
+    plan_of,
+    rows_of,
+    text_in,
+    write_text,
+)
 
 JOB_INPUTS = {
     "word_count": ["text"],
@@ -206,3 +217,52 @@ def test_a_restarted_frequency_list_reuses_its_counts(spark, tmp_path):
     for lines in (["b a,b  b", "a\tb"], ["never counted"]):
         publish_frequency_list(lines_frame(spark, lines), str(tmp_path))
         assert text_in(tmp_path / "ranking") == expected
+
+
+def test_a_join_reads_each_input_twice_even_if_its_pairs_are_wanted(spark, root, monkeypatch):
+    counts = []
+
+    def counted_lines(*arguments, **options):
+        lines, n_read = counting_reads(read_lines(*arguments, **options))
+        counts.append(n_read)
+        return lines
+
+    monkeypatch.setattr(text_jobs, "read_lines", counted_lines)
+    with settings(spark, AS_IF_LARGE):
+        paths = (f"{root}/{name}" for name in ("student", "record", "out"))
+        pairs = text_jobs.join_two_inputs(spark, *paths, keep_pairs=True)
+        assert sorted(f"{left}\t{right}" for _, left, right in pairs.collect()) == sorted(PAIRS)
+    assert [n.value for n in counts] == [2 * len(INPUTS[name]) for name in ("student", "record")]
+    assert "Exchange" not in plan_of(pairs)
+
+
+def test_sorting_and_reading_back_store_no_other_copy(spark, tmp_path, monkeypatch):
+    scores = spark.range(1000).selectExpr("string(id) AS line", "id AS k")
+    store = type(scores).checkpoint
+
+    def store_no_lines(df):
+        assert "line" not in df.columns
+        return store(df)
+
+    monkeypatch.setattr(type(scores), "checkpoint", store_no_lines)
+    with settings(spark, AS_IF_LARGE):
+        write_equal_parts(scores, str(tmp_path))
+    placed = read_in_order(spark, str(tmp_path)).select("pos", "line")
+    # The files would now be cut differently than when their lines were counted.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert rows_of(placed) == [(n, str(1000 - n)) for n in range(1, 1001)]
+
+
+def test_new_scores_are_sorted_by_the_cuts_of_an_earlier_run(spark, supplied, awkward, root):
+    cuts = root / "approx_range_bounds"
+    with settings(spark, {KEPT_FOLDER_SETTING: str(root)}):
+        values = [row.cut_k for row in estimates.approx_range_bounds(spark, supplied).collect()]
+        stored = {file: file.read_bytes() for file in cuts.iterdir()}
+        rows = estimates.sort_by_stored_bounds(spark, awkward).collect()
+    assert all(row.part_no == sum(row.k <= cut for cut in values) for row in rows)
+
+    text_jobs.sort_between_cuts(spark, str(cuts), f"{root}/score", f"{root}/out")
+    assert text_in(root / "out") == DESCENDING
+    assert {file: file.read_bytes() for file in cuts.iterdir()} == stored
+    with pytest.raises(MissingInputError):
+        text_jobs.sort_between_cuts(spark, f"{root}/gone", f"{root}/score", f"{root}/out")
