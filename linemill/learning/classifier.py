@@ -1,7 +1,9 @@
-"""Naive Bayes classifiers that see nothing of a line but its text."""
+"""Naive Bayes classifiers that see nothing of a line but its text.
+
+A model is a table with a row for each token that was seen with a label, and it is applied by a
+join. So neither the labels nor the vocabulary need to fit on one machine.
+"""
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,11 @@ from linemill.functions.columns import as_column
 from linemill.functions.fields import split_all
 from linemill.functions.words import letter_runs
 from linemill.operators.joins import lookup_join
-from linemill.operators.ordering import number_rows
+from linemill.sources.scratch import checkpoint
 from linemill.sources.tables import store_table
 
-# Every task gets a copy of the model, a matrix of labels by features. It stays within 32 MiB.
-_MOST_WEIGHTS = 1 << 22
-_FEWEST_FEATURES = 16
+_LABELS_SCHEMA = "label string, log_prior double, log_unseen double"
+_WEIGHTS_SCHEMA = "token string, label string, gain double"
 
 
 def word_tokens(line: Column | str) -> Column:
@@ -34,51 +35,51 @@ def shape_tokens(shape: Column | str) -> Column:
 
 
 def train_classifier(
-    examples: DataFrame,
-    folder: str,
-    *,
-    weight: str | None = None,
-    n_features: int = 1 << 16,
-    smoothing: float = 1.0,
+    examples: DataFrame, folder: str, *, weight: str | None = None, smoothing: float = 1.0
 ) -> None:
-    """Fit a model to (tokens, label) rows and store it, with its labels, under `folder`.
+    """Fit a model to (tokens, label) rows and store its two tables under `folder`.
 
-    `weight` names a column that says for how many equal examples a row stands. Tokens are hashed
-    into at most `n_features` features, so the model does not grow with the vocabulary.
+    `weight` names a column that says for how many equal examples a row stands.
     """
-    numbered = number_rows(examples.select("label").distinct(), ["label"])
-    labels = store_table(
-        numbered.select("label", (F.col("pos") - 1.0).alias("label_no")), f"{folder}/labels"
-    )
-    n_labels = labels.count()
-    if not n_labels:
-        return
-    if n_labels * _FEWEST_FEATURES > _MOST_WEIGHTS:
-        raise ValueError(f"{n_labels} labels are too many for one model")
-    hashed = _hashed(examples, min(n_features, _MOST_WEIGHTS // n_labels))
-    bayes = NaiveBayes(
-        labelCol="label_no",
-        predictionCol="label_no_guess",
-        weightCol=weight or "",
-        smoothing=smoothing,
+    n = F.col("n")
+    weighed = examples.select("tokens", "label", (F.col(weight) if weight else F.lit(1)).alias("n"))
+    each_token = weighed.withColumn("token", F.explode("tokens"))
+    counts = checkpoint(each_token.groupBy("token", "label").agg(F.sum(n).alias("n")))
+    gains = counts.select("token", "label", F.log1p(n / smoothing).alias("gain"))
+    store_table(gains, f"{folder}/weights")
+
+    vocabulary = counts.agg(F.count_distinct("token") + 1).first()[0]
+    unseen = smoothing / (F.sum(n * F.size("tokens")) + smoothing * vocabulary)
+    labels = weighed.groupBy("label").agg(
+        F.log(F.sum(n)).alias("log_prior"), F.log(unseen).alias("log_unseen")
     )
-    bayes.fit(lookup_join(hashed, labels, "label")).write().overwrite().save(f"{folder}/model")
+    store_table(labels, f"{folder}/labels")
 
 
 def classify(rows: DataFrame, folder: str, name: str = "predicted") -> DataFrame:
-    """Replace `tokens` by the label that the stored model predicts, or null if it has no labels."""
-    labels = rows.sparkSession.read.schema("label string, label_no double").parquet(
-        f"{folder}/labels"
+    """Replace `tokens` by the likeliest of the stored model's labels that share one of them.
+
+    A row without any known token gets the commonest label, or null if the model has none. Rows with
+    equal tokens are scored once.
+    """
+    reader = rows.sparkSession.read
+    labels = reader.schema(_LABELS_SCHEMA).parquet(f"{folder}/labels")
+    weights = reader.schema(_WEIGHTS_SCHEMA).parquet(f"{folder}/weights")
+    keyed = rows.withColumn("_bag", F.xxhash64("tokens"))
+
+    bags = keyed.select("_bag", "tokens").distinct()
+    n_tokens, token = F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token")
+    evidence = (
+        lookup_join(bags.select("_bag", n_tokens, token), weights, "token")
+        .groupBy("_bag", "n_tokens", "label")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    score = F.col("log_prior") + F.col("gain") + F.col("n_tokens") * F.col("log_unseen")
+    guesses = (
+        lookup_join(evidence, labels, "label")
+        .groupBy("_bag")
+        .agg(F.max(F.struct(score, "label"))["label"].alias(name))
     )
-    kept = rows.drop("tokens").columns
-    if labels.isEmpty():
-        return rows.select(*kept, F.lit(None).cast("string").alias(name))
-    model = NaiveBayesModel.load(f"{folder}/model").setRawPredictionCol("").setProbabilityCol("")
-    guessed = model.transform(_hashed(rows, model.numFeatures)).select(*kept, "label_no_guess")
-    named = lookup_join(guessed, labels.toDF(name, "label_no_guess"), "label_no_guess", "left")
-    return named.select(*kept, name)
-
-
-def _hashed(rows: DataFrame, n_features: int) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features)
-    return hashing.transform(rows).drop("tokens")
+    commonest = labels.agg(F.max(F.struct("log_prior", "label"))["label"]).scalar()
+    guessed = lookup_join(keyed.drop("tokens"), guesses, "_bag", "left")
+    return guessed.select(*rows.drop("tokens").columns, F.coalesce(name, commonest).alias(name))

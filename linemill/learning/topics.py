@@ -1,24 +1,25 @@
-"""Topics of text files, by online latent Dirichlet allocation (Hoffman et al., 2010)."""
+"""Topics of text files, by variational latent Dirichlet allocation (Hoffman et al., 2010)."""
 
 import math
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from linemill.functions.hashing import hash_slot
 from linemill.learning.classifier import word_tokens
+from linemill.operators.joins import lookup_join
+from linemill.operators.ordering import top_rows
 from linemill.session import shuffle_partitions
-from linemill.sources.scratch import checkpoint
+from linemill.sources.scratch import checkpoint, measured_checkpoint
 from linemill.sources.tables import store_table
 
-_FEWEST_FILES_PER_STEP = 2000
-_FEWEST_FILES_PER_TASK = 100
-_TOPIC_WORDS_SCHEMA = "topic int, pos int, word string, weight double"
-_FILE_TOPICS_SCHEMA = "file_path string, topic int, share double"
+_FEWEST_FILES_PER_TASK = 25
+_LEAST_WORD_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -42,68 +43,93 @@ def discover_topics(
     *,
     n_topics: int = 8,
     n_words: int = 10,
-    vocabulary_size: int = 2000,
+    n_features: int = 1 << 13,
     steps: int = 20,
     seed: int = 0,
 ) -> Topics:
     """Fit topics to the word counts of each file, and store both result tables under `folder`.
 
-    The model's words are the `vocabulary_size` that best tell files apart. The training steps
-    together draw at least as many files as there are, and every file with a word gets its mix.
+    Every file takes part in every step, and every word does, hashed into `n_features` features.
+    A topic's main words are found afterwards, by sharing each file's words out by its mix.
     Fitting starts at random and can merge two themes; another `seed` may part them.
     """
-    spark = lines.sparkSession
     tokens = lines.select("file_path", F.explode(word_tokens("line")).alias("word"))
     counts = checkpoint(tokens.groupBy("file_path", "word").agg(F.count("*").alias("cnt")))
     n_files = counts.agg(F.count_distinct("file_path")).first()[0]
+    amounts = checkpoint(_word_amounts(counts, n_files))
+
+    mixes = lines.sparkSession.createDataFrame([], "file_path string, shares array<double>")
     if n_files:
-        vocabulary = _vocabulary(counts, n_files, vocabulary_size)
-        files = _spread(_file_vectors(counts, vocabulary), n_files)
+        files = _spread(_file_vectors(amounts, n_features), n_files)
         model = LDA(
             k=n_topics,
             maxIter=steps,
-            subsamplingRate=min(max(1 / steps, _FEWEST_FILES_PER_STEP / n_files), 1.0),
+            subsamplingRate=1.0,
             learningOffset=1.0,
             # With a flat prior no file settles on a topic early, so fewer themes end up merged.
             docConcentration=[1.0],
             optimizeDocConcentration=False,
             seed=seed,
         ).fit(files)
-        words = _topic_words(model.describeTopics(n_words), vocabulary)
-        mixes = _file_mixes(model.transform(files), n_topics)
-    else:
-        words = spark.createDataFrame([], _TOPIC_WORDS_SCHEMA)
-        mixes = spark.createDataFrame([], _FILE_TOPICS_SCHEMA)
-    return Topics(store_table(words, f"{folder}/words"), store_table(mixes, f"{folder}/files"))
+        shares = vector_to_array("topicDistribution").alias("shares")
+        mixes = checkpoint(model.transform(files).select("file_path", shares))
+
+    each_share = F.posexplode("shares").alias("topic", "share")
+    weights = (
+        lookup_join(amounts, mixes, "file_path")
+        .select("word", "amount", each_share)
+        .groupBy("topic", "word")
+        .agg(F.sum(F.col("amount") * F.col("share")).alias("weight"))
+    )
+    words = top_rows(weights, [F.desc("weight"), "word"], n_words, keys=["topic"])
+    return Topics(
+        store_table(words.select("topic", "pos", "word", "weight"), f"{folder}/words"),
+        store_table(mixes.select("file_path", each_share), f"{folder}/files"),
+    )
 
 
-def _vocabulary(counts: DataFrame, all_files: int, size: int) -> list[str]:
-    """The words that are frequent but gathered in few files.
+def _word_amounts(counts: DataFrame, all_files: int) -> DataFrame:
+    """(file_path, word, amount): how much each word counts in each file.
 
-    A word that is spread at random says nothing about topics. So each is scored by how many fewer
-    files hold it than chance would have it (residual IDF; Church and Gale, 1995).
+    A word that is spread at random says little about topics. So it is weighed by how many fewer
+    files hold it than chance would have it (residual IDF; Church and Gale, 1995). Counts enter by
+    their logarithm, which keeps one huge file from deciding all topics.
     """
     totals = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_files"))
-    by_chance = all_files * -F.expm1(-F.col("cnt") / all_files)
-    scored = totals.withColumn("score", F.col("cnt") * F.log(by_chance / F.col("n_files")))
-    return [row.word for row in scored.orderBy(F.desc("score"), "word").limit(size).collect()]
+    by_chance = all_files * -F.expm1(-F.col("cnt") / max(all_files, 1))
+    weight = F.greatest(F.log2(by_chance / F.col("n_files")), F.lit(_LEAST_WORD_WEIGHT))
+    weighed = lookup_join(counts, totals.select("word", weight.alias("weight")), "word")
+    amount = (1 + F.log2("cnt")) * F.col("weight")
+    return weighed.select("file_path", "word", amount.alias("amount"))
 
 
-def _file_vectors(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One sparse vector per file.
+def _file_vectors(amounts: DataFrame, n_features: int) -> DataFrame:
+    """One sparse vector per file. SQL can make one only from its JSON form.
 
-    A word enters with the logarithm of its count. That bounds a file's row, however long the file
-    is, and keeps one huge file from deciding all topics.
+    Hash values that no word has get no feature: their prior would let large topics swallow others.
     """
-    known = counts.sparkSession.createDataFrame(pa.table({"known": vocabulary}))
-    repeats = F.array_repeat("word", (F.log2("cnt") + 1).cast("int"))
-    files = (
-        counts.join(F.broadcast(known), F.col("word") == F.col("known"), "left")
+    hashed = amounts.withColumn("slot", hash_slot(n_features, "word"))
+    number = F.row_number().over(Window.orderBy("slot")) - 1
+    numbered = hashed.select("slot").distinct().withColumn("feature", number)
+    slots, seen = measured_checkpoint(numbered, n_used=F.count("*"))
+
+    entries = F.sort_array(F.collect_list(F.struct("feature", "amount"))).alias("entries")
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(seen["n_used"]).alias("size"),
+        F.col("entries.feature").alias("indices"),
+        F.col("entries.amount").alias("values"),
+    )
+    row_type = T.StructType([T.StructField("features", VectorUDT())])
+    features = F.from_json(F.to_json(F.struct(vector.alias("features"))), row_type)["features"]
+    return (
+        hashed.join(F.broadcast(slots), "slot")
+        .groupBy("file_path", "feature")
+        .agg(F.sum("amount").alias("amount"))
         .groupBy("file_path")
-        .agg(F.flatten(F.collect_list(F.when(F.isnotnull("known"), repeats))).alias("words"))
+        .agg(entries)
+        .select("file_path", features.alias("features"))
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    return vectorizer.transform(files).drop("words")
 
 
 def _spread(files: DataFrame, n_files: int) -> DataFrame:
@@ -111,21 +137,3 @@ def _spread(files: DataFrame, n_files: int) -> DataFrame:
     wanted = math.ceil(n_files / _FEWEST_FILES_PER_TASK)
     n_tasks = min(wanted, shuffle_partitions(files.sparkSession))
     return checkpoint(files.repartition(n_tasks, "file_path").sortWithinPartitions("file_path"))
-
-
-def _topic_words(described: DataFrame, vocabulary: list[str]) -> DataFrame:
-    # One literal is built much faster than thousands, and no word holds a space.
-    all_words = F.split(F.lit(" ".join(vocabulary)), " ")
-    terms = described.select("topic", "termWeights", F.posexplode("termIndices").alias("i", "term"))
-    return terms.select(
-        "topic",
-        (F.col("i") + 1).alias("pos"),
-        F.get(all_words, "term").alias("word"),
-        F.get("termWeights", "i").alias("weight"),
-    )
-
-
-def _file_mixes(transformed: DataFrame, n_topics: int) -> DataFrame:
-    """The model gives all zeros to a file without any of its words; that becomes an even mix."""
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    return transformed.select("file_path", shares).replace(0.0, 1 / n_topics, "share")

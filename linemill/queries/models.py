@@ -72,7 +72,7 @@ def learn_line_kind(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = checkpoint(earlier.groupBy(F.col("source").alias("label"), "shape").count())
     model = output_path(spark, "learn_line_kind")
     examples = counts.select(tokens, "label", "count")
-    train_classifier(examples, model, weight="count", n_features=1 << 14, smoothing=0.01)
+    train_classifier(examples, model, weight="count", smoothing=0.01)
     return classify(later.select("source", "line_id", tokens), model, "predicted_source")
 
 

@@ -8,6 +8,7 @@ from statistics import fmean
 import pytest
 
 from linemill.learning.bands import fit_bands
+from linemill.learning.classifier import classify, train_classifier
 from linemill.learning.forecast import forecast, train_forecast
 from linemill.learning.topics import discover_topics
 from linemill.queries import models
@@ -125,3 +126,16 @@ def test_every_file_gets_a_whole_mix_of_topics(spark, tables):
         totals[row.file_path] += row.share
     files = sql_rows(tables, f"SELECT DISTINCT file_path FROM {views.WORDS}")
     assert totals == pytest.approx({path: 1 for (path,) in files})
+
+
+def test_every_word_of_a_large_vocabulary_enters_the_topics(spark, tmp_path):
+    lines = spark.range(6000).selectExpr("'in/' || id % 40 AS file_path", "'w' || id AS line")
+    topics = discover_topics(lines, str(tmp_path), n_topics=2, n_words=10_000, steps=2)
+    assert topics.words.where("weight > 0").count() == 2 * 6000
+    assert topics.files.where("share != 0.5").count() == 2 * 40
+
+
+def test_a_thousand_labels_keep_all_their_tokens(spark, tmp_path):
+    examples = spark.range(20_000).selectExpr("array('t' || id) tokens", "string(id % 1000) label")
+    train_classifier(examples, str(tmp_path))
+    assert classify(examples, str(tmp_path)).where("predicted = label").count() == 20_000
