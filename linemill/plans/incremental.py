@@ -1,16 +1,23 @@
 """Stored tables that are kept current batch by batch, without reading earlier input again.
 
 For all of them the order of the batches does not matter, applying a batch again changes nothing,
-and a stopped run leaves a readable table that the next run completes. A batch is known by its
-name alone, so lines that turn up after their batch was applied need a batch of their own.
+and a stopped run leaves a readable table that the next run completes. Lines that turn up after
+their batch was applied need a batch of their own; under the old name they are refused.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.formats import ENTRY_ORDER, dated_records, roster_entries, valid_scores
+from linemill.formats import (
+    ENTRY_ORDER,
+    RECORD_COLUMNS,
+    dated_records,
+    roster_entries,
+    valid_scores,
+)
 from linemill.functions.fields import join_fields
 from linemill.operators.lines import filter_not_blank
 from linemill.operators.ordering import sort_rows
@@ -18,6 +25,7 @@ from linemill.reports.scores import label_places
 from linemill.reports.words import occurrences
 from linemill.sources import filesystem
 from linemill.sources.merged_table import MergedTable, MergeRule
+from linemill.sources.scratch import checkpoint
 from linemill.sources.text import write_lines
 
 
@@ -25,15 +33,29 @@ class IncrementalTable(ABC):
     """A `MergedTable` together with the way in which raw lines change it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
         self._table = MergedTable(spark, folder, self._rule())
 
     def merge(self, batch: str, lines: DataFrame) -> bool:
         """Apply the lines of a named batch; return False if that batch was applied before."""
-        return self._table.merge(batch, self._changes(lines))
+        stamp = lines.agg(_stamp()).first()[0]
+        if not self._table.is_new(batch, stamp):
+            return False
+        named = self._admit(lines.withColumn("batch", F.lit(batch)), {batch: stamp})
+        return self._table.merge(batch, self._changes(named), stamp)
 
     def merge_all(self, batch: Column, lines: DataFrame) -> list[str]:
-        """Apply one batch per value of an expression over the lines; return the new batches."""
-        return self._table.merge_all(self._changes(lines.withColumn("batch", batch), "batch"))
+        """Apply one batch per value of an expression over the lines; return the new batches.
+
+        Of the batches that were applied before, only the ids are read, to see that none is new.
+        """
+        named = lines.withColumn("batch", batch.cast("string"))
+        found = named.groupBy("batch").agg(_stamp()).collect()
+        new = {name: stamp for name, stamp in found if self._table.is_new(name, stamp)}
+        if new:
+            pending = self._admit(named.where(F.col("batch").isin(list(new))), new)
+            self._table.merge_all(self._changes(pending, "batch"), new)
+        return sorted(new)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -43,6 +65,10 @@ class IncrementalTable(ABC):
         """What earlier runs stored and no reader needs any more."""
         return self._table.unused_paths()
 
+    def _admit(self, lines: DataFrame, stamps: Mapping[str, str]) -> DataFrame:
+        """Those lines of the new batches, which `stamps` names, that are to count."""
+        return lines
+
     @abstractmethod
     def _rule(self) -> MergeRule:
         """The stored columns and how they combine."""
@@ -95,9 +121,8 @@ class CurrentRoster(IncrementalTable):
 class LatestMarks(IncrementalTable):
     """(key, subject, mark, exam_date, n_attempts) of each student's latest exam in each subject.
 
-    Repeated deliveries of a record count as one attempt if they fall into one batch. They do
-    whenever batches are cut by file, time or id, since deliveries agree in all three. Pass a feed
-    that is cut by arrival through the `FirstDeliveries` stream first.
+    Repeated deliveries of a record count as one attempt, whichever batches they come in. For that,
+    the ids that each batch has counted are kept in `<folder>/counted`.
     """
 
     def read(self) -> DataFrame:
@@ -111,10 +136,32 @@ class LatestMarks(IncrementalTable):
             {"exam": F.max("exam"), "n_attempts": F.sum("n_attempts")},
         )
 
-    def _changes(self, lines: DataFrame, *kept: str) -> DataFrame:
-        exam = ("exam_date", "line_id", "mark")
-        attempts = dated_records(lines).select(*kept, "key", "subject", *exam).distinct()
-        return attempts.withColumns({"exam": F.struct(*exam), "n_attempts": F.lit(1)})
+    def _admit(self, lines: DataFrame, stamps: Mapping[str, str]) -> DataFrame:
+        """The first delivery of each record. Its id is stored now but holds once its batch does."""
+        spark, folder = lines.sparkSession, f"{self._folder}/counted"
+        times = lines.agg(*(end(F.unix_micros("file_time")) for end in (F.min, F.max))).first()
+        # Copies share their file time, so Parquet can skip the ids of other periods.
+        period = (F.timestamp_micros(F.lit(time or 0)) for time in times)
+        counted = (
+            spark.read.schema("line_id bigint, file_time timestamp, stamp string")
+            .option("recursiveFileLookup", True)
+            .parquet(*filesystem.matches(spark, folder))
+            .where(F.col("file_time").between(*period))
+            .where(F.col("stamp").isin(list(self._table.stamps.values())))
+        )
+        records = dated_records(lines).select("line_id", "batch", "file_time", *RECORD_COLUMNS)
+        earliest = F.min(F.struct(*records.columns[1:])).alias("delivery")
+        firsts = records.groupBy("line_id").agg(earliest).select("line_id", "delivery.*")
+        new = checkpoint(firsts.join(counted, "line_id", "left_anti"))
+
+        stamp = F.map_from_arrays(F.lit(list(stamps)), F.lit(list(stamps.values())))[F.col("batch")]
+        ids = new.select("line_id", "file_time", stamp.alias("stamp"))
+        ids.write.mode("append").parquet(filesystem.OwnFolder(spark, folder, "ids").path)
+        return new
+
+    def _changes(self, records: DataFrame, *kept: str) -> DataFrame:
+        exam = F.struct("exam_date", "line_id", "mark").alias("exam")
+        return records.select(*kept, "key", "subject", exam, F.lit(1).alias("n_attempts"))
 
 
 class BestScores(IncrementalTable):
@@ -194,3 +241,9 @@ def id_batches(lines: DataFrame, n_batches: int) -> Column:
     ends = [*(cuts or []), last_id]
     number = sum((F.col("line_id") > cut).cast("int") for cut in ends[:-1])
     return F.get(F.lit([f"{i:04d}-to-{end}" for i, end in enumerate(ends)]), number)
+
+
+def _stamp() -> Column:
+    """An aggregate that changes when a batch gains, loses or exchanges a line."""
+    checksum = F.zeroifnull(F.sum(F.hash("line_id")))
+    return F.format_string("%d lines (%x)", F.count("*"), checksum)

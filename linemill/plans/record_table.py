@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.formats import RECORD_COLUMNS, checked_records
-from linemill.sources.weekly_table import WeeklyTable, weeks_of
+from linemill.sources.weekly_table import WeeklyTable, spans_of
 
 _TYPED_SCHEMA = (
     "line_id bigint, file_time timestamp, key string, subject string, mark int, exam_date date"
@@ -23,14 +23,14 @@ class RecordTable:
 
     def load(self, lines: DataFrame) -> None:
         """Add the lines whose `line_id` is new. After a stop, loading them again finishes it."""
-        weeks = weeks_of(lines)
+        spans = spans_of(lines)
         checked, is_good = checked_records(lines), F.col("status") == "loaded"
         good = checked.where(is_good).select("line_id", "file_time", *RECORD_COLUMNS)
         bad = checked.where(~is_good).select(
             "line_id", "file_time", "file_path", "line", F.col("status").alias("reason")
         )
-        self.records.append_new(good, "line_id", weeks)
-        self.quarantine.append_new(bad, "line_id", weeks)
+        self.records.append_new(good, "line_id", spans)
+        self.quarantine.append_new(bad, "line_id", spans)
 
     def outcomes(self) -> DataFrame:
         """(line_id, status, key, subject, mark, exam_date) for every line ever loaded."""

@@ -1,20 +1,17 @@
 """A keyed Parquet table that takes in each batch exactly once."""
 
-import json
+from collections import ChainMap
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linemill.errors import TableStateError
 from linemill.sources import filesystem
+from linemill.sources.layers import Layers, layers_to_fold
 from linemill.sources.scratch import scratch_path
 
-_LAYERS_PER_FOLD = 4
-_STATE_NOTE = "_state.json"
-
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -34,122 +31,107 @@ class MergeRule:
         return rows.groupBy(*more_keys, *self.keys).agg(*columns)
 
 
-@dataclass(frozen=True)
-class _State:
-    """A table after some batch.
-
-    `layers` gives the number of batches in each live layer, and `absorbed` the layers that were
-    live until that batch. `batches` holds the names of all named batches so far.
-    """
-
-    layers: dict[str, int] = field(default_factory=dict)
-    absorbed: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
-
-
 class MergedTable:
     """One row per key, updated batch by batch. One job at a time may write to it.
 
     Rewriting a large table for every small batch would cost far more than the batch. So a batch is
-    written as a layer, a subfolder with its changed keys, and reading merges the layers. Whenever
-    four layers would hold equally many batches, they are folded into one.
+    written as one of its `Layers`, with only the changed keys, and reading merges the layers.
 
-    A layer takes effect when it is marked finished. A stop at any moment therefore leaves the table
-    as it was before or after the batch.
+    A named batch comes with a stamp that stands for its content. The same name may come again with
+    the same stamp, which changes nothing. With another stamp it is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: MergeRule) -> None:
         self._spark = spark
         self._folder = folder
         self._rule = rule
-        self._state = self._stored_state()
+        self._layers = Layers(spark, folder)
+        self._newest = self._layers.newest()
+        self._sizes: dict[str, int] = self._layers.note(self._newest).get("layers", {})
+        self._stamps_in = {name: self._layers.note(name)["batches"] for name in self._sizes}
         self._written: dict[str, filesystem.OwnFolder] = {}
 
     @property
     def version(self) -> int:
         """The number of batches applied so far."""
-        return sum(self._state.layers.values())
+        return sum(self._sizes.values())
+
+    @property
+    def stamps(self) -> dict[str, str]:
+        """The stamp of each named batch that has been applied."""
+        return dict(ChainMap(*self._stamps_in.values()))
 
     def read(self) -> DataFrame:
         """The current rows. They stay readable until two more batches have been applied."""
-        rows = self._read_layers(self._state.layers)
-        return rows if len(self._state.layers) <= 1 else self._rule.apply(rows).select(rows.columns)
-
-    def merge(self, batch: str, changes: DataFrame) -> bool:
+        rows = self._read_layers(self._sizes)
+        return rows if len(self._sizes) <= 1 else self._rule.apply(rows).select(rows.columns)
+
+    def is_new(self, batch: str, stamp: str) -> bool:
+        """Whether a batch has yet to be applied. Fails if it was, with other content."""
+        earlier = self.stamps.get(batch)
+        if earlier not in (None, stamp):
+            raise TableStateError(
+                f"batch {batch} of {self._folder} was applied as {earlier} and is now {stamp}; "
+                "give the new rows a batch of their own"
+            )
+        return earlier is None
+
+    def merge(self, batch: str, changes: DataFrame, stamp: str = "") -> bool:
         """Apply the rows of a named batch; return False if that batch was applied before."""
-        if batch in self._state.batches:
-            return False
-        self._commit(self._rule.apply(changes), [batch])
-        return True
+        if is_new := self.is_new(batch, stamp):
+            self._commit(self._rule.apply(changes), {batch: stamp})
+        return is_new
 
     def merge_numbered(self, number: int, changes: DataFrame) -> None:
         """Apply a stream's batch unless that was done. They count from 0, so no names pile up."""
         if number > self.version:
             raise TableStateError(f"{self._folder} lacks the batches before number {number}")
         if number == self.version:
-            self._commit(self._rule.apply(changes), [])
+            self._commit(self._rule.apply(changes), {})
 
-    def merge_all(self, changes: DataFrame) -> list[str]:
-        """Apply one batch per value of the column `batch`, in name order; return the new batches.
+    def merge_all(self, changes: DataFrame, stamps: Mapping[str, str]) -> None:
+        """Apply the new batches that `stamps` names, in name order, by the column `batch`.
 
         The rows are read and reduced once, however many batches they make.
         """
-        pending = changes.where(~F.col("batch").cast("string").isin(self._state.batches))
         landing = scratch_path(self._spark, "batches")
-        self._rule.apply(pending, "batch").write.partitionBy("batch").parquet(landing)
-
-        applied = []
-        reader = self._spark.read.schema(self._rule.schema)
-        for name in filesystem.names_in(self._spark, landing):
-            if name.startswith("batch="):
-                batch = unquote(name.removeprefix("batch="))
-                self._commit(reader.parquet(f"{landing}/{name}"), [batch])
-                applied.append(batch)
-        return applied
+        self._rule.apply(changes, "batch").write.partitionBy("batch").parquet(landing)
+        folders = {unquote(name): name for name in filesystem.names_in(self._spark, landing)}
+        for batch, stamp in sorted(stamps.items()):
+            folder = folders.get(f"batch={batch}")
+            rows = self._read([f"{landing}/{folder}"] if folder else [])
+            if self.is_new(batch, stamp):
+                self._commit(rows, {batch: stamp})
 
     def unused_paths(self) -> list[str]:
         """The layers that no reader needs any more; they may be removed while no job is writing.
 
         A run removes those that it wrote itself, and leaves those of earlier runs to its operator.
         """
-        state = self._stored_state()
-        needed = {*state.layers, *state.absorbed}
-        return [self._path(name) for name in self._layer_names() if name not in needed]
-
-    def _commit(self, rows: DataFrame, names: list[str]) -> None:
-        before, size = self._state, 1
-        while list(before.layers.values()).count(size) == _LAYERS_PER_FOLD - 1:
-            size *= _LAYERS_PER_FOLD
-        kept = {name: n_batches for name, n_batches in before.layers.items() if n_batches >= size}
-        absorbed = [name for name in before.layers if name not in kept]
+        state = self._layers.note(self._layers.newest())
+        needed = {*state.get("layers", []), *state.get("absorbed", [])}
+        return [self._layers.path(name) for name in self._layers.names() if name not in needed]
+
+    def _commit(self, rows: DataFrame, stamps: dict[str, str]) -> None:
+        absorbed = layers_to_fold(self._sizes)
         if absorbed:
             rows = self._rule.apply(rows.unionByName(self._read_layers(absorbed)))
-
-        layer = filesystem.OwnFolder(self._spark, self._path(), f"{self.version + 1:010d}")
-        after = _State({**kept, layer.name: size}, absorbed, before.batches + names)
+        layer = self._layers.begin(self._newest)
         rows.write.mode("append").parquet(layer.path)
-        filesystem.write_note(self._spark, f"{layer.path}/{_STATE_NOTE}", json.dumps(asdict(after)))
-        if self._stored_state() != before:
-            raise TableStateError(f"another job has written to {self._folder}")
-        filesystem.mark_finished(self._spark, layer.path)
-
-        self._state, self._written[layer.name] = after, layer
-        for name in self._written.keys() - after.layers - set(absorbed):
-            self._written.pop(name).delete()
 
-    def _stored_state(self) -> _State:
-        """The state that the newest finished layer records."""
-        for name in reversed(self._layer_names()):
-            if filesystem.is_finished(self._spark, self._path(name)):
-                note = filesystem.read_note(self._spark, self._path(name, _STATE_NOTE))
-                return _State(**json.loads(note))
-        return _State()
+        sizes = {name: size for name, size in self._sizes.items() if name not in absorbed}
+        sizes[layer.name] = self.version + 1 - sum(sizes.values())
+        stamps = dict(ChainMap(stamps, *(self._stamps_in[name] for name in absorbed)))
+        note = {"layers": sizes, "absorbed": absorbed, "batches": stamps}
+        self._layers.commit(layer, note, self._newest)
 
-    def _layer_names(self) -> list[str]:
-        return filesystem.names_in(self._spark, self._path())
+        self._newest, self._sizes, self._written[layer.name] = layer.name, sizes, layer
+        self._stamps_in = {name: self._stamps_in.get(name, stamps) for name in sizes}
+        for name in self._written.keys() - sizes - set(absorbed):
+            self._written.pop(name).delete()
 
     def _read_layers(self, names: Iterable[str]) -> DataFrame:
-        return self._spark.read.schema(self._rule.schema).parquet(*map(self._path, names))
+        return self._read(map(self._layers.path, names))
 
-    def _path(self, *names: str) -> str:
-        return "/".join([self._folder, "layers", *names])
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._rule.schema).parquet(*paths)

@@ -1,64 +1,136 @@
-"""An append-only Parquet table with one subfolder per week of `file_time`."""
+"""An append-only Parquet table, filed by the week of `file_time`."""
 
-import uuid
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.times import utc_week
 from linemill.sources import filesystem
+from linemill.sources.layers import Layers, layers_to_fold
 
+_EPOCH = date(1970, 1, 1)
 
-def weeks_of(rows: DataFrame) -> list[date]:
-    """The Mondays of the weeks that hold some row's file_time; the calendar bounds their number."""
-    return [row[0] for row in rows.select(utc_week("file_time")).distinct().collect()]
+
+class TimeSpan(NamedTuple):
+    """The times from `first` to `last` inclusive, in microseconds since 1970."""
+
+    first: int
+    last: int
+
+    def widened(self, microseconds: int) -> "TimeSpan":
+        """The span with a margin on both sides."""
+        return TimeSpan(self.first - microseconds, self.last + microseconds)
+
+    def weeks(self) -> list[str]:
+        """The Mondays of the UTC weeks that the span touches."""
+        first, last = (_EPOCH + timedelta(microseconds=time) for time in self)
+        days = range(-first.weekday(), (last - first).days + 1, 7)
+        return [(first + timedelta(days=n)).isoformat() for n in days]
+
+
+def spans_of(rows: DataFrame) -> list[TimeSpan]:
+    """The span of the rows' file times within each week; the calendar bounds their number."""
+    time = F.unix_micros("file_time")
+    weekly = rows.groupBy(utc_week("file_time")).agg(F.min(time), F.max(time))
+    return [TimeSpan(*row[1:]) for row in weekly.collect()]
 
 
 class WeeklyTable:
-    """Rows filed by week, so that a batch is compared only with the weeks that it touches.
+    """Rows filed by week and sorted by time, so that a batch reads only the times that it needs.
 
-    One job at a time may write to it. Files appear whole, so it is readable after any stop.
+    A batch adds a piece to each week that it touches, and pieces are folded together as they pile
+    up. So a week has only a few files, however many batches have added to it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self._spark = spark
-        self._folder = folder
         self._schema = schema
+        self._layers = Layers(spark, folder)
+        self._written: dict[str, filesystem.OwnFolder] = {}
 
-    def read(self, weeks: Iterable[date] | None = None) -> DataFrame:
-        """The rows of the given weeks, or of all. Other weeks are not even listed."""
-        names = {n for n in filesystem.names_in(self._spark, self._folder) if n.startswith("week=")}
-        if weeks is not None:
-            names &= {f"week={week.isoformat()}" for week in weeks}
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        if names and weeks is None:
-            return reader.parquet(self._folder)
-        return reader.parquet(*(f"{self._folder}/{name}" for name in sorted(names)))
+    def read(self, spans: Sequence[TimeSpan] | None = None) -> DataFrame:
+        """The rows within the spans, or all. They stay readable until two more batches are in."""
+        weeks = self._layers.note(self._layers.newest()).get("weeks", {})
+        if spans is None:
+            return self._read_pieces(_pieces(weeks))
+        touched = {week: weeks.get(week, {}) for span in spans for week in span.weeks()}
+        return self._read_pieces(_pieces(touched)).where(_is_within(spans))
 
-    def append_new(self, rows: DataFrame, id_column: str, weeks: Iterable[date]) -> None:
+    def append_new(self, rows: DataFrame, id_column: str, spans: Sequence[TimeSpan]) -> None:
         """Append one row for each id that is not stored yet; repeating the call adds nothing.
 
-        `rows` must lie within `weeks`, and rows with the same id must be copies.
+        `rows` must lie within `spans`, and rows with the same id must be copies.
         """
-        stored_ids = self.read(weeks).select(id_column)
+        stored_ids = self.read(spans).select(id_column)
         new = rows.dropDuplicates([id_column]).join(stored_ids, id_column, "left_anti")
-        self.put_batch(new, uuid.uuid4().hex)
+        self.put_batch(new, spans)
 
-    def put_batch(self, rows: DataFrame, batch: str) -> None:
-        """Add the rows of a named batch, replacing what an earlier attempt at it left.
+    def put_batch(
+        self, rows: DataFrame, spans: Sequence[TimeSpan], number: int | None = None
+    ) -> None:
+        """Add rows that lie within `spans`. A stream's batch `number` is not added twice."""
+        newest = self._layers.newest()
+        before = self._layers.note(newest)
+        if number is not None and number == before.get("number"):
+            return
+        weeks = before.get("weeks", {})
+        folded = {w: layers_to_fold(weeks.get(w, {})) for span in spans for w in span.weeks()}
 
-        A plain append would also publish the files that a stopped run left in `_temporary`, and so
-        repeat their rows. This kind of write stages its files in a folder of its own.
-        """
+        layer = self._layers.begin(newest)
         (
-            rows.withColumn("week", utc_week("file_time"))
+            self._read_pieces(_pieces(folded))
+            .unionByName(rows)
+            .withColumn("week", utc_week("file_time"))
             # Few files per week; Spark splits a week that is too large for one task.
             .hint("rebalance", F.col("week"))
-            .withColumn("batch", F.lit(batch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("week", "batch")
-            .parquet(self._folder)
+            .sortWithinPartitions("week", "file_time")
+            .write.mode("append")
+            .partitionBy("week")
+            .parquet(layer.path)
         )
+        for name in filesystem.names_in(self._spark, layer.path):
+            if (week := name.removeprefix("week=")) != name:
+                sizes = weeks.setdefault(week, {})
+                sizes[layer.name] = 1 + sum(map(sizes.pop, folded.get(week, [])))
+        self._layers.commit(layer, {"weeks": weeks, "folded": folded, "number": number}, newest)
+
+        self._written[layer.name] = layer
+        self._delete_own(_pieces(before.get("folded", {})), _pieces(weeks) + _pieces(folded))
+
+    def unused_paths(self) -> list[str]:
+        """The pieces that no reader needs any more; they may be removed while no job is writing.
+
+        A run removes those that it wrote itself, and leaves those of earlier runs to its operator.
+        """
+        state = self._layers.note(self._layers.newest())
+        needed = {*_pieces(state.get("weeks", {})), *_pieces(state.get("folded", {}))}
+        paths = filesystem.matches(self._spark, self._layers.path("*", "week=*"))
+        return [path for path in paths if tuple(path.split("/")[-2:]) not in needed]
+
+    def _delete_own(self, unused: list[tuple[str, str]], needed: list[tuple[str, str]]) -> None:
+        for layer, name in unused:
+            if layer in self._written:
+                self._written[layer].delete(name)
+        for layer in self._written.keys() - {layer for layer, _ in needed} - {max(self._written)}:
+            self._written.pop(layer).delete()
+
+    def _read_pieces(self, pieces: list[tuple[str, str]]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(self._layers.path(*piece) for piece in pieces))
+
+
+def _pieces(layers_by_week: dict) -> list[tuple[str, str]]:
+    """(layer, subfolder) of each week's part of each of its layers."""
+    return [(layer, f"week={week}") for week, layers in layers_by_week.items() for layer in layers]
+
+
+def _is_within(spans: Sequence[TimeSpan]) -> Column:
+    """A test that Parquet can answer from its statistics, nested evenly to stay shallow."""
+    if len(spans) > 1:
+        return _is_within(spans[::2]) | _is_within(spans[1::2])
+    if not spans:
+        return F.lit(False)
+    return F.col("file_time").between(*(F.timestamp_micros(F.lit(time)) for time in spans[0]))

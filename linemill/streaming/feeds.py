@@ -1,6 +1,7 @@
 """Streams of lines."""
 
 import math
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from linemill.sources.tables import LINE_SCHEMA
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
+_FILES_PER_COPY = 100_000
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -20,21 +22,20 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) ->
 def replay_table(spark: SparkSession, path: str, staging: str, n_batches: int = 3) -> DataFrame:
     """Stream a stored line table in about `n_batches` batches, to backfill a streaming job.
 
-    The table is read in place, unless it has too few files to make that many batches. It is then
-    cut into files under `staging`, once, so that a resumed job meets the same files.
+    A batch is made of whole files, so the table is first recut into files under `staging`. That
+    step is a stream itself: called again, it adds just the files that the table has gained.
     """
     filesystem.refuse_overlap(spark, [staging], [path])
-    reader = spark.read.schema(LINE_SCHEMA)
-
-    def stream(folder: str) -> DataFrame:
-        n_files = len(reader.parquet(folder).inputFiles())
-        return read_feed(spark, folder, max(n_files // n_batches, 1))
-
-    if not filesystem.is_finished(spark, staging):
-        table = reader.parquet(path)
-        if len(table.inputFiles()) >= max(n_batches, 2):
-            return stream(path)
-        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches))
-        writer.mode("overwrite").parquet(staging)
-        filesystem.mark_finished(spark, staging)
-    return stream(staging)
+    reader, files = spark.read.schema(LINE_SCHEMA), f"{staging}/files"
+    rows_per_file = math.ceil(reader.parquet(path).count() / n_batches)
+    # As a pattern, the path may name a single file as well as a folder.
+    folder, name = posixpath.split(path.rstrip("/"))
+    (
+        read_feed(spark, posixpath.join(folder, f"{{{name}}}"), _FILES_PER_COPY)
+        .writeStream.trigger(availableNow=True)
+        .options(checkpointLocation=f"{staging}/progress", maxRecordsPerFile=rows_per_file)
+        .start(files, "parquet")
+        .awaitTermination()
+    )
+    n_files = filesystem.n_input_files(reader.parquet(files))
+    return read_feed(spark, files, max(n_files // n_batches, 1))

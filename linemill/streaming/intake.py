@@ -8,7 +8,7 @@ from linemill.formats import routed_scores
 from linemill.functions.numbers import ValueRanges
 from linemill.sources import filesystem
 from linemill.sources.tables import LINE_SCHEMA
-from linemill.sources.weekly_table import WeeklyTable, weeks_of
+from linemill.sources.weekly_table import WeeklyTable, spans_of
 from linemill.streaming.job import StreamJob
 
 _REJECTS = "rejects"
@@ -61,4 +61,4 @@ class FirstDeliveries(StreamJob):
         return lines.writeStream.foreachBatch(self._take)
 
     def _take(self, lines: DataFrame, _batch_id: int) -> None:
-        self._table.append_new(lines, "line_id", weeks_of(lines))
+        self._table.append_new(lines, "line_id", spans_of(lines))

@@ -1,6 +1,5 @@
 """Streams that join: with a lookup, and with a second stream."""
 
-import math
 from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -16,7 +15,7 @@ from linemill.reports.matching import keyed_sides
 from linemill.sources import filesystem
 from linemill.sources.tables import LINE_SCHEMA
 from linemill.sources.text import LEFT_TAG, RIGHT_TAG
-from linemill.sources.weekly_table import WeeklyTable, weeks_of
+from linemill.sources.weekly_table import WeeklyTable, spans_of
 from linemill.streaming.job import StreamJob
 
 _ENRICHED_SCHEMA = "line_id bigint, key string, name string, f1 string, f2 string"
@@ -98,16 +97,15 @@ class PairedStreams(StreamJob):
     """Append every pair of a left and a right line with equal keys, written `within` each other.
 
     Spark's own join of two streams holds a key's rows in one task and needs a watermark to forget
-    any. Here the lines seen so far are filed by week in `<folder>/seen`, and each batch reads only
-    the weeks near its own lines. Give the smaller feed as the left one: while its share of those
-    weeks is small enough to broadcast, the right lines are joined without a shuffle.
+    any. Here the lines seen so far are filed by time in `<folder>/seen`, and of either side a batch
+    reads only the times near its own lines of the other. Give the smaller feed as the left one:
+    while its share of those is small enough to broadcast, the right lines are not shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = _WEEK) -> None:
         if within <= timedelta(0):
             raise ValueError("the time span must be positive")
         super().__init__(spark, folder)
-        self._reach = math.ceil(within / _WEEK)
         self._within = within // timedelta(microseconds=1)
         self._seen = WeeklyTable(spark, f"{folder}/seen", _SEEN_SCHEMA)
 
@@ -119,12 +117,16 @@ class PairedStreams(StreamJob):
 
     def _take(self, lines: DataFrame, batch_id: int) -> None:
         new = lines.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        steps = range(-self._reach, self._reach + 1)
-        weeks = {week + step * _WEEK for week in weeks_of(new) for step in steps}
-        earlier = self._seen.read(weeks).where(F.col("batch_id") < batch_id)
-        pairs = self._pairs(earlier.unionByName(new), new).union(self._pairs(new, earlier))
-        self._write_batch(pairs, "pairs", batch_id)
-        self._seen.put_batch(new, str(batch_id))
+        spans = {tag: spans_of(new.where(F.col("tag") == tag)) for tag in (LEFT_TAG, RIGHT_TAG)}
+
+        def earlier_near(tag: int) -> DataFrame:
+            near = [span.widened(self._within) for span in spans[tag]]
+            return self._seen.read(near).where(F.col("batch_id") < batch_id)
+
+        with_new_right = self._pairs(earlier_near(RIGHT_TAG).unionByName(new), new)
+        with_new_left = self._pairs(new, earlier_near(LEFT_TAG))
+        self._write_batch(with_new_right.union(with_new_left), "pairs", batch_id)
+        self._seen.put_batch(new, spans[LEFT_TAG] + spans[RIGHT_TAG], batch_id)
 
     def _pairs(self, for_left: DataFrame, for_right: DataFrame) -> DataFrame:
         """Pair the left lines of one table with the right lines of another.

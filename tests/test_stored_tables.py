@@ -13,14 +13,15 @@ from linemill.plans.record_table import RecordTable
 from linemill.queries import incremental as statements
 from linemill.sources import filesystem, scratch
 from linemill.sources.merged_table import MergedTable, MergeRule
-from linemill.sources.tables import read_table, store_table
-from linemill.sources.weekly_table import WeeklyTable
+from linemill.sources.tables import LINE_SCHEMA, read_table, store_table
+from linemill.sources.weekly_table import WeeklyTable, spans_of
 from tests.support import (
     Stopped,
     assert_matches_sql,
     day,
     line_table,
     lines_frame,
+    plan_of,
     rows_of,
     stop_at,
     text_in,
@@ -113,6 +114,45 @@ def test_a_restart_applies_only_the_remaining_months(spark, awkward, tmp_path):
     assert_matches_sql(totals, awkward, statements.WORD_COUNT_MERGE_SQL)
 
 
+def test_late_lines_under_an_applied_batch_name_are_refused(spark, tmp_path):
+    totals, month = WordTotals(spark, str(tmp_path)), utc_month("file_time")
+    [name] = totals.merge_all(month, lines_frame(spark, ["early"]))
+    grown = lines_frame(spark, ["early", "late"])
+    with pytest.raises(TableStateError, match="a batch of their own"):
+        totals.merge_all(month, grown)
+    with pytest.raises(TableStateError, match="a batch of their own"):
+        WordTotals(spark, str(tmp_path)).merge(name, grown)
+    assert totals.merge("late", grown.where("line = 'late'"))
+    assert rows_of(totals.read().select("word", "cnt")) == [("early", 1), ("late", 1)]
+
+
+def test_a_record_in_two_batches_is_one_attempt_despite_a_stop(spark, tmp_path):
+    lines = lines_frame(spark, [f"1,art,{n}0,2024-01-0{n}" for n in (1, 2, 3)])
+    marks = LatestMarks(spark, str(tmp_path))
+    marks.merge("a", lines.where("line_id < 1"))
+    with stop_at(filesystem, "mark_finished"), pytest.raises(Stopped):
+        marks.merge("b", lines.where("line_id < 2"))
+    marks.merge("c", lines)
+    marks.merge("b", lines.where("line_id < 2"))
+    assert rows_of(marks.read()) == [("1", "art", 30, day(2).date(), 3)]
+
+
+def test_a_week_keeps_few_files_however_many_batches_add_to_it(spark, tmp_path):
+    table = WeeklyTable(spark, str(tmp_path), LINE_SCHEMA)
+    for n in range(22):
+        rows = spark.createDataFrame(line_table((n, "f", day(d + n / 10), "") for d in (0, 7)))
+        table.put_batch(rows, spans_of(rows), n)
+        assert len(list(tmp_path.rglob("week=2024-01-01/part-*"))) <= 7
+    table.put_batch(rows, spans_of(rows), n)
+    assert rows_of(table.read().groupBy("line_id").count()) == [(n, 2) for n in range(22)]
+    assert table.unused_paths() == []
+
+    near = table.read(spans_of(rows.limit(1)))
+    assert rows_of(near) == rows_of(rows.limit(1))
+    assert "GreaterThanOrEqual(file_time" in plan_of(near)
+    assert all("week=2024-01-01" in file for file in near.inputFiles())
+
+
 def test_only_a_newer_entry_revives_a_removed_student(spark, tmp_path):
     roster = CurrentRoster(spark, str(tmp_path))
 

@@ -12,7 +12,9 @@ from linemill.errors import MissingInputError
 from linemill.formats import usable_names
 from linemill.operators.joins import Lookup
 from linemill.queries import streams as statements
+from linemill.session import settings
 from linemill.sources import filesystem
+from linemill.sources.scratch import KEPT_FOLDER_SETTING
 from linemill.sources.tables import read_table, table_path
 from linemill.streaming import intake, joins, totals
 from linemill.streaming.feeds import read_feed, replay_table
@@ -137,3 +139,15 @@ def test_a_replayed_table_arrives_in_several_batches(spark, awkward, tmp_path):
     running = intake.RoutedScores(spark, str(tmp_path)).start(feed)
     running.awaitTermination()
     assert sorted(batch.numInputRows for batch in running.recentProgress) == [166, 167, 167]
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3])
+def test_a_replay_takes_up_a_file_that_was_added_since(spark, tmp_path, n_files):
+    table = tmp_path / "text_lines.parquet"
+    for _ in range(n_files):
+        deliver_lines(table, "old")
+    with settings(spark, {KEPT_FOLDER_SETTING: f"{tmp_path}/kept"}):
+        statements.stream_word_count(spark, str(tmp_path))
+        deliver_lines(table, "new")
+        counts = statements.stream_word_count(spark, str(tmp_path))
+    assert rows_of(counts) == [("new", 1), ("old", n_files)]
