@@ -5,9 +5,9 @@ into a common bucket, and within a bucket the overlap of the shingle bags is ver
 task sends on one link per text, never the pairs; classes are the connected components of the links.
 
 A large bucket is cut into blocks, which are first searched each on its own. Blocks differ from band
-to band, so that alone joins up a group of near copies. What is then still outside a bucket's main
-class is compared with all its blocks, unless it is provably too original to match anything. So no
-bucket is capped, and no link within a bucket is lost.
+to band, so that alone joins up a group of near copies. The large buckets are then merged by their
+main class. What is still outside that class is compared with all their texts, unless it is provably
+too original to match any. So no bucket is capped, and no link within a bucket is lost.
 """
 
 from collections.abc import Iterator
@@ -23,6 +23,7 @@ from linemill.functions.hashing import hash_slot
 from linemill.llm import arrays, bag_minhash
 from linemill.llm.shingles import Shingles
 from linemill.llm.tasks import MIB, Batches, Columns, map_runs, whole_text, with_results
+from linemill.operators.aggregates import with_group_total
 from linemill.operators.graphs import component_roots
 from linemill.operators.joins import Lookup, lookup_join, semi_join
 from linemill.session import shuffle_partitions
@@ -74,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 def _classify(docs: DataFrame, matching: Matching) -> tuple[DataFrame, Lookup]:
     """Every (doc_id, digest), and the (class_id, class_size, leads) of those that have company."""
     texts = docs.select("doc_id", whole_text(), _digest())
-    schema = "n_shingles bigint, buckets array<bigint>"
+    schema = "size bigint, buckets array<bigint>"
     signing = with_results(texts, partial(_sign, matching), schema, slice_bytes=MIB // 8)
     signed = ScratchTable(signing.drop("text"), "signatures").rows
     roots = _roots(signed.drop("doc_id").distinct(), texts.select("digest", "text"), matching)
@@ -106,21 +107,23 @@ def _roots(signed: DataFrame, texts: DataFrame, matching: Matching) -> Lookup:
 
     crowded = places.where(F.col("n_blocks") > 1)
     if not crowded.isEmpty():
-        hopeful = _sharing_enough(semi_join(wanted.rows, crowded, "digest"), matching)
-        tiles = _tiles_across_blocks(_with_root(semi_join(crowded, hopeful, "digest"), roots))
+        sizes = crowded.select("digest", "size").distinct()
+        hopeful = _sharing_enough(lookup_join(wanted.rows, sizes, "digest"), matching)
+        tiles = _tiles_of_strays(_crowds(_with_root(crowded, roots), hopeful, matching.threshold))
         roots = components(_links(tiles, wanted.rows, matching).union(roots.rows))
     wanted.delete()
     return roots
 
 
 def _places(signed: DataFrame, matching: Matching) -> DataFrame:
-    """(bucket, digest, load, n_blocks, block) for the buckets with more than one text.
+    """(bucket, digest, size, load, n_blocks, block) for the buckets with more than one text.
 
     `load` is the share of a block that a text takes. Buckets with the same texts are kept once.
     """
-    by_size = F.col("n_shingles") / matching.block_shingles
+    by_size = F.col("size") / matching.block_shingles
     load = F.greatest(by_size, F.lit(1 / matching.block_texts))
-    entries = signed.select(F.explode("buckets").alias("bucket"), "digest", load.alias("load"))
+    bucket = F.explode("buckets").alias("bucket")
+    entries = signed.select(bucket, "digest", "size", load.alias("load"))
     buckets = (
         entries.groupBy("bucket")
         .agg(
@@ -136,35 +139,41 @@ def _places(signed: DataFrame, matching: Matching) -> DataFrame:
     return placed.withColumn("block", hash_slot(F.col("n_blocks"), "digest", "bucket"))
 
 
-def _tiles_across_blocks(places: DataFrame) -> DataFrame:
-    """(digest, tile, seeks): the texts outside a bucket's main class, against all its blocks."""
-    classes = places.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
-    mixed = (
-        classes.groupBy("bucket")
-        .agg(
-            F.max(F.struct("load", "root"))["root"].alias("main"),
-            (F.floor(F.sum("load") - F.max("load")) + 1).alias("n_stray_blocks"),
-            F.count("*").alias("n_classes"),
-        )
-        .where(F.col("n_classes") > 1)
+def _crowds(places: DataFrame, hopeful: DataFrame, threshold: float) -> DataFrame:
+    """(main, digest, root, load): the `hopeful` texts of the buckets with one main class, once.
+
+    A text is left out if all that it shares would not suffice against the shortest one there.
+    """
+    classes = places.groupBy("bucket", "root").count()
+    mains = classes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    members = lookup_join(places, mains, "bucket").select("main", "digest", "root", "load")
+    members = members.distinct().join(hopeful, "digest")
+    sized = with_group_total(members, "main", F.min("size").alias("shortest"))
+    at_best = F.col("shared") / (F.col("size") + F.col("shortest") - F.col("shared"))
+    return sized.where(at_best >= threshold)
+
+
+def _tiles_of_strays(crowds: DataFrame) -> DataFrame:
+    """(digest, tile, seeks): the blocks of a crowd against those of its texts of other classes."""
+    is_stray = F.col("root") != F.col("main")
+    shapes = crowds.groupBy("main").agg(
+        F.ceil(F.sum("load")).alias("n_blocks"),
+        F.ceil(F.sum(F.when(is_stray, F.col("load")))).alias("n_stray_blocks"),
     )
-    places = lookup_join(places, mixed, "bucket")
+    members = lookup_join(crowds, shapes.where(F.col("n_stray_blocks") > 0), "main")
 
-    def each(n_blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n_blocks).cast("int") - 1))
+    def side(rows: DataFrame, own: str, other: str, seeks: bool) -> DataFrame:
+        every_other = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s").cast("int") - 1))
+        rows = rows.withColumns({own: hash_slot(F.col(f"n_{own}s"), "digest"), other: every_other})
+        tile = F.xxhash64("main", "block", "stray_block")
+        return rows.select("digest", tile.alias("tile"), F.lit(seeks).alias("seeks"))
 
-    strays = (
-        places.where(F.col("root") != F.col("main"))
-        .withColumn("stray_block", hash_slot(F.col("n_stray_blocks"), "digest"))
-        .withColumns({"block": each("n_blocks"), "seeks": F.lit(True)})
-    )
-    hosts = places.withColumns({"stray_block": each("n_stray_blocks"), "seeks": F.lit(False)})
-    tile = F.xxhash64("bucket", "block", "stray_block")
-    return strays.unionByName(hosts).select("digest", tile.alias("tile"), "seeks")
+    strays = side(members.where(is_stray), "stray_block", "block", seeks=True)
+    return strays.union(side(members, "block", "stray_block", seeks=False))
 
 
 def _sharing_enough(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The digests of the texts that have a `threshold` share of their shingles in other texts.
+    """(digest, size, shared) of the texts with a `threshold` share of their shingles in others.
 
     No other can match any of them. That settles the texts that meet over mere boilerplate.
     """
@@ -175,17 +184,19 @@ def _sharing_enough(texts: DataFrame, matching: Matching) -> DataFrame:
         return {"shingles": pa.ListArray.from_arrays(shingles.offsets, values)}
 
     listed = with_results(texts, list_shingles, "shingles array<bigint>")
-    owner = F.struct("digest", F.size("shingles").alias("size"))
-    too_original = (
-        listed.select(owner.alias("owner"), F.explode("shingles").alias("shingle"))
+    originals = (
+        listed.select("digest", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("n_owners"), F.any_value("owner").alias("owner"))
+        .agg(F.count("*").alias("n_owners"), F.min("digest").alias("digest"))
         .where(F.col("n_owners") == 1)
-        .groupBy("owner.digest", "owner.size")
+        .groupBy("digest")
         .count()
-        .where((F.col("size") - F.col("count")) / F.col("size") < matching.threshold)
     )
-    return texts.select("digest").join(too_original, "digest", "left_anti")
+    return (
+        texts.join(originals, "digest", "left")
+        .select("digest", "size", (F.col("size") - F.zeroifnull("count")).alias("shared"))
+        .where(F.col("shared") / F.col("size") >= matching.threshold)
+    )
 
 
 def _links(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
@@ -220,7 +231,7 @@ def _sign(matching: Matching, texts: pa.Array) -> Columns:
     salted = arrays.scramble(signatures + np.arange(size, dtype=np.uint64) * arrays.GOLDEN)
     buckets = salted.reshape(-1, matching.band_size).sum(axis=1).view(np.int64)
     offsets = np.arange(len(texts) + 1) * matching.n_bands
-    return {"n_shingles": shingles.counts, "buckets": pa.ListArray.from_arrays(offsets, buckets)}
+    return {"size": shingles.counts, "buckets": pa.ListArray.from_arrays(offsets, buckets)}
 
 
 def _with_root(rows: DataFrame, roots: Lookup) -> DataFrame:
