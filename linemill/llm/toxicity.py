@@ -22,7 +22,7 @@ _RESULT = "score double, toxic_spans array<struct<start: bigint, end: bigint, pr
 # Something tells only where it is more than so many times as common as in clean text.
 _LIFT = 3
 # The log likelihood ratio with which a cue must show that.
-_CUE_EVIDENCE = 7
+_CUE_EVIDENCE = 5
 
 # The density of toxic words is taken per so many words, and as if a text had as many more.
 _DENSITY_WORDS = 100
