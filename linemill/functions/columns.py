@@ -12,6 +12,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that may hold dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def computed_once(value: Column | str) -> Column:
     """`value` as a whole new column whose result later filters reuse.
 

@@ -13,6 +13,7 @@ from linemill.plans import text_jobs
 from linemill.plans.batch import BatchInputs, run_batch
 from linemill.plans.sorted_output import read_in_order
 from linemill.queries import sql_views as views
+from linemill.sources.filesystem import mark_finished
 from linemill.sources.scratch import output_path, scratch_path
 from linemill.sources.tables import read_table
 from linemill.sources.text import read_key_values, read_lines, write_lines
@@ -145,6 +146,9 @@ def _export(spark: SparkSession, sf_dir: str, *tables: str, by_file: tuple[str,
     if by_file:
         mixed = union_labelled({_FOLDERS[n]: read_table(spark, sf_dir, n) for n in by_file}, "top")
         unpack_lines(mixed.withColumn("file_path", F.concat_ws("/", "top", "file_path")), root)
+    for name in by_file:
+        # This also gives an empty table its folder.
+        mark_finished(spark, f"{root}/{_FOLDERS[name]}")
     for name in tables:
         lines = read_table(spark, sf_dir, name)
         in_order = sort_rows(lines, ["line_no"]) if name == "lookup_lines" else lines

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linemill.functions.columns import quoted
 from linemill.sources.filesystem import refuse_own_input
 
 LINE_SCHEMA = "line_id bigint, file_path string, file_time timestamp, line string"
@@ -45,4 +46,4 @@ def store_table(df: DataFrame, path: str, *, split_by: Sequence[str] = ()) -> Da
     refuse_own_input(df, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(list(split_by)).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
