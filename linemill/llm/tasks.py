@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from linemill.functions.columns import quoted
 from linemill.llm.arrays import run_offsets, spans_within
 from linemill.sources.filesystem import write_bytes
 from linemill.sources.scratch import scratch_path
@@ -60,7 +61,7 @@ def with_results(
         structs = [part.to_struct_array() for part in parts]
         return pa.chunked_array(structs, pa.struct(layout)).combine_chunks()
 
-    kept, name = list(map(_quoted, df.drop(*fields.names).columns)), f"result_{uuid.uuid4().hex}"
+    kept, name = list(map(quoted, df.drop(*fields.names).columns)), f"result_{uuid.uuid4().hex}"
     computed = df.select(*kept, F.arrow_udf(run, fields)(whole_text(), *inputs).alias(name))
     # Spark copies an expression into each filter on its result, but not from behind a generator.
     return computed.select(*kept, F.inline(F.array(name)))
@@ -153,7 +154,3 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     n_rows = len(next(iter(columns.values())))
     values = [pa.array(columns.get(field.name, pa.nulls(n_rows)), field.type) for field in layout]
     return pa.record_batch(values, schema=layout)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
