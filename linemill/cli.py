@@ -95,20 +95,23 @@ def _merge(spark: SparkSession, table: str, batch: str, lines: str, folder: str)
     rows = spark.read.schema(LINE_SCHEMA).parquet(lines)
     stored = _MERGED_TABLES[table](spark, folder)
     print(f"{batch}: {'applied' if stored.merge(batch, rows) else 'applied before'}")
-    for path in stored.unused_paths():
-        print(f"no longer needed: {path}")
+    _list_unused(stored.unused_paths())
 
 
 def _load_records(spark: SparkSession, lines: str, folder: str) -> None:
     """Load record lines (Parquet) into a typed table and a quarantine."""
     refuse_overlap(spark, [folder], [lines])
-    RecordTable(spark, folder).load(spark.read.schema(LINE_SCHEMA).parquet(lines))
+    table = RecordTable(spark, folder)
+    table.load(spark.read.schema(LINE_SCHEMA).parquet(lines))
+    _list_unused(table.unused_paths())
 
 
 def _stream(spark: SparkSession, job: str, feed: str, folder: str, every: str | None) -> None:
     """Process the line files (Parquet) that have arrived in a feed folder since the last run."""
     refuse_overlap(spark, [folder], [feed])
-    _STREAMS[job](spark, folder).start(read_feed(spark, feed), every=every).awaitTermination()
+    stream = _STREAMS[job](spark, folder)
+    stream.start(read_feed(spark, feed), every=every).awaitTermination()
+    _list_unused(stream.unused_paths())
 
 
 def _stream_enrich(
@@ -126,7 +129,14 @@ def _stream_pairs(
     """Pair the lines of two feeds that share a key and were written within a week."""
     refuse_overlap(spark, [folder], [left, right])
     feeds = read_feed(spark, left), read_feed(spark, right)
-    joins.PairedStreams(spark, folder).start(*feeds, every=every).awaitTermination()
+    job = joins.PairedStreams(spark, folder)
+    job.start(*feeds, every=every).awaitTermination()
+    _list_unused(job.unused_paths())
+
+
+def _list_unused(paths: list[str]) -> None:
+    for path in paths:
+        print(f"no longer needed: {path}")
 
 
 def _summary(function: Callable) -> str:

@@ -32,6 +32,10 @@ class RecordTable:
         self.records.append_new(good, "line_id", spans)
         self.quarantine.append_new(bad, "line_id", spans)
 
+    def unused_paths(self) -> list[str]:
+        """What earlier runs stored and no reader needs any more."""
+        return self.records.unused_paths() + self.quarantine.unused_paths()
+
     def outcomes(self) -> DataFrame:
         """(line_id, status, key, subject, mark, exam_date) for every line ever loaded."""
         good = self.records.read().select(

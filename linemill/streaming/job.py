@@ -29,6 +29,10 @@ class StreamJob(ABC):
         self.start(*feeds).awaitTermination()
         return self.read()
 
+    def unused_paths(self) -> list[str]:
+        """What earlier runs stored and no reader needs any more."""
+        return []
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""

@@ -112,6 +112,9 @@ class PairedStreams(StreamJob):
     def read(self) -> DataFrame:
         return self._read_batches("pairs", _PAIR_SCHEMA)
 
+    def unused_paths(self) -> list[str]:
+        return self._seen.unused_paths()
+
     def _writer(self, left: DataFrame, right: DataFrame) -> DataStreamWriter:
         return keyed_sides(left, right).drop("file_path").writeStream.foreachBatch(self._take)
 

@@ -22,6 +22,9 @@ class TableStream(StreamJob):
     def read(self) -> DataFrame:
         return self._open_table().read()
 
+    def unused_paths(self) -> list[str]:
+        return self._open_table().unused_paths()
+
     def _open_table(self) -> MergedTable:
         return MergedTable(self.spark, f"{self.folder}/table", self._rule())
 
