@@ -192,7 +192,7 @@ def _count_grams(orders: Sequence[int], batches: Batches) -> Iterator[Columns]:
 
 
 def _bloom_filters(members: DataFrame, n_languages: int, row_bits: int) -> np.ndarray:
-    """Each language's filter as 64-bit words. No more than those words reach the driver."""
+    """Each language's filter as 64-bit words. No more than those words are collected."""
 
     def set_bits(batches: Batches) -> Iterator[Columns]:
         for batch in batches:

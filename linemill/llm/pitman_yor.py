@@ -3,10 +3,9 @@
 Each word is a restaurant whose customers are the words that follow it. Every table there is in turn
 a customer of one shared parent restaurant, whose own tables draw from a uniform distribution:
 
-    P(w | v) = (customers(v, w) - d * tables(v, w) + (s + d * tables(v)) * P(w)) / (s +
-    customers(v))
+    P(w | v) = (c(v, w) - d * t(v, w) + (s + d * t(v)) * P(w)) / (s + c(v))
 
-with discount d and strength s, and P(w) likewise from the parent.
+with c customers, t tables, discount d and strength s, and P(w) likewise from the parent.
 
 The seating is sampled by blocked Gibbs. Given a Gamma variable for each restaurant and a draw of
 the parent's dish weights, all (context, dish) cells are independent, so every tile of `bigrams`
@@ -15,6 +14,7 @@ drawn again. Several chains run side by side, and the model is the average of th
 probabilities.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,7 +22,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.llm import arrays, bigrams, packed
@@ -40,7 +40,9 @@ from linemill.llm.tasks import (
     whole_text,
 )
 from linemill.operators.joins import lookup_join
+from linemill.sources.filesystem import read_note, write_note
 from linemill.sources.scratch import ScratchTable
+from linemill.sources.tables import store_table
 
 _SEATED = f"{bigrams.TILES}, tables binary"
 _ABOUT_WORDS = "part bigint, tile bigint, role int, words binary, counts binary"
@@ -48,6 +50,8 @@ _REPORTS = f"{_ABOUT_WORDS}, tables binary"
 _POOLED = f"{_ABOUT_WORDS}, weights binary, totals array<double>"
 _CONTEXT, _DISH = 0, 1
 _WORD_VALUES = ("word_score", "log_count", "n_known")
+_PAIR_VALUES = ("pair_score",)
+_NOTE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -83,6 +87,23 @@ class LanguageModel:
     n_words: int
     unknown_score: float
 
+    def save(self, folder: str) -> None:
+        """Store the model, so that it outlasts the application."""
+        for name in ("words", "pairs"):
+            store_table(getattr(self, name).entries, f"{folder}/{name}")
+        numbers = [self.words.n_parts, self.n_tokens, self.n_words, self.unknown_score]
+        write_note(self.words.entries.sparkSession, f"{folder}/{_NOTE}", json.dumps(numbers))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that `save` stored."""
+        n_parts, *totals = json.loads(read_note(spark, f"{folder}/{_NOTE}"))
+        words, pairs = (
+            KeyTable(spark.read.schema(ENTRIES).parquet(f"{folder}/{name}"), n_parts, values)
+            for name, values in (("words", _WORD_VALUES), ("pairs", _PAIR_VALUES))
+        )
+        return cls(words, pairs, *totals)
+
 
 class _Parent(NamedTuple):
     """Totals of the parent restaurant; the arrays have a row for each chain."""
@@ -125,7 +146,7 @@ def fit_language_model(
     pairs = _advance(tiles, pooled, n_parts, predict, ENTRIES)
     return LanguageModel(
         KeyTable(words.rows, n_parts, _WORD_VALUES),
-        KeyTable(pairs.rows, n_parts, ["pair_score"]),
+        KeyTable(pairs.rows, n_parts, _PAIR_VALUES),
         parent.n_tokens,
         parent.n_words,
         math.log10(parent.probabilities(0).mean()),
@@ -152,7 +173,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # The sums are over all copies of a text.
     word_score, log_count, n_known, pair_score, n_tokens = (
-        F.col(name) / F.col("count") for name in (*_WORD_VALUES, "pair_score", "n_keys")
+        F.col(name) / F.col("count") for name in (*_WORD_VALUES, *_PAIR_VALUES, "n_keys")
     )
     score = word_score + pair_score + (n_tokens - n_known) * model.unknown_score
     return lookup_join(rows, sums, "text_key").select(

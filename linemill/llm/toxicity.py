@@ -145,7 +145,7 @@ def _draw_sample(
 ) -> tuple[pa.Table, np.ndarray]:
     """The (is_toxic, text, spans) sample, and the number of clean and of toxic documents."""
     spans = (F.col("spans") if "spans" in labels.columns else F.lit(None)).cast(_MARKED_SPANS)
-    verdicts, seen = measured_checkpoint(
+    labelled, seen = measured_checkpoint(
         labels.where(F.isnotnull("toxic"))
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic"), F.max(spans).alias("spans"))
@@ -154,7 +154,7 @@ def _draw_sample(
         toxic=F.count_if("is_toxic"),
     )
     by_class = {"keys": ["is_toxic"], "name": "draw"}
-    chosen = top_rows(verdicts, [F.xxhash64("doc_id"), "doc_id"], n_docs, **by_class)
+    chosen = top_rows(labelled, [F.xxhash64("doc_id"), "doc_id"], n_docs, **by_class)
     texts = (
         docs.select("doc_id", whole_text())
         .join(F.broadcast(chosen), "doc_id")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from linemill.llm import seating
-from linemill.llm.pitman_yor import Sampler, fit_language_model, score_texts
+from linemill.llm.pitman_yor import LanguageModel, Sampler, fit_language_model, score_texts
 from tests.llm.support import ODD_ROWS, documents
 
 DISCOUNT = 0.6
@@ -89,11 +89,12 @@ def test_odd_rows_get_the_plain_counts(spark):
     assert all(doc.score < 0 and 1 < doc.perplexity < math.inf for doc in scored)
 
 
-def test_probabilities_sum_to_one_and_follow_word_order(spark):
+def test_a_stored_model_sums_to_one_and_follows_word_order(spark, tmp_path):
     rng = random.Random(0)
     training = [(n, rng.choice(["", "", "a", "a b", "a b", "b"])) for n in range(600)]
     sampler = Sampler(DISCOUNT, strength=1, n_sweeps=2)
-    model = fit_language_model(documents(spark, training), sampler, tile_bytes=300)
+    fit_language_model(documents(spark, training), sampler, tile_bytes=300).save(str(tmp_path))
+    model = LanguageModel.load(spark, str(tmp_path))
     texts = [" ".join(own) for n in range(8) for own in product(["a", "b", "unknown"], repeat=n)]
     scored = score_texts(documents(spark, enumerate(texts)), model).collect()
     probabilities = {texts[doc.doc_id]: 10**doc.score for doc in scored}
