@@ -21,8 +21,8 @@ from linemill.llm.toxicity import drop_toxic, fit_toxicity
 from linemill.session import build_session
 from linemill.sources.scratch import ScratchTable
 
-# Running text in one language scores above 0.9. Below this, a third of it is something else.
-LEAST_LANGUAGE_SCORE = 0.65
+# A text stays if clearly more than half of it is in one language, so long quotations do no harm.
+LEAST_LANGUAGE_SCORE = 0.55
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
