@@ -65,8 +65,9 @@ def test_odd_rows_get_slots_of_their_own(spark):
 
 
 def test_one_large_group_is_spread_over_tasks_without_python(spark):
+    rows = spark.range(0, 4000, 1, 16).toDF("doc_id")
     with settings(spark, AS_IF_LARGE):
-        placed = assign_shards(spark.range(4000).toDF("doc_id"), 5, group=F.lit(0), size=F.lit(1))
+        placed = assign_shards(rows, 5, group=F.lit(0), size=F.lit(1))
         assert largest_share(placed) < 0.4
     assert placed.where("shard = 0 AND slot = doc_id").count() == 4000
     assert not re.search("Python|Arrow|Pandas", plan_of(placed))
