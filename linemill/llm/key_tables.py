@@ -1,9 +1,11 @@
 """Sum, for each text, the values that its 64-bit keys have in a table of any size.
 
-The table is cut into parts by key range and is never broadcast. Each block of texts sends every part
-one packed request, and the part answers with one partial sum per text.
+The table is cut into parts by key range and is never broadcast. Each block of texts sends every
+part one packed request. The part answers with one packed row of partial sums, and the answers for a
+block are added up before they become a row for each text.
 """
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,10 +13,10 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.hashing import hash_slot
 from linemill.llm import arrays, packed
 from linemill.llm.tasks import (
     MIB,
@@ -32,7 +34,9 @@ from linemill.sources.scratch import ScratchTable
 
 ENTRIES = "part bigint, load bigint, keys binary, values binary"
 
-_REQUESTS = "part bigint, keys binary, uses binary, text_keys binary, lengths binary"
+_ABOUT_TEXTS = "block bigint, text_keys binary, lengths binary"
+_REQUESTS = f"{_ABOUT_TEXTS}, part bigint, keys binary, uses binary"
+_ANSWERS = f"{_ABOUT_TEXTS}, sums binary"
 _BLOCK_BYTES = 16 * MIB
 
 # The keys of some texts, one text after the other, and how many each text has.
@@ -75,48 +79,55 @@ class KeyTable:
         n_copies = F.coalesce("n_copies", F.lit(1))
 
         requests = map_batches(texts, partial(_request, keys_of, self.n_parts), _REQUESTS)
-        requests = busy.join(requests, "left").withColumn("copy", hash_slot(n_copies, "text_keys"))
+        # A repeated task may cut other blocks, so it is the task that picks a copy.
+        requests = busy.join(requests.withColumn("task", F.spark_partition_id()), "left")
+        requests = requests.withColumn("copy", F.col("task") % n_copies)
         every_copy = F.explode(F.sequence(F.lit(0), n_copies - 1))
         entries = busy.join(self.entries.drop("load"), "left").withColumn("copy", every_copy)
         # The stride puts the copies of a part into different tasks.
         cell = F.col("part") + F.col("copy") * (self.n_parts + 1)
         rows = entries.unionByName(requests, allowMissingColumns=True).withColumn("cell", cell)
 
-        answers = map_runs(
-            in_parts(rows, "cell", self.n_parts, F.isnull("values")),
-            "cell",
-            partial(_answer, self.names),
+        by_cell = in_parts(rows, "cell", self.n_parts, F.isnull("values"))
+        answers = map_runs(by_cell, "cell", partial(_answer, len(self.names)), _ANSWERS)
+        sums = map_runs(
+            in_parts(answers, "block", self.n_parts),
+            "block",
+            partial(_add_up, self.names),
             "text_key bigint, n_keys bigint, " + ", ".join(f"{name} double" for name in self.names),
         )
         totals = (F.sum(name).alias(name) for name in ("n_keys", *self.names))
-        return ScratchTable(answers.groupBy("text_key").agg(*totals), "sums").rows
+        return ScratchTable(sums.groupBy("text_key").agg(*totals), "sums").rows
 
 
 def _request(keys_of: KeysOf, n_parts: int, batches: Batches) -> Iterator[Columns]:
     for block in text_batches(batches, _BLOCK_BYTES):
         keys, counts = keys_of(block["text"])
+        text_keys = block["text_key"].to_numpy()
         owners = np.repeat(np.arange(len(block), dtype=np.int32), counts)
+        name = zlib.crc32(text_keys, TaskContext.get().partitionId())
         for part, places in arrays.groups(packed.parts_of(keys, n_parts)):
             distinct, uses = arrays.factorize(keys[places])
             runs = arrays.run_offsets(owners[places])
             yield one_row(
+                block=name,
                 part=part,
                 keys=packed.pack_ascending(distinct),
                 uses=packed.pack(uses),
-                text_keys=packed.pack(block["text_key"].to_numpy()[owners[places[runs[:-1]]]]),
+                text_keys=packed.pack(text_keys[owners[places[runs[:-1]]]]),
                 lengths=packed.pack(np.diff(runs)),
             )
 
 
-def _answer(names: Sequence[str], _: int, batches: Batches) -> Iterator[Columns]:
+def _answer(n_values: int, _: int, batches: Batches) -> Iterator[Columns]:
     """A part's entries come first. Its requests are then answered one at a time."""
     # The last entry stands for every key that is missing.
-    keys, values = np.array([2**64 - 1], np.uint64), np.zeros((len(names), 1))
+    keys, values = np.array([2**64 - 1], np.uint64), np.zeros((n_values, 1))
     for are_entries, rows in groupby(each_row(batches), lambda row: row["values"].is_valid):
         if are_entries:
             rows = list(rows)
             keys = np.concatenate([*(packed.unpack_ascending(row["keys"]) for row in rows), keys])
-            columns = (packed.unpack(row["values"], float).reshape(len(names), -1) for row in rows)
+            columns = (packed.unpack(row["values"], float).reshape(n_values, -1) for row in rows)
             order = np.argsort(keys, kind="stable")
             keys, values = keys[order], np.hstack([*columns, values])[:, order]
             continue
@@ -124,10 +135,21 @@ def _answer(names: Sequence[str], _: int, batches: Batches) -> Iterator[Columns]
             wanted = packed.unpack_ascending(row["keys"])
             places = np.searchsorted(keys, wanted)
             found = values[:, np.where(keys[places] == wanted, places, -1)]
-            uses, lengths = packed.unpack(row["uses"]), packed.unpack(row["lengths"])
-            offsets = arrays.offsets_of(lengths)
-            yield {
-                "text_key": packed.unpack(row["text_keys"]),
-                "n_keys": lengths,
-                **{name: arrays.row_sums(own[uses], offsets) for name, own in zip(names, found)},
-            }
+            uses = packed.unpack(row["uses"])
+            offsets = arrays.offsets_of(packed.unpack(row["lengths"]))
+            sums = np.array([arrays.row_sums(own[uses], offsets) for own in found])
+            about_texts = {name: row[name].as_py() for name in ("block", "text_keys", "lengths")}
+            yield one_row(**about_texts, sums=packed.pack(sums))
+
+
+def _add_up(names: Sequence[str], _: int, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        text_keys = np.concatenate([packed.unpack(own) for own in batch["text_keys"]])
+        lengths = np.concatenate([packed.unpack(own) for own in batch["lengths"]])
+        sums = [packed.unpack(own, float).reshape(len(names), -1) for own in batch["sums"]]
+        distinct, owners = arrays.factorize(text_keys)
+        yield {
+            "text_key": distinct,
+            "n_keys": np.bincount(owners, lengths).astype(np.int64),
+            **{name: np.bincount(owners, own) for name, own in zip(names, np.hstack(sums))},
+        }
