@@ -6,8 +6,9 @@ cohesion from one text to the next.
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -19,6 +20,7 @@ _PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 _SUFFIX_BYTES = 4
 _LARGEST_LOGIT = 30
 _STEPS_PER_LANE = 64
+_WORDS_AT_ONCE = 1 << 17
 _REMEMBERED_STEPS = 8
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -43,31 +45,30 @@ class Tagger:
     @classmethod
     def fit(cls, words: Words, tags: np.ndarray, *, ridge: float = 1, steps: int = 40) -> "Tagger":
         """Maximise the conditional likelihood of the tags, less `ridge` / 2 times the squares."""
-        slots = np.array(_feature_slots(words))
-        # A feature that was seen once, on an untagged word, would stay near zero anyway.
-        uses = sum(np.bincount(own, 1 + tags, 1 << _SLOT_BITS) for own in slots)
-        learned = np.flatnonzero(uses > 1)
-        number_of = np.full(1 << _SLOT_BITS, len(learned))
-        number_of[learned] = np.arange(len(learned))
-        # Only the last two features, the neighbours, differ between the uses of one word.
-        _, examples, types = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        of_types, of_uses = number_of[slots[:-2, examples]], number_of[slots[-2:]]
-        follows, both = _follows(words), tags & np.roll(tags, 1)
+        learned, uses, types, of_types, of_uses = _training_features(words, tags)
+        follows = _follows(words)
+        n_both = np.sum(tags & np.roll(tags, 1) & follows)
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             bias, cohesion, weights = point[0], point[1], np.append(point[2:], 0)
-            logits = bias + weights[of_types].sum(axis=0)[types] + weights[of_uses].sum(axis=0)
-            single, double, log_total = forward_backward(logits, cohesion * follows)
-            loss = log_total - logits @ tags - cohesion * np.sum(both & follows)
-
-            errors, slope = single - tags, ridge * weights
-            for features, own in ((of_uses, errors), (of_types, np.bincount(types, errors))):
-                slope += np.bincount(features.ravel(), np.tile(own, len(features)), len(weights))
-            shared = np.array([errors.sum(), (double - both) @ follows]) + ridge * point[:2]
+            logits = sum((weights[own] for own in of_types), bias)[types]
+            logits += sum(weights[own] for own in of_uses)
+            loss = -logits @ tags - cohesion * n_both
+            errors, n_expected = np.empty(len(words)), 0
+            for texts in arrays.spans_within(words.counts, _WORDS_AT_ONCE):
+                part = slice(words.offsets[texts.start], words.offsets[texts.stop])
+                single, double, log_total = forward_backward(logits[part], cohesion * follows[part])
+                errors[part] = single - tags[part]
+                loss, n_expected = loss + log_total, n_expected + double @ follows[part]
+
+            slope = ridge * weights
+            for features, amounts in ((of_uses, errors), (of_types, np.bincount(types, errors))):
+                slope += sum(np.bincount(own, amounts, len(weights)) for own in features)
+            shared = np.array([errors.sum(), n_expected - n_both]) + ridge * point[:2]
             return loss + ridge * (point @ point) / 2, np.append(shared, slope[:-1])
 
         # Frequent features bend the loss more sharply, so their steps start smaller.
-        counts = np.append([len(words), tags.sum()], uses[learned])
+        counts = np.append([len(words), tags.sum()], uses)
         point = minimize(objective, ridge + counts * tags.sum() / (1 + len(words)), steps)
         weights = np.zeros(1 << _SLOT_BITS, np.float32)
         weights[learned] = point[2:]
@@ -153,18 +154,39 @@ def _follows(words: Words) -> np.ndarray:
     return follows[:-1]
 
 
-def spelling_features(words: Words) -> list[np.ndarray]:
-    """Hashes of each word as a whole and of its prefixes."""
-    heads = words.heads()
-    prefixes = (arrays.scramble(heads & BYTE_MASKS[n]) + np.uint64(n) for n in _PREFIX_BYTES)
-    return [words.hashes(), *prefixes]
+def spelling_features(words: Words, chosen: np.ndarray | slice) -> Iterator[np.ndarray]:
+    """Hashes of the chosen words as a whole, and then of each of their prefixes."""
+    yield words.hashes(chosen)
+    heads = words.heads(chosen)
+    yield from (arrays.scramble(heads & BYTE_MASKS[n]) + np.uint64(n) for n in _PREFIX_BYTES)
 
 
-def _feature_slots(words: Words) -> list[np.ndarray]:
-    spelling, follows = spelling_features(words), _follows(words)
-    neighbours = np.roll(spelling[0], 1) * follows, np.roll(spelling[0] * follows, -1)
-    features = [*spelling, words.tails(_SUFFIX_BYTES), *neighbours]
-    return [
-        ((values + np.uint64(kind)) * arrays.GOLDEN >> (64 - _SLOT_BITS)).astype(np.int32)
-        for kind, values in enumerate(features)
-    ]
+def _feature_slots(words: Words, chosen: np.ndarray | slice = slice(None)) -> Iterator[np.ndarray]:
+    """The slots of all words' two neighbours, and then those of the chosen words' own features."""
+    hashes, follows = words.hashes(), _follows(words)
+    neighbours = np.roll(hashes, 1) * follows, np.roll(hashes * follows, -1)
+    own = chain(spelling_features(words, chosen), [words.tails(_SUFFIX_BYTES)[chosen]])
+    for kind, values in enumerate(chain(neighbours, own)):
+        yield ((values + np.uint64(kind)) * arrays.GOLDEN >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+def _training_features(words: Words, tags: np.ndarray) -> tuple:
+    """The slots to learn and their uses; each word's type; the features of the types and the words.
+
+    A feature that was seen once, on an untagged word, would stay near zero. All those share the
+    number after the last one that is learned.
+    """
+    _, examples, types = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    slots = [own.astype(np.int32) for own in _feature_slots(words, examples)]
+    by_word = 1 + tags.astype(np.int32)
+    by_type = np.bincount(types, by_word).astype(np.int32)
+    table = np.zeros(1 << _SLOT_BITS, np.int32)
+    for own, amounts in zip(slots, chain([by_word, by_word], repeat(by_type))):
+        np.add.at(table, own, amounts)
+
+    learned = np.flatnonzero(table > 1)
+    uses = table[learned]
+    table.fill(len(learned))
+    table[learned] = np.arange(len(learned))
+    features = [table[own] for own in slots]
+    return learned, uses, types, features[2:], features[:2]

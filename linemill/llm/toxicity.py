@@ -1,7 +1,7 @@
 """Score documents for toxicity, and point at the words that offend."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -153,8 +153,11 @@ def _draw_sample(
         clean=F.count_if(~F.col("is_toxic")),
         toxic=F.count_if("is_toxic"),
     )
-    by_class = {"keys": ["is_toxic"], "name": "draw"}
-    chosen = top_rows(labelled, [F.xxhash64("doc_id"), "doc_id"], n_docs, **by_class)
+    of_each_class = (
+        labelled.where(F.col("is_toxic") == is_toxic).orderBy(F.xxhash64("doc_id")).limit(n_docs)
+        for is_toxic in (False, True)
+    )
+    chosen = reduce(DataFrame.union, of_each_class)
     texts = (
         docs.select("doc_id", whole_text())
         .join(F.broadcast(chosen), "doc_id")
@@ -164,7 +167,7 @@ def _draw_sample(
     )
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("is_toxic").orderBy("draw"))
     sample = (
-        top_rows(texts, [F.xxhash64("text")], n_docs, **by_class)
+        top_rows(texts, [F.xxhash64("text")], n_docs, keys=["is_toxic"], name="draw")
         .withColumn("so_far", so_far)
         .where(F.col("so_far") <= n_bytes)
         .toArrow()
@@ -177,7 +180,9 @@ def _fit_tagger(sample: pa.Table) -> crf.Tagger:
     words, spans = _words_of(sample["text"].combine_chunks()), sample["spans"].combine_chunks()
     in_toxic = np.repeat(np.asarray(sample["is_toxic"], bool), words.counts)
     is_marked = np.repeat(np.asarray(spans.is_valid(), bool), words.counts)
-    tags = np.where(is_marked, _inside(words, spans), _inferred_tags(words, in_toxic))
+    tags = _inferred_tags(words, in_toxic)
+    if is_marked.any():
+        tags = np.where(is_marked, _inside(words, spans), tags)
     return crf.Tagger.fit(words, tags)
 
 
@@ -198,9 +203,9 @@ def _inferred_tags(words: Words, in_toxic: np.ndarray) -> np.ndarray:
     A word counts once for each pair of neighbours it has, so that copied passages prove nothing.
     The strongest cue is taken first, and its words no longer speak for any other.
     """
-    features = crf.spelling_features(words)
-    _, examples, types = np.unique(features[0], return_index=True, return_inverse=True)
-    settings = features[0] + arrays.GOLDEN * np.roll(features[0], 1) ^ np.roll(features[0], -1)
+    hashes = words.hashes()
+    _, examples, types = np.unique(hashes, return_index=True, return_inverse=True)
+    settings = (hashes + arrays.GOLDEN * np.roll(hashes, 1)) ^ np.roll(hashes, -1)
     counted = np.unique(settings + in_toxic, return_index=True)[1]
     toxic, clean = (
         np.bincount(types[counted], side[counted], len(examples)) for side in (in_toxic, ~in_toxic)
@@ -208,8 +213,14 @@ def _inferred_tags(words: Words, in_toxic: np.ndarray) -> np.ndarray:
     odds = _LIFT * (toxic.sum() + 1) / (clean.sum() + 1)
     chance = odds / (1 + odds)
 
-    carriers = np.tile(np.arange(len(examples)), len(features))
-    cues = arrays.factorize(np.concatenate([values[examples] for values in features]))[1]
+    # Only a cue with so many toxic uses could be strong enough.
+    fewest, carriers, cues = _CUE_EVIDENCE / -np.log(chance), [], []
+    for values in crf.spelling_features(words, examples):
+        numbers = np.unique(values, return_inverse=True)[1]
+        carriers.append(np.flatnonzero(np.bincount(numbers, toxic)[numbers] >= fewest))
+        cues.append(values[carriers[-1]])
+    carriers, cues = np.concatenate(carriers), arrays.factorize(np.concatenate(cues))[1]
+
     is_cued = np.zeros(len(examples), bool)
     while len(cues):
         pro, contra = (np.bincount(cues, side[carriers]) for side in (toxic, clean))
@@ -218,6 +229,6 @@ def _inferred_tags(words: Words, in_toxic: np.ndarray) -> np.ndarray:
         if strength.max() < _CUE_EVIDENCE:
             break
         is_cued[carriers[cues == strength.argmax()]] = True
-        is_open = ~is_cued[carriers] & (pro[cues] * -np.log(chance) >= _CUE_EVIDENCE)
-        carriers, cues = carriers[is_open], arrays.factorize(cues[is_open])[1]
+        is_open = ~is_cued[carriers]
+        carriers, cues = carriers[is_open], cues[is_open]
     return is_cued[types] & in_toxic
