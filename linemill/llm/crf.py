@@ -18,7 +18,7 @@ from linemill.llm.words import BYTE_MASKS, Words
 _SLOT_BITS = 22
 _PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 _SUFFIX_BYTES = 4
-_LARGEST_LOGIT = 30
+_LARGEST_LOGIT = 100
 _STEPS_PER_LANE = 64
 _WORDS_AT_ONCE = 1 << 17
 _REMEMBERED_STEPS = 8
@@ -90,7 +90,9 @@ def forward_backward(
     before = np.roll(forward, 1)
     before[:1] = 0
     double = before * pulls * backward
-    return single / (1 + single), double / (1 + before + backward + double), np.log1p(forward).sum()
+    # A word whose logit was clipped is tagged for certain, so the rest of its logit just adds on.
+    log_total = np.log1p(forward).sum() + np.sum(logits[logits > _LARGEST_LOGIT] - _LARGEST_LOGIT)
+    return single / (1 + single), double / (1 + before + backward + double), log_total
 
 
 def minimize(objective: Objective, curvature: np.ndarray, steps: int) -> np.ndarray:

@@ -36,6 +36,7 @@ def test_marginals_are_sums_over_all_taggings():
     # Thirty chains of nine words, so that many of them span two lanes.
     logits, cohesions = random.normal(0, 4, (2, 30, 9))
     cohesions[:, 0] = 0
+    logits[0, :4] = 80, -80, 150, -150
     tags = np.array(list(product([0, 1], repeat=9)))
     both = tags * np.roll(tags, 1, axis=1)
     weights = np.exp(logits @ tags.T + cohesions @ both.T)
