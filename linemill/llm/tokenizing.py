@@ -130,6 +130,8 @@ class Encoder:
         pieces = Pieces.of(texts)
         coded = arrays.binary_rows(pieces.data, pieces.edges).dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
+        # Arrow would hold on to the room of its hash tables, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
         return Encoded(pieces, ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64))
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
