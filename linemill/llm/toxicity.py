@@ -28,6 +28,9 @@ _CUE_EVIDENCE = 5
 _DENSITY_WORDS = 100
 _CALIBRATION_RIDGE = np.array([0.001, 0.05, 0.05])
 
+# A text that would take more than this share of a sample gets only the room that others leave.
+_FAIR_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -51,8 +54,9 @@ def fit_toxicity(
     are far more common in toxic documents than in clean ones.
 
     The fit uses a sample of whole documents, drawn by hash: from either class at most
-    `sample_docs` with at most `sample_bytes` of text. Scores are calibrated on taggers that have
-    not seen the document, and weighed back to the classes' true shares.
+    `sample_docs` with at most `sample_bytes` of text. Very long ones come last, so that none crowds
+    out the rest. Scores are calibrated on taggers that have not seen the document, and weighed back
+    to the classes' true shares.
 
     Null labels and ids are ignored, a document with both labels is toxic, and equal texts count
     once. Without a toxic example, every score is near 0.
@@ -166,8 +170,9 @@ def _draw_sample(
         .agg(F.max("spans").alias("spans"))
     )
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("is_toxic").orderBy("draw"))
+    is_long = F.octet_length("text") > n_bytes * _FAIR_SHARE
     sample = (
-        top_rows(texts, [F.xxhash64("text")], n_docs, keys=["is_toxic"], name="draw")
+        top_rows(texts, [is_long, F.xxhash64("text")], n_docs, keys=["is_toxic"], name="draw")
         .withColumn("so_far", so_far)
         .where(F.col("so_far") <= n_bytes)
         .toArrow()

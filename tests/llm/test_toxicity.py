@@ -77,6 +77,16 @@ def test_marked_spans_teach_phrases_of_harmless_words(spark):
     assert text[span.start : span.end] == "soggy turnip"
 
 
+def test_long_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    rows = [(n, prose(60, n) if n % 2 else insulting(n)) for n in range(160)]
+    # Each of these nearly fills its class's sample, and teaches nothing.
+    rows += [(n, f"{n} {'x' * 59_990}") for n in range(1000, 1400)]
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n, _ in rows], "doc_id bigint, toxic int")
+    learned = fit_toxicity(documents(spark, rows), labels, sample_bytes=60_000)
+    scored = score_toxicity(documents(spark, [(1, prose(60, 999)), (2, insulting(998))]), learned)
+    assert rows_of(scored.selectExpr("doc_id", "score > 0.5")) == [(1, False), (2, True)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, insulting(1)), (2, None)])
     untaught = fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
