@@ -1,12 +1,13 @@
 """Find the passages of a corpus that repeat the items of an evaluation benchmark."""
 
 import math
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.hashing import hash_slot
@@ -14,11 +15,13 @@ from linemill.llm import arrays
 from linemill.llm.tasks import MIB, Columns, whole_text, with_results
 from linemill.llm.words import Words
 from linemill.llm.wu_manber import WuManber
+from linemill.operators.joins import lookup_join
 from linemill.session import broadcast_limit
 from linemill.sources.scratch import ScratchTable
 
 _SPANS = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
 _RESULT = f"n_words bigint, n_hit bigint, item_ids array<string>, hit_spans {_SPANS}"
+_HITS = ("item_ids", "hit_spans")
 
 # Search tables take up to about this many bytes for each byte of benchmark text.
 _TABLE_GROWTH = 24
@@ -37,10 +40,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     * `hit_spans`, the runs of hit words, by word number and by character (`start` to `end`).
 
     A null or empty text has no words, in either table. Items that share an id count as one, and a
-    null id is the empty string. Every row is kept, repeated or not; no document is shuffled.
+    null id is the empty string. Every row is kept, repeated or not.
 
-    The benchmark is measured. One whose tables would pass the session's broadcast limit is cut
-    into shards, and the corpus is searched once for each.
+    The benchmark is measured. Within the session's broadcast limit, the search is one pass without
+    a shuffle. A larger one is cut into shards: the texts are read once for each, and only their
+    hits are stored and joined back.
     """
     spark = docs.sparkSession
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
@@ -49,18 +53,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     shard_bytes = max(broadcast_limit(spark) // _TABLE_GROWTH, _SMALLEST_SHARD)
     n_shards = math.ceil((n_bytes or 1) / shard_bytes)
 
-    nothing = {"item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(_SPANS)}
-    found, stored = docs.withColumns(nothing), None
-    for shard in range(n_shards):
-        if shard:
-            earlier, stored = stored, ScratchTable(found, "contamination")
-            found = stored.rows
-            if earlier:
-                earlier.delete()
+    def searched(rows: DataFrame, shard: int, *earlier: Column) -> DataFrame:
         own = items.where(hash_slot(n_shards, "item_id", "text") == shard).toArrow()
-        windows = spark.sparkContext.broadcast(_Windows(own, window))
-        search = partial(_search, windows)
-        found = with_results(found, search, _RESULT, "item_ids", "hit_spans", slice_bytes=2 * MIB)
+        search = partial(_search, spark.sparkContext.broadcast(_Windows(own, window)))
+        return with_results(rows, search, _RESULT, *earlier, slice_bytes=2 * MIB)
+
+    earlier = nothing = F.array().cast("array<string>"), F.array().cast(_SPANS)
+    if n_shards > 1:
+        texts = docs.select(whole_text())
+        docs = _with_hits(docs, (searched(texts, n, *nothing) for n in range(1, n_shards)))
+        earlier = map(F.coalesce, _HITS, nothing)
+    found = searched(docs, 0, *earlier)
     return found.withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
 
 
@@ -71,6 +74,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
+def _with_hits(docs: DataFrame, searches: Iterable[DataFrame]) -> DataFrame:
+    """Add what some searches found in each row's text; null if that is nothing."""
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+    def stored(found: DataFrame) -> DataFrame:
+        hits = found.where(F.col("n_hit") > 0).select(digest, *_HITS)
+        return ScratchTable(hits.dropDuplicates(["digest"]), "hits").rows
+
+    # A text has at most one row from each search, however many copies it has.
+    joined = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+    hits = reduce(DataFrame.union, map(stored, searches)).groupBy("digest").agg(*joined)
+    rows = docs.drop(*_HITS).select(digest, F.struct("*").alias("row"))
+    return lookup_join(rows, hits, "digest", "left").select("row.*", *_HITS)
+
+
 class _Windows:
     """The distinct windows of some items: one search per length, and the items behind each."""
 
