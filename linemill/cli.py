@@ -1,6 +1,7 @@
 """Count, join, sort and stream delimited text lines.
 
-The exit code is 0 on success, 1 on a failed run and 2 on a usage error.
+The exit code is 0 on success, 1 on a failed run and 2 on a usage error. `compare` ends with 3 if
+the outputs differ.
 """
 
 import argparse
@@ -15,6 +16,9 @@ from pyspark.sql import SparkSession
 from linemill.errors import LinemillError
 from linemill.plans import incremental, text_jobs
 from linemill.plans.batch import JOB_NAMES, BatchInputs, run_batch
+from linemill.plans.change_feed import JoinedRecords
+from linemill.plans.compaction import DEFAULT_TARGET_BYTES, PackedFiles
+from linemill.plans.comparison import compare_outputs
 from linemill.plans.record_table import RecordTable
 from linemill.queries import all_queries
 from linemill.session import build_session
@@ -25,6 +29,8 @@ from linemill.sources.text import ROSTER_MARKER
 from linemill.streaming import intake, joins, totals
 from linemill.streaming.feeds import read_feed
 
+_OUTPUTS_DIFFER = 3
+
 _MERGED_TABLES = {
     "word-totals": incremental.WordTotals,
     "roster": incremental.CurrentRoster,
@@ -50,14 +56,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if "spark" in inspect.signature(run).parameters:
             arguments["spark"] = build_session(settings)
-        run(**arguments)
+        return run(**arguments) or 0
     except LinemillError as error:
         print(f"linemill: {error}", file=sys.stderr)
         return 1
     except Exception:
         traceback.print_exc()
         return 1
-    return 0
 
 
 def _run_all(spark: SparkSession, output: str, job: list[str] | None, **paths: str) -> None:
@@ -69,6 +74,20 @@ def _run_all(spark: SparkSession, output: str, job: list[str] | None, **paths: s
         raise LinemillError(f"failed jobs: {', '.join(failed)}")
 
 
+def _compare(spark: SparkSession, first: str, second: str, report: str) -> int:
+    """Check whether two folders hold the same lines, in any order, and store the differences."""
+    comparison = compare_outputs(spark, first, second, report)
+    print(f"{comparison.outcome}: {comparison.n_differences} lines differ")
+    return _OUTPUTS_DIFFER if comparison.n_differences else 0
+
+
+def _compact(spark: SparkSession, root: str, folder: str, **options) -> None:
+    """Add the new text files of a folder tree to a table of few large files."""
+    table = PackedFiles(spark, folder)
+    print(f"{table.pack(root, **options)} files packed")
+    _list_unused(table.unused_paths())
+
+
 def _queries() -> None:
     """List the ready-made queries."""
     print("\n".join(f"{name:26}{_summary(query)}" for name, query in all_queries().items()))
@@ -98,6 +117,15 @@ def _merge(spark: SparkSession, table: str, batch: str, lines: str, folder: str)
     _list_unused(stored.unused_paths())
 
 
+def _merge_join(spark: SparkSession, batch: str, students: str, records: str, folder: str) -> None:
+    """Apply a named batch of roster and record lines (Parquet) to a stored join and its feed."""
+    refuse_overlap(spark, [folder], [students, records])
+    inputs = (spark.read.schema(LINE_SCHEMA).parquet(path) for path in (students, records))
+    joined = JoinedRecords(spark, folder)
+    print(f"{batch}: {'applied' if joined.merge(batch, *inputs) else 'applied before'}")
+    _list_unused(joined.unused_paths())
+
+
 def _load_records(spark: SparkSession, lines: str, folder: str) -> None:
     """Load record lines (Parquet) into a typed table and a quarantine."""
     refuse_overlap(spark, [folder], [lines])
@@ -207,11 +235,17 @@ def _parser() -> argparse.ArgumentParser:
         default = getattr(BatchInputs, name)
         batch.add_argument(f"--{name}", default=default, help=f"under root (default {default})")
 
+    command(_compare, "first", "second", "report")
+    compact = command(_compact, "root", "folder")
+    compact.add_argument("--target-bytes", type=_positive, default=DEFAULT_TARGET_BYTES)
+    compact.add_argument("--rejects", help="list bad files here instead of failing on them")
+
     command(_queries)
     query = command(_query, "name", "tables", name=sorted(all_queries()))
     query.add_argument("--output", help="store the result here as Parquet")
     query.add_argument("--keep", help="keep the files, tables and models that it writes here")
     command(_merge, "table", "batch", "lines", "folder", table=list(_MERGED_TABLES))
+    command(_merge_join, "batch", "students", "records", "folder")
     command(_load_records, "lines", "folder")
     for stream in (
         command(_stream, "job", "feed", "folder", job=list(_STREAMS)),

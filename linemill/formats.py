@@ -114,6 +114,11 @@ def lookup_entries(lines: DataFrame) -> DataFrame:
     return entries.where(F.col("name") != "")
 
 
+def filled_records(lines: DataFrame) -> DataFrame:
+    """Add `key`, `f1` and `f2`, the first three non-empty fields, to lines that have as many."""
+    return _with_named_fields(lines, ("key", "f1", "f2"), collapse=True).where(F.col("f2") != "")
+
+
 def last_names(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     """(key, name) from each key's last lookup entry by `order`, even if that name is blank."""
     entries = lookup_entries(lines).select("key", "name", *order)

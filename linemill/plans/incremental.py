@@ -38,7 +38,7 @@ class IncrementalTable(ABC):
 
     def merge(self, batch: str, lines: DataFrame) -> bool:
         """Apply the lines of a named batch; return False if that batch was applied before."""
-        stamp = lines.agg(_stamp()).first()[0]
+        stamp = lines.agg(batch_stamp()).first()[0]
         if not self._table.is_new(batch, stamp):
             return False
         named = self._admit(lines.withColumn("batch", F.lit(batch)), {batch: stamp})
@@ -50,7 +50,7 @@ class IncrementalTable(ABC):
         Of the batches that were applied before, only the ids are read, to see that none is new.
         """
         named = lines.withColumn("batch", batch.cast("string"))
-        found = named.groupBy("batch").agg(_stamp()).collect()
+        found = named.groupBy("batch").agg(batch_stamp()).collect()
         new = {name: stamp for name, stamp in found if self._table.is_new(name, stamp)}
         if new:
             pending = self._admit(named.where(F.col("batch").isin(list(new))), new)
@@ -243,7 +243,7 @@ def id_batches(lines: DataFrame, n_batches: int) -> Column:
     return F.get(F.lit([f"{i:04d}-to-{end}" for i, end in enumerate(ends)]), number)
 
 
-def _stamp() -> Column:
+def batch_stamp() -> Column:
     """An aggregate that changes when a batch gains, loses or exchanges a line."""
     checksum = F.zeroifnull(F.sum(F.hash("line_id")))
     return F.format_string("%d lines (%x)", F.count("*"), checksum)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from linemill.errors import LinemillError, OutputOverlapError
 from linemill.functions.fields import join_fields
+from linemill.plans.compaction import PackedFiles
 from linemill.queries import sql_views as views
 from linemill.reports.words import word_counts
+from linemill.sources.filesystem import mark_finished
 from linemill.sources.scratch import output_path, scratch_path
 from linemill.sources.tables import read_table
 from linemill.sources.text import read_lines, read_tagged_lines, write_key_values, write_lines
@@ -35,6 +37,18 @@ def scan_tag_by_path(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lines.withColumn("file_path", original_path("file_path"))
 
 
+def compact_small_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack the drop area's files into a table of few large ones, keeping each line's place."""
+    root, folder = scratch_path(spark, "drop"), output_path(spark, "compact_small_files")
+    archived = read_table(spark, sf_dir, "raw_files")
+    unpack_files(archived.where(F.col("file_path").startswith("drop/")), root)
+    # This also gives an empty drop area its folder.
+    mark_finished(spark, f"{root}/drop")
+    table = PackedFiles(spark, f"{folder}/table")
+    table.pack(root, "drop", rejects=f"{folder}/rejects")
+    return table.lines()
+
+
 def sink_text_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the roster to a folder, replace it with the essays, and read the folder back.
 

@@ -1,8 +1,10 @@
 """Queries that build a stored table batch by batch and return its final state."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.functions.times import is_before, utc_month, utc_quarter
+from linemill.plans.change_feed import JoinedRecords
 from linemill.plans.incremental import (
     CurrentRoster,
     LatestMarks,
@@ -14,7 +16,7 @@ from linemill.plans.record_table import RecordTable
 from linemill.queries import sql_views as views
 from linemill.queries.periods import LAST_QUARTER
 from linemill.sources.scratch import output_path
-from linemill.sources.tables import read_table
+from linemill.sources.tables import read_table, read_tables
 
 
 def word_count_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,3 +92,35 @@ LOAD_RECORD_TABLE_SQL = f"""
         FROM {views.RECORD_FIELDS})
     SELECT * FROM checked WHERE status = 'loaded'
     UNION ALL BY NAME SELECT line_id, status FROM checked WHERE status <> 'loaded'"""
+
+
+def join_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep a join of records and names current, quarter by quarter, and list what each changed."""
+    joined = JoinedRecords(spark, output_path(spark, "join_change_feed"))
+    inputs = read_tables(spark, sf_dir, "student_lines", "record_lines")
+    joined.merge_all(utc_quarter("file_time"), *inputs)
+    batch_start = F.col("batch").cast("date").alias("batch_start")
+    return joined.changes().select(batch_start, "line_id", "key", "change", "old_name", "new_name")
+
+
+JOIN_CHANGE_FEED_SQL = f"""
+    WITH lines AS (
+        SELECT *, date_trunc('quarter', {views.UTC_DAY})::DATE AS since,
+               {views.FILLED_FIELDS} AS f, f[1] AS key
+        FROM (SELECT true AS is_student, * FROM student_lines
+              UNION ALL SELECT false, * FROM record_lines)
+    ), so_far AS (
+        FROM (SELECT DISTINCT since AS batch_start FROM lines) JOIN lines ON since <= batch_start
+    ), names AS (
+        SELECT batch_start, key, last(f[2] ORDER BY file_time, line_id) AS new_name
+        FROM so_far WHERE is_student AND len(f) >= 2 GROUP BY batch_start, key
+        HAVING NOT regexp_full_match(new_name, {views.BLANK})
+    ), records AS (
+        SELECT DISTINCT batch_start, line_id, key FROM so_far WHERE NOT is_student AND len(f) >= 3
+    )
+    SELECT batch_start, line_id, key,
+           CASE WHEN old_name IS NULL THEN 'insert' WHEN new_name IS NULL THEN 'delete'
+                ELSE 'update' END AS change, old_name, new_name
+    FROM (SELECT *, lag(new_name) OVER (PARTITION BY line_id ORDER BY batch_start) AS old_name
+          FROM records LEFT JOIN names USING (batch_start, key))
+    WHERE old_name IS DISTINCT FROM new_name"""

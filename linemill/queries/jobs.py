@@ -11,6 +11,7 @@ from linemill.operators.lines import union_labelled
 from linemill.operators.ordering import sort_rows
 from linemill.plans import text_jobs
 from linemill.plans.batch import BatchInputs, run_batch
+from linemill.plans.comparison import compare_outputs
 from linemill.plans.sorted_output import read_in_order
 from linemill.queries import sql_views as views
 from linemill.sources.filesystem import mark_finished
@@ -134,6 +135,24 @@ RUN_ALL_JOBS_SQL = f"""
            (SELECT count(*) FROM {views.RANGED_SCORES})"""
 
 
+def compare_job_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run both pair joins and list the lines that their outputs hold unequally often."""
+    root = _export(spark, sf_dir, by_file=("student_lines", "record_lines"))
+    first, second = (_targets(spark, f"compare_job_outputs_{n}") for n in ("first", "second"))
+    text_jobs.join_two_inputs(spark, "roster", "record", root=root, recursive=True, **first)
+    text_jobs.join_by_path_tag(spark, "roster,record", root=root, recursive=True, **second)
+    report = output_path(spark, "compare_job_outputs")
+    return compare_outputs(spark, first["output"], second["output"], report).differences
+
+
+COMPARE_JOB_OUTPUTS_SQL = f"""
+    SELECT left_line || chr(9) || right_line AS line,
+           count(*) FILTER (is_first) AS n_first, count(*) FILTER (NOT is_first) AS n_second
+    FROM (SELECT true AS is_first, * FROM ({JOIN_TWO_INPUTS_SQL})
+          UNION ALL SELECT false, * FROM ({JOIN_BY_PATH_TAG_SQL}))
+    GROUP BY line HAVING n_first <> n_second"""
+
+
 def _targets(spark: SparkSession, job: str) -> dict[str, str]:
     """A job's `output` and `rejects` folders."""
     folder = output_path(spark, job)

@@ -43,6 +43,10 @@ class Layers:
         """All layers from oldest to newest, finished or not."""
         return filesystem.names_in(self._spark, self.path())
 
+    def finished(self) -> list[str]:
+        """The layers that have taken effect, from oldest to newest."""
+        return [n for n in self.names() if filesystem.is_finished(self._spark, self.path(n))]
+
     def newest(self) -> str | None:
         """The layer that describes the table now."""
         names = reversed(self.names())
@@ -54,6 +58,12 @@ class Layers:
             return {}
         return json.loads(filesystem.read_note(self._spark, self.path(name, _STATE_NOTE)))
 
+    def unused_paths(self) -> list[str]:
+        """The layers that the newest note lists neither as its `layers` nor as just `absorbed`."""
+        state = self.note(self.newest())
+        needed = {*state.get("layers", []), *state.get("absorbed", [])}
+        return [self.path(name) for name in self.names() if name not in needed]
+
     def begin(self, after: str | None) -> filesystem.OwnFolder:
         """An empty layer to follow the given one."""
         number = int(after.partition("-")[0]) + 1 if after else 1

@@ -31,6 +31,17 @@ class MergeRule:
         return rows.groupBy(*more_keys, *self.keys).agg(*columns)
 
 
+def is_new_batch(folder: str, stamps: Mapping[str, str], batch: str, stamp: str) -> bool:
+    """Whether a batch is missing from a folder's `stamps`. Fails if it is there with another."""
+    earlier = stamps.get(batch)
+    if earlier not in (None, stamp):
+        raise TableStateError(
+            f"batch {batch} of {folder} was applied as {earlier} and is now {stamp}; "
+            "give the new rows a batch of their own"
+        )
+    return earlier is None
+
+
 class MergedTable:
     """One row per key, updated batch by batch. One job at a time may write to it.
 
@@ -68,13 +79,7 @@ class MergedTable:
 
     def is_new(self, batch: str, stamp: str) -> bool:
         """Whether a batch has yet to be applied. Fails if it was, with other content."""
-        earlier = self.stamps.get(batch)
-        if earlier not in (None, stamp):
-            raise TableStateError(
-                f"batch {batch} of {self._folder} was applied as {earlier} and is now {stamp}; "
-                "give the new rows a batch of their own"
-            )
-        return earlier is None
+        return is_new_batch(self._folder, self.stamps, batch, stamp)
 
     def merge(self, batch: str, changes: DataFrame, stamp: str = "") -> bool:
         """Apply the rows of a named batch; return False if that batch was applied before."""
@@ -108,9 +113,7 @@ class MergedTable:
 
         A run removes those that it wrote itself, and leaves those of earlier runs to its operator.
         """
-        state = self._layers.note(self._layers.newest())
-        needed = {*state.get("layers", []), *state.get("absorbed", [])}
-        return [self._layers.path(name) for name in self._layers.names() if name not in needed]
+        return self._layers.unused_paths()
 
     def _commit(self, rows: DataFrame, stamps: dict[str, str]) -> None:
         absorbed = layers_to_fold(self._sizes)
