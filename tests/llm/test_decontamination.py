@@ -59,6 +59,18 @@ def test_every_occurrence_is_found_in_a_tiny_vocabulary(spark, limit):
         assert search(spark, rows, items) == Counter(brute_force(rows, items))
 
 
+def test_hits_from_many_shards_join_up_as_in_one_search(spark):
+    items = [(n, prose(40, 500 + n)) for n in range(40)]
+    quoting = [(9, " ".join(text for _, text in items))] * 2 + [(10, f"{items[3][1]} and more")]
+    docs = documents(spark, [(*row, "replaced") for row in ODD_ROWS + quoting], "item_ids")
+    whole = find_contamination(docs, benchmark(spark, items))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        sharded = find_contamination(docs, benchmark(spark, items))
+    assert sum(len(text) for _, text in items) > 2 * 4096
+    assert sharded.columns == whole.columns
+    assert Counter(map(repr, sharded.collect())) == Counter(map(repr, whole.collect()))
+
+
 def test_odd_documents_and_items(spark):
     items = [(10, prose(15, 1)), (10, prose(15, 1)), (9, prose(12, 1)), (None, prose(11, 3))]
     items += [(1, None), (2, ""), (3, "..."), (4, "it's"), (4, "ka"), (5, "x" * 20_000)]
