@@ -18,7 +18,10 @@ from tests.support import Stopped, rows_of, stop_at, write_text
 SOUND = {
     "ends.txt": (b"a\nb\r\n\rc", ["a", "b", "", "c"]),
     "k=v/deep/a 10:30+%41.gz": (gzip.compress(b"x\n") + gzip.compress(b"x\n"), ["x", "x"]),
-    "marks.bz2": (bz2.compress("\ufeff\ufeffa\n\ufeff\u2028".encode()), ["\ufeffa", "\ufeff\u2028"]),
+    "marks.bz2": (
+        bz2.compress("\ufeff\ufeffa\n\ufeff\u2028".encode()),
+        ["\ufeffa", "\ufeff\u2028"],
+    ),
     "invalid.txt": (b"\xef\xbb", ["\ufffd"]),
     "only-mark.txt": ("\ufeff".encode(), []),
     "empty.txt": (b"", []),
