@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linemill.operators.sketches import build_key_filter, keep_likely_keys
 from linemill.operators.skew import hot_key_grids, spread_over_grids
 from linemill.session import broadcast_limit, sample_fraction, shuffle_partitions
-from linemill.sources.scratch import measured_checkpoint
+from linemill.sources.scratch import checkpoint, measured_checkpoint
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
@@ -87,6 +88,26 @@ def semi_join(facts: DataFrame, others: DataFrame, on: str) -> DataFrame:
     return lookup_join(facts, others.select(on).distinct(), on).select(facts.columns)
 
 
+def sparse_join(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` for tables in which most rows have no partner.
+
+    If `others` is too large to broadcast, each table is first thinned by a filter of the other's
+    keys. The filters lose no match, and only the rows that pass them are ever shuffled.
+    """
+    lookup = Lookup(others, keys)
+    if lookup.is_small:
+        return lookup.join(facts)
+    likely = checkpoint(_likely_partners(facts, lookup.rows, keys))
+    return lookup_join(likely, _likely_partners(lookup.rows, likely, keys), keys)
+
+
+def _likely_partners(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in `others`, and few of the rest."""
+    code = F.xxhash64(*keys).alias("_code")
+    key_filter = checkpoint(build_key_filter(others.select(code), "_code"))
+    return keep_likely_keys(rows.select("*", code), "_code", key_filter).drop("_code")
+
+
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
     """Roughly the memory that a value takes in a broadcast table."""
     if isinstance(kind, T.StringType | T.BinaryType):

@@ -132,8 +132,8 @@ def _counters(updates: DataFrame) -> DataFrame:
     return checkpoint(updates.groupBy("row", "cell").agg(F.sum("sign").alias("total")))
 
 
-def store_key_filter(df: DataFrame, key: str, folder: str) -> None:
-    """Store a Bloom filter of the keys, at 11 bits per distinct key.
+def build_key_filter(df: DataFrame, key: str) -> DataFrame:
+    """A Bloom filter of the keys, at 11 bits per distinct key.
 
     The filter is a table of small blocks rather than one bit string, so it is built in parallel
     and has no size limit. A key sets two bits in each of three 64-bit words of one block.
@@ -144,18 +144,21 @@ def store_key_filter(df: DataFrame, key: str, folder: str) -> None:
     set_words = F.map_from_entries(F.collect_list(F.struct("word", "mask")))
     all_words = F.sequence(F.lit(0), F.lit(_FILTER_WORDS_PER_BLOCK - 1))
     bits = F.transform(all_words, lambda i: F.zeroifnull(F.try_element_at("set_words", i)))
-    (
+    return (
         df.select(hash_slot(n_blocks, key).alias("block"), F.inline(F.array(*probes)))
         .groupBy("block", "word")
         .agg(F.bit_or("mask").alias("mask"))
         .groupBy("block")
         .agg(set_words.alias("set_words"))
         .select(F.lit(n_blocks).alias("n_blocks"), "block", bits.alias("bits"))
-        .write.mode("overwrite")
-        .parquet(folder)
     )
 
 
+def store_key_filter(df: DataFrame, key: str, folder: str) -> None:
+    """Replace a folder with the filter that `build_key_filter` makes."""
+    build_key_filter(df, key).write.mode("overwrite").parquet(folder)
+
+
 def read_key_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The filter that `store_key_filter` wrote."""
     return spark.read.schema(_FILTER_SCHEMA).parquet(folder)

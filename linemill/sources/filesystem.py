@@ -85,6 +85,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(map(posixpath.basename, _paths_of(spark, system.listStatus(location))))
 
 
+def n_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def n_input_files(df: DataFrame) -> int:
     """The number of files that a DataFrame reads."""
     return len(df._jdf.inputFiles())

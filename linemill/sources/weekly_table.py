@@ -12,6 +12,8 @@ from linemill.sources import filesystem
 from linemill.sources.layers import Layers, layers_to_fold
 
 _EPOCH = date(1970, 1, 1)
+# Some 100,000 compressed lines, which take longer to read than their files take to open.
+_LARGE_PIECE_BYTES = 1024 * 1024
 
 
 class TimeSpan(NamedTuple):
@@ -41,8 +43,9 @@ def spans_of(rows: DataFrame) -> list[TimeSpan]:
 class WeeklyTable:
     """Rows filed by week and sorted by time, so that a batch reads only the times that it needs.
 
-    A batch adds a piece to each week that it touches, and pieces are folded together as they pile
-    up. So a week has only a few files, however many batches have added to it.
+    A batch adds a piece to each week that it touches, and small pieces are folded together as they
+    pile up. So a week has only a few small files, however many batches have added to it. A large
+    piece is never written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
@@ -57,7 +60,7 @@ class WeeklyTable:
         if spans is None:
             return self._read_pieces(_pieces(weeks))
         touched = {week: weeks.get(week, {}) for span in spans for week in span.weeks()}
-        return self._read_pieces(_pieces(touched)).where(_is_within(spans))
+        return self._read_pieces(_pieces(touched)).where(_is_within(_merged(spans)))
 
     def append_new(self, rows: DataFrame, id_column: str, spans: Sequence[TimeSpan]) -> None:
         """Append one row for each id that is not stored yet; repeating the call adds nothing.
@@ -77,7 +80,7 @@ class WeeklyTable:
         if number is not None and number == before.get("number"):
             return
         weeks = before.get("weeks", {})
-        folded = {w: layers_to_fold(weeks.get(w, {})) for span in spans for w in span.weeks()}
+        folded = {w: _pieces_to_fold(weeks.get(w, {})) for span in spans for w in span.weeks()}
 
         layer = self._layers.begin(newest)
         (
@@ -89,12 +92,14 @@ class WeeklyTable:
             .sortWithinPartitions("week", "file_time")
             .write.mode("append")
             .partitionBy("week")
-            .parquet(layer.path)
+            .parquet(layer.path, compression="zstd")
         )
         for name in filesystem.names_in(self._spark, layer.path):
             if (week := name.removeprefix("week=")) != name:
                 sizes = weeks.setdefault(week, {})
-                sizes[layer.name] = 1 + sum(map(sizes.pop, folded.get(week, [])))
+                n_batches = 1 + sum(map(sizes.pop, folded.get(week, [])))
+                n_bytes = filesystem.n_bytes(self._spark, f"{layer.path}/{name}")
+                sizes[layer.name] = n_batches if n_bytes < _LARGE_PIECE_BYTES else None
         self._layers.commit(layer, {"weeks": weeks, "folded": folded, "number": number}, newest)
 
         self._written[layer.name] = layer
@@ -122,11 +127,27 @@ class WeeklyTable:
         return reader.parquet(*(self._layers.path(*piece) for piece in pieces))
 
 
+def _pieces_to_fold(sizes: dict[str, int | None]) -> list[str]:
+    """`layers_to_fold` among a week's small pieces; a large one has no number of batches."""
+    return layers_to_fold({layer: n for layer, n in sizes.items() if n is not None})
+
+
 def _pieces(layers_by_week: dict) -> list[tuple[str, str]]:
     """(layer, subfolder) of each week's part of each of its layers."""
     return [(layer, f"week={week}") for week, layers in layers_by_week.items() for layer in layers]
 
 
+def _merged(spans: Sequence[TimeSpan]) -> list[TimeSpan]:
+    """The same times as spans that do not overlap, so that a row is tested against fewer."""
+    merged: list[TimeSpan] = []
+    for span in sorted(spans):
+        if merged and span.first <= merged[-1].last:
+            merged[-1] = TimeSpan(merged[-1].first, max(merged[-1].last, span.last))
+        else:
+            merged.append(span)
+    return merged
+
+
 def _is_within(spans: Sequence[TimeSpan]) -> Column:
     """A test that Parquet can answer from its statistics, nested evenly to stay shallow."""
     if len(spans) > 1:

@@ -34,7 +34,7 @@ def replay_table(spark: SparkSession, path: str, staging: str, n_batches: int =
         read_feed(spark, posixpath.join(folder, f"{{{name}}}"), _FILES_PER_COPY)
         .writeStream.trigger(availableNow=True)
         .options(checkpointLocation=f"{staging}/progress", maxRecordsPerFile=rows_per_file)
-        .start(files, "parquet")
+        .start(files, "parquet", compression="zstd")
         .awaitTermination()
     )
     n_files = filesystem.n_input_files(reader.parquet(files))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linemill.errors import MissingInputError
-from linemill.operators.joins import Lookup, lookup_join
+from linemill.functions.fields import first_field
+from linemill.operators.joins import Lookup, sparse_join
 from linemill.reports.enrichment import enrich, enrichment_rejects, read_lookup
 from linemill.reports.matching import keyed_sides
 from linemill.sources import filesystem
@@ -19,9 +20,7 @@ from linemill.sources.weekly_table import WeeklyTable, spans_of
 from linemill.streaming.job import StreamJob
 
 _ENRICHED_SCHEMA = "line_id bigint, key string, name string, f1 string, f2 string"
-_SEEN_SCHEMA = (
-    "tag tinyint, key string, line_id bigint, file_time timestamp, line string, batch_id bigint"
-)
+_SEEN_SCHEMA = "tag tinyint, line_id bigint, file_time timestamp, line string, batch_id bigint"
 _PAIR_SCHEMA = "key string, left_id bigint, right_id bigint, left_line string, right_line string"
 _WEEK = timedelta(weeks=1)
 
@@ -99,7 +98,8 @@ class PairedStreams(StreamJob):
     Spark's own join of two streams holds a key's rows in one task and needs a watermark to forget
     any. Here the lines seen so far are filed by time in `<folder>/seen`, and of either side a batch
     reads only the times near its own lines of the other. Give the smaller feed as the left one:
-    while its share of those is small enough to broadcast, the right lines are not shuffled.
+    while its share of those is small enough to broadcast, the right lines are not shuffled. Beyond
+    that, only the lines that are likely to have a partner are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = _WEEK) -> None:
@@ -116,7 +116,8 @@ class PairedStreams(StreamJob):
         return self._seen.unused_paths()
 
     def _writer(self, left: DataFrame, right: DataFrame) -> DataStreamWriter:
-        return keyed_sides(left, right).drop("file_path").writeStream.foreachBatch(self._take)
+        lines = keyed_sides(left, right).drop("file_path", "key")
+        return lines.writeStream.foreachBatch(self._take)
 
     def _take(self, lines: DataFrame, batch_id: int) -> None:
         new = lines.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -135,23 +136,24 @@ class PairedStreams(StreamJob):
         """Pair the left lines of one table with the right lines of another.
 
         Time is cut into slots of twice the allowed distance, so a line's partners lie in two slots
-        and the join never compares lines that are far apart.
+        and the join never compares lines that are far apart. It is the right lines that look in
+        both, since the left ones have to be stored and broadcast.
         """
 
         def side(lines: DataFrame, tag: int, name: str) -> DataFrame:
             own = lines.where(F.col("tag") == tag)
-            columns = own.select("key", "line_id", "line", F.unix_micros("file_time"))
+            columns = own.select(first_field("line"), "line_id", "line", F.unix_micros("file_time"))
             return columns.toDF("key", f"{name}_id", f"{name}_line", f"{name}_time")
 
         def slot(time: Column) -> Column:
             return time - F.pmod(time, F.lit(2 * self._within))
 
         left_time, right_time = F.col("left_time"), F.col("right_time")
-        slots = F.array(slot(left_time - self._within), slot(left_time + self._within))
-        left = side(for_left, LEFT_TAG, "left").withColumn("slot", F.explode(slots))
-        right = side(for_right, RIGHT_TAG, "right").withColumn("slot", slot(right_time))
+        slots = F.array(slot(right_time - self._within), slot(right_time + self._within))
+        left = side(for_left, LEFT_TAG, "left").withColumn("slot", slot(left_time))
+        right = side(for_right, RIGHT_TAG, "right").withColumn("slot", F.explode(slots))
         return (
-            lookup_join(right, left, ["key", "slot"])
+            sparse_join(right, left, ["key", "slot"])
             .where(F.abs(left_time - right_time) <= self._within)
             .select("key", "left_id", "right_id", "left_line", "right_line")
         )

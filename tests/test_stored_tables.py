@@ -153,6 +153,22 @@ def test_a_week_keeps_few_files_however_many_batches_add_to_it(spark, tmp_path):
     assert all("week=2024-01-01" in file for file in near.inputFiles())
 
 
+def test_a_large_piece_of_a_week_is_not_written_again(spark, tmp_path):
+    table = WeeklyTable(spark, str(tmp_path), "file_time timestamp, line string")
+
+    def files_after(number: int, n_rows: int) -> set[str]:
+        line = F.sha2(F.col("id").cast("string"), 256).alias("line")
+        rows = spark.range(n_rows).select(F.lit(day(1)).alias("file_time"), line)
+        table.put_batch(rows, spans_of(rows), number)
+        return set(table.read().inputFiles())
+
+    large = files_after(0, 50_000)
+    for number in range(1, 5):
+        files = files_after(number, 1)
+    assert large < files and len(files - large) == 1
+    assert table.read().count() == 50_004
+
+
 def test_only_a_newer_entry_revives_a_removed_student(spark, tmp_path):
     roster = CurrentRoster(spark, str(tmp_path))
 

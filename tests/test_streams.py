@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from linemill.errors import MissingInputError
 from linemill.formats import usable_names
-from linemill.operators.joins import Lookup
+from linemill.operators import joins as join_operators
+from linemill.operators.joins import Lookup, salted_join
 from linemill.queries import streams as statements
-from linemill.session import settings
+from linemill.session import BROADCAST_LIMIT_SETTING, settings
 from linemill.sources import filesystem
 from linemill.sources.scratch import KEPT_FOLDER_SETTING
 from linemill.sources.tables import read_table, table_path
@@ -151,3 +152,24 @@ def test_a_replay_takes_up_a_file_that_was_added_since(spark, tmp_path, n_files)
         deliver_lines(table, "new")
         counts = statements.stream_word_count(spark, str(tmp_path))
     assert rows_of(counts) == [("new", 1), ("old", n_files)]
+
+
+def test_lines_without_a_partner_stay_out_of_the_shuffle_join(spark, tmp_path, monkeypatch):
+    n_shuffled = []
+
+    def counted_join(left, right, *arguments):
+        n_shuffled.append(left.count() + right.count())
+        return salted_join(left, right, *arguments)
+
+    monkeypatch.setattr(join_operators, "salted_join", counted_join)
+    job = joins.PairedStreams(spark, f"{tmp_path}/job")
+    deliver_lines(tmp_path / "left", *(f"{n},Ann" for n in range(1999, 3000)), on_day=3)
+    deliver_lines(tmp_path / "right", *(f"{n},art" for n in range(2000)), on_day=10)
+    feeds = [read_feed(spark, f"{tmp_path}/{side}") for side in ("left", "right")]
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        job.catch_up(*feeds)
+        deliver_lines(tmp_path / "left", "5,Bo", on_day=17)
+        deliver_lines(tmp_path / "left", "6,Cy", on_day=17.001)
+        pairs = rows_of(job.catch_up(*feeds))
+    assert pairs == [("1999", 0, 1999, "1999,Ann", "1999,art"), ("5", 0, 5, "5,Bo", "5,art")]
+    assert 0 < sum(n_shuffled) < 100
