@@ -213,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--rejects", help="write bad lines here instead of failing on them")
         if "in_order" in options:
             added.add_argument("--in-order", action="store_true", help="sort the output by key")
+        if "compress" in options:
+            added.add_argument("--compress", action="store_true", help="write gzip files")
         return added
 
     text_job(text_jobs.word_count, "text")

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators.lines import union_labelled
+from linemill.session import session_with
 from linemill.sources import filesystem
 from linemill.sources.tables import store_table
 from linemill.sources.text import read_lines
 
 _OUTCOME_NOTE = "_OUTCOME"
 
+# A task counts its lines in memory, and Spark fills it by their size on disk. This much of gzip
+# files holds about as many lines as a usual split of plain ones.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -45,8 +50,10 @@ def compare_outputs(spark: SparkSession, first: str, second: str, report: str) -
     `_OUTCOME`. A missing input is an error and leaves the report alone; an empty one has no lines.
     """
     filesystem.refuse_overlap(spark, [report], [first, second])
-    sides = [read_lines(spark, [folder], recursive=True) for folder in (first, second)]
-    differences = store_table(line_differences(*sides), report)
+    reading = session_with(spark, _SMALL_SPLITS)
+    sides = [read_lines(reading, [folder], recursive=True) for folder in (first, second)]
+    stored = store_table(line_differences(*sides), report)
+    differences = spark.read.schema(stored.schema).parquet(report)
     comparison = Comparison(differences, differences.count())
     filesystem.write_note(spark, f"{report}/{_OUTCOME_NOTE}", f"{comparison.outcome}\n")
     return comparison

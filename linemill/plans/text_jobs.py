@@ -10,6 +10,8 @@ All of them work alike:
   touches the output.
 * The count and the joins write in no particular order. `in_order` sorts their lines by the bytes
   of the word, the key or the enriched line, at the price of one more shuffle.
+* The pair joins repeat a line for each of its partners, so their output is several times their
+  input. `compress` writes it as gzip files, which every job reads like plain ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,7 @@ def join_two_inputs(
     in_order: bool = False,
     rejects: str | None = None,
     keep_pairs: bool = False,
+    compress: bool = False,
     **reading,
 ) -> DataFrame | None:
     """Write `left line<TAB>right line` for every two lines with the same first field.
@@ -72,7 +75,7 @@ def join_two_inputs(
     """
     _check_paths(spark, [left, right], output, rejects, reading)
     sides = [read_lines(spark, side, **reading) for side in (left, right)]
-    return _write_pairs(*sides, output, rejects, in_order, keep_pairs)
+    return _write_pairs(*sides, output, rejects, in_order, keep_pairs, compress)
 
 
 def join_by_path_tag(
@@ -84,13 +87,14 @@ def join_by_path_tag(
     in_order: bool = False,
     rejects: str | None = None,
     keep_pairs: bool = False,
+    compress: bool = False,
     **reading,
 ) -> DataFrame | None:
     """Join one mixed input, taking the files whose path contains the marker as the left side."""
     _check_paths(spark, [inputs], output, rejects, reading)
     lines = read_tagged_lines(spark, inputs, marker, **reading)
     sides = [lines.where(F.col("tag") == tag) for tag in (LEFT_TAG, RIGHT_TAG)]
-    return _write_pairs(*sides, output, rejects, in_order, keep_pairs)
+    return _write_pairs(*sides, output, rejects, in_order, keep_pairs, compress)
 
 
 def join_broadcast_lookup(
@@ -196,7 +200,13 @@ def _keyless_rejects(lines: DataFrame) -> DataFrame:
 
 
 def _write_pairs(
-    left: DataFrame, right: DataFrame, output: str, rejects: str | None, in_order: bool, keep: bool
+    left: DataFrame,
+    right: DataFrame,
+    output: str,
+    rejects: str | None,
+    in_order: bool,
+    keep: bool,
+    compress: bool,
 ) -> DataFrame | None:
     """Each input is read twice: for its rejects and a sample together, and for the join."""
     is_sampled = F.rand(0) < sample_fraction(left.sparkSession)
@@ -208,7 +218,7 @@ def _write_pairs(
     pairs = pair_lines(left, right, samples=samples)
     pairs = checkpoint(pairs) if keep else pairs
     arranged = sort_rows(pairs, pairs.columns) if in_order else pairs
-    write_key_values(arranged, output, "left_line", "right_line")
+    write_key_values(arranged, output, "left_line", "right_line", compress=compress)
     return pairs if keep else None
 
 

@@ -139,8 +139,9 @@ def compare_job_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run both pair joins and list the lines that their outputs hold unequally often."""
     root = _export(spark, sf_dir, by_file=("student_lines", "record_lines"))
     first, second = (_targets(spark, f"compare_job_outputs_{n}") for n in ("first", "second"))
-    text_jobs.join_two_inputs(spark, "roster", "record", root=root, recursive=True, **first)
-    text_jobs.join_by_path_tag(spark, "roster,record", root=root, recursive=True, **second)
+    options = dict(root=root, recursive=True, compress=True)
+    text_jobs.join_two_inputs(spark, "roster", "record", **options, **first)
+    text_jobs.join_by_path_tag(spark, "roster,record", **options, **second)
     report = output_path(spark, "compare_job_outputs")
     return compare_outputs(spark, first["output"], second["output"], report).differences
 

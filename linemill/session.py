@@ -51,6 +51,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which jobs in other threads do not see."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**inherited, **values}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The greatest measured size, in bytes, of a table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -20,6 +20,9 @@ LEFT_TAG = 1
 RIGHT_TAG = 2
 ROSTER_MARKER = "stu"
 
+# A gzip file cannot be split, so this bounds what one task of a later job has to read.
+_LINES_PER_GZIP_FILE = 1_000_000
+
 _SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?+"
 
 # Subfolders are always listed. Otherwise Spark would take one called `name=value` for a table
@@ -105,6 +108,7 @@ def write_lines(
     *,
     split_by: str | None = None,
     sort: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    compress: bool = False,
 ) -> None:
     """Replace a folder with UTF-8 text files that hold one line per row; null lines are skipped.
 
@@ -112,17 +116,24 @@ def write_lines(
     order. `split_by` names a column that sends each row to a subfolder `column=value`; to get an
     order then, pass a function that will `sort` the rows, by that column first. A folder that holds
     files which `df` reads is refused.
+
+    With `compress`, each partition becomes gzip files of at most a million lines.
     """
+    if compress and split_by is not None:
+        raise ValueError("lines that are split into subfolders cannot be compressed")
     filesystem.refuse_own_input(df, folder)
 
     def write(rows: DataFrame, *folders: str) -> None:
         writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+        if compress:
+            writer = writer.options(compression="gzip", maxRecordsPerFile=_LINES_PER_GZIP_FILE)
         writer.mode("overwrite").partitionBy(list(folders)).text(folder)
 
     # Readers drop a byte-order mark that opens a file, so a line that starts with one needs two.
     if split_by is None:
         lines = sort(df).select(computed_once(line).alias("value")).where(F.isnotnull("value"))
-        at_risk = (row_in_partition() == 0) & F.col("value").startswith(BYTE_ORDER_MARK)
+        row_in_file = row_in_partition() % _LINES_PER_GZIP_FILE if compress else row_in_partition()
+        at_risk = (row_in_file == 0) & F.col("value").startswith(BYTE_ORDER_MARK)
         guarded = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), "value"))
         write(lines.select(guarded.otherwise(F.col("value")).alias("value")))
         return
@@ -135,9 +146,11 @@ def write_lines(
         double_leading_marks(df.sparkSession.read.load(folder, "binaryFile", **_WHOLE_TREE))
 
 
-def write_key_values(df: DataFrame, folder: str, key: Column | str, value: Column | str) -> None:
+def write_key_values(
+    df: DataFrame, folder: str, key: Column | str, value: Column | str, *, compress: bool = False
+) -> None:
     """Replace a folder with unquoted `key<TAB>value` lines."""
-    write_lines(df, folder, join_fields([key, value], "\t"))
+    write_lines(df, folder, join_fields([key, value], "\t"), compress=compress)
 
 
 def _file_path(entry: Location, prefix: str = "") -> Column:

@@ -1,7 +1,13 @@
 """Comparing two folders of text files."""
 
+import gzip
+
 from linemill.cli import main
-from tests.support import rows_of, write_text
+from linemill.queries import jobs
+from linemill.session import session_with, settings
+from linemill.sources import text
+from linemill.sources.scratch import KEPT_FOLDER_SETTING
+from tests.support import assert_matches_sql, lines_frame, rows_of, sql_rows, write_text
 
 
 def compare(root, *folders):
@@ -32,3 +38,30 @@ def test_a_missing_folder_or_a_report_inside_an_input_fails(spark, tmp_path):
     assert compare(tmp_path, "a", "absent", "report") == 1
     assert compare(tmp_path, "a", "a", "a/report") == 1
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["a", "lines"]
+
+
+def test_the_compared_joins_store_all_their_pairs_compressed(spark, supplied, tmp_path):
+    with settings(spark, {KEPT_FOLDER_SETTING: str(tmp_path)}):
+        differences = jobs.compare_job_outputs(spark, supplied)
+    assert_matches_sql(differences, supplied, jobs.COMPARE_JOB_OUTPUTS_SQL)
+    for name, sql in (("first", jobs.JOIN_TWO_INPUTS_SQL), ("second", jobs.JOIN_BY_PATH_TAG_SQL)):
+        stored = b"".join(file.read_bytes() for file in tmp_path.glob(f"*_{name}/lines/part-*"))
+        pairs = sorted(f"{left}\t{right}" for _, left, right in sql_rows(supplied, sql))
+        assert len(stored) < sum(map(len, pairs)) / 3
+        assert sorted(gzip.decompress(stored).decode().split("\n")[:-1]) == pairs
+
+
+def test_compressed_lines_equal_plain_ones_wherever_a_file_starts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "_LINES_PER_GZIP_FILE", 2)
+    lines = lines_frame(spark, ["\ufeffa", None, "\ufeffb", "\ufeffc", "", "d"]).coalesce(1)
+    text.write_lines(lines, f"{tmp_path}/a")
+    text.write_lines(lines, f"{tmp_path}/b", compress=True)
+    assert len(list(tmp_path.glob("b/part-*.gz"))) == 3
+    assert compare(tmp_path, "a", "b", "report") == 0
+
+
+def test_a_session_for_reading_inherits_settings_and_changes_none(spark):
+    with settings(spark, {"kept": "1", "changed": "1"}):
+        session = session_with(spark, {"changed": "2"})
+        assert [session.conf.get(name) for name in ("kept", "changed")] == ["1", "2"]
+        assert spark.conf.get("changed") == "1"
