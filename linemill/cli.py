@@ -65,9 +65,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
-def _run_all(spark: SparkSession, output: str, job: list[str] | None, **paths: str) -> None:
+def _run_all(
+    spark: SparkSession, output: str, job: list[str] | None, compress_pairs: bool, **paths: str
+) -> None:
     """Run any or all of the six text jobs, skipping those that an earlier run finished."""
-    reports = run_batch(spark, BatchInputs(**paths), output, job or JOB_NAMES)
+    inputs = BatchInputs(**paths)
+    reports = run_batch(spark, inputs, output, job or JOB_NAMES, compress_pairs=compress_pairs)
     for report in reports:
         print(json.dumps(vars(report)))
     if failed := [report.job for report in reports if report.status == "failed"]:
@@ -233,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
 
     batch = command(_run_all, "root", "output")
     batch.add_argument("--job", action="append", choices=JOB_NAMES, help="run only this job")
+    batch.add_argument("--compress-pairs", action="store_true", help="gzip the pair joins' output")
     for name in ("text", "students", "records", "scores", "lookup"):
         default = getattr(BatchInputs, name)
         batch.add_argument(f"--{name}", default=default, help=f"under root (default {default})")

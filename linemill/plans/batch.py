@@ -26,6 +26,7 @@ _COUNTED_INPUTS = {
     "sort_within_ranges": ("scores",),
 }
 JOB_NAMES = tuple(_COUNTED_INPUTS)
+_PAIR_JOINS = ("join_two_inputs", "join_by_path_tag")
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,23 @@ class JobReport:
 
 
 def run_batch(
-    spark: SparkSession, inputs: BatchInputs, output: str, jobs: Sequence[str] = JOB_NAMES
+    spark: SparkSession,
+    inputs: BatchInputs,
+    output: str,
+    jobs: Sequence[str] = JOB_NAMES,
+    *,
+    compress_pairs: bool = False,
 ) -> list[JobReport]:
     """Run the named jobs side by side and report on each; one failure does not stop the others.
 
     A job writes to `<output>/<job>` and `<output>/rejects/<job>`. Running the batch again with
     the same output skips the jobs that finished and replaces whatever the others left.
+
+    The two pair joins make most of a batch's output. `compress_pairs` has them write gzip files.
     """
     if unknown := set(jobs) - set(JOB_NAMES):
         raise ValueError(f"unknown jobs: {', '.join(sorted(unknown))}")
-    batch = _Batch(spark, inputs, output)
+    batch = _Batch(spark, inputs, output, compress_pairs)
     with ThreadPoolExecutor(len(JOB_NAMES)) as pool:
         runs = [
             pool.submit(inheritable_thread_target(spark)(batch.run), job)
@@ -73,10 +81,13 @@ def run_batch(
 class _Batch:
     """One run of a batch. Jobs that share an input share the count of its lines."""
 
-    def __init__(self, spark: SparkSession, inputs: BatchInputs, output: str) -> None:
+    def __init__(
+        self, spark: SparkSession, inputs: BatchInputs, output: str, compress_pairs: bool
+    ) -> None:
         self._spark = spark
         self._inputs = inputs
         self._output = output
+        self._compress_pairs = compress_pairs
         self._reading = {"root": inputs.root, "recursive": True}
         self._n_lines: dict[str, int] = {}
         self._counting = Lock()
@@ -106,8 +117,10 @@ class _Batch:
         elif job == "join_broadcast_lookup":
             paths.insert(0, self._inputs.lookup)
         # The word count can process any line.
-        rejects = {} if job == "word_count" else {"rejects": f"{self._output}/rejects/{job}"}
-        getattr(text_jobs, job)(self._spark, *paths, folder, **rejects, **self._reading)
+        options = {} if job == "word_count" else {"rejects": f"{self._output}/rejects/{job}"}
+        if job in _PAIR_JOINS:
+            options["compress"] = self._compress_pairs
+        getattr(text_jobs, job)(self._spark, *paths, folder, **options, **self._reading)
 
     def _count_input(self, name: str) -> int:
         with self._counting:

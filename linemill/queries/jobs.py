@@ -111,7 +111,7 @@ def run_all_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     plain = ("text_lines", "score_lines", "lookup_lines")
     root = _export(spark, sf_dir, *plain, by_file=("student_lines", "record_lines"))
     inputs = BatchInputs(root, students="roster")
-    reports = run_batch(spark, inputs, output_path(spark, "run_all_jobs"))
+    reports = run_batch(spark, inputs, output_path(spark, "run_all_jobs"), compress_pairs=True)
     if failures := [f"{report.job}: {report.error}" for report in reports if report.error]:
         raise LinemillError("\n".join(failures))
     table = pa.Table.from_pylist([vars(report) for report in reports])

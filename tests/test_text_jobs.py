@@ -1,5 +1,6 @@
 """The file-to-file jobs on small worked examples. All names and marks are made up."""
 
+import gzip
 from itertools import pairwise
 
 import pytest
@@ -15,7 +16,7 @@ from linemill.plans.sorted_output import (
     write_equal_parts,
     write_ranges,
 )
-from linemill.queries import estimates
+from linemill.queries import estimates, jobs
 from linemill.session import settings
 from linemill.sources.scratch import KEPT_FOLDER_SETTING
 from linemill.sources.text import read_lines
@@ -26,6 +27,7 @@ from tests.support import (
     lines_frame,
     plan_of,
     rows_of,
+    sql_rows,
     text_in,
     write_text,
 )
@@ -207,6 +209,20 @@ def test_a_restarted_batch_skips_finished_jobs_and_redoes_the_others(spark, root
     assert text_in(root / "out" / "sort_global_desc") == DESCENDING
 
 
+def test_a_batch_stores_and_counts_all_its_pairs_compressed(spark, supplied, tmp_path):
+    with settings(spark, {KEPT_FOLDER_SETTING: str(tmp_path)}):
+        n_written = {job: n for job, _, n in rows_of(jobs.run_all_jobs(spark, supplied))}
+    for job, sql in (
+        ("join_two_inputs", jobs.JOIN_TWO_INPUTS_SQL),
+        ("join_by_path_tag", jobs.JOIN_BY_PATH_TAG_SQL),
+    ):
+        stored = b"".join(file.read_bytes() for file in tmp_path.glob(f"*/{job}/part-*"))
+        pairs = sorted(f"{left}\t{right}" for _, left, right in sql_rows(supplied, sql))
+        assert len(stored) < sum(map(len, pairs)) / 3
+        assert sorted(gzip.decompress(stored).decode().split("\n")[:-1]) == pairs
+        assert n_written[job] == len(pairs)
+
+
 def test_a_batch_refuses_unknown_jobs(spark, root):
     with pytest.raises(ValueError, match="unknown jobs: nope"):
         run_batch(spark, BatchInputs(str(root)), f"{root}/out", ["word_count", "nope"])
