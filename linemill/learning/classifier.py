@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from linemill.functions.columns import as_column
 from linemill.functions.fields import split_all
 from linemill.functions.words import letter_runs
-from linemill.operators.joins import lookup_join
+from linemill.operators.joins import Lookup, lookup_join, salted_join
+from linemill.session import broadcast_limit, sample_fraction
 from linemill.sources.scratch import checkpoint
 from linemill.sources.tables import store_table
 
 _LABELS_SCHEMA = "label string, log_prior double, log_unseen double"
 _WEIGHTS_SCHEMA = "token string, label string, gain double"
+# A generous guess. What is broadcast is measured all the same.
+_BYTES_PER_WEIGHT = 128
 
 
 def word_tokens(line: Column | str) -> Column:
@@ -68,9 +71,9 @@ def classify(rows: DataFrame, folder: str, name: str = "predicted") -> DataFrame
     keyed = rows.withColumn("_bag", F.xxhash64("tokens"))
 
     bags = keyed.select("_bag", "tokens").distinct()
-    n_tokens, token = F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token")
+    sample = keyed.sample(sample_fraction(rows.sparkSession), seed=0)
     evidence = (
-        lookup_join(bags.select("_bag", n_tokens, token), weights, "token")
+        _with_weights(bags, sample, weights, labels.count())
         .groupBy("_bag", "n_tokens", "label")
         .agg(F.sum("gain").alias("gain"))
     )
@@ -83,3 +86,28 @@ def classify(rows: DataFrame, folder: str, name: str = "predicted") -> DataFrame
     commonest = labels.agg(F.max(F.struct("log_prior", "label"))["label"]).scalar()
     guessed = lookup_join(keyed.drop("tokens"), guesses, "_bag", "left")
     return guessed.select(*rows.drop("tokens").columns, F.coalesce(name, commonest).alias(name))
+
+
+def _with_weights(
+    bags: DataFrame, sample: DataFrame, weights: DataFrame, n_labels: int
+) -> DataFrame:
+    """(token, _bag, n_tokens, label, gain) for each token of a bag and each of its weights.
+
+    A shuffle by token scatters a bag, whose gains then have to be shuffled back one by one. So the
+    weights of the tokens that are commonest in a `sample` are broadcast, as many as fit, and those
+    gains are summed where the bag lies. Only the rare tokens, which have few labels, are shuffled.
+    """
+    spark, token = bags.sparkSession, F.explode("tokens").alias("token")
+    each_token = bags.select("_bag", F.size("tokens").alias("n_tokens"), token)
+    sampled = checkpoint(sample.select(token))
+    n_common = max(broadcast_limit(spark) // (_BYTES_PER_WEIGHT * max(n_labels, 1)), 1)
+    by_count = sampled.groupBy("token").count().orderBy(F.desc("count"), "token")
+    common = Lookup(by_count.limit(n_common), "token")
+
+    def rare(tokens: DataFrame) -> DataFrame:
+        return common.join(tokens, "left").where(F.isnull("count")).drop("count")
+
+    in_place = lookup_join(each_token, common.join(weights).drop("count"), "token")
+    samples = rare(sampled), weights.sample(sample_fraction(spark), seed=0)
+    shuffled = salted_join(rare(each_token), weights.hint("merge"), "token", samples=samples)
+    return in_place.unionByName(shuffled)

@@ -14,6 +14,7 @@ from linemill.learning.topics import discover_topics
 from linemill.queries import models
 from linemill.queries import sql_views as views
 from linemill.queries.periods import LAST_QUARTER
+from linemill.session import BROADCAST_LIMIT_SETTING, settings
 from tests.support import NEW_YEAR, data_folder, line_table, rows_of, sql_rows
 
 IS_HELD_OUT = f"file_time >= TIMESTAMPTZ '{LAST_QUARTER}'"
@@ -139,3 +140,32 @@ def test_a_thousand_labels_keep_all_their_tokens(spark, tmp_path):
     examples = spark.range(20_000).selectExpr("array('t' || id) tokens", "string(id % 1000) label")
     train_classifier(examples, str(tmp_path))
     assert classify(examples, str(tmp_path)).where("predicted = label").count() == 20_000
+
+
+def n_shuffled_rows(spark, action) -> int:
+    """The number of rows that the jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext._jsc.sc(), f"counted-{id(action)}"
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+
+
+def test_common_words_are_not_shuffled_to_a_model_too_large_to_broadcast(spark, tmp_path):
+    n_rows, n_common = 2000, 30
+    tokens = f"array_append(transform(sequence(1, {n_common}), n -> 'w' || n), 'rare' || id) tokens"
+    examples = spark.range(n_rows).selectExpr(tokens, "string(id % 4) label")
+    train_classifier(examples, str(tmp_path))
+
+    def predict() -> None:
+        guesses = Counter(rows_of(classify(examples, str(tmp_path))))
+        assert guesses == {(label, label): n_rows // 4 for label in "0123"}
+
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "50000"}):
+        assert n_shuffled_rows(spark, predict) < n_rows * n_common
