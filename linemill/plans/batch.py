@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from linemill.functions.numbers import ValueRanges
+from linemill.operators.lines import counted
 from linemill.plans import text_jobs
+from linemill.plans.screening import screen_scores, screen_side
 from linemill.sources import filesystem
-from linemill.sources.text import Paths, path_entries, read_lines
+from linemill.sources.text import LEFT_TAG, RIGHT_TAG, Paths, path_entries, read_lines
 
 _LOG = logging.getLogger(__name__)
 
@@ -27,6 +30,7 @@ _COUNTED_INPUTS = {
 }
 JOB_NAMES = tuple(_COUNTED_INPUTS)
 _PAIR_JOINS = ("join_two_inputs", "join_by_path_tag")
+_RANGES = ValueRanges()
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,12 @@ class JobReport:
     error: str | None = None
 
 
+@dataclass(frozen=True)
+class _FirstPass:
+    n_lines: int
+    screened: DataFrame | None = None
+
+
 def run_batch(
     spark: SparkSession,
     inputs: BatchInputs,
@@ -69,7 +79,7 @@ def run_batch(
     """
     if unknown := set(jobs) - set(JOB_NAMES):
         raise ValueError(f"unknown jobs: {', '.join(sorted(unknown))}")
-    batch = _Batch(spark, inputs, output, compress_pairs)
+    batch = _Batch(spark, inputs, output, jobs, compress_pairs)
     with ThreadPoolExecutor(len(JOB_NAMES)) as pool:
         runs = [
             pool.submit(inheritable_thread_target(spark)(batch.run), job)
@@ -79,18 +89,24 @@ def run_batch(
 
 
 class _Batch:
-    """One run of a batch. Jobs that share an input share the count of its lines."""
+    """One run of a batch. Jobs that share an input share one pass that counts and screens it."""
 
     def __init__(
-        self, spark: SparkSession, inputs: BatchInputs, output: str, compress_pairs: bool
+        self,
+        spark: SparkSession,
+        inputs: BatchInputs,
+        output: str,
+        jobs: Sequence[str],
+        compress_pairs: bool,
     ) -> None:
         self._spark = spark
         self._inputs = inputs
         self._output = output
+        self._has_lookup_join = "join_broadcast_lookup" in jobs
         self._compress_pairs = compress_pairs
         self._reading = {"root": inputs.root, "recursive": True}
-        self._n_lines: dict[str, int] = {}
-        self._counting = Lock()
+        self._first_passes: dict[str, _FirstPass] = {}
+        self._locks = {name: Lock() for names in _COUNTED_INPUTS.values() for name in names}
 
     def run(self, job: str) -> JobReport:
         spark, folder = self._spark, f"{self._output}/{job}"
@@ -98,11 +114,9 @@ class _Batch:
         if filesystem.is_finished(spark, folder):
             return JobReport(job, "skipped", **json.loads(filesystem.read_note(spark, note)))
         try:
-            self._write(job, folder)
-            counts = {
-                "lines_in": sum(map(self._count_input, _COUNTED_INPUTS[job])),
-                "lines_out": read_lines(spark, [folder], recursive=True).count(),
-            }
+            passes = [self._first_pass(name) for name in _COUNTED_INPUTS[job]]
+            n_written = self._write(job, folder, [each.screened for each in passes])
+            counts = {"lines_in": sum(each.n_lines for each in passes), "lines_out": n_written}
             filesystem.write_note(spark, note, json.dumps(counts))
             filesystem.mark_finished(spark, folder)
         except Exception as error:
@@ -110,21 +124,43 @@ class _Batch:
             return JobReport(job, "failed", error=f"{type(error).__name__}: {error}")
         return JobReport(job, "succeeded", **counts)
 
-    def _write(self, job: str, folder: str) -> None:
+    def _write(self, job: str, folder: str, screened: list[DataFrame | None]) -> int:
+        """Run a job and return the number of lines that it wrote."""
         paths = [getattr(self._inputs, name) for name in _COUNTED_INPUTS[job]]
         if job == "join_by_path_tag":
             paths = [[entry for side in paths for entry in path_entries(side)]]
         elif job == "join_broadcast_lookup":
             paths.insert(0, self._inputs.lookup)
+        written = Observation()
+        options = {"written": written}
         # The word count can process any line.
-        options = {} if job == "word_count" else {"rejects": f"{self._output}/rejects/{job}"}
+        if job != "word_count":
+            options["rejects"] = f"{self._output}/rejects/{job}"
+            options["screened"] = screened if job in _PAIR_JOINS else screened[0]
         if job in _PAIR_JOINS:
             options["compress"] = self._compress_pairs
+        elif job == "sort_within_ranges":
+            options.update(n_ranges=_RANGES.count, maximum=_RANGES.maximum)
         getattr(text_jobs, job)(self._spark, *paths, folder, **options, **self._reading)
-
-    def _count_input(self, name: str) -> int:
-        with self._counting:
-            if name not in self._n_lines:
-                lines = read_lines(self._spark, getattr(self._inputs, name), **self._reading)
-                self._n_lines[name] = lines.count()
-            return self._n_lines[name]
+        return written.get["n_lines"]
+
+    def _first_pass(self, name: str) -> _FirstPass:
+        with self._locks[name]:
+            if name not in self._first_passes:
+                self._first_passes[name] = self._count_input(name)
+            return self._first_passes[name]
+
+    def _count_input(self, name: str) -> _FirstPass:
+        """Count an input's lines, and screen them on the way if a job can reject any."""
+        lines = read_lines(self._spark, getattr(self._inputs, name), **self._reading)
+        if name == "text":
+            return _FirstPass(lines.count())
+        seen = Observation()
+        lines = counted(lines, seen)
+        if name == "students":
+            screened = screen_side(lines, LEFT_TAG)
+        elif name == "records":
+            screened = screen_side(lines, RIGHT_TAG, for_lookup=self._has_lookup_join)
+        else:
+            screened = screen_scores(lines, _RANGES)
+        return _FirstPass(seen.get["n_lines"], screened)

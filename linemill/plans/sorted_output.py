@@ -1,29 +1,35 @@
 """Publish lines in order, and read them back with their places.
 
 A range or part is a folder of many files, never one file, so their number does not limit how many
-tasks do the sorting.
+tasks do the sorting. An observation given as `written` gets the number of lines, as `n_lines`.
 """
 
 from collections.abc import Sequence
 from operator import methodcaller
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.errors import MissingInputError
 from linemill.functions.numbers import ValueRanges
-from linemill.operators.lines import with_bucket
+from linemill.operators.lines import counted, with_bucket
 from linemill.operators.ordering import number_lines, number_rows, sort_rows
 from linemill.sources import filesystem
 from linemill.sources.text import read_lines, write_lines
 
 
-def write_descending(scores: DataFrame, folder: str) -> None:
+def write_descending(scores: DataFrame, folder: str, *, written: Observation | None = None) -> None:
     """Write (line, k) rows as files that, in name order, run from the greatest k down."""
-    write_lines(sort_rows(scores.select("line", "k"), _descending()), folder)
+    write_lines(counted(sort_rows(scores.select("line", "k"), _descending()), written), folder)
 
 
-def write_ranges(scores: DataFrame, folder: str, ranges: ValueRanges = ValueRanges()) -> None:
+def write_ranges(
+    scores: DataFrame,
+    folder: str,
+    ranges: ValueRanges = ValueRanges(),
+    *,
+    written: Observation | None = None,
+) -> None:
     """Write (line, k) rows to one subfolder `bucket=N` per value range, each one descending.
 
     The lowest range comes first, so the whole is one order only when the subfolders are read last
@@ -31,7 +37,7 @@ def write_ranges(scores: DataFrame, folder: str, ranges: ValueRanges = ValueRang
     """
     bucketed = with_bucket(scores.select("line", "k"), "k", ranges)
     named = bucketed.withColumn("bucket", _padded(F.col("bucket"), ranges.count))
-    _write_split(named, folder, "bucket")
+    _write_split(named, folder, "bucket", written)
 
 
 def write_equal_parts(scores: DataFrame, folder: str, n_parts: int = 3) -> None:
@@ -86,9 +92,19 @@ def read_in_order(spark: SparkSession, folder: str, *, per_subfolder: bool = Fal
     return numbered.select("pos", "line", "subfolder")
 
 
-def _write_split(scores: DataFrame, folder: str, split_by: str) -> None:
+def _write_split(
+    scores: DataFrame, folder: str, split_by: str, written: Observation | None = None
+) -> None:
     order = [split_by, *_descending()]
-    write_lines(scores, folder, split_by=split_by, sort=lambda rows: sort_rows(rows, order))
+
+    def sort(rows: DataFrame) -> DataFrame:
+        in_order = sort_rows(rows, order)
+        if written is None:
+            return in_order
+        # Counting hides the order from the writer, so it is stated again. Spark sorts only once.
+        return counted(in_order, written).sortWithinPartitions(*order)
+
+    write_lines(scores, folder, split_by=split_by, sort=sort)
 
 
 def _descending() -> list[Column]:

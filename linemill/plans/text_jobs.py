@@ -12,22 +12,28 @@ All of them work alike:
   of the word, the key or the enriched line, at the price of one more shuffle.
 * The pair joins repeat a line for each of its partners, so their output is several times their
   input. `compress` writes it as gzip files, which every job reads like plain ones.
+* Jobs on the same input can share their first pass over it: `screened` takes what
+  `plans.screening` stored of that input.
+* An observation given as `written` gets the number of output lines, as `n_lines`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.errors import RejectedLineError
 from linemill.formats import routed_scores
-from linemill.functions.fields import is_only_separators, join_fields
+from linemill.functions.fields import join_fields
 from linemill.functions.numbers import ValueRanges
-from linemill.operators.lines import keyless, union_labelled, with_key
+from linemill.operators.lines import counted, keyless, union_labelled, with_key
 from linemill.operators.ordering import sort_rows
 from linemill.plans import sorted_output
+from linemill.plans.screening import screen_sides
 from linemill.reports.enrichment import enrich, enrichment_rejects, read_lookup
 from linemill.reports.matching import pair_lines
 from linemill.reports.words import word_counts
-from linemill.session import sample_fraction
 from linemill.sources.filesystem import refuse_overlap
 from linemill.sources.scratch import checkpoint
 from linemill.sources.text import (
@@ -48,12 +54,19 @@ _ANY_VALUE = ValueRanges(count=1)
 
 
 def word_count(
-    spark: SparkSession, text: Paths, output: str, *, in_order: bool = False, **reading
+    spark: SparkSession,
+    text: Paths,
+    output: str,
+    *,
+    in_order: bool = False,
+    written: Observation | None = None,
+    **reading,
 ) -> None:
     """Write `word<TAB>count` for every piece between spaces, the empty piece included."""
     _check_paths(spark, [text], output, None, reading)
     counts = word_counts(read_lines(spark, text, **reading), keep_empty=True)
-    write_key_values(sort_rows(counts, ["word"]) if in_order else counts, output, "word", "cnt")
+    arranged = sort_rows(counts, ["word"]) if in_order else counts
+    write_key_values(counted(arranged, written), output, "word", "cnt")
 
 
 def join_two_inputs(
@@ -66,16 +79,19 @@ def join_two_inputs(
     rejects: str | None = None,
     keep_pairs: bool = False,
     compress: bool = False,
+    screened: Sequence[DataFrame] = (),
+    written: Observation | None = None,
     **reading,
 ) -> DataFrame | None:
     """Write `left line<TAB>right line` for every two lines with the same first field.
 
     Lines that hold tabs cannot be told apart in that text. With `keep_pairs` the pairs are stored
-    first and returned as (key, left_line, right_line); the join still runs only once.
+    first and returned as (key, left_line, right_line); the join still runs only once. `screened`
+    holds the left input's screening and then the right one's.
     """
     _check_paths(spark, [left, right], output, rejects, reading)
     sides = [read_lines(spark, side, **reading) for side in (left, right)]
-    return _write_pairs(*sides, output, rejects, in_order, keep_pairs, compress)
+    return _write_pairs(*sides, screened, output, rejects, in_order, keep_pairs, compress, written)
 
 
 def join_by_path_tag(
@@ -88,13 +104,21 @@ def join_by_path_tag(
     rejects: str | None = None,
     keep_pairs: bool = False,
     compress: bool = False,
+    screened: Sequence[DataFrame] = (),
+    written: Observation | None = None,
     **reading,
 ) -> DataFrame | None:
-    """Join one mixed input, taking the files whose path contains the marker as the left side."""
+    """Join one mixed input, taking the files whose path contains the marker as the left side.
+
+    `screened` may cover the input in any parts; they need not be its sides.
+    """
     _check_paths(spark, [inputs], output, rejects, reading)
     lines = read_tagged_lines(spark, inputs, marker, **reading)
     sides = [lines.where(F.col("tag") == tag) for tag in (LEFT_TAG, RIGHT_TAG)]
-    return _write_pairs(*sides, output, rejects, in_order, keep_pairs, compress)
+    if screened:
+        mixed, is_left = reduce(DataFrame.union, screened), F.col("file_path").contains(marker)
+        screened = [mixed.where(is_left), mixed.where(~is_left)]
+    return _write_pairs(*sides, screened, output, rejects, in_order, keep_pairs, compress, written)
 
 
 def join_broadcast_lookup(
@@ -105,23 +129,35 @@ def join_broadcast_lookup(
     *,
     in_order: bool = False,
     rejects: str | None = None,
+    screened: DataFrame | None = None,
+    written: Observation | None = None,
     **reading,
 ) -> None:
-    """Write `key,name,f1,f2` for each record whose key has a usable name in the lookup file."""
+    """Write `key,name,f1,f2` for each record whose key has a usable name in the lookup file.
+
+    `screened` must be a screening of the records that was made `for_lookup`.
+    """
     _check_paths(spark, [[lookup], records], output, rejects, reading)
     names = read_lookup(spark, lookup, **reading)
     lines = read_lines(spark, records, **reading)
-    _set_aside(enrichment_rejects(lines, names), rejects)
+    _set_aside(enrichment_rejects(lines if screened is None else screened, names), rejects)
     enriched = enrich(lines, names).select(join_fields(ENRICHED_COLUMNS).alias("line"))
-    write_lines(sort_rows(enriched, ["line"]) if in_order else enriched, output)
+    write_lines(counted(sort_rows(enriched, ["line"]) if in_order else enriched, written), output)
 
 
 def sort_global_desc(
-    spark: SparkSession, scores: Paths, output: str, *, rejects: str | None = None, **reading
+    spark: SparkSession,
+    scores: Paths,
+    output: str,
+    *,
+    rejects: str | None = None,
+    screened: DataFrame | None = None,
+    written: Observation | None = None,
+    **reading,
 ) -> None:
     """Write `label,integer` lines in one order, greatest integer first."""
-    lines = _read_scores(spark, scores, output, rejects, reading, _ANY_VALUE)
-    sorted_output.write_descending(lines, output)
+    lines = _read_scores(spark, scores, output, rejects, reading, _ANY_VALUE, screened)
+    sorted_output.write_descending(lines, output, written=written)
 
 
 def sort_within_ranges(
@@ -132,12 +168,17 @@ def sort_within_ranges(
     n_ranges: int = 3,
     maximum: int = 100,
     rejects: str | None = None,
+    screened: DataFrame | None = None,
+    written: Observation | None = None,
     **reading,
 ) -> None:
-    """Write `label,integer` lines to one subfolder per fixed value range, each one descending."""
+    """Write `label,integer` lines to one subfolder per fixed value range, each one descending.
+
+    `screened` must have been made for the same ranges.
+    """
     ranges = ValueRanges(n_ranges, maximum)
-    lines = _read_scores(spark, scores, output, rejects, reading, ranges)
-    sorted_output.write_ranges(lines, output, ranges)
+    lines = _read_scores(spark, scores, output, rejects, reading, ranges, screened)
+    sorted_output.write_ranges(lines, output, ranges, written=written)
 
 
 def sort_total_ranges(
@@ -202,22 +243,23 @@ def _keyless_rejects(lines: DataFrame) -> DataFrame:
 def _write_pairs(
     left: DataFrame,
     right: DataFrame,
+    screened: Sequence[DataFrame],
     output: str,
     rejects: str | None,
     in_order: bool,
     keep: bool,
     compress: bool,
+    written: Observation | None,
 ) -> DataFrame | None:
-    """Each input is read twice: for its rejects and a sample together, and for the join."""
-    is_sampled = F.rand(0) < sample_fraction(left.sparkSession)
-    both = union_labelled({LEFT_TAG: left, RIGHT_TAG: right}, "side")
-    screened = checkpoint(both.where(is_sampled | is_only_separators("line")))
-    _set_aside(_keyless_rejects(screened), rejects)
+    """Each input is read for the join, and once before that unless it has been screened."""
+    screened = screened or screen_sides(left, right)
+    both = union_labelled(dict(zip((LEFT_TAG, RIGHT_TAG), screened, strict=True)), "side")
+    _set_aside(_keyless_rejects(both), rejects)
 
-    samples = [screened.where(F.col("side") == side) for side in (LEFT_TAG, RIGHT_TAG)]
+    samples = [side.where("is_sampled") for side in screened]
     pairs = pair_lines(left, right, samples=samples)
     pairs = checkpoint(pairs) if keep else pairs
-    arranged = sort_rows(pairs, pairs.columns) if in_order else pairs
+    arranged = counted(sort_rows(pairs, pairs.columns) if in_order else pairs, written)
     write_key_values(arranged, output, "left_line", "right_line", compress=compress)
     return pairs if keep else None
 
@@ -229,8 +271,10 @@ def _read_scores(
     rejects: str | None,
     reading: dict,
     ranges: ValueRanges,
+    screened: DataFrame | None = None,
 ) -> DataFrame:
     _check_paths(spark, [scores], output, rejects, reading)
     routed = routed_scores(read_lines(spark, scores, **reading), ranges)
-    _set_aside(routed.where(F.col("reason").isNotNull()), rejects)
+    suspects = routed if screened is None else routed_scores(screened, ranges)
+    _set_aside(suspects.where(F.col("reason").isNotNull()), rejects)
     return routed.where(F.col("reason").isNull())

@@ -42,6 +42,11 @@ def enrichment_rejects(records: DataFrame, names: Lookup) -> DataFrame:
     return broken.select(*records.columns, F.col("outcome").alias("reason"))
 
 
+def may_be_rejected() -> Column:
+    """Whether a record's `line` can be among the `enrichment_rejects` of any lookup."""
+    return _is_short()
+
+
 def known_records(records: DataFrame, names: DataFrame) -> DataFrame:
     """The unchanged records whose key is among `names`, however few fields they have."""
     return semi_join(_with_key(records), names, "key").drop("key")

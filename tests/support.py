@@ -2,8 +2,9 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linemill.session import BROADCAST_LIMIT_SETTING, FILTER_LIMIT_SETTING, SAMPLE_FRACTION_SETTING
 from linemill.sources.tables import SCHEMAS
+from linemill.sources.text import read_lines
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -102,6 +104,24 @@ def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     return df.mapInArrow(pass_on, df.schema), n_rows
 
 
+@contextmanager
+def counting_text_reads(*modules: object) -> Iterator[Counter]:
+    """After the block: how many lines the modules got from `read_lines`, by the paths they gave."""
+    reads, n_lines = [], Counter()
+
+    def read(spark, paths, **options):
+        lines, n_read = counting_reads(read_lines(spark, paths, **options))
+        reads.append((paths if isinstance(paths, str) else ",".join(paths), n_read))
+        return lines
+
+    with ExitStack() as patches:
+        for module in modules:
+            patches.enter_context(patch.object(module, "read_lines", read))
+        yield n_lines
+    for paths, n_read in reads:
+        n_lines[paths] += n_read.value
+
+
 class Stopped(Exception):
     """Stands for the sudden end of a run."""
 
