@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.operators.lines import union_labelled
+from linemill.operators.lines import counted, union_labelled
 from linemill.session import session_with
 from linemill.sources import filesystem
 from linemill.sources.tables import store_table
@@ -52,8 +52,9 @@ def compare_outputs(spark: SparkSession, first: str, second: str, report: str) -
     filesystem.refuse_overlap(spark, [report], [first, second])
     reading = session_with(spark, _SMALL_SPLITS)
     sides = [read_lines(reading, [folder], recursive=True) for folder in (first, second)]
-    stored = store_table(line_differences(*sides), report)
+    written = Observation()
+    stored = store_table(counted(line_differences(*sides), written), report)
     differences = spark.read.schema(stored.schema).parquet(report)
-    comparison = Comparison(differences, differences.count())
+    comparison = Comparison(differences, written.get["n_lines"])
     filesystem.write_note(spark, f"{report}/{_OUTCOME_NOTE}", f"{comparison.outcome}\n")
     return comparison

@@ -12,6 +12,7 @@ from linemill.operators.ordering import sort_rows
 from linemill.plans import text_jobs
 from linemill.plans.batch import BatchInputs, run_batch
 from linemill.plans.comparison import compare_outputs
+from linemill.plans.screening import screen_sides
 from linemill.plans.sorted_output import read_in_order
 from linemill.queries import sql_views as views
 from linemill.sources.filesystem import mark_finished
@@ -139,7 +140,9 @@ def compare_job_outputs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run both pair joins and list the lines that their outputs hold unequally often."""
     root = _export(spark, sf_dir, by_file=("student_lines", "record_lines"))
     first, second = (_targets(spark, f"compare_job_outputs_{n}") for n in ("first", "second"))
-    options = dict(root=root, recursive=True, compress=True)
+    reading = dict(root=root, recursive=True)
+    sides = [read_lines(spark, side, **reading) for side in ("roster", "record")]
+    options = dict(screened=screen_sides(*sides), compress=True, **reading)
     text_jobs.join_two_inputs(spark, "roster", "record", **options, **first)
     text_jobs.join_by_path_tag(spark, "roster,record", **options, **second)
     report = output_path(spark, "compare_job_outputs")

@@ -2,12 +2,24 @@
 
 import gzip
 
+import pytest
+
 from linemill.cli import main
+from linemill.plans import text_jobs
+from linemill.plans.comparison import compare_outputs
 from linemill.queries import jobs
 from linemill.session import session_with, settings
 from linemill.sources import text
 from linemill.sources.scratch import KEPT_FOLDER_SETTING
-from tests.support import assert_matches_sql, lines_frame, rows_of, sql_rows, write_text
+from tests.support import (
+    assert_matches_sql,
+    counting_text_reads,
+    lines_frame,
+    rows_of,
+    sql_rows,
+    stop_at,
+    write_text,
+)
 
 
 def compare(root, *folders):
@@ -51,6 +63,27 @@ def test_the_compared_joins_store_all_their_pairs_compressed(spark, supplied, tm
         assert sorted(gzip.decompress(stored).decode().split("\n")[:-1]) == pairs
 
 
+def test_the_compared_joins_share_their_first_pass(spark, awkward):
+    with counting_text_reads(jobs, text_jobs, text) as n_read:
+        differences = jobs.compare_job_outputs(spark, awkward)
+    assert_matches_sql(differences, awkward, jobs.COMPARE_JOB_OUTPUTS_SQL)
+    both = "SELECT count(line) FROM (FROM student_lines UNION ALL FROM record_lines)"
+    [(n_lines,)] = sql_rows(awkward, both)
+    assert n_read["roster"] + n_read["record"] == 2 * n_lines
+    # Once for each side: while they are counted, the other side's files are not skipped.
+    assert n_read["roster,record"] == 2 * n_lines
+
+
+@pytest.mark.parametrize(
+    "first, second, expected", [([], [], 0), (["x"], ["x"], 0), (["x", "x", ""], ["x"], 2)]
+)
+def test_differences_are_counted_while_they_are_stored(spark, tmp_path, first, second, expected):
+    folders = write_text(tmp_path / "a", first), write_text(tmp_path / "b", second)
+    with stop_at(type(spark.range(0)), "count"):
+        comparison = compare_outputs(spark, *folders, f"{tmp_path}/report")
+    assert comparison.n_differences == comparison.differences.count() == expected
+
+
 def test_compressed_lines_equal_plain_ones_wherever_a_file_starts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text, "_LINES_PER_GZIP_FILE", 2)
     lines = lines_frame(spark, ["\ufeffa", None, "\ufeffb", "\ufeffc", "", "d"]).coalesce(1)
