Give each task of inverted_index a bounded share of the text

Symptom: inverted_index spilled on large text, because what a task had to sort grew with the input.
Evidence: Each scan task sorted all words of its split, and 6,010,216 partial postings (169 MB on 0.03 GB) were shuffled and sorted twice more in a fixed number of tasks.
Fix: Measure the text, deal its lines by file to one task per 4 MiB and group them there with one sort; long files are spread over tasks, and the join and the final sort use as many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1290 -> 1102 s, shuffle 4.95 -> 4.08 GB, spill 1.09 -> 0.00 GB, read 1.23 -> 1.53 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5901 -> 5184 s, shuffle 30.58 -> 26.49 GB, spill 8.57 -> 0.00 GB, read 7.28 -> 9.07 GB, longest task 82 -> 8 s, peak JVM execution memory of a task 605 -> 319 MB; with hot keys, at 1 GB of input CPU 1140 -> 1085 s, shuffle 4.95 -> 4.08 GB, spill 1.09 -> 0.00 GB, read 1.23 -> 1.53 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 151 -> 118 MB.

@@ -1,5 +1,6 @@
 """Word counts and what is built on them."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,14 @@ from linemill.operators.graphs import page_rank
 from linemill.operators.joins import lookup_join
 from linemill.operators.ordering import sort_rows, top_rows
 from linemill.operators.scans import Scan, scan_in_order
-from linemill.sources.scratch import checkpoint
+from linemill.session import settings, shuffle_partitions
+from linemill.sources.scratch import checkpoint, measured_checkpoint
+
+# In an index each word becomes a row with its file's path, some twenty times the size of its text.
+_INDEXED_BYTES_PER_TASK = 4 * 1024 * 1024
+_MOST_INDEX_TASKS = 100_000
+# Neighbouring lines of a long file stay together, so that their repeated words combine.
+_LINE_IDS_PER_RUN = 256
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -89,17 +97,24 @@ def inverted_index(lines: DataFrame, *, ids_per_row: int | None = None) -> DataF
 
     A row lists all lines of one file that hold the word. Where files are too long for that,
     `ids_per_row` gives each stretch of so many line ids a row of its own.
+
+    The text is measured first, and the number of tasks follows its size. While the call lasts, the
+    session's shuffle settings are changed to match.
     """
+    n_tasks, long_files = _plan_index(lines)
     stretch = [] if ids_per_row is None else [quotient("line_id", ids_per_row)]
-    postings = (
-        occurrences(lines, "file_path", "line_id")
-        .groupBy("word", "file_path", *stretch)
-        .agg(F.count("*").alias("cnt"), F.sort_array(F.collect_set("line_id")).alias("line_ids"))
-        .select("word", "file_path", "cnt", "line_ids")
-    )
+    is_long = F.xxhash64("file_path").isin(long_files)
+    # A task that has all lines of a file finishes its postings without another shuffle.
+    postings = _postings(lines.where(~is_long).repartition(n_tasks, "file_path"), stretch)
+    if long_files:
+        run = quotient("line_id", _LINE_IDS_PER_RUN)
+        spread = lines.where(is_long).repartition(n_tasks, "file_path", run)
+        postings = postings.union(_postings(spread, stretch))
+
     n_files = F.count_distinct("file_path") if stretch else F.count("*")
-    index = with_group_total(postings, "word", n_files.alias("n_files"))
-    return sort_rows(index, ["word", "file_path", F.get("line_ids", 0)])
+    with settings(lines.sparkSession, _index_settings(n_tasks)):
+        index = with_group_total(postings, "word", n_files.alias("n_files"))
+        return sort_rows(index, ["word", "file_path", F.get("line_ids", 0)])
 
 
 def file_keywords(lines: DataFrame, *, limit: int = 5) -> DataFrame:
@@ -136,5 +151,40 @@ def compare_periods(lines: DataFrame, boundary: datetime) -> DataFrame:
     return counts.withColumn("ratio", F.when((earlier > 0) & (later > 0), later / earlier / growth))
 
 
+def _plan_index(lines: DataFrame) -> tuple[int, list[int]]:
+    """The number of tasks for an index, and the path hashes of the files too long for one task.
+
+    There are fewer such files than tasks. Both decide how the work is spread, never a result.
+    """
+    sizes = lines.groupBy(F.xxhash64("file_path").alias("code")).agg(
+        F.sum(F.octet_length("line")).alias("n_bytes")
+    )
+    sizes, total = measured_checkpoint(sizes, n_bytes=F.zeroifnull(F.sum("n_bytes")))
+    needed = min(math.ceil(total["n_bytes"] / _INDEXED_BYTES_PER_TASK), _MOST_INDEX_TASKS)
+    n_tasks = max(needed, shuffle_partitions(lines.sparkSession))
+    long_files = sizes.where(F.col("n_bytes") > total["n_bytes"] / n_tasks)
+    return n_tasks, [row.code for row in long_files.collect()]
+
+
+def _postings(lines: DataFrame, stretch: list[Column]) -> DataFrame:
+    return (
+        occurrences(lines, "file_path", "line_id")
+        .groupBy("word", "file_path", *stretch)
+        .agg(F.count("*").alias("cnt"), F.sort_array(F.collect_set("line_id")).alias("line_ids"))
+        .select("word", "file_path", "cnt", "line_ids")
+    )
+
+
+def _index_settings(n_tasks: int) -> dict[str, str]:
+    return {
+        "spark.sql.shuffle.partitions": str(n_tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_INDEXED_BYTES_PER_TASK),
+        # With this many groups, collecting by hash falls back on two sorts that each hold the keys
+        # twice. Collecting by sort holds every row once.
+        "spark.sql.execution.useObjectHashAggregateExec": "false",
+    }
+
+
 def _by_frequency() -> list[Column]:
     return [F.desc("cnt"), F.asc("word")]
